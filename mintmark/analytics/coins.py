@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.functions.money import PERCENT, pct_change
+from mintmark.functions.money import PERCENT, comparable, pct_change
 from mintmark.models.facts import BY_COIN_AND_DATE
 from mintmark.models.market import RETURN_HORIZONS, VOLATILITY_ROWS
 from mintmark.operators.series import fading_mean
@@ -19,11 +19,11 @@ def last_rows(count: int) -> str:
 
 def rolling_performance(fact: DataFrame) -> DataFrame:
     """Trailing returns, volatility and moving averages of every coin on every day. Windows count rows, not days."""
-    windowed = fact.selectExpr(
+    windowed = fact.withColumn("level", comparable("price_usd")).selectExpr(
         "coin_id",
         "price_date",
-        "price_usd",
-        *(f"lag(price_usd, {rows}) OVER ({BY_COIN_AND_DATE}) AS back_{rows}" for rows in RETURN_HORIZONS),
+        "level",
+        *(f"lag(level, {rows}) OVER ({BY_COIN_AND_DATE}) AS back_{rows}" for rows in RETURN_HORIZONS),
         f"stddev_samp(double(daily_return_pct)) {last_rows(VOLATILITY_ROWS)} AS volatility",
         f"avg(double(price_usd)) {last_rows(7)} AS ma_7d_usd",
         f"avg(double(price_usd)) {last_rows(30)} AS ma_30d_usd",
@@ -31,7 +31,7 @@ def rolling_performance(fact: DataFrame) -> DataFrame:
     return windowed.select(
         "coin_id",
         "price_date",
-        *(pct_change("price_usd", f"back_{rows}").alias(f"return_{rows}d_pct") for rows in RETURN_HORIZONS),
+        *(pct_change(F.col("level"), F.col(f"back_{rows}")).alias(f"return_{rows}d_pct") for rows in RETURN_HORIZONS),
         F.expr(f"try_cast(volatility AS {PERCENT}) AS volatility_30d_pct"),
         "ma_7d_usd",
         "ma_30d_usd",

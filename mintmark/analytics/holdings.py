@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mintmark.models import portfolio
 from mintmark.operators.joins import carry_forward
+from mintmark.operators.versions import distinct_days
 from mintmark.settings import BASE_CURRENCY
 
 # Newton's method on a convex function needs about ten steps here; those after it has settled are skipped.
@@ -43,8 +44,8 @@ def profit_attribution(holdings: DataFrame, prices: DataFrame, rates: DataFrame)
         )
     )
     daily = rates.selectExpr("rate_date", "quote_currency AS currency_code", "rate_to_usd")
-    purchase_days = portfolio.lots(holdings).select("acquired_date").distinct()
-    at_purchase = carry_forward(daily, purchase_days, ["currency_code"], "rate_date")
+    purchase_days = distinct_days(holdings, "acquired_date")
+    at_purchase = carry_forward(daily, "currency_code", "rate_date", purchase_days, "acquired_date")
     return (
         purchases.join(at_purchase.selectExpr("acquired_date", "currency_code", "rate_to_usd AS paid_at"), "acquired_date")
         .join(daily.toDF("price_date", "currency_code", "valued_at"), ["price_date", "currency_code"])

@@ -1,11 +1,14 @@
 """Prices of the tracked coins in the tracked currencies."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.money import to_local
 from mintmark.models.silver import usd_rates
-from mintmark.operators.joins import carry_forward, fan_out
+from mintmark.operators.joins import carry_forward
+from mintmark.operators.versions import distinct_days
 from mintmark.session import materialize
 from mintmark.sources.tracking import tracked
 
@@ -16,11 +19,12 @@ def local_prices(lists: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
     The as-of lookup is resolved once per day and currency. That small table is stored, so that Spark can see its size
     and join the snapshots to it without shuffling them by day.
     """
-    days = snapshots.select("snapshot_date").distinct()
-    published = usd_rates(rates).withColumnRenamed("quote_currency", "currency_code")
-    wanted = fan_out(days, tracked(lists, "currencies").toDF("currency_code"))
-    in_force = carry_forward(published, days, ["currency_code"], "rate_date")
-    day_rates = materialize(wanted.join(in_force, ["snapshot_date", "currency_code"], "left"), "day-rates")
+    currencies = tracked(lists, "currencies").toDF("currency_code")
+    published = usd_rates(rates).selectExpr("quote_currency AS currency_code", "rate_date AS since", "rate_date", "rate_to_usd")
+    no_rate_yet = currencies.selectExpr("*", f"DATE '{date.min}' AS since")
+    changes = published.join(currencies, "currency_code", "left_semi").unionByName(no_rate_yet, allowMissingColumns=True)
+    in_force = carry_forward(changes, "currency_code", "since", distinct_days(snapshots, "snapshot_date"), "snapshot_date")
+    day_rates = materialize(in_force, "day-rates")
 
     watched = snapshots.join(tracked(lists, "coins"), F.expr("coin_id = entry"), "left_semi")
     return watched.join(day_rates, "snapshot_date").select(

@@ -5,6 +5,7 @@ reads the input tables by name and may contain these placeholders:
 
 - ``{{as_of}}``: the day that stands for today;
 - ``{{name}}`` or ``{{name@2024-02-10}}``: another statement as a subquery, optionally as of another day;
+- ``{{name given other}}``: the same, but reading a table called ``other`` in place of that statement;
 - ``{{formula(a, b)}}``: one of ``FORMULAS``.
 """
 
@@ -28,7 +29,7 @@ FORMULAS = {
         lambda token: if(regexp_matches(token, '^-?\d+[.eE]'), '"' || token || '"', token)), '') END)::JSON""",
 }
 
-_PLACEHOLDER = re.compile(r"\{\{(?P<name>\w+)(?:@(?P<day>[\d-]+)|\((?P<arguments>.*?)\))?\}\}")
+_PLACEHOLDER = re.compile(r"\{\{(?P<name>\w+)(?:\((?P<arguments>.*?)\))?(?:@(?P<day>[\d-]+))?(?: given (?P<given>\w+))?\}\}")
 
 
 @cache
@@ -37,14 +38,17 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def definition(name: str, as_of: date = DEFAULT_AS_OF) -> str:
-    """The named statement with all its placeholders filled in."""
+def definition(name: str, as_of: date = DEFAULT_AS_OF, given: str | None = None) -> str:
+    """The named statement with its placeholders filled in; the statement ``given`` is read as a table instead."""
 
     def fill(found: re.Match) -> str:
         if found["name"] == "as_of":
             return f"DATE '{as_of}'"
+        if found["name"] == given:
+            return given
         if found["arguments"]:
             return FORMULAS[found["name"]].format(*found["arguments"].split(", "))
-        return f"(\n{definition(found['name'], date.fromisoformat(found['day']) if found['day'] else as_of)})"
+        day = date.fromisoformat(found["day"]) if found["day"] else as_of
+        return f"(\n{definition(found['name'], day, found['given'] or given)})"
 
     return _PLACEHOLDER.sub(fill, statement_files()[name].read_text())

@@ -7,28 +7,31 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"-?\d++(?![.eE])"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# Walks over strings, punctuation and integers to the next value that has a fraction or an exponent.
-_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+# Walks over strings, punctuation and integers to the next number that has a fraction or an exponent.
+_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)([\d.eE+-]++)'
+
+
+def _is_well_formed(body: str) -> Column:
+    """Whether a body can stand as a member of a JSON object.
+
+    ``from_json`` ignores whatever follows the first value, and reads on after a syntax error in a declared field. So
+    the body is skipped as an undeclared field, and the parser has to reach a seal behind it that no body can forge.
+    """
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit('{"skipped":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    return F.from_json(sealed, "seal bigint", _STRICT)["seal"].eqNullSafe(seal)
 
 
 def parse_body(body: str, schema: str) -> Column:
     """Parse a body with a declared schema; null unless it is exactly one well-formed JSON value of that shape.
 
-    ``from_json`` alone falls short in two ways. It passes fractional numbers through a double on their way into a
-    string field, so they are quoted first and arrive digit for digit. And it ignores whatever follows the first
-    value, so the body is parsed inside an envelope whose last field is only reached after exactly one value.
+    ``from_json`` passes fractional numbers through a double on their way into a string field, so they are quoted
+    first and arrive digit for digit. It would also take a lone object for an array, so the body is parsed one level
+    down, as the element of a list.
     """
     exact = F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
-    wrapped = F.concat(F.lit('{"values":['), exact, F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, f"values array<{schema}>, closed boolean", _STRICT)
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.size(values) == 1), values[0])
-
-    # Binding the envelope to a lambda variable has it parsed once, however often it is looked at.
-    return F.transform(F.array(envelope), only_value)[0]
+    listed = F.from_json(F.concat(F.lit('{"list":['), exact, F.lit("]}")), f"list array<{schema}>", _STRICT)
+    return F.when(_is_well_formed(body), F.get(listed["list"], 0))
 
 
 def integers_under(body: str, field: str) -> Column:

@@ -46,10 +46,18 @@ def to_local(amount_usd: str, rate: str = "rate_to_usd") -> Column:
     return F.try_multiply(narrowed(amount_usd, AMOUNT), narrowed(rate, RATE))
 
 
-def pct_change(new: str, old: str) -> Column:
-    """The change from ``old`` to ``new`` in percent, comparing both at 6 places; null if ``old`` is 0 there."""
-    new, old = (f"CAST(try_cast({side} AS decimal(38,6)) AS double)" for side in (new, old))
-    return F.expr(f"try_cast((try_divide({new}, {old}) - 1) * 100 AS {PERCENT})")
+def comparable(amount: str) -> Column:
+    """An amount as percentage changes see it: rounded to 6 places, as a double."""
+    return F.expr(f"CAST(try_cast({amount} AS decimal(38,6)) AS double)")
+
+
+def pct_change(new: str | Column, old: str | Column) -> Column:
+    """The change from ``old`` to ``new`` in percent; null if ``old`` is 0 at 6 places or the change does not fit.
+
+    Each side is an amount, or a ``Column`` that is ``comparable`` already.
+    """
+    ratio = F.try_divide(*(comparable(side) if isinstance(side, str) else side for side in (new, old)))
+    return ((ratio - 1) * 100).try_cast(PERCENT)
 
 
 def rounded(value: str, places: int = 2) -> Column:

@@ -20,6 +20,11 @@ def trusted(landed: DataFrame, loads: DataFrame) -> DataFrame:
     return landed.join(loads, landed["_load_id"] == loads["load_id"], "left_semi")
 
 
+def untrusted(landed: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of a landed table that belong to none of the completed ``loads``."""
+    return landed.join(loads, landed["_load_id"] == loads["load_id"], "left_anti")
+
+
 def with_trust(landed: DataFrame, loads: DataFrame) -> DataFrame:
     """All rows of a landed table, with ``is_trusted`` saying whether their load is among the completed ``loads``."""
     marked = landed.join(loads.selectExpr("load_id AS _load_id", "true AS is_listed"), "_load_id", "left")

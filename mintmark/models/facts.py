@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.keys import date_key, surrogate_key
-from mintmark.functions.money import pct_change
+from mintmark.functions.money import comparable, pct_change
 
 PRICE_FACT_COLUMNS = (
     "coin_key",
@@ -56,12 +56,20 @@ def with_star_keys(rows: DataFrame, day: str) -> DataFrame:
 
 
 def with_returns(prices: DataFrame) -> DataFrame:
-    """Add to daily prices the price on the coin's previous row, however long ago, and the change since."""
-    return prices.selectExpr("*", f"lag(price_usd) OVER ({BY_COIN_AND_DATE}) AS prev_price_usd").withColumns(
-        {
-            "price_change_usd": F.try_subtract("price_usd", "prev_price_usd"),
-            "daily_return_pct": pct_change("price_usd", "prev_price_usd"),
-        }
+    """Add to daily prices the price on the coin's previous row, however long ago, and the change since.
+
+    Each price is made comparable once, before the window, so a query that only needs returns moves no wide decimals.
+    """
+    paired = prices.withColumn("level", comparable("price_usd")).selectExpr(
+        "*",
+        f"lag(price_usd) OVER ({BY_COIN_AND_DATE}) AS prev_price_usd",
+        f"lag(level) OVER ({BY_COIN_AND_DATE}) AS previous_level",
+    )
+    return paired.select(
+        *prices.columns,
+        "prev_price_usd",
+        F.expr("try_subtract(price_usd, prev_price_usd) AS price_change_usd"),
+        pct_change(F.col("level"), F.col("previous_level")).alias("daily_return_pct"),
     )
 
 

@@ -13,14 +13,15 @@ from mintmark.functions.dates import parse_day, parse_instant
 from mintmark.functions.keys import coin_slug, upper_code
 from mintmark.functions.money import STORED
 from mintmark.operators.joins import carry_forward
-from mintmark.operators.versions import keep_greatest
+from mintmark.operators.versions import distinct_days, keep_greatest
 from mintmark.settings import BASE_CURRENCY
 
+# Among the versions of a key, the greatest by its preference wins; the remaining columns break ties in their order.
 DAILY_PRICE_KEY = ("coin_id", "price_date")
-DAILY_PRICE_PREFERENCE = ("ingested_at", "price_ts_ms", "price_usd", "market_cap_usd", "total_volume_usd")
+DAILY_PRICE_PREFERENCE = ("ingested_at", "price_ts_ms", "price_usd")
 
-SNAPSHOT_KEY = ("coin_id", "snapshot_ts")
-SNAPSHOT_PREFERENCE = ("_load_id",)
+SNAPSHOT_KEY = ("coin_id", "snapshot_ts", "snapshot_date")
+SNAPSHOT_PREFERENCE = ("_load_id", "symbol", "name", "price_usd")
 
 RATE_KEY = ("rate_date", "base_currency", "quote_currency")
 RATE_PREFERENCE = ("ingested_at", "rate_to_usd")
@@ -138,12 +139,12 @@ def filled_rates(prices: DataFrame, published: DataFrame) -> DataFrame:
 
     Only rates published on a priced day are used. ``is_filled`` marks a rate taken from an earlier day.
     """
-    calendar = priced_days(prices)
-    usable = usd_rates(published).join(calendar.toDF("rate_date"), "rate_date", "left_semi")
-    return carry_forward(usable.withColumnRenamed("rate_date", "since"), calendar, ["quote_currency"], "since").selectExpr(
-        "price_date AS rate_date",
+    calendar = distinct_days(prices, "price_date")
+    usable = usd_rates(published).withColumnRenamed("rate_date", "since").where(F.array_contains(calendar, F.col("since")))
+    return carry_forward(usable, "quote_currency", "since", calendar, "rate_date").selectExpr(
+        "rate_date",
         f"'{BASE_CURRENCY}' AS base_currency",
         "quote_currency",
         "rate_to_usd",
-        "since < price_date AS is_filled",
+        "since < rate_date AS is_filled",
     )

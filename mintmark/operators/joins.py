@@ -1,29 +1,30 @@
 """Joins that Spark has no safe built-in form of: as-of by day, expanding on a hot key, and fanning out."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.operators.versions import greatest_value
 from mintmark.session import task_slots
 
 ROWS_PER_SLICE = 16
 SLICES_PER_TASK = 4
 
 
-def carry_forward(events: DataFrame, days: DataFrame, key: Sequence[str], since: str) -> DataFrame:
-    """For each key and each of ``days``, the key's latest event dated on or before that day, however old.
+def carry_forward(events: DataFrame, key: str, since: str, days: Column, day: str) -> DataFrame:
+    """For each key and each of ``days``, as the column ``day``, the key's latest event dated on or before that day.
 
-    ``events`` has one row per ``key`` and ``since`` date. ``days`` has a single date column, which the result gets
-    next to the event's columns. Days before a key's first event are absent. Each event is unrolled over the days it
-    is in force, so the work is linear in the result and large tables can look it up with a plain equi-join.
+    ``events`` has one row per ``key`` and ``since`` date, and ``days`` is an array of different dates, so a key's
+    timeline is bounded by the calendar. Days before a key's first event are absent. Large tables can then do their
+    as-of lookup with a plain equi-join on the day.
     """
-    (day,) = days.columns
-    day_before_next = F.date_sub(F.lead(since).over(Window.partitionBy(*key).orderBy(since)), 1)
-    spans = events.withColumn("_until", F.least(day_before_next, greatest_value(days, day)))
-    unrolled = spans.selectExpr(*events.columns, f"explode(sequence({since}, greatest({since}, _until))) AS {day}")
-    return unrolled.join(days, day, "left_semi")
+    values = ", ".join(name for name in events.columns if name != key)
+    timelines = events.groupBy(key).agg(F.expr(f"collect_list(struct({since} AS {day}, struct({values}) AS event)) AS own"))
+    return (
+        timelines.withColumn("days", days)
+        .selectExpr(key, f"inline(concat(own, transform(days, asked -> struct(asked AS {day}, NULL AS event))))")
+        .selectExpr("*", f"last(event, true) OVER (PARTITION BY {key} ORDER BY {day}) AS in_force")
+        .where("event IS NULL AND in_force IS NOT NULL")
+        .select(key, day, "in_force.*")
+    )
 
 
 def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:

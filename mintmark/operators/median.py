@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets per factor of e on the logarithmic scale; all of decimal(18,6) then falls into about 14,000 buckets.
-BUCKETS_PER_E = 256
+# Buckets per factor of e on the logarithmic scale; all of decimal(18,6) then falls into about 900 buckets.
+BUCKETS_PER_E = 16
 
 
 def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -13,11 +13,13 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     Spark's own ``median`` gathers every value of a group in one task's memory. This one counts the values in narrow
     buckets, finds the buckets that hold the middle positions, and ranks only the distinct values inside those.
     """
-    bucket = f"floor(signum({value}) * log1p(abs({value})) * {BUCKETS_PER_E}) AS bucket"
-    values = rows.where(f"{value} IS NOT NULL AND {group} IS NOT NULL").selectExpr(group, f"{value} AS value", bucket)
+    bucket = f"coalesce(floor(signum(value) * log1p(abs(value)) * {BUCKETS_PER_E}), 0) AS bucket"
+    present = rows.where(f"{value} IS NOT NULL AND {group} IS NOT NULL").selectExpr(group, f"{value} AS value")
+    # Both passes read the output of this one shuffle, so ``rows`` is computed once.
+    values = present.groupBy(group, "value").count().selectExpr("*", bucket)
     holds_middle = "below < total DIV 2 + 1 AND below + count >= (total + 1) DIV 2"
 
-    histogram = values.groupBy(group, "bucket").count()
+    histogram = values.groupBy(group, "bucket").agg(F.sum("count").alias("count"))
     middle_buckets = (
         histogram.selectExpr(
             "*",
@@ -27,13 +29,9 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
         .where(holds_middle)
         .selectExpr(group, "bucket", "below AS below_bucket", "total")
     )
-    candidates = values.join(middle_buckets, [group, "bucket"])
     middle_values = (
-        candidates.groupBy(group, "below_bucket", "total", "value")
-        .count()
-        .selectExpr(
-            "*", f"below_bucket + sum(count) OVER (PARTITION BY {group}, below_bucket ORDER BY value) - count AS below"
-        )
+        values.join(middle_buckets, [group, "bucket"])
+        .selectExpr("*", f"below_bucket + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY value) - count AS below")
         .where(holds_middle)
     )
     return middle_values.groupBy(group).agg(F.avg("value").alias("median"))

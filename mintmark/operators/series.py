@@ -19,9 +19,8 @@ def value_runs(rows: DataFrame, key: str, time: str, attributes: Sequence[str])
     """
     in_hour = f"OVER (PARTITION BY {key}, hour ORDER BY time ROWS UNBOUNDED PRECEDING)"
     pieces = (
-        rows.selectExpr(
-            key, f"{time} AS time", f"date_trunc('hour', {time}) AS hour", f"struct({', '.join(attributes)}) AS state"
-        )
+        rows.selectExpr(key, f"{time} AS time", f"struct({', '.join(attributes)}) AS state")
+        .selectExpr("*", "coalesce(unix_seconds(time) DIV 3600, 0) AS hour")
         .selectExpr("*", f"state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key}, hour ORDER BY time) AS is_new")
         .selectExpr("*", f"count_if(is_new) {in_hour} AS piece")
         .groupBy(key, "hour", "piece", "state")

@@ -12,25 +12,27 @@ A crowded cell is cut into tiles of bounded size, each compared by matrix produc
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.operators import tiles
 from mintmark.session import materialize, task_slots
 
+# The only Python that runs on executors travels with its tasks, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(tiles)
+
 _PLANE_SEED = 20240301
 _ROUNDING_MARGIN = 1e-9
-_PRODUCTS_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """How many vectors a cell aims at, and how many residents and visitors a tile takes. Results do not depend on it."""
+    """How many vectors a cell aims at, and how many residents and visitors a tile takes. No result depends on them."""
 
     cell: int = 4096
     tile_residents: int = 8192
@@ -42,17 +44,8 @@ def similar_pairs(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes(
 
     ``vectors`` has a unique string ``id`` and a ``vector`` of doubles with length 1.
     """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(batches)
-        for visitors, cosines in tile.cosines():
-            rows, columns = np.nonzero(cosines >= least_cosine)
-            ends = tile.ids.take(visitors[rows]), tile.ids.take(tile.residents[columns])
-            yield pa.record_batch([*ends, pa.array(cosines[rows, columns])], ["a", "b", "cosine"])
-
-    found = _in_tiles(vectors, least_cosine, sizes, compare, "a string, b string, cosine double").where("a != b")
-    ordered = found.groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-    return ordered.agg(F.expr("least(max(cosine), 1) AS cosine"))
+    found = _in_tiles(vectors, least_cosine, sizes, tiles.pair_finder(least_cosine), "a string, b string, cosine double")
+    return found.groupBy("a", "b").agg(F.expr("least(max(cosine), 1) AS cosine"))
 
 
 def spanning_links(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes()) -> DataFrame:
@@ -60,109 +53,71 @@ def spanning_links(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes
 
     A family of n look-alikes has n^2 / 2 pairs. Joining them up inside each tile keeps those pairs out of any shuffle.
     """
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(batches)
-        root = np.arange(len(tile.ids))
-        for visitors, cosines in tile.cosines():
-            _join_roots(root, visitors, tile.residents, cosines >= least_cosine)
-        (linked,) = np.nonzero(root != np.arange(len(root)))
-        yield pa.record_batch([tile.ids.take(linked), tile.ids.take(root[linked])], ["a", "b"])
-
-    return _in_tiles(vectors, least_cosine, sizes, connect, "a string, b string")
+    return _in_tiles(vectors, least_cosine, sizes, tiles.link_finder(least_cosine), "a string, b string")
 
 
 def _in_tiles(vectors: DataFrame, least_cosine: float, sizes: Sizes, work: Callable, schema: str) -> DataFrame:
-    tasks = task_slots(vectors.sparkSession)
-    placed = _with_cells(materialize(vectors, "vectors"), least_cosine, sizes.cell)
-    visits = placed.selectExpr("id", "vector", "posexplode_outer(cells) AS (turn, cell)")
+    """Apply ``work`` to every tile: one block of a cell's residents together with one block of its visitors."""
+    visits = _visits(materialize(vectors, "vectors"), least_cosine, sizes.cell)
     crowds = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(turn = 0) / {sizes.tile_residents}) AS resident_blocks"),
+        F.expr(f"ceil(count_if(is_home) / {sizes.tile_residents}) AS resident_blocks"),
         F.expr(f"ceil(count(*) / {sizes.tile_visitors}) AS visitor_blocks"),
     )
-    roles = visits.join(crowds.where("resident_blocks > 0"), "cell").selectExpr(
-        "*", "explode(if(turn = 0, array(true, false), array(false))) AS is_resident"
-    )
-    tiles = roles.selectExpr(
-        "*",
-        "pmod(xxhash64(id), if(is_resident, resident_blocks, visitor_blocks)) AS own",
-        "explode(sequence(0, if(is_resident, visitor_blocks, resident_blocks) - 1)) AS other",
-    ).selectExpr(
-        "cell",
-        "if(is_resident, own, other) AS resident_block",
-        "if(is_resident, other, own) AS visitor_block",
-        "is_resident",
-        "id",
-        "vector",
-    )
     tile = ("cell", "resident_block", "visitor_block")
-    return tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(work, schema)
+    return (
+        visits.join(crowds.where("resident_blocks > 0"), "cell")
+        .selectExpr("*", "explode(if(is_home, array(true, false), array(false))) AS is_resident")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(is_resident, resident_blocks, visitor_blocks)) AS own",
+            "explode(sequence(0, if(is_resident, visitor_blocks, resident_blocks) - 1)) AS other",
+        )
+        .selectExpr(
+            "cell",
+            "if(is_resident, own, other) AS resident_block",
+            "if(is_resident, other, own) AS visitor_block",
+            "is_resident",
+            "id",
+            "vector",
+        )
+        .repartition(task_slots(vectors.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(work, schema)
+    )
+
 
+def _visits(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFrame:
+    """One row per vector and ``cell`` within its reach, a bit pattern of sides; ``is_home`` marks its own cell.
 
-def _with_cells(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFrame:
-    """Add ``cells``: the vector's own cell, followed by the others that it visits."""
+    The planes are taken in turn. At each, a visit stays on its side, and also crosses if it has enough reach left.
+    """
+    squared_reach = 1 - least_cosine + _ROUNDING_MARGIN
+    planes = _planes(vectors, cell_size)
+    offsets = (
+        f"aggregate(zip_with(vector, array({', '.join(f'{x:.17e}' for x in normal)}), (x, n) -> x * n), "
+        f"{-level:.17e}, (total, term) -> total + term) AS offset_{number}"
+        for number, (normal, level) in enumerate(planes)
+    )
+    visits = vectors.selectExpr("*", *offsets, "0L AS cell", f"{squared_reach:.17e} AS reach", "true AS is_home")
+    for number in range(len(planes)):
+        offset = f"offset_{number}"
+        choices = f"explode(if({offset} * {offset} <= reach, array(false, true), array(false))) AS crosses"
+        visits = visits.selectExpr("*", choices).selectExpr(
+            f"* EXCEPT (cell, reach, is_home, crosses, {offset})",
+            f"cell * 2 + int(({offset} > 0) != crosses) AS cell",
+            f"if(crosses, reach - {offset} * {offset}, reach) AS reach",
+            "is_home AND NOT crosses AS is_home",
+        )
+    return visits.drop("reach")
+
+
+def _planes(vectors: DataFrame, cell_size: int) -> list[tuple[np.ndarray, float]]:
+    """Orthogonal planes through the vectors' mean, each as its unit normal and its distance from the origin."""
     count = vectors.count()
     if count <= cell_size:
-        return vectors.selectExpr("*", "array(0L) AS cells")
+        return []
     means = vectors.selectExpr("posexplode(vector)").groupBy("pos").avg("col").collect()
     centre = np.array([mean for _, mean in sorted(means)])
-    planes = min(math.ceil(math.log2(count / cell_size)), len(centre))
-    normals, _ = np.linalg.qr(np.random.default_rng(_PLANE_SEED).normal(size=(len(centre), planes)))
-    squared_reach = 1 - least_cosine + _ROUNDING_MARGIN
-
-    @F.arrow_udf("array<bigint>")
-    def cells(batch: pa.Array) -> pa.Array:
-        return _cells_within((_matrix(batch) - centre) @ normals, squared_reach)
-
-    return vectors.repartition(task_slots(vectors.sparkSession), "id").withColumn("cells", cells("vector"))
-
-
-def _cells_within(offsets: np.ndarray, squared_reach: float) -> pa.ListArray:
-    """Per row of signed distances from the planes, the cells in reach as bit patterns of sides, its own first."""
-    count, planes = offsets.shape
-    owner, cell, spent = np.arange(count), (offsets > 0) @ (1 << np.arange(planes)), np.zeros(count)
-    for plane in range(planes):
-        beyond = spent + offsets[owner, plane] ** 2
-        crosses = beyond <= squared_reach
-        owner = np.concatenate([owner, owner[crosses]])
-        cell = np.concatenate([cell, cell[crosses] ^ (1 << plane)])
-        spent = np.concatenate([spent, beyond[crosses]])
-    order = np.argsort(owner, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(owner[order], np.arange(count + 1)), cell[order])
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-class _Tile:
-    """The vectors of one tile. Residents and visitors are given as positions in ``ids``, its distinct ids in order."""
-
-    def __init__(self, batches: Iterator[pa.RecordBatch]):
-        rows = pa.concat_batches(list(batches))
-        self.ids = rows["id"].unique().sort()
-        members = pc.index_in(rows["id"], self.ids).to_numpy()
-        vectors, is_resident = _matrix(rows["vector"]), rows["is_resident"].to_numpy(zero_copy_only=False)
-        self.residents, self._resident_vectors = members[is_resident], vectors[is_resident]
-        self._visitors, self._visitor_vectors = members[~is_resident], vectors[~is_resident]
-
-    def cosines(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few visitors at a time, with their cosines to all residents."""
-        step = max(1, _PRODUCTS_PER_STEP // max(1, len(self.residents)))
-        for start in range(0, len(self._visitors), step):
-            chunk = slice(start, start + step)
-            yield self._visitors[chunk], self._visitor_vectors[chunk] @ self._resident_vectors.T
-
-
-def _join_roots(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
-    """Update ``root``, each member's least connected member, by a matrix of links between two lists of members."""
-    while (has_link := linked.any(axis=1)).any():
-        rows, linked = rows[has_link], linked[has_link]
-        one, other = root[rows], root[columns[linked.argmax(axis=1)]]
-        (met,) = np.nonzero(linked.any(axis=0))
-        one = np.concatenate([one, root[rows[linked[:, met].argmax(axis=0)]]])
-        other = np.concatenate([other, root[columns[met]]])
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(shortcut := root[root], root):
-            root[:] = shortcut
-        linked &= root[rows, None] != root[columns]
+    needed = min(math.ceil(math.log2(count / cell_size)), len(centre))
+    normals, _ = np.linalg.qr(np.random.default_rng(_PLANE_SEED).normal(size=(len(centre), needed)))
+    return [(normal, normal @ centre) for normal in normals.T]

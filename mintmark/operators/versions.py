@@ -12,10 +12,16 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregation, not a ranking window, so each task sends at most one row per key into the shuffle however
     often the key repeats. The order is total, so the winner does not depend on how the rows were split or retried.
+    The ``order`` columns have an aggregate of their own, so a query that needs no others never reads those.
     """
     others = [name for name in rows.columns if name not in key and name not in order]
-    winners = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join([*order, *others])})) AS _winner"))
-    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in rows.columns))
+    packed = rows.selectExpr(*key, f"struct({', '.join(order)}) AS lead", f"struct({', '.join(others)}) AS rest")
+    # The rest refers to the lead, so that all queries that need any of it have the same shuffle and can share it.
+    winners = packed.groupBy(*key).agg(
+        F.expr("max(lead) AS _lead"), F.expr("nvl2(max(lead), max(struct(lead, rest)).rest, NULL) AS _rest")
+    )
+    source = dict.fromkeys(order, "_lead.") | dict.fromkeys(others, "_rest.")
+    return winners.selectExpr(*(source.get(name, "") + name for name in rows.columns))
 
 
 def greatest_value(rows: DataFrame, column: str) -> Column:
@@ -23,6 +29,11 @@ def greatest_value(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def distinct_days(rows: DataFrame, column: str) -> Column:
+    """The different dates in a column as a scalar subquery: an array that is at most as long as the calendar."""
+    return rows.agg(F.collect_set(column)).scalar()
+
+
 def at_latest(rows: DataFrame, time: str) -> DataFrame:
     """The rows that carry the greatest ``time`` of all rows."""
     return rows.where(F.col(time) == greatest_value(rows, time))
@@ -33,11 +44,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with every row whose key is in ``batch`` removed, plus ``batch``."""
-    return stored.join(batch.select(*key), list(key), "left_anti").select(*batch.columns).unionByName(batch)
-
-
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str], group: str) -> DataFrame:
     """Count per ``group`` the rows of two versions of a table and the keys added, removed and changed.
 

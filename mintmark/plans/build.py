@@ -1,8 +1,9 @@
 """The transform job: publish the views and write the tables of a warehouse in dependency order."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from graphlib import TopologicalSorter
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from mintmark.plans.catalog import row_counts
 from mintmark.plans.incremental import UPDATES
 from mintmark.plans.relations import MODELS, Relations, upstream
-from mintmark.quality.suite import DATA_TESTS, evaluate, record_results
-from mintmark.session import local_rows, scratch_folder
+from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
+from mintmark.session import cached, local_rows, scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.storage.warehouse import Warehouse
 
@@ -44,6 +45,13 @@ def build(
     return relations
 
 
+def build_and_test(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> Outcome:
+    """Build every relation and run the data tests. Failing tests are recorded and stop nothing."""
+    with _cleaned_once(Relations.of_warehouse(warehouse, as_of)):
+        relations = build(warehouse, as_of, full_refresh=full_refresh)
+        return record_results(warehouse, evaluate(relations, DATA_TESTS))
+
+
 def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> DataFrame:
     """Build with quality gates: test each relation once it is built, and skip whatever depends on a failure.
 
@@ -85,6 +93,13 @@ def build_from_folder(spark: SparkSession, folder: str, *select: str, as_of: dat
     return build(scratch_warehouse(spark, folder), as_of, select)
 
 
+@contextmanager
+def _cleaned_once(relations: Relations) -> Iterator[None]:
+    """Cache the two large silver views, so that all models and tests together scan each landed table once for them."""
+    with cached(relations["stg_coin_prices_daily"]), cached(relations["stg_coin_snapshots"]):
+        yield
+
+
 def _gate_order() -> list[tuple[str, ...]]:
     """The models in waves, each model later than its inputs and than the parents its references are tested against."""
     order = TopologicalSorter({name: model.inputs for name, model in MODELS.items()})

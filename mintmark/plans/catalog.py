@@ -10,7 +10,7 @@ from mintmark.plans.relations import MODELS, Relations
 from mintmark.session import local_rows
 from mintmark.storage.warehouse import Warehouse
 
-LAYERS = ("bronze", "silver", "gold")
+MODELLED_LAYERS = ("bronze", "silver", "gold")
 
 
 def row_counts(relations: Relations, names: Sequence[str]) -> DataFrame:
@@ -35,9 +35,20 @@ def register_views(warehouse: Warehouse) -> None:
         relations[name].createOrReplaceTempView(f"{layer}_{name}")
 
 
+def publish_gold(warehouse: Warehouse, database: str = "gold") -> None:
+    """Point catalog views such as ``gold.dim_coin`` at the current version of each gold table.
+
+    With a shared metastore, SQL users and BI tools then need nothing of this package. Call it again after a build.
+    """
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in warehouse.contents("gold"):
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {warehouse.table('gold', name).as_sql()}")
+
+
 def _discover(warehouse: Warehouse) -> tuple[Relations, list[tuple[str, str, str]]]:
     relations = Relations.of_warehouse(warehouse)
-    found = [(layer, name, kind) for layer in LAYERS for name, kind in warehouse.contents(layer).items()]
+    found = [(layer, name, kind) for layer in MODELLED_LAYERS for name, kind in warehouse.contents(layer).items()]
     for layer, name, _ in found:
         if name not in MODELS:
             relations[name] = warehouse.table(layer, name).read()

@@ -1,7 +1,5 @@
 """Housekeeping for the landed price history."""
 
-from pyspark.sql import functions as F
-
 from mintmark.functions.dates import day_of_millis
 from mintmark.models import bronze
 from mintmark.operators.versions import keep_greatest
@@ -26,8 +24,7 @@ def compact_history(warehouse: Warehouse) -> None:
 
     leftovers = warehouse.table("quarantine", "unfinished_price_rows")
     if leftovers.notes.get("taken_from") != history.version:
-        unfinished = rows.join(loads, F.expr("_load_id = load_id"), "left_anti")
-        leftovers.append(unfinished, notes={"taken_from": history.version})
+        leftovers.append(bronze.untrusted(rows, loads), notes={"taken_from": history.version})
 
     winners = keep_greatest(bronze.trusted(rows, loads), PRICE_KEY, _PREFERENCE)
-    write(history, winners, Disposition.REPLACE, period=warehouse.period(day_of_millis("price_ts_ms")))
+    write(history, winners, Disposition.REPLACE, filing=warehouse.filing(day_of_millis("price_ts_ms")))

@@ -8,10 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from mintmark.plans.build import build
+from mintmark.plans.build import build_and_test
 from mintmark.plans.landing import land, load_holdings
 from mintmark.plans.relations import Relations
-from mintmark.quality.suite import run_data_tests
 from mintmark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +41,7 @@ def run_daily(
     stages: dict[str, Callable[[], object]] = {"land": lambda: land(warehouse, responses)}
     if holdings_lines is not None:
         stages["load holdings"] = lambda: load_holdings(warehouse, holdings_lines)
-    stages["build"] = lambda: build(warehouse, as_of, full_refresh=full_refresh)
-    stages["test"] = lambda: run_data_tests(warehouse)
+    stages["build"] = lambda: build_and_test(warehouse, as_of, full_refresh)
 
     with warehouse.exclusive():
         warehouse.create_base_tables()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.models import facts, silver
-from mintmark.operators.versions import greatest_value, keep_greatest, upsert
+from mintmark.operators.versions import greatest_value, keep_greatest
 from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
 from mintmark.storage.table import PARTITION, Table
 
@@ -27,7 +27,9 @@ def update_price_fact(table: Table, relations: Relations, full_refresh: bool = F
         table.replace(_filed(relations.compute(PRICE_FACT), points))
         return
     start = newest - timedelta(days=REACH_BACK_DAYS)
-    window = upsert(table.read([OPEN]), price_fact_since(points, start), silver.DAILY_PRICE_KEY)
+    stored = table.read([OPEN]).withColumn("is_rebuilt", F.lit(False))
+    rebuilt = price_fact_since(points, start).withColumn("is_rebuilt", F.lit(True))
+    window = keep_greatest(rebuilt.unionByName(stored), silver.DAILY_PRICE_KEY, ["is_rebuilt"]).drop("is_rebuilt")
     table.rewrite([OPEN], _filed(window, points.where(f"price_date >= DATE '{start}'")))
 
 

@@ -149,46 +149,45 @@ def load_holdings(warehouse: Warehouse, lines: DataFrame) -> None:
         warehouse.table("gold", "portfolio_holdings").replace(accepted)
 
 
+def store_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, disposition: Disposition) -> int | None:
+    """Write a feed's rows to its landed table. Returns how many numbers were unreadable, if the feed counts that."""
+    table, columns = warehouse.table("landed", feed.table), list(COLUMNS[feed.table])
+    if disposition == Disposition.APPEND:
+        rows = _not_yet_appended(rows, table.read(), warehouse.read_base("load_ledger"))
+        columns.append("_response_id")
+    tally = Observation() if "_unreadable_numbers" in rows.columns and disposition != Disposition.SKIP else None
+    if tally:
+        rows = rows.observe(tally, F.expr("coalesce(sum(_unreadable_numbers), 0) AS unreadable"))
+    filing = warehouse.filing(day_of_millis(feed.filed_by)) if feed.filed_by else None
+    write(table, rows.selectExpr(*columns), disposition, feed.key, filing)
+    return tally.get["unreadable"] if tally else None
+
+
 def _land_feed(warehouse: Warehouse, name: str, judged: DataFrame, disposition: Disposition) -> FeedReport:
+    feed = FEEDS[name]
     by_reason = dict(judged.groupBy("reason").count().collect())
     report = FeedReport(usable=by_reason.pop(None, 0), set_aside=by_reason)
 
-    def store_rows() -> None:
+    def store_usable() -> None:
         if report.usable:
-            report.unreadable_numbers = _store_rows(warehouse, FEEDS[name], judged, disposition)
+            report.unreadable_numbers = store_rows(warehouse, feed, feed.rows(judged), disposition)
 
     def store_unusable() -> None:
         if report.set_aside:
             set_aside(warehouse.table("quarantine", name), judged)
 
-    concurrently(warehouse.spark, [store_rows, store_unusable])
+    concurrently(warehouse.spark, [store_usable, store_unusable])
     return report
 
 
-def _store_rows(warehouse: Warehouse, feed: Feed, judged: DataFrame, disposition: Disposition) -> int | None:
-    """Write a feed's rows and return how many of their numbers were unreadable, if the feed counts that."""
-    table = warehouse.table("landed", feed.table)
-    rows, columns = feed.rows(judged), list(COLUMNS[feed.table])
-    if disposition == Disposition.APPEND:
-        rows = _not_yet_appended(rows, table, judged)
-        columns.append("_response_id")
-    tally = Observation() if "_unreadable_numbers" in rows.columns else None
-    if tally:
-        rows = rows.observe(tally, F.expr("coalesce(sum(_unreadable_numbers), 0) AS unreadable"))
-    period = warehouse.period(day_of_millis(feed.filed_by)) if feed.filed_by else None
-    write(table, rows.selectExpr(*columns), disposition, feed.key, period)
-    return tally.get["unreadable"] if tally else None
-
-
-def _not_yet_appended(rows: DataFrame, table: Table, judged: DataFrame) -> DataFrame:
+def _not_yet_appended(rows: DataFrame, stored: DataFrame, ledger: DataFrame) -> DataFrame:
     """Leave out the rows of responses that an earlier attempt appended before it stopped.
 
     Appended rows keep their ``_response_id`` for this. Going by load alone would not do: rows that a failed load left
     behind are not these, and more responses of a load may have arrived since.
     """
-    stored = table.read()
     if "_response_id" not in stored.columns:
         return rows
-    oldest_load = judged.where("reason IS NULL").agg(F.min("load_id")).scalar()
     origin = ["_load_id", "_response_id"]
-    return rows.join(stored.where(F.col("_load_id") >= oldest_load).select(*origin).distinct(), origin, "left_anti")
+    uncommitted = bronze.untrusted(stored, bronze.completed_loads(ledger))
+    return rows.join(uncommitted.select(*origin).distinct(), origin, "left_anti")

@@ -4,6 +4,7 @@ Each works in a scratch warehouse that starts as a copy of the folder's tables,
 """
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 from mintmark.models import bronze, silver
 from mintmark.operators.versions import count_changes, greatest_value, union_all
 from mintmark.plans import landing
-from mintmark.plans.build import build, build_gated, scratch_warehouse
+from mintmark.plans.build import build, build_and_test, build_gated, scratch_warehouse
 from mintmark.plans.catalog import list_relations
 from mintmark.plans.compaction import HISTORY, compact_history
 from mintmark.plans.daily import run_daily
 from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
-from mintmark.quality.suite import run_data_tests
-from mintmark.session import concurrently, materialize, scratch_folder
+from mintmark.session import cached, concurrently, materialize, scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
+from mintmark.sources.responses import judge
 from mintmark.sources.schemas import LANDED_TABLES
 from mintmark.sources.tracking import fetch_windows
 from mintmark.storage.warehouse import Warehouse
@@ -130,14 +131,16 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_dispositions(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the history responses under each disposition, and describe per day what the table holds afterwards."""
+    """Land one batch of price history under each disposition, and describe per day what the table holds afterwards."""
+    feed, inputs = landing.FEEDS["chart_responses"], Relations.of_folder(spark, folder)
 
-    def landed_under(disposition: Disposition) -> DataFrame:
+    def landed_under(disposition: Disposition, batch: DataFrame) -> DataFrame:
         warehouse = scratch_warehouse(spark, folder)
-        landing.land(warehouse, _responses(spark, folder, "chart_responses"), {"chart_responses": disposition})
-        return warehouse.read_base(HISTORY).selectExpr(f"'{disposition}' AS disposition", "*")
+        landing.store_rows(warehouse, feed, batch, disposition)
+        return warehouse.read_base(feed.table).selectExpr(f"'{disposition}' AS disposition", "*")
 
-    tables = concurrently(spark, [lambda chosen=chosen: landed_under(chosen) for chosen in Disposition])
+    with cached(feed.rows(judge(inputs["chart_responses"], feed.body, inputs["br_completed_loads"]))) as rows:
+        tables = concurrently(spark, [partial(landed_under, disposition, rows) for disposition in Disposition])
     by_day = union_all(tables).groupBy("disposition", "price_date")
     return by_day.agg(
         F.expr("count(*) AS row_count"),
@@ -182,8 +185,7 @@ def _after_landing(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def _built_and_tested(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, folder)
-    build(warehouse, DEFAULT_AS_OF)
-    run_data_tests(warehouse)
+    build_and_test(warehouse, DEFAULT_AS_OF)
     return warehouse
 
 

@@ -1,5 +1,6 @@
 """Audits of what the models leave out without saying so: dropped rows, missing days and lots without a value."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,38 @@ from mintmark.functions.keys import coin_slug
 from mintmark.models import bronze, dimensions, portfolio, silver
 from mintmark.models.facts import BY_COIN_AND_DATE
 from mintmark.operators.joins import fan_out
-from mintmark.operators.versions import greatest_value
+from mintmark.operators.versions import greatest_value, union_all
 
 # Why cleaning drops a landed price row, in the order of precedence. An open day's row is early, not wrong.
 INVALID_REASONS = ("untrusted", "null_price", "non_positive")
 DROP_REASONS = (*INVALID_REASONS, "open_day")
 
+# The columns that identify one row of each relation. A broken grain silently multiplies every total built on it.
+GRAINS = {
+    "stg_coin_prices_daily": ("coin_id", "price_date"),
+    "stg_coin_snapshots": ("coin_id", "snapshot_ts"),
+    "stg_fx_rates": ("rate_date", "base_currency", "quote_currency"),
+    "stg_fx_rates_filled": ("rate_date", "quote_currency"),
+    "dim_coin": ("coin_id",),
+    "dim_currency": ("currency_code",),
+    "dim_date": ("date_key",),
+    "fct_coin_price_daily": ("coin_id", "price_date"),
+    "fct_coin_snapshot": ("coin_id", "snapshot_ts"),
+    "fct_fx_rate_daily": ("rate_date", "quote_currency"),
+    "mart_portfolio_value_daily": ("holding_id", "price_date", "currency_code"),
+    "mart_portfolio_summary": ("price_date", "currency_code"),
+    "mart_coin_performance": ("coin_id", "currency_code"),
+    "mart_market_overview": ("price_date", "currency_code"),
+}
+
+# The relations whose dates a valuation depends on.
+DATE_COLUMNS = {
+    "portfolio_holdings": "acquired_date",
+    "fct_coin_price_daily": "price_date",
+    "fct_coin_snapshot": "snapshot_date",
+    "fct_fx_rate_daily": "rate_date",
+}
+
 # The two feeds agree while they differ by at most one part in this many of the daily price.
 AGREEMENT_PARTS = 20
 
@@ -105,6 +132,35 @@ def rate_coverage(rates: DataFrame, filled_rates: DataFrame, prices: DataFrame,
     )
 
 
+def repeated_grains(name: str, rows: DataFrame) -> DataFrame:
+    """One row on a relation: its ``grain``, its rows and the keys that break the grain by occurring more than once."""
+    keys = rows.groupBy(*GRAINS[name]).count()
+    return keys.selectExpr(
+        f"'{name}' AS relation",
+        f"'{', '.join(GRAINS[name])}' AS grain",
+        "coalesce(sum(count), 0) AS row_count",
+        "count_if(count > 1) AS repeated_keys",
+    )
+
+
+def date_spans(dated: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """Per relation of ``DATE_COLUMNS`` that has dates: the days it spans and covers, and how far it is behind ``as_of``.
+
+    This is the first thing to look at when a report is empty: purchases, prices and rates have to overlap.
+    """
+    days = union_all(
+        rows.selectExpr(f"{DATE_COLUMNS[name]} AS day").dropna().distinct().selectExpr(f"'{name}' AS relation", "day")
+        for name, rows in dated.items()
+    )
+    return days.groupBy("relation").agg(
+        F.expr("min(day) AS first_date"),
+        F.expr("max(day) AS last_date"),
+        F.expr("count(*) AS days_present"),
+        F.expr("datediff(max(day), min(day)) + 1 - count(*) AS days_absent"),
+        F.expr(f"datediff(DATE '{as_of}', max(day)) AS days_behind"),
+    )
+
+
 def closing_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per coin and ``price_date``, the price of that day's last snapshot as ``snapshot_price_usd``."""
     days = snapshots.groupBy("coin_id", F.expr("snapshot_date AS price_date"))

@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from mintmark.operators.versions import union_all
 from mintmark.plans.build import build, build_from_folder, scratch_warehouse
 from mintmark.plans.landing import FEEDS
-from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
+from mintmark.plans.relations import Relations
 from mintmark.quality import checks, landing_audits, model_audits, suite
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.responses import MARKET_BODY, judge, snapshot_objects
 
 DEFAULT_CHECKED_AT = datetime(2024, 3, 2, 6, tzinfo=UTC)
 
-# With these stored, the marts can be tested as queries, and only their tested columns are ever computed.
-_MART_INPUTS = (PRICE_FACT, RATE_FACT, "dim_coin", "dim_currency")
+# Every mart reads these, so they are stored. The rest is tested as queries: only tested columns are ever computed.
+_RATE_TABLES = ("stg_fx_rates_filled", "dim_currency")
 
 
 def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, run all its declared data tests and return their stored results."""
+    """Run all declared data tests over the warehouse's relations, and return their stored results."""
     warehouse = scratch_warehouse(spark, folder)
-    build(warehouse, DEFAULT_AS_OF)
+    build(warehouse, DEFAULT_AS_OF, _RATE_TABLES)
     return suite.run_data_tests(warehouse).results
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Count the nulls in every column that is declared as required."""
-    relations = build_from_folder(spark, folder, *_MART_INPUTS)
+    relations = build_from_folder(spark, folder, *_RATE_TABLES)
     return checks.measure_rows(relations, suite.NOT_NULL_TESTS).drop("test_kind", "parent_relation")
 
 
@@ -39,10 +39,22 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows without a parent for every declared foreign key."""
-    relations = build_from_folder(spark, folder, *_MART_INPUTS)
+    relations = build_from_folder(spark, folder, *_RATE_TABLES)
     return checks.measure_relationships(relations, suite.RELATIONSHIP_TESTS).drop("test_kind")
 
 
+def check_grains(spark: SparkSession, folder: str) -> DataFrame:
+    """Count in every silver and gold model the keys that occur more often than its grain allows."""
+    relations = build_from_folder(spark, folder, *_RATE_TABLES)
+    return union_all(model_audits.repeated_grains(name, relations[name]) for name in model_audits.GRAINS)
+
+
+def warehouse_date_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that purchases, prices, snapshots and rates span, and how far each is behind."""
+    relations = Relations.of_folder(spark, folder)
+    return model_audits.date_spans({name: relations[name] for name in model_audits.DATE_COLUMNS}, relations.as_of)
+
+
 def check_landed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How often each landed table repeats its natural key, and how often the repeats disagree."""
     relations = Relations.of_folder(spark, folder)

@@ -4,25 +4,29 @@ WITH parents AS (
     UNION ALL SELECT 'coin_key', 'dim_coin', list(coin_key) FROM {{dim_coin}}
     UNION ALL SELECT 'date_key', 'dim_date', list(date_key::TEXT) FROM {{dim_date}}
     UNION ALL SELECT 'currency_key', 'dim_currency', list(currency_key) FROM {{dim_currency}}
-), children AS (
-    SELECT 'br_coins_markets' AS relation, _load_id FROM {{br_coins_markets}}
-    UNION ALL BY NAME SELECT 'br_coin_market_chart' AS relation, _load_id FROM {{br_coin_market_chart}}
-    UNION ALL BY NAME SELECT 'br_fx_rates' AS relation, _load_id FROM {{br_fx_rates}}
-    UNION ALL BY NAME SELECT 'fct_coin_price_daily' AS relation, coin_key, date_key FROM {{fct_coin_price_daily}}
-    UNION ALL BY NAME SELECT 'fct_coin_snapshot' AS relation, coin_key, date_key FROM {{fct_coin_snapshot}}
-    UNION ALL BY NAME SELECT 'fct_fx_rate_daily' AS relation, date_key, currency_key FROM {{fct_fx_rate_daily}}
-    UNION ALL BY NAME SELECT 'mart_portfolio_value_daily' AS relation, coin_key, currency_key
-                      FROM {{mart_portfolio_value_daily}}
-    UNION ALL BY NAME SELECT 'mart_portfolio_summary' AS relation, currency_key FROM {{mart_portfolio_summary}}
-    UNION ALL BY NAME SELECT 'mart_coin_performance' AS relation, coin_key, currency_key FROM {{mart_coin_performance}}
-    UNION ALL BY NAME SELECT 'mart_market_overview' AS relation, currency_key FROM {{mart_market_overview}}
-), cells AS (
-    SELECT *, count(*) AS n
-    FROM (SELECT COLUMNS(*)::TEXT FROM children) UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (relation))))
-    GROUP BY ALL
+), children(relation, column_name, tally) AS (
+    SELECT 'br_coins_markets', '_load_id', histogram(_load_id) FROM {{br_coins_markets}}
+    UNION ALL SELECT 'br_coin_market_chart', '_load_id', histogram(_load_id) FROM {{br_coin_market_chart}}
+    UNION ALL SELECT 'br_fx_rates', '_load_id', histogram(_load_id) FROM {{br_fx_rates}}
+    UNION ALL SELECT 'fct_coin_price_daily', 'coin_key', histogram(coin_key) FROM {{fct_coin_price_daily}}
+    UNION ALL SELECT 'fct_coin_snapshot', 'coin_key', histogram(coin_key) FROM {{fct_coin_snapshot}}
+    UNION ALL SELECT 'mart_portfolio_value_daily', 'coin_key', histogram(coin_key)
+              FROM {{mart_portfolio_value_daily}}
+    UNION ALL SELECT 'mart_coin_performance', 'coin_key', histogram(coin_key) FROM {{mart_coin_performance}}
+    UNION ALL SELECT 'fct_coin_price_daily', 'date_key', histogram(date_key::TEXT) FROM {{fct_coin_price_daily}}
+    UNION ALL SELECT 'fct_coin_snapshot', 'date_key', histogram(date_key::TEXT) FROM {{fct_coin_snapshot}}
+    UNION ALL SELECT 'fct_fx_rate_daily', 'date_key', histogram(date_key::TEXT) FROM {{fct_fx_rate_daily}}
+    UNION ALL SELECT 'fct_fx_rate_daily', 'currency_key', histogram(currency_key) FROM {{fct_fx_rate_daily}}
+    UNION ALL SELECT 'mart_portfolio_value_daily', 'currency_key', histogram(currency_key)
+              FROM {{mart_portfolio_value_daily}}
+    UNION ALL SELECT 'mart_portfolio_summary', 'currency_key', histogram(currency_key)
+              FROM {{mart_portfolio_summary}}
+    UNION ALL SELECT 'mart_coin_performance', 'currency_key', histogram(currency_key)
+              FROM {{mart_coin_performance}}
+    UNION ALL SELECT 'mart_market_overview', 'currency_key', histogram(currency_key)
+              FROM {{mart_market_overview}}
 )
-SELECT relation, column_name, parent_relation, sum(n)::BIGINT AS rows_checked,
-       sum(if(list_contains(known, value), 0, n))::BIGINT AS failures,
-       count(if(list_contains(known, value), NULL, value)) AS missing_values
-FROM cells JOIN parents USING (column_name)
-GROUP BY ALL
+SELECT relation, column_name, parent_relation, coalesce(list_sum(map_values(tally)), 0)::BIGINT AS rows_checked,
+       coalesce(list_sum(orphans), 0)::BIGINT AS failures, coalesce(len(orphans), 0) AS missing_values
+FROM (SELECT *, [entry.value FOR entry IN map_entries(tally) IF list_contains(known, entry.key) IS NOT TRUE] AS orphans
+      FROM children JOIN parents USING (column_name))

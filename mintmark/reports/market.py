@@ -72,6 +72,21 @@ def momentum_tiers(gold: Relations) -> DataFrame:
     return rated.orderBy(F.desc_nulls_last("return_to_risk_ratio_30d"))
 
 
+def return_ranking(gold: Relations) -> DataFrame:
+    """All coins by their unrounded 30-day return, best first, with the days since each was first priced."""
+    coins = _in_currency(gold["mart_coin_performance"])
+    aged = coins.join(gold["dim_coin"].select("coin_id", "first_price_date"), "coin_id", "left").selectExpr(
+        "coin_id",
+        "symbol",
+        "latest_price_usd",
+        "return_7d_pct",
+        "return_30d_pct",
+        "volatility_30d_pct",
+        f"datediff(DATE '{gold.as_of}', first_price_date) AS days_since_first_price",
+    )
+    return aged.orderBy(F.desc_nulls_last("return_30d_pct"), "coin_id")
+
+
 def best_returns(gold: Relations, currency: str = "IDR", count: int = 3, least_history_days: int = 90) -> DataFrame:
     """The ``count`` established coins with the best 30-day return, priced in ``currency``."""
     established = _in_currency(gold["mart_coin_performance"], currency).where(

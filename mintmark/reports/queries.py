@@ -53,6 +53,11 @@ def risk_adjusted_momentum(spark: SparkSession, folder: str) -> DataFrame:
     return market.momentum_tiers(Relations.of_folder(spark, folder))
 
 
+def coin_return_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All coins by their 30-day return, with the days since each was first priced."""
+    return market.return_ranking(Relations.of_folder(spark, folder))
+
+
 def top_coins_by_return(spark: SparkSession, folder: str) -> DataFrame:
     """The three established coins with the best 30-day return, priced in rupiah."""
     return market.best_returns(Relations.of_folder(spark, folder))

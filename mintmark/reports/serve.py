@@ -15,6 +15,7 @@ REPORTS = {
     "performance": market.coin_list,
     "matrix": market.performance_table,
     "momentum": market.momentum_tiers,
+    "returns": market.return_ranking,
     "top": market.best_returns,
     "breadth": market.breadth,
     "liquidity": market.liquidity,

@@ -30,13 +30,14 @@ def read_saved_bodies(spark: SparkSession, path: str, table: str, load_id: str,
 
     A price history does not name its coin, so it must be saved as ``<coin_id>.json``.
     """
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     responses = configure(spark).read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_name").alias("response_id"),
+        F.xxhash64(file_name).alias("response_id"),
         F.lit(load_id).alias("load_id"),
         F.lit(run_ts).alias("run_ts"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\.json$", "")).alias("coin_id"),
+        F.regexp_replace(file_name, r"\.json$", "").alias("coin_id"),
         F.lit(None).cast("int").alias("window_days"),
     )
     return responses.select(*COLUMNS[table])

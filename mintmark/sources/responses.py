@@ -44,8 +44,10 @@ FX_BODY = BodyShape(dict.fromkeys(("date", "base", "quote", "rate"), "string"),
 def judge(responses: DataFrame, shape: BodyShape, completed_loads: DataFrame | None = None) -> DataFrame:
     """Add each response's parsed ``payload`` and the ``reason`` why it cannot be landed, null if it can.
 
-    Bodies of failed requests and of loads that are completed already are not parsed at all.
+    Bodies of failed requests and of loads that are completed already are not parsed at all. Parsing a body costs far
+    more than moving it, and bodies compress too well for their files to split finely, so they are spread out first.
     """
+    responses = responses.repartition("response_id")
     if completed_loads is None:
         marked = responses.withColumn("is_completed", F.lit(False))
     else:

@@ -56,6 +56,13 @@ class Table:
         schema, folders = self._versions.latest["schema"], self.folders(partitions)
         return self.spark.read.schema(schema).parquet(*folders) if folders else local_rows(self.spark, [], schema)
 
+    def as_sql(self) -> str:
+        """A Spark SQL query that reads this version of the table straight from its files."""
+        columns = dict(self.read().dtypes)
+        nothing = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns.items())} WHERE false"
+        names = ", ".join(f"`{name}`" for name in columns)
+        return " UNION ALL ".join([nothing, *(f"SELECT {names} FROM parquet.`{folder}`" for folder in self.folders())])
+
     def create(self, schema: str, copy_of: str | None = None) -> None:
         """Start the table unless it exists: empty, or as a copy of Parquet data elsewhere.
 
@@ -77,9 +84,14 @@ class Table:
         self._commit(rows, [part for part in self._parts if not _overlaps(part, partitions)], notes)
 
     def unused_folders(self) -> list[str]:
-        """Writes of which the current version uses nothing. They can be deleted once no job reads or writes them."""
-        used = {part["folder"].split("/")[1] for part in self._parts if "folder" in part}
-        return [f"{self.path}/data/{name}" for name in subfolders(self.spark, f"{self.path}/data") if name not in used]
+        """The folders that the current version does not use. They can be deleted once no job reads or writes them."""
+        used = set(self.folders())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for write in (f"{self.path}/data/{name}" for name in subfolders(self.spark, f"{self.path}/data")):
+            inside = [f"{write}/{name}" for name in subfolders(self.spark, write)] if write in partly_used else [write]
+            unused += [folder for folder in inside if folder not in used]
+        return unused
 
     @property
     def _parts(self) -> list[dict]:

@@ -4,16 +4,20 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmark.session import configure
+from mintmark.session import concurrently, configure
 from mintmark.sources.files import input_path
 from mintmark.sources.schemas import COLUMNS, LANDED_TABLES, ddl
 from mintmark.storage.folders import subfolders
 from mintmark.storage.journal import ConflictError, Journal
 from mintmark.storage.table import Table
+from mintmark.storage.writes import Filing
+
+LAYERS = ("landed", "bronze", "silver", "gold", "live", "models", "quarantine", "audit")
 
 # The tables that models are built from, and the layer that holds each of them.
 BASE_TABLES = dict.fromkeys(LANDED_TABLES, "landed") | {"portfolio_holdings": "gold"}
@@ -37,9 +41,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, grain: str = "month"):
+        if grain not in GRAINS:
+            raise ValueError(f"The grain must be one of {', '.join(GRAINS)}")
         self.spark = configure(spark)
         self.location = location.rstrip("/")
-        self._period_length = GRAINS[grain]
+        self.grain = grain
 
     def table(self, layer: str, name: str) -> Table:
         """Open a table at its current version. It need not exist yet."""
@@ -47,16 +53,20 @@ class Warehouse:
 
     def create_base_tables(self, copy_of: str | None = None) -> None:
         """Create the missing base tables: empty, or as copies of the tables in the input folder ``copy_of``."""
-        for name, layer in BASE_TABLES.items():
-            self.table(layer, name).create(ddl(COLUMNS[name]), copy_of and input_path(copy_of, name))
+
+        def create(name: str) -> None:
+            self.table(BASE_TABLES[name], name).create(ddl(COLUMNS[name]), copy_of and input_path(copy_of, name))
+
+        concurrently(self.spark, [partial(create, name) for name in BASE_TABLES])
 
     def read_base(self, name: str) -> DataFrame:
         """The declared columns of a landed table, the ledger or the holdings."""
         return self.table(BASE_TABLES[name], name).read().selectExpr(*COLUMNS[name])
 
-    def period(self, day: Column) -> Column:
-        """The period under which a row of the given day is filed."""
-        return F.coalesce(F.substring(day.cast("string"), 1, self._period_length), F.lit("undated"))
+    def filing(self, day: Column) -> Filing:
+        """How this warehouse files rows that belong to the given day."""
+        period = F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.grain]), F.lit("undated"))
+        return Filing(period, gather=self.grain == "day")
 
     def publish_view(self, layer: str, name: str, rows: DataFrame) -> None:
         """Offer ``rows`` to SQL as ``<layer>_<name>`` and record the view for later sessions. No row is copied."""
@@ -82,6 +92,15 @@ class Warehouse:
                 found[name] = "VIEW"
         return found
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier table versions and of stopped writes. The library never deletes them itself."""
+        return [
+            folder
+            for layer in LAYERS
+            for name in subfolders(self.spark, f"{self.location}/{layer}")
+            for folder in self.table(layer, name).unused_folders()
+        ]
+
     def journal(self, name: str) -> Journal:
         """Open a journal inside the warehouse."""
         return Journal(self.spark, f"{self.location}/{name}")

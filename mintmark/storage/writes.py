@@ -1,13 +1,13 @@
 """The ways a batch of rows can be written to a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 
-from mintmark.operators.versions import keep_greatest, upsert
-from mintmark.session import cached, local_rows
-from mintmark.sources.schemas import ddl
+from mintmark.operators.versions import keep_greatest
+from mintmark.session import cached
 from mintmark.storage.table import PARTITION, Table
 
 
@@ -20,60 +20,87 @@ class Disposition(StrEnum):
     SKIP = "skip"
 
 
+@dataclass(frozen=True)
+class Filing:
+    """Files rows under their calendar ``period``, so that a merge only has to rewrite the periods it touches.
+
+    With ``gather``, rows are first shuffled by period, a large period over many tasks. That is worth it when there are
+    so many periods that every task would otherwise write hundreds of small files.
+    """
+
+    period: Column
+    gather: bool = False
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """``rows`` ready to be written."""
+        labelled = rows.withColumn(PARTITION, self.period)
+        return labelled.hint("rebalance", PARTITION) if self.gather else labelled
+
+    def periods(self, rows: DataFrame) -> list[str]:
+        """The periods that occur in ``rows``: at most one per calendar day."""
+        return [row[0] for row in rows.select(self.period).distinct().collect()]
+
+
 def write(
-    table: Table, batch: DataFrame, disposition: Disposition, key: Sequence[str] = (), period: Column | None = None
+    table: Table, batch: DataFrame, disposition: Disposition, key: Sequence[str] = (), filing: Filing | None = None
 ) -> None:
-    """Write ``batch`` as ``disposition`` says, filing its rows by ``period`` if one is given."""
+    """Write ``batch`` as ``disposition`` says."""
     match Disposition(disposition):
         case Disposition.APPEND:
-            table.append(_filed(batch, period))
+            table.append(_labelled(batch, filing))
         case Disposition.REPLACE:
-            table.replace(_filed(batch, period))
+            table.replace(_labelled(batch, filing))
         case Disposition.MERGE:
-            merge(table, batch, key, period)
+            merge(table, batch, key, filing)
         case Disposition.SKIP:
             pass
 
 
-def merge(table: Table, batch: DataFrame, key: Sequence[str], period: Column | None = None) -> None:
-    """Replace the stored rows whose key is in ``batch`` and add the rest.
-
-    With a ``period``, which the key must determine, only the periods that occur in the batch are read and rewritten.
-    """
+def merge(table: Table, batch: DataFrame, key: Sequence[str], filing: Filing | None = None) -> None:
+    """Replace the stored rows whose key is in ``batch`` and add the rest. The key must determine a row's period."""
     if not key:
         raise ValueError(f"A merge into {table.path} needs a key")
-    _combine(table, batch, period, lambda stored: upsert(stored, batch, key))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return batch.unionByName(stored.join(batch.select(*key), list(key), "left_anti").select(*batch.columns))
+
+    if not table.folders():
+        table.replace(_labelled(batch, filing))
+    elif filing is None:
+        table.replace(merged(table.read()).hint("rebalance"))
+    else:
+        with cached(batch):
+            if touched := filing.periods(batch):
+                table.rewrite(touched, filing.label(merged(table.read(touched))))
 
 
 def merge_greatest(
-    table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str], period: Column | None = None
+    table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str], filing: Filing | None = None
 ) -> list[str] | None:
     """Store per key the greatest row by ``order`` among the stored rows and the batch.
 
-    Batches can therefore arrive in any order and any number of times. ``period`` is as for ``merge``. Returns the
-    periods that were written, or None if the whole table was.
+    Batches can therefore arrive in any order and any number of times. The key must determine a row's period. Returns
+    the periods that were written, or None if the whole table was.
     """
-    return _combine(table, batch, period, lambda stored: keep_greatest(stored.unionByName(batch), key, order))
-
-
-def _combine(
-    table: Table, batch: DataFrame, period: Column | None, combined: Callable[[DataFrame], DataFrame]
-) -> list[str] | None:
     if not table.folders():
-        nothing = local_rows(table.spark, [], ddl(dict(batch.dtypes)))
-        table.replace(_filed(combined(nothing), period))
+        table.replace(_labelled(keep_greatest(batch, key, order), filing))
         return None
-    if period is None:
-        table.replace(combined(table.read()).hint("rebalance"))
+    if filing is None:
+        table.replace(keep_greatest(batch.unionByName(table.read()), key, order))
         return None
-    with cached(batch):
-        # There is at most one period per calendar day.
-        touched = [row[0] for row in batch.select(period).distinct().collect()]
-        if touched:
-            table.rewrite(touched, _filed(combined(table.read(touched)), period))
+    if touched := filing.periods(batch):
+        table.rewrite(touched, filing.label(keep_greatest(batch.unionByName(table.read(touched)), key, order)))
     return touched
 
 
-def _filed(rows: DataFrame, period: Column | None) -> DataFrame:
-    """Group the rows of each period into files of a good size; a large period is split over many tasks."""
-    return rows if period is None else rows.withColumn(PARTITION, period).hint("rebalance", PARTITION)
+def replace_periods(table: Table, rows: DataFrame, periods: Sequence[str] | None, filing: Filing) -> None:
+    """Make ``rows`` the content of ``periods``, or of the whole table if that is None. Other periods keep their rows."""
+    if periods is None or not table.exists:
+        table.replace(filing.label(rows))
+    elif periods:
+        inside = filing.period.isin(*periods)
+        table.rewrite(periods, filing.label(rows.where(inside).unionByName(table.read(periods).where(~inside))))
+
+
+def _labelled(rows: DataFrame, filing: Filing | None) -> DataFrame:
+    return filing.label(rows) if filing else rows

@@ -18,11 +18,10 @@ from mintmark.functions.money import QUANTITY, UNIT_PRICE, narrowed
 from mintmark.models import bronze, facts, portfolio, silver
 from mintmark.operators.versions import keep_greatest
 from mintmark.storage.warehouse import Warehouse
-from mintmark.storage.writes import merge, merge_greatest
+from mintmark.storage.writes import merge, merge_greatest, replace_periods
 from mintmark.streaming.runner import LAYER
 
 _POINT_KEY = ("coin_id", "price_ts_ms")
-_BAR_KEY = ("coin_id", "hour_start")
 
 
 def upsert_rates(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame) -> None:
@@ -34,8 +33,8 @@ def upsert_rates(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads:
 def upsert_snapshot_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame) -> None:
     """Keep ``live.fct_coin_snapshot`` at the preferred version of every snapshot, late and retried loads included."""
     versions = facts.with_star_keys(silver.snapshot_versions(bronze.trusted(batch, loads)), "snapshot_date")
-    table, period = warehouse.table(LAYER, "fct_coin_snapshot"), warehouse.period(F.col("snapshot_date"))
-    merge_greatest(table, versions, silver.SNAPSHOT_KEY, silver.SNAPSHOT_PREFERENCE, period)
+    table, filing = warehouse.table(LAYER, "fct_coin_snapshot"), warehouse.filing(F.col("snapshot_date"))
+    merge_greatest(table, versions, silver.SNAPSHOT_KEY, silver.SNAPSHOT_PREFERENCE, filing)
 
 
 def upsert_price_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame, as_of: date) -> None:
@@ -54,16 +53,16 @@ def upsert_price_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, l
         candidates = candidates.unionByName(
             stored.selectExpr(*points.columns, slot, "true AS is_stored", "prev_price_usd AS stored_previous")
         )
-    winners = keep_greatest(candidates, ("coin_id", "slot"), ("price_date", *silver.DAILY_PRICE_PREFERENCE, "is_stored"))
+    winners = keep_greatest(candidates, ("coin_id", "slot"), ("price_date", *silver.DAILY_PRICE_PREFERENCE))
     changed = facts.with_returns(winners).where(
         "slot IS NOT NULL AND NOT (is_stored AND stored_previous <=> prev_price_usd)"
     )
     rows = facts.with_star_keys(changed.drop("slot", "is_stored", "stored_previous"), "price_date")
-    merge(table, rows, silver.DAILY_PRICE_KEY, warehouse.period(F.col("price_date")))
+    merge(table, rows, silver.DAILY_PRICE_KEY, warehouse.filing(F.col("price_date")))
 
 
 def update_hourly_bars(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame) -> None:
-    """Keep ``live.hourly_price_bars`` right by recomputing the bars that the batch touches.
+    """Keep ``live.hourly_price_bars`` right by recomputing the bars of the periods that the batch touches.
 
     A restated point can take a high or a low away, so bars cannot be adjusted in place: they are recomputed from
     ``live.price_points``, which holds the current price of every point.
@@ -71,18 +70,18 @@ def update_hourly_bars(warehouse: Warehouse, batch: DataFrame, _number: int, *,
     versions = silver.price_points(bronze.trusted(batch, loads)).select(
         *_POINT_KEY, "ingested_at", "price_usd", hour_of_millis("price_ts_ms").alias("hour_start")
     )
-    period = warehouse.period(F.to_date("hour_start"))
+    filing = warehouse.filing(F.to_date("hour_start"))
     points = warehouse.table(LAYER, "price_points")
-    touched = merge_greatest(points, versions, _POINT_KEY, ("ingested_at", "price_usd"), period)
-    affected = points.read(touched).join(versions.select(*_BAR_KEY).distinct(), list(_BAR_KEY), "left_semi")
-    bars = affected.groupBy(*_BAR_KEY).agg(
+    touched = merge_greatest(points, versions, (*_POINT_KEY, "hour_start"), ("ingested_at", "price_usd"), filing)
+    hours = points.read(touched).groupBy("coin_id", "hour_start")
+    bars = hours.agg(
         F.expr("min_by(price_usd, price_ts_ms) AS open_usd"),
         F.expr("max(price_usd) AS high_usd"),
         F.expr("min(price_usd) AS low_usd"),
         F.expr("max_by(price_usd, price_ts_ms) AS close_usd"),
         F.expr("count(*) AS points"),
     )
-    merge(warehouse.table(LAYER, "hourly_price_bars"), bars, _BAR_KEY, period)
+    replace_periods(warehouse.table(LAYER, "hourly_price_bars"), bars, touched, filing)
 
 
 def update_position_values(
@@ -95,7 +94,7 @@ def update_position_values(
     are added up per purchase day before they meet a quote, and a coin with very many lots is no burden.
     """
     versions = silver.snapshot_versions(bronze.trusted(batch, loads))
-    preference = ("snapshot_ts", *silver.SNAPSHOT_PREFERENCE, "symbol", "name", "price_usd")
+    preference = ("snapshot_ts", *silver.SNAPSHOT_PREFERENCE)
     quotes = keep_greatest(versions.select("coin_id", *preference), ["coin_id"], preference)
     purchases = (
         portfolio.lots(holdings)

@@ -24,11 +24,11 @@ def land_history(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
     A stored row only gives way to one from a newer response, whichever arrives first. A load's responses may be
     spread over many batches, so none is turned away because its load is in the ledger already.
     """
-    history, period = warehouse.table(LAYER, "coin_market_chart_raw"), warehouse.period(day_of_millis("price_ts_ms"))
+    history, filing = warehouse.table(LAYER, "coin_market_chart_raw"), warehouse.filing(day_of_millis("price_ts_ms"))
     with cached(responses.judge(batch, responses.CHART_BODY)) as judged:
         rows = responses.price_rows(judged)
         writes = [
-            lambda: merge_greatest(history, rows, responses.PRICE_KEY, responses.NEWEST_RESPONSE, period),
+            lambda: merge_greatest(history, rows, responses.PRICE_KEY, responses.NEWEST_RESPONSE, filing),
             lambda: set_aside(warehouse.table("quarantine", "streamed_chart_responses"), judged),
         ]
         concurrently(warehouse.spark, writes)

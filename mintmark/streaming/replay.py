@@ -31,8 +31,12 @@ class Replay:
             yield {name: self._deliver(name, f"delivery={number}") for name in self._tables}
 
     def _pack(self, name: str) -> None:
-        numbered = self._tables[name].selectExpr("*", f"pmod(xxhash64(*), {self._deliveries}) AS delivery")
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/{name}/packed")
+        rows, packed = self._tables[name], f"{self._folder}/{name}/packed"
+        numbered = rows.selectExpr("*", f"pmod(xxhash64(*), {self._deliveries}) AS delivery")
+        numbered.write.partitionBy("delivery").parquet(packed)
+        if not subfolders(self._spark, packed):
+            # An empty table still makes one empty delivery, so that the job runs and creates its tables.
+            rows.write.parquet(f"{packed}/delivery=0")
 
     def _deliver(self, name: str, delivery: str) -> DataFrame:
         packed, inbox = f"{self._folder}/{name}/packed", f"{self._folder}/{name}/inbox"
