@@ -52,7 +52,9 @@ def suspect_prices(prices: DataFrame, snapshots: DataFrame) -> DataFrame:
             "(witnesses[int((heard - 1) DIV 2)] + witnesses[int(heard DIV 2)]) / 2 AS expected",
             f"greatest({blended_move}, {LEAST_MOVE}) AS typical_move",
         )
-        .selectExpr("*", "level - expected AS excess", f"least({SUSPECT_SCORE} * typical_move, {ALWAYS_SUSPECT}) AS leeway")
+        .selectExpr(
+            "*", "level - expected AS excess", f"least({SUSPECT_SCORE} * typical_move, {ALWAYS_SUSPECT}) AS leeway"
+        )
     )
     confirmed = "abs(level - ln(snapshot_price_usd)) < abs(excess) / 2"
     suspects = scored.where(f"heard >= {LEAST_WITNESSES} AND abs(excess) > leeway AND ({confirmed}) IS NOT TRUE")

@@ -48,7 +48,9 @@ def calendar_returns(prices: DataFrame) -> DataFrame:
         )
     )
     horizons = ", ".join(f"{days}, back_{days}" for days in RETURN_HORIZONS)
-    bases = quotes.selectExpr("coin_id", "back_0.*", f"stack({len(RETURN_HORIZONS)}, {horizons}) AS (horizon_days, base)")
+    bases = quotes.selectExpr(
+        "coin_id", "back_0.*", f"stack({len(RETURN_HORIZONS)}, {horizons}) AS (horizon_days, base)"
+    )
     return bases.selectExpr(
         "coin_id",
         "horizon_days",
@@ -68,7 +70,9 @@ def max_drawdowns(prices: DataFrame) -> DataFrame:
     fall = "struct(try_divide(price_usd, peak.price_usd) AS ratio, price_date, peak, drawdown_pct)"
     measured = (
         prices.selectExpr("coin_id", "price_date", "price_usd", f"{peak} AS peak")
-        .selectExpr("*", "double(try_subtract(price_usd, peak.price_usd)) / double(peak.price_usd) * 100 AS drawdown_pct")
+        .selectExpr(
+            "*", "double(try_subtract(price_usd, peak.price_usd)) / double(peak.price_usd) * 100 AS drawdown_pct"
+        )
         .selectExpr("*", f"min(if(drawdown_pct < 0, {fall}, NULL)) OVER (PARTITION BY coin_id) AS trough")
     )
     recovered = "price_date > trough.price_date AND price_usd >= trough.peak.price_usd"

@@ -45,9 +45,9 @@ def profit_attribution(holdings: DataFrame, prices: DataFrame, rates: DataFrame)
     )
     daily = rates.selectExpr("rate_date", "quote_currency AS currency_code", "rate_to_usd")
     purchase_days = distinct_days(holdings, "acquired_date")
-    at_purchase = carry_forward(daily, "currency_code", "rate_date", purchase_days, "acquired_date")
+    carried = carry_forward(daily, "currency_code", "rate_date", purchase_days, "acquired_date")
     return (
-        purchases.join(at_purchase.selectExpr("acquired_date", "currency_code", "rate_to_usd AS paid_at"), "acquired_date")
+        purchases.join(carried.selectExpr("acquired_date", "currency_code", "rate_to_usd AS paid_at"), "acquired_date")
         .join(daily.toDF("price_date", "currency_code", "valued_at"), ["price_date", "currency_code"])
         .groupBy("coin_id", "currency_code")
         .agg(
@@ -91,7 +91,8 @@ def money_weighted_growth(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     grown = "term.cost / value_usd * exp(term.days * guess.x)"
     newton_step = f"""
         aggregate(terms, named_struct('level', 0D, 'slope', 0D),
-                  (sums, term) -> named_struct('level', sums.level + {grown}, 'slope', sums.slope + term.days * {grown}),
+                  (sums, term) -> named_struct('level', sums.level + {grown},
+                                               'slope', sums.slope + term.days * {grown}),
                   sums -> named_struct('x', guess.x - ln(sums.level) * sums.level / sums.slope, 'before', guess.x))"""
     growth = f"""
         aggregate(sequence(1, {_NEWTON_STEPS}), named_struct('x', {start}, 'before', double('inf')),

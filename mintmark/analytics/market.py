@@ -91,7 +91,9 @@ def correlations_with_leaders(fact: DataFrame, top: int = LEADERS) -> DataFrame:
     leaders = F.broadcast(largest.select("coin_id").limit(top))
     leading = F.broadcast(returns.join(leaders, "coin_id", "left_semi").toDF("leader_id", "price_date", "leader_pct"))
     pairs = returns.join(leading, "price_date").where("coin_id != leader_id").groupBy("coin_id", "leader_id")
-    measured = pairs.agg(F.expr("count(*) AS common_days"), correlation("return_pct", "leader_pct").alias("correlation"))
+    measured = pairs.agg(
+        F.expr("count(*) AS common_days"), correlation("return_pct", "leader_pct").alias("correlation")
+    )
     return measured.where(f"common_days >= {LEAST_COMMON_DAYS}")
 
 

@@ -80,7 +80,9 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def tracked_snapshots_local(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot of the tracked coins, priced in each tracked currency."""
     relations = Relations.of_folder(spark, folder)
-    return watchlist.local_prices(relations["tracked_lists"], relations["stg_coin_snapshots"], relations["stg_fx_rates"])
+    return watchlist.local_prices(
+        relations["tracked_lists"], relations["stg_coin_snapshots"], relations["stg_fx_rates"]
+    )
 
 
 def allocation_history(spark: SparkSession, folder: str) -> DataFrame:

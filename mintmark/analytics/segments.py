@@ -33,7 +33,9 @@ def fit_segments(profiles: DataFrame) -> DataFrame:
     scaling = profiles.selectExpr("count(*) AS n", f"array({means}) AS means", f"array({scales}) AS scales").first()
     centres = []
     if scaling.n:
-        points = profiles.select(array_to_vector(F.array(_standardised(scaling.means, scaling.scales))).alias("features"))
+        points = profiles.select(
+            array_to_vector(F.array(_standardised(scaling.means, scaling.scales))).alias("features")
+        )
         fitted = KMeans(k=SEGMENTS, seed=_SEED, maxIter=100, tol=0.01).fit(points)
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[1])
     rows = [(number, centre, scaling.means, scaling.scales) for number, centre in enumerate(centres, start=1)]

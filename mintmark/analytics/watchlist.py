@@ -20,10 +20,16 @@ def local_prices(lists: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
     and join the snapshots to it without shuffling them by day.
     """
     currencies = tracked(lists, "currencies").toDF("currency_code")
-    published = usd_rates(rates).selectExpr("quote_currency AS currency_code", "rate_date AS since", "rate_date", "rate_to_usd")
+    published = usd_rates(rates).selectExpr(
+        "quote_currency AS currency_code", "rate_date AS since", "rate_date", "rate_to_usd"
+    )
     no_rate_yet = currencies.selectExpr("*", f"DATE '{date.min}' AS since")
-    changes = published.join(currencies, "currency_code", "left_semi").unionByName(no_rate_yet, allowMissingColumns=True)
-    in_force = carry_forward(changes, "currency_code", "since", distinct_days(snapshots, "snapshot_date"), "snapshot_date")
+    changes = published.join(currencies, "currency_code", "left_semi").unionByName(
+        no_rate_yet, allowMissingColumns=True
+    )
+    in_force = carry_forward(
+        changes, "currency_code", "since", distinct_days(snapshots, "snapshot_date"), "snapshot_date"
+    )
     day_rates = materialize(in_force, "day-rates")
 
     watched = snapshots.join(tracked(lists, "coins"), F.expr("coin_id = entry"), "left_semi")

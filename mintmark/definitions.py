@@ -17,7 +17,8 @@ from pathlib import Path
 from mintmark.settings import DEFAULT_AS_OF
 
 FORMULAS = {
-    "pct": "TRY_CAST((round({0}, 6)::TEXT::DOUBLE / nullif(round({1}, 6), 0)::TEXT::DOUBLE - 1) * 100 AS DECIMAL(18,6))",
+    "pct": """TRY_CAST((round({0}, 6)::TEXT::DOUBLE / nullif(round({1}, 6), 0)::TEXT::DOUBLE - 1) * 100
+        AS DECIMAL(18,6))""",
     "local": "(TRY_CAST({0} AS DECIMAL(24,6)) * TRY_CAST({1} AS DECIMAL(14,8)))",
     "worth": "(TRY_CAST({0} AS DECIMAL(20,8)) * TRY_CAST({1} AS DECIMAL(18,6)))",
     "shown": "TRY_CAST(round({0}, {1}) AS DECIMAL(38,{1}))",
@@ -29,7 +30,9 @@ FORMULAS = {
         lambda token: if(regexp_matches(token, '^-?\d+[.eE]'), '"' || token || '"', token)), '') END)::JSON""",
 }
 
-_PLACEHOLDER = re.compile(r"\{\{(?P<name>\w+)(?:\((?P<arguments>.*?)\))?(?:@(?P<day>[\d-]+))?(?: given (?P<given>\w+))?\}\}")
+_PLACEHOLDER = re.compile(
+    r"\{\{(?P<name>\w+)(?:\((?P<arguments>.*?)\))?(?:@(?P<day>[\d-]+))?(?: given (?P<given>\w+))?\}\}"
+)
 
 
 @cache

@@ -43,21 +43,23 @@ def coins(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
     A coin is active while it appears in the newest snapshot of the whole market.
     """
     seen = snapshots.groupBy("coin_id").agg(
-        F.expr(f"max(struct(snapshot_ts, snapshot_date, {', '.join(COIN_ATTRIBUTES)})) AS latest"),
+        *(F.max_by(name, "snapshot_ts").alias(name) for name in COIN_ATTRIBUTES),
         F.expr("min(snapshot_date) AS first_seen_date"),
+        F.expr("max(snapshot_date) AS last_seen_date"),
+        F.expr("max(snapshot_ts) AS last_seen"),
         F.expr("count(*) AS snapshot_count"),
     )
     return seen.join(price_spans(prices), "coin_id", "left").select(
         surrogate_key("coin_id").alias("coin_key"),
         "coin_id",
-        *(f"latest.{name}" for name in COIN_ATTRIBUTES),
+        *COIN_ATTRIBUTES,
         "first_seen_date",
-        F.expr("latest.snapshot_date AS last_seen_date"),
+        "last_seen_date",
         "snapshot_count",
         "first_price_date",
         "last_price_date",
         F.expr("coalesce(days_of_history, 0) AS days_of_history"),
-        (F.col("latest.snapshot_ts") == greatest_value(snapshots, "snapshot_ts")).alias("is_active"),
+        (F.col("last_seen") == greatest_value(snapshots, "snapshot_ts")).alias("is_active"),
     )
 
 

@@ -74,8 +74,14 @@ def value_daily(
     labelled = prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct").join(
         coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id", "left"
     )
-    in_usd = positions(lots(holdings), labelled).sortWithinPartitions("price_date", "coin_id")
-    return in_usd.join(reporting_rates(rates, currencies), "price_date").select(
+    amounts = ("price", "position_value", "cost_basis")
+    in_usd = (
+        positions(lots(holdings), labelled)
+        .withColumns({name: narrowed(f"{name}_usd", AMOUNT) for name in amounts})
+        .sortWithinPartitions("price_date", "coin_id")
+    )
+    daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
+    return in_usd.join(daily_rates, "price_date").select(
         "holding_id",
         "coin_key",
         "currency_key",
@@ -94,9 +100,7 @@ def value_daily(
         "rate_to_usd",
         "is_filled_rate",
         "daily_return_pct",
-        to_local("price_usd").alias("price_local"),
-        to_local("position_value_usd").alias("position_value_local"),
-        to_local("cost_basis_usd").alias("cost_basis_local"),
+        *(to_local(name, "rate").alias(f"{name}_local") for name in amounts),
         "unrealized_pnl_usd",
         "unrealized_pnl_pct",
     )
@@ -119,7 +123,8 @@ def summary(holdings: DataFrame, prices: DataFrame, rates: DataFrame, currencies
             }
         )
         .selectExpr(
-            "*", "lag(total_value_local) OVER (PARTITION BY currency_code ORDER BY price_date) AS prev_total_value_local"
+            "*",
+            "lag(total_value_local) OVER (PARTITION BY currency_code ORDER BY price_date) AS prev_total_value_local",
         )
     )
     return converted.select(
@@ -149,7 +154,9 @@ def _daily_totals(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     the few shared ids are shuffled.
     """
     held = lots(holdings)
-    shared_ids = held.groupBy("holding_id").count().where("count > 1").selectExpr("holding_id", "holding_id AS shared_id")
+    shared_ids = held.groupBy("holding_id").count().where("count > 1").selectExpr(
+        "holding_id", "holding_id AS shared_id"
+    )
     valued = positions(held.join(shared_ids, "holding_id", "left"), prices.select("coin_id", "price_date", "price_usd"))
     return valued.groupBy("price_date").agg(
         F.expr("count(holding_id) - count(shared_id) + count(DISTINCT shared_id) AS holdings_count"),

@@ -12,5 +12,6 @@ SELECT date_key, rate_date AS price_date, currency_key, currency_code, currency_
        list_avg(r) AS avg_daily_return_pct, list_avg([r[(n + 1) // 2], r[n // 2 + 1]]) AS median_daily_return_pct,
        len([x FOR x IN r IF x > 0]) AS advancing_coins, len([x FOR x IN r IF x < 0]) AS declining_coins,
        if(n > 0, best, NULL) AS top_gainer_coin_id, r[n] AS top_gainer_return_pct,
-       if(n > 0, worst, NULL) AS top_loser_coin_id, r[1] AS top_loser_return_pct, rate_to_usd, is_filled AS is_filled_rate
+       if(n > 0, worst, NULL) AS top_loser_coin_id, r[1] AS top_loser_return_pct, rate_to_usd,
+       is_filled AS is_filled_rate
 FROM days JOIN {{fct_fx_rate_daily}} USING (date_key) LEFT JOIN {{dim_currency}} USING (currency_key)

@@ -35,7 +35,9 @@ def _large_star(graph: DataFrame) -> DataFrame:
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
-    return graph.join(_least_neighbours(graph), "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
+    return graph.join(_least_neighbours(graph), "node").selectExpr(
+        "if(root = least, node, root) AS node", "least AS root"
+    )
 
 
 def _is_stars(graph: DataFrame) -> bool:

@@ -17,7 +17,9 @@ def carry_forward(events: DataFrame, key: str, since: str, days: Column, day: st
     as-of lookup with a plain equi-join on the day.
     """
     values = ", ".join(name for name in events.columns if name != key)
-    timelines = events.groupBy(key).agg(F.expr(f"collect_list(struct({since} AS {day}, struct({values}) AS event)) AS own"))
+    timelines = events.groupBy(key).agg(
+        F.expr(f"collect_list(struct({since} AS {day}, struct({values}) AS event)) AS own")
+    )
     return (
         timelines.withColumn("days", days)
         .selectExpr(key, f"inline(concat(own, transform(days, asked -> struct(asked AS {day}, NULL AS event))))")

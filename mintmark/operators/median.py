@@ -31,7 +31,9 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
     middle_values = (
         values.join(middle_buckets, [group, "bucket"])
-        .selectExpr("*", f"below_bucket + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY value) - count AS below")
+        .selectExpr(
+            "*", f"below_bucket + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY value) - count AS below"
+        )
         .where(holds_middle)
     )
     return middle_values.groupBy(group).agg(F.avg("value").alias("median"))

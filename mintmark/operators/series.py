@@ -29,7 +29,11 @@ def value_runs(rows: DataFrame, key: str, time: str, attributes: Sequence[str])
     across_hours = f"OVER (PARTITION BY {key} ORDER BY hour)"
     offsets = (
         pieces.groupBy(key, "hour")
-        .agg(F.expr("min_by(state, piece) AS opening"), F.expr("max_by(state, piece) AS closing"), F.count("*").alias("n"))
+        .agg(
+            F.expr("min_by(state, piece) AS opening"),
+            F.expr("max_by(state, piece) AS closing"),
+            F.count("*").alias("n"),
+        )
         .selectExpr(key, "hour", "n", f"int(opening <=> lag(closing) {across_hours}) AS continues")
         .selectExpr(key, "hour", f"sum(n - continues) {across_hours} - n AS earlier_runs")
     )

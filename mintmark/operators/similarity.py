@@ -44,7 +44,9 @@ def similar_pairs(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes(
 
     ``vectors`` has a unique string ``id`` and a ``vector`` of doubles with length 1.
     """
-    found = _in_tiles(vectors, least_cosine, sizes, tiles.pair_finder(least_cosine), "a string, b string, cosine double")
+    found = _in_tiles(
+        vectors, least_cosine, sizes, tiles.pair_finder(least_cosine), "a string, b string, cosine double"
+    )
     return found.groupBy("a", "b").agg(F.expr("least(max(cosine), 1) AS cosine"))
 
 

@@ -21,6 +21,8 @@ from mintmark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_GATES_SCHEMA = "relation string, status string, failed_tests int, row_count bigint"
+
 
 def build(
     warehouse: Warehouse,
@@ -47,7 +49,7 @@ def build(
 
 def build_and_test(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> Outcome:
     """Build every relation and run the data tests. Failing tests are recorded and stop nothing."""
-    with _cleaned_once(Relations.of_warehouse(warehouse, as_of)):
+    with cleaned_once(Relations.of_warehouse(warehouse, as_of)):
         relations = build(warehouse, as_of, full_refresh=full_refresh)
         return record_results(warehouse, evaluate(relations, DATA_TESTS))
 
@@ -59,28 +61,34 @@ def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -
     skipped) with its ``failed_tests`` and ``row_count``.
     """
     relations = Relations.of_warehouse(warehouse, as_of)
-    status: dict[str, str] = {}
     failed_tests: dict[str, int] = {}
     results = []
-    for wave in _gate_order():
-        cleared = [name for name in wave if all(status[source] == "passed" for source in MODELS[name].inputs)]
-        status.update(dict.fromkeys(wave, "skipped"))
-        _publish_all(warehouse, relations, cleared, full_refresh)
-        due = [test for test in DATA_TESTS if test.relation in cleared and status.get(test.parent) != "skipped"]
-        results += evaluate(relations, due)
-        for name in cleared:
-            failed_tests[name] = sum(row.relation == name and row.failures > 0 for row in results)
-            status[name] = "failed" if failed_tests[name] else "passed"
+    with cleaned_once(relations):
+        for wave in _gate_order():
+            cleared = [name for name in wave if all(failed_tests.get(source) == 0 for source in MODELS[name].inputs)]
+            _publish_all(warehouse, relations, cleared, full_refresh)
+            due = [test for test in DATA_TESTS if test.relation in cleared and test.parent in (None, *failed_tests)]
+            results += evaluate(relations, due)
+            for name in cleared:
+                failed_tests[name] = sum(row.relation == name and row.failures > 0 for row in results)
+        counts = row_counts(relations, list(failed_tests))
     warehouse.record_build(as_of)
     record_results(warehouse, results)
 
-    verdicts = [(name, status[name], failed_tests.get(name)) for name in MODELS]
-    report = local_rows(warehouse.spark, verdicts, "relation string, status string, failed_tests int")
+    status = dict.fromkeys(MODELS, "skipped") | {name: "failed" if n else "passed" for name, n in failed_tests.items()}
+    report = [(name, status[name], failed_tests.get(name), counts.get(name)) for name in MODELS]
     gates = warehouse.table("audit", "build_gates")
-    gates.replace(report.join(row_counts(relations, list(failed_tests)), "relation", "left"))
+    gates.replace(local_rows(warehouse.spark, report, _GATES_SCHEMA).hint("rebalance"))
     return gates.read()
 
 
+@contextmanager
+def cleaned_once(relations: Relations) -> Iterator[None]:
+    """Cache the two large silver views, so that all models and tests together scan each landed table once for them."""
+    with cached(relations["stg_coin_prices_daily"]), cached(relations["stg_coin_snapshots"]):
+        yield
+
+
 def scratch_warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
     """A new warehouse in the shared scratch folder, starting from the tables of an input folder or from nothing."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -93,13 +101,6 @@ def build_from_folder(spark: SparkSession, folder: str, *select: str, as_of: dat
     return build(scratch_warehouse(spark, folder), as_of, select)
 
 
-@contextmanager
-def _cleaned_once(relations: Relations) -> Iterator[None]:
-    """Cache the two large silver views, so that all models and tests together scan each landed table once for them."""
-    with cached(relations["stg_coin_prices_daily"]), cached(relations["stg_coin_snapshots"]):
-        yield
-
-
 def _gate_order() -> list[tuple[str, ...]]:
     """The models in waves, each model later than its inputs and than the parents its references are tested against."""
     order = TopologicalSorter({name: model.inputs for name, model in MODELS.items()})

@@ -3,29 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mintmark.operators.versions import union_all
 from mintmark.plans.relations import MODELS, Relations
-from mintmark.session import local_rows
+from mintmark.session import concurrently, local_rows
 from mintmark.storage.warehouse import Warehouse
 
 MODELLED_LAYERS = ("bronze", "silver", "gold")
 
 
-def row_counts(relations: Relations, names: Sequence[str]) -> DataFrame:
-    """The exact ``row_count`` of each named ``relation``, all counted in one stage."""
-    starting_at_zero = local_rows(relations.spark, [(name, 0) for name in names], "relation string, weight bigint")
-    rows = (relations[name].selectExpr(f"'{name}' AS relation", "1L AS weight") for name in names)
-    return union_all([starting_at_zero, *rows]).groupBy("relation").agg(F.sum("weight").alias("row_count"))
+def row_counts(relations: Relations, names: Sequence[str]) -> dict[str, int]:
+    """The exact number of rows of each named relation."""
+    return dict(zip(names, concurrently(relations.spark, [relations[name].count for name in names])))
 
 
 def list_relations(warehouse: Warehouse) -> DataFrame:
     """The ``layer``, name, ``kind`` and exact ``row_count`` of every relation found in the warehouse's three layers."""
     relations, found = _discover(warehouse)
-    listed = local_rows(warehouse.spark, found, "layer string, relation string, kind string")
-    counted = listed.join(row_counts(relations, [name for _, name, _ in found]), "relation")
-    return counted.select("layer", "relation", "kind", "row_count").orderBy("layer", "relation")
+    counts = row_counts(relations, [name for _, name, _ in found])
+    rows = [(layer, name, kind, counts[name]) for layer, name, kind in found]
+    return local_rows(warehouse.spark, rows, "layer string, relation string, kind string, row_count bigint")
 
 
 def register_views(warehouse: Warehouse) -> None:

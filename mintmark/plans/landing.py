@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """How one kind of response is landed. Rows of a feed with ``filed_by`` are filed by that epoch-millisecond column."""
+    """How one kind of response is landed. ``filed_by`` names an epoch-millisecond column to file its rows by."""
 
     schema_name: str
     body: parsing.BodyShape
@@ -67,7 +67,7 @@ class FeedReport:
 
 @dataclass(frozen=True)
 class Uncommitted:
-    """A landing whose rows are all stored. ``loads`` has the ``load_id``, ``schema_name`` and last ``run_ts`` of each."""
+    """A landing whose rows are all stored. ``loads`` has each ``load_id``, ``schema_name`` and last ``run_ts``."""
 
     loads: DataFrame
     reports: dict[str, FeedReport]
@@ -80,7 +80,7 @@ def land(
 ) -> dict[str, FeedReport]:
     """Land ``responses``, given by the name of their feed, and commit their loads once every row is stored.
 
-    ``dispositions`` overrides how a feed is written; a skipped feed's responses keep waiting. If any write fails, no
+    ``dispositions`` overrides how a feed is written; a skipped feed is not looked at. If any write fails, no
     load is committed, and running again finishes the job. Responses of completed loads are never landed again.
     """
     dispositions = dispositions or {}

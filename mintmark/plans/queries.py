@@ -126,7 +126,10 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     landing.land(restarted, _responses(spark, folder, "market_responses"))
     at_end = _rows_per_load(restarted, "coins_markets_raw")
     return at_end.join(at_stop, "load_id", "left").selectExpr(
-        "load_id", "count AS stored_rows", "coalesce(trusted_at_stop, 0) AS trusted_at_stop", "trusted AS trusted_at_end"
+        "load_id",
+        "count AS stored_rows",
+        "coalesce(trusted_at_stop, 0) AS trusted_at_stop",
+        "trusted AS trusted_at_end",
     )
 
 

@@ -6,7 +6,8 @@ SELECT * FROM (
         SELECT * FROM {{fct_coin_price_daily@2024-03-04}}
         WHERE (price_date < (SELECT max(price_date) - 7 FROM stored_fact)) IS NOT TRUE
     ), fct_coin_price_daily AS (
-        SELECT * FROM stored_fact ANTI JOIN rebuilt_days USING (coin_id, price_date) UNION ALL SELECT * FROM rebuilt_days
+        SELECT * FROM stored_fact ANTI JOIN rebuilt_days USING (coin_id, price_date)
+        UNION ALL SELECT * FROM rebuilt_days
     )
     SELECT * FROM {{mart_portfolio_summary@2024-03-04 given fct_coin_price_daily}}
 )

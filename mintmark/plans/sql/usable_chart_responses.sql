@@ -1,2 +1,3 @@
 SELECT * FROM (SELECT *, {{exact_json(body)}} AS document FROM chart_responses)
-WHERE http_status = 200 AND load_id NOT IN (SELECT load_id FROM {{br_completed_loads}}) AND json_type(document) = 'OBJECT'
+WHERE http_status = 200 AND load_id NOT IN (SELECT load_id FROM {{br_completed_loads}})
+  AND json_type(document) = 'OBJECT'

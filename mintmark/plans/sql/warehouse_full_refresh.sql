@@ -2,7 +2,8 @@ WITH stale AS (
     SELECT 'fct_coin_price_daily' AS relation, date_key, coin_id, 0 AS stamp, t::TEXT AS content
     FROM {{fct_coin_price_daily_incremental}} t
     UNION ALL
-    SELECT 'fct_coin_snapshot', date_key, coin_id, epoch_us(snapshot_ts), t::TEXT FROM {{fct_coin_snapshot_incremental}} t
+    SELECT 'fct_coin_snapshot', date_key, coin_id, epoch_us(snapshot_ts), t::TEXT
+    FROM {{fct_coin_snapshot_incremental}} t
 ), fresh AS (
     SELECT 'fct_coin_price_daily' AS relation, date_key, coin_id, 0 AS stamp, t::TEXT AS content
     FROM {{fct_coin_price_daily}} t

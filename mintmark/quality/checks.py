@@ -1,18 +1,16 @@
-"""Kinds of data test, and how any number of them are measured in a few passes.
+"""Kinds of data test, and how they are measured.
 
-Tests are not run one query each. All row tests of a relation share one scan, and the tests of one family share
-their shuffles across all relations. Keys are counted before they are joined, so a hot key costs one row.
+All row tests of a relation share one scan. Key tests read one column and count its values before anything is shuffled
+or joined, so a hot key costs one row.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mintmark.operators.versions import union_all
 from mintmark.plans.relations import Relations
-from mintmark.session import local_rows
 
 IDENTITY = ("test_kind", "relation", "column_name")
 
@@ -31,6 +29,11 @@ class DataTest:
     parent: str | None = None
     parent_column: str | None = None
 
+    @property
+    def labels(self) -> list[str]:
+        """The ``IDENTITY`` columns of the test's result, as SQL expressions."""
+        return [f"'{text}' AS {name}" for name, text in zip(IDENTITY, (self.kind, self.relation, self.column))]
+
 
 def not_null(relation: str, column: str) -> DataTest:
     """Every row has a value."""
@@ -57,98 +60,47 @@ def relationships(relation: str, column: str, parent: str, parent_column: str) -
     return DataTest("relationships", relation, column, parent=parent, parent_column=parent_column)
 
 
-def measure(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its number of ``failures``, for tests of any kinds."""
-    families = (
-        (measure_rows, [test for test in tests if test.fails_if]),
-        (measure_uniqueness, [test for test in tests if test.kind == "unique"]),
-        (measure_relationships, [test for test in tests if test.parent]),
-    )
-    return union_all(family(relations, due).select(*IDENTITY, "failures") for family, due in families if due)
-
+def measurements(relations: Relations, tests: Iterable[DataTest]) -> list[DataFrame]:
+    """Queries that together have one row per test: its ``IDENTITY``, its ``failures`` and further counts by kind."""
+    row_tests, queries = defaultdict(list), []
+    for test in tests:
+        if test.fails_if:
+            row_tests[test.relation].append(test)
+        else:
+            queries.append(_orphans(relations, test) if test.parent else _repeats(relations, test))
+    return queries + [_failing_rows(relations, group) for group in row_tests.values()]
 
-def measure_rows(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """Per row test, the relation's ``row_count`` and the rows that fail it.
 
-    Each row is reduced to the list of tests it fails, nearly always empty, and equal lists are counted.
-    """
-
-    def failed_tests(relation: str) -> DataFrame:
-        flags = [f"if({test.fails_if}, '{n}', NULL)" for n, test in enumerate(tests) if test.relation == relation]
-        dated = relations[relation].selectExpr("*", f"DATE '{relations.as_of}' AS as_of")
-        return dated.selectExpr(f"'{relation}' AS relation", f"concat_ws(',', {', '.join(flags)}) AS failed")
-
-    patterns = union_all(map(failed_tests, dict.fromkeys(test.relation for test in tests)))
-    counted = patterns.groupBy("relation", "failed").count()
-    return _per_test(
-        relations,
-        tests,
-        counted,
-        "relation",
-        row_count="sum(count)",
-        failures="sum(count) FILTER (WHERE find_in_set(string(test_no), failed) > 0)",
+def _failing_rows(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
+    dated = relations[tests[0].relation].selectExpr("*", f"DATE '{relations.as_of}' AS as_of")
+    results = (
+        f"struct({', '.join(test.labels)}, count(*) AS row_count, count_if({test.fails_if}) AS failures)"
+        for test in tests
     )
+    return dated.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
 
-def measure_uniqueness(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """Per test, the ``distinct_values``, those that repeat (``failures``) and the ``failing_rows`` that hold them."""
-    by_frequency = _value_counts(relations, tests).groupBy("test_no", F.expr("count > 1 AS repeats"))
-    return _per_test(
-        relations,
-        tests,
-        by_frequency.agg(F.expr("count(*) AS value_count"), F.expr("sum(count) AS row_count")),
-        "test_no",
-        distinct_values="sum(value_count)",
-        failures="sum(value_count) FILTER (WHERE repeats)",
-        failing_rows="sum(row_count) FILTER (WHERE repeats)",
+def _repeats(relations: Relations, test: DataTest) -> DataFrame:
+    return _value_counts(relations, test).selectExpr(
+        *test.labels,
+        "count(*) AS distinct_values",
+        "count_if(count > 1) AS failures",
+        "coalesce(sum(count) FILTER (WHERE count > 1), 0) AS failing_rows",
     )
 
 
-def measure_relationships(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """Per test, the ``rows_checked``, those without a parent (``failures``) and their distinct ``missing_values``."""
-
-    def parent_values(parent: str, column: str) -> DataFrame:
-        numbers = [str(n) for n, test in enumerate(tests) if (test.parent, test.parent_column) == (parent, column)]
-        return relations[parent].selectExpr(
-            f"explode(array({', '.join(numbers)})) AS test_no", f"string({column}) AS value", "true AS is_parent"
-        )
-
-    parents = [parent_values(*target) for target in dict.fromkeys((test.parent, test.parent_column) for test in tests)]
-    values = (
-        union_all([_values(relations, tests).selectExpr("*", "false AS is_parent"), *parents])
-        .groupBy("test_no", "value")
-        .agg(F.expr("count_if(NOT is_parent) AS count"), F.expr("NOT bool_or(is_parent) AS is_orphan"))
+def _orphans(relations: Relations, test: DataTest) -> DataFrame:
+    known = relations[test.parent].selectExpr(f"{test.parent_column} AS value", "true AS has_parent").distinct()
+    looked_up = _value_counts(relations, test).join(known, "value", "left")
+    return looked_up.selectExpr(
+        *test.labels,
+        f"'{test.parent}' AS parent_relation",
+        "coalesce(sum(count), 0) AS rows_checked",
+        "coalesce(sum(count) FILTER (WHERE has_parent IS NULL), 0) AS failures",
+        "count_if(has_parent IS NULL) AS missing_values",
     )
-    by_outcome = values.groupBy("test_no", "is_orphan")
-    return _per_test(
-        relations,
-        tests,
-        by_outcome.agg(F.expr("count(*) AS value_count"), F.expr("sum(count) AS row_count")),
-        "test_no",
-        rows_checked="sum(row_count)",
-        failures="sum(row_count) FILTER (WHERE is_orphan)",
-        missing_values="sum(value_count) FILTER (WHERE is_orphan)",
-    )
-
-
-def _values(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    """The non-null values of every tested column as text, numbered by test."""
-    return union_all(
-        relations[test.relation].selectExpr(f"{number} AS test_no", f"string({test.column}) AS value")
-        for number, test in enumerate(tests)
-    ).where("value IS NOT NULL")
 
 
-def _value_counts(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    return _values(relations, tests).groupBy("test_no", "value").count()
-
-
-def _per_test(relations: Relations, tests: Sequence[DataTest], counts: DataFrame, on: str, **sums: str) -> DataFrame:
-    """Add ``counts`` up for each declared test; a test that found no rows at all gets zeros."""
-    declared = local_rows(
-        relations.spark,
-        [(number, test.kind, test.relation, test.column, test.parent) for number, test in enumerate(tests)],
-        "test_no int, test_kind string, relation string, column_name string, parent_relation string",
-    )
-    totals = (F.expr(f"coalesce({total}, 0) AS {name}") for name, total in sums.items())
-    return declared.join(counts, on, "left").groupBy(*declared.columns).agg(*totals).drop("test_no")
+def _value_counts(relations: Relations, test: DataTest) -> DataFrame:
+    values = relations[test.relation].selectExpr(f"{test.column} AS value")
+    return values.where("value IS NOT NULL").groupBy("value").count()

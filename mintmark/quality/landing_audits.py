@@ -64,8 +64,12 @@ def number_forms(objects: DataFrame) -> DataFrame:
         """CASE WHEN text IS NULL THEN 'missing' WHEN number IS NULL THEN 'rejected'
                 WHEN number = floor(number) THEN 'whole' ELSE 'fractional' END AS form""",
     )
-    every_field = local_rows(objects.sparkSession, [(name, "") for name in MARKET_DECIMALS], "field_name string, form string")
-    counts = (F.expr(f"count_if(form = '{form}') AS {form}_values") for form in ("missing", "rejected", "whole", "fractional"))
+    every_field = local_rows(
+        objects.sparkSession, [(name, "") for name in MARKET_DECIMALS], "field_name string, form string"
+    )
+    counts = (
+        F.expr(f"count_if(form = '{form}') AS {form}_values") for form in ("missing", "rejected", "whole", "fractional")
+    )
     return forms.unionByName(every_field).groupBy("field_name").agg(*counts)
 
 
@@ -82,7 +86,9 @@ def load_reconciliation(ledger: DataFrame, snapshots: DataFrame, history: DataFr
     )
     return written.join(ledger, "load_id", "full").selectExpr(
         "load_id",
-        f"CASE WHEN status IS NULL THEN 'unlisted' WHEN status = {bronze.COMPLETED} THEN 'completed' ELSE 'failed' END AS state",
+        f"""CASE WHEN status IS NULL THEN 'unlisted'
+                 WHEN status = {bronze.COMPLETED} THEN 'completed'
+                 ELSE 'failed' END AS state""",
         *(f"coalesce({counter}, 0) AS {counter}" for counter in landed),
         "last_ingested_at",
         "inserted_at AS ended_at",

@@ -144,7 +144,7 @@ def repeated_grains(name: str, rows: DataFrame) -> DataFrame:
 
 
 def date_spans(dated: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """Per relation of ``DATE_COLUMNS`` that has dates: the days it spans and covers, and how far it is behind ``as_of``.
+    """Per relation of ``DATE_COLUMNS`` that has dates: the days it covers, and how far it is behind ``as_of``.
 
     This is the first thing to look at when a report is empty: purchases, prices and rates have to overlap.
     """

@@ -1,52 +1,64 @@
 """The data tests and audits, ready to run on an input folder."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.operators.versions import union_all
-from mintmark.plans.build import build, build_from_folder, scratch_warehouse
+from mintmark.plans.build import build, cleaned_once, scratch_warehouse
 from mintmark.plans.landing import FEEDS
-from mintmark.plans.relations import Relations
+from mintmark.plans.relations import MODELS, Relations
 from mintmark.quality import checks, landing_audits, model_audits, suite
+from mintmark.session import gather
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.responses import MARKET_BODY, judge, snapshot_objects
+from mintmark.storage.warehouse import Warehouse
 
 DEFAULT_CHECKED_AT = datetime(2024, 3, 2, 6, tzinfo=UTC)
 
-# Every mart reads these, so they are stored. The rest is tested as queries: only tested columns are ever computed.
-_RATE_TABLES = ("stg_fx_rates_filled", "dim_currency")
+
+@contextmanager
+def _star_schema(spark: SparkSession, folder: str) -> Iterator[Warehouse]:
+    """A scratch warehouse built up to the marts. Those are tested as queries, so only tested columns are computed."""
+    warehouse = scratch_warehouse(spark, folder)
+    with cleaned_once(Relations.of_warehouse(warehouse, DEFAULT_AS_OF)):
+        build(warehouse, DEFAULT_AS_OF, [name for name in MODELS if name.startswith(("dim_", "fct_"))])
+        yield warehouse
+
+
+def _measured(spark: SparkSession, folder: str, tests: Sequence[checks.DataTest]) -> DataFrame:
+    with _star_schema(spark, folder) as warehouse:
+        return gather(checks.measurements(Relations.of_warehouse(warehouse), tests)).drop("test_kind")
 
 
 def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run all declared data tests over the warehouse's relations, and return their stored results."""
-    warehouse = scratch_warehouse(spark, folder)
-    build(warehouse, DEFAULT_AS_OF, _RATE_TABLES)
-    return suite.run_data_tests(warehouse).results
+    with _star_schema(spark, folder) as warehouse:
+        return suite.run_data_tests(warehouse).results
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Count the nulls in every column that is declared as required."""
-    relations = build_from_folder(spark, folder, *_RATE_TABLES)
-    return checks.measure_rows(relations, suite.NOT_NULL_TESTS).drop("test_kind", "parent_relation")
-
-
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the repeated values in every column that is declared as unique."""
-    relations = Relations.of_folder(spark, folder)
-    return checks.measure_uniqueness(relations, suite.UNIQUE_TESTS).drop("test_kind", "parent_relation")
+    return _measured(spark, folder, suite.NOT_NULL_TESTS)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows without a parent for every declared foreign key."""
-    relations = build_from_folder(spark, folder, *_RATE_TABLES)
-    return checks.measure_relationships(relations, suite.RELATIONSHIP_TESTS).drop("test_kind")
+    return _measured(spark, folder, suite.RELATIONSHIP_TESTS)
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the repeated values in every column that is declared as unique. No fact is involved, so none is built."""
+    return union_all(checks.measurements(Relations.of_folder(spark, folder), suite.UNIQUE_TESTS)).drop("test_kind")
 
 
 def check_grains(spark: SparkSession, folder: str) -> DataFrame:
     """Count in every silver and gold model the keys that occur more often than its grain allows."""
-    relations = build_from_folder(spark, folder, *_RATE_TABLES)
-    return union_all(model_audits.repeated_grains(name, relations[name]) for name in model_audits.GRAINS)
+    with _star_schema(spark, folder) as warehouse:
+        relations = Relations.of_warehouse(warehouse)
+        return gather([model_audits.repeated_grains(name, relations[name]) for name in model_audits.GRAINS])
 
 
 def warehouse_date_spans(spark: SparkSession, folder: str) -> DataFrame:

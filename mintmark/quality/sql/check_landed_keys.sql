@@ -2,7 +2,8 @@ WITH keys AS (
     SELECT 'coin_market_chart_raw' AS table_name, count(*) AS copies, count(DISTINCT [price_usd]) AS variants
     FROM coin_market_chart_raw GROUP BY coin_id, price_ts_ms
     UNION ALL
-    SELECT 'coins_markets_raw', count(*), count(DISTINCT [current_price]) FROM coins_markets_raw GROUP BY id, _ingested_at
+    SELECT 'coins_markets_raw', count(*), count(DISTINCT [current_price])
+    FROM coins_markets_raw GROUP BY id, _ingested_at
     UNION ALL
     SELECT 'fx_rates_raw', count(*), count(DISTINCT [rate]) FROM fx_rates_raw GROUP BY rate_date, base, quote
     UNION ALL

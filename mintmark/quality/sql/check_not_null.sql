@@ -1,5 +1,6 @@
 WITH present AS (
-    SELECT 'br_completed_loads' AS relation, count(*) AS row_count, count(load_id) AS load_id FROM {{br_completed_loads}}
+    SELECT 'br_completed_loads' AS relation, count(*) AS row_count, count(load_id) AS load_id
+    FROM {{br_completed_loads}}
     UNION ALL BY NAME
     SELECT 'br_coins_markets' AS relation, count(*) AS row_count, count(COLUMNS(['id', '_load_id']))
     FROM {{br_coins_markets}}

@@ -7,7 +7,8 @@ WITH cells AS (
     UNION ALL SELECT 'dim_date', unnest(['date_key', 'full_date']), unnest([date_key::TEXT, full_date::TEXT])
               FROM {{dim_date}}
     UNION ALL SELECT relation, unnest(column_names), NULL FROM (VALUES -- so that an empty relation is listed too
-        ('br_completed_loads', ['load_id']), ('portfolio_holdings', ['holding_id']), ('dim_coin', ['coin_key', 'coin_id']),
+        ('br_completed_loads', ['load_id']), ('portfolio_holdings', ['holding_id']),
+        ('dim_coin', ['coin_key', 'coin_id']),
         ('dim_currency', ['currency_key', 'currency_code']), ('dim_date', ['date_key', 'full_date'])
     ) declared(relation, column_names)
 )

@@ -10,5 +10,6 @@ WITH responses AS (
     FROM responses
     WHERE http_status != 200
 )
-SELECT *, CASE WHEN 10012 IN error_codes THEN 'narrow_window' WHEN http_status = 429 THEN 'retry' ELSE 'fail' END AS action
+SELECT *,
+       CASE WHEN 10012 IN error_codes THEN 'narrow_window' WHEN http_status = 429 THEN 'retry' ELSE 'fail' END AS action
 FROM failed

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from mintmark.plans.relations import Relations
 from mintmark.quality import checks
-from mintmark.session import local_rows
+from mintmark.session import gather, local_rows
 from mintmark.settings import REPORTING_CURRENCIES
 from mintmark.storage.warehouse import Warehouse
 
@@ -63,7 +63,9 @@ FOREIGN_KEYS = {
     ),
 }
 
-NOT_NULL_TESTS = tuple(checks.not_null(name, column) for name, columns in REQUIRED_COLUMNS.items() for column in columns)
+NOT_NULL_TESTS = tuple(
+    checks.not_null(name, column) for name, columns in REQUIRED_COLUMNS.items() for column in columns
+)
 UNIQUE_TESTS = tuple(checks.unique(name, column) for name, columns in UNIQUE_COLUMNS.items() for column in columns)
 RELATIONSHIP_TESTS = tuple(checks.relationships(name, *key) for key, names in FOREIGN_KEYS.items() for name in names)
 DATA_TESTS = (
@@ -95,13 +97,16 @@ def run_data_tests(warehouse: Warehouse, tests: Sequence[checks.DataTest] = DATA
 
 def evaluate(relations: Relations, tests: Sequence[checks.DataTest]) -> list[Row]:
     """Run tests and return one small row for each: its kind, relation, column and number of failures."""
-    return checks.measure(relations, tests).collect() if tests else []
+    outcomes = [query.select(*checks.IDENTITY, "failures") for query in checks.measurements(relations, tests)]
+    return gather(outcomes).collect() if outcomes else []
 
 
 def record_results(warehouse: Warehouse, results: Sequence[Row]) -> Outcome:
     """Store evaluated tests as ``audit.data_tests``, with the overall outcome in the table's notes."""
     failed = sum(row.failures > 0 for row in results)
-    rows = local_rows(warehouse.spark, results, "test_kind string, relation string, column_name string, failures bigint")
+    rows = local_rows(
+        warehouse.spark, results, "test_kind string, relation string, column_name string, failures bigint"
+    )
     table = warehouse.table("audit", "data_tests")
     table.replace(
         rows.selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status").hint("rebalance"),

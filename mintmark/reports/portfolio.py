@@ -83,7 +83,8 @@ def trajectory(gold: Relations) -> DataFrame:
     """The portfolio's USD value on each day, newest first, with moving averages, running peak and drawdown."""
 
     def last_rows(count: int | None) -> str:
-        return f"OVER (PARTITION BY currency_code ORDER BY price_date ROWS {count - 1 if count else 'UNBOUNDED'} PRECEDING)"
+        earlier = count - 1 if count else "UNBOUNDED"
+        return f"OVER (PARTITION BY currency_code ORDER BY price_date ROWS {earlier} PRECEDING)"
 
     def moving_average(count: int) -> str:
         return f"try_divide(try_sum(total_value_usd) {last_rows(count)}, count(total_value_usd) {last_rows(count)})"

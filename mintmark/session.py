@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -96,6 +97,16 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in futures]
 
 
+def gather(summaries: Sequence[DataFrame]) -> DataFrame:
+    """Run queries that each boil down to a few rows side by side, and return all their rows as one relation.
+
+    A union of dozens of unrelated plans would take longer to plan, and to plan again after every stage, than to run.
+    """
+    spark = summaries[0].sparkSession
+    results = concurrently(spark, [summary.collect for summary in summaries])
+    return local_rows(spark, list(chain.from_iterable(results)), summaries[0].schema.simpleString())
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose work is far larger than its input, which Spark cannot foresee."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -94,7 +94,7 @@ def _count_present(columns: tuple[str, ...]) -> str:
 
 
 def price_rows(judged: DataFrame) -> DataFrame:
-    """Rows for ``coin_market_chart_raw``: per coin and instant, the row of the newest response and its ``_response_id``.
+    """Rows for ``coin_market_chart_raw``: per coin and instant, the newest response's row and ``_response_id``.
 
     The three arrays of a response may differ in length and order, so they are aligned by timestamp, not by position.
     One aggregation finds each measure's last point in the newest response that has one. A measure is kept only if

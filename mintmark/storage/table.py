@@ -1,7 +1,8 @@
 """A Parquet table whose readers never see half a write."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,20 @@ from mintmark.storage.journal import Journal
 PARTITION = "filed_under"
 
 
+@dataclass(frozen=True)
+class _Part:
+    """A folder of Parquet files: inside the table's own folder, unless a copy has borrowed it from its original."""
+
+    folder: str
+    partition: str = ""
+    is_borrowed: bool = False
+
+    def overlaps(self, partitions: Collection[str] | None) -> bool:
+        return partitions is None or any(
+            name.startswith(self.partition) or self.partition.startswith(name) for name in partitions
+        )
+
+
 class Table:
     """Every write goes to a new folder, and then one journal record lists the folders that now make up the table.
 
@@ -37,6 +52,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
+        """Whether anything has been committed yet."""
         return self.version > 0
 
     @property
@@ -46,22 +62,21 @@ class Table:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The locations that hold the table, or the parts of it that overlap ``partitions``."""
-        parts = [part for part in self._parts if partitions is None or _overlaps(part, partitions)]
-        return [part.get("external") or f"{self.path}/{part['folder']}" for part in parts]
+        return [self._location(part) for part in self._parts if part.overlaps(partitions)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or all rows of the parts that overlap ``partitions``."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema, folders = self._versions.latest["schema"], self.folders(partitions)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else local_rows(self.spark, [], schema)
+        return self._scan(self.folders(partitions), self._versions.latest["schema"])
 
     def as_sql(self) -> str:
         """A Spark SQL query that reads this version of the table straight from its files."""
         columns = dict(self.read().dtypes)
-        nothing = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in columns.items())} WHERE false"
         names = ", ".join(f"`{name}`" for name in columns)
-        return " UNION ALL ".join([nothing, *(f"SELECT {names} FROM parquet.`{folder}`" for folder in self.folders())])
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        scans = [f"SELECT {names} FROM parquet.`{folder}`" for folder in self.folders()]
+        return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
 
     def create(self, schema: str, copy_of: str | None = None) -> None:
         """Start the table unless it exists: empty, or as a copy of Parquet data elsewhere.
@@ -69,19 +84,32 @@ class Table:
         A copy shares the original's files until they are rewritten, and never changes them.
         """
         if not self.exists:
-            self._versions.append({"schema": schema, "parts": [{"partition": "", "external": copy_of}] if copy_of else []})
+            self._commit(schema, [_Part(copy_of, is_borrowed=True)] if copy_of else [])
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, [], notes)
+        self.rewrite(None, rows, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add ``rows`` without touching stored files."""
-        self._commit(rows, self._parts, notes)
+        self.rewrite((), rows, notes)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None) -> None:
+    def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, notes: dict | None = None) -> None:
         """Put ``rows`` in the place of what ``read(partitions)`` returns, without touching the other parts."""
-        self._commit(rows, [part for part in self._parts if not _overlaps(part, partitions)], notes)
+        self._commit(_stored_schema(rows), self._parts_outside(partitions) + self._write(rows), notes)
+
+    def overlay(self, rows: DataFrame, survivors: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Add ``rows``, and of the partitions that they fall into keep only ``survivors(stored, added)``.
+
+        The new rows are written first and read back. So they are computed once, their folders name the partitions to
+        rewrite, and the planner knows their size. Both writes become visible together.
+        """
+        schema, added = _stored_schema(rows), self._write(rows)
+        touched = [part.partition for part in added]
+        kept = self._parts_outside(touched)
+        if self.folders(touched):
+            kept += self._write(survivors(self.read(touched), self._scan(list(map(self._location, added)), schema)))
+        self._commit(schema, kept + added)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not use. They can be deleted once no job reads or writes them."""
@@ -94,22 +122,30 @@ class Table:
         return unused
 
     @property
-    def _parts(self) -> list[dict]:
-        return self._versions.latest.get("parts", [])
+    def _parts(self) -> list[_Part]:
+        return [_Part(**part) for part in self._versions.latest.get("parts", [])]
+
+    def _parts_outside(self, partitions: Collection[str] | None) -> list[_Part]:
+        return [part for part in self._parts if not part.overlaps(partitions)]
+
+    def _location(self, part: _Part) -> str:
+        return part.folder if part.is_borrowed else f"{self.path}/{part.folder}"
 
-    def _commit(self, rows: DataFrame, kept: list[dict], notes: dict | None) -> None:
-        columns = dict(rows.dtypes)
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_rows(self.spark, [], schema)
+
+    def _write(self, rows: DataFrame) -> list[_Part]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         location = f"{self.path}/{folder}"
-        if columns.pop(PARTITION, None):
-            rows.write.partitionBy(PARTITION).parquet(location)
-            names = subfolders(self.spark, location)
-            written = [{"partition": name.removeprefix(f"{PARTITION}="), "folder": f"{folder}/{name}"} for name in names]
-        else:
+        if PARTITION not in rows.columns:
             rows.write.parquet(location)
-            written = [{"partition": "", "folder": folder}]
-        self._versions.append({"schema": ddl(columns), "parts": kept + written, "notes": notes or {}})
+            return [_Part(folder)]
+        rows.write.partitionBy(PARTITION).parquet(location)
+        return [_Part(f"{folder}/{name}", name.partition("=")[2]) for name in subfolders(self.spark, location)]
+
+    def _commit(self, schema: str, parts: Sequence[_Part], notes: dict | None = None) -> None:
+        self._versions.append({"schema": schema, "parts": list(map(asdict, parts)), "notes": notes or {}})
 
 
-def _overlaps(part: dict, partitions: Collection[str]) -> bool:
-    return any(name.startswith(part["partition"]) or part["partition"].startswith(name) for name in partitions)
+def _stored_schema(rows: DataFrame) -> str:
+    return ddl({name: kind for name, kind in rows.dtypes if name != PARTITION})

@@ -7,7 +7,6 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 
 from mintmark.operators.versions import keep_greatest
-from mintmark.session import cached
 from mintmark.storage.table import PARTITION, Table
 
 
@@ -61,17 +60,10 @@ def merge(table: Table, batch: DataFrame, key: Sequence[str], filing: Filing | N
     if not key:
         raise ValueError(f"A merge into {table.path} needs a key")
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return batch.unionByName(stored.join(batch.select(*key), list(key), "left_anti").select(*batch.columns))
+    def survivors(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return _labelled(stored.join(added, list(key), "left_anti").select(*added.columns), filing)
 
-    if not table.folders():
-        table.replace(_labelled(batch, filing))
-    elif filing is None:
-        table.replace(merged(table.read()).hint("rebalance"))
-    else:
-        with cached(batch):
-            if touched := filing.periods(batch):
-                table.rewrite(touched, filing.label(merged(table.read(touched))))
+    table.overlay(_labelled(batch, filing), survivors)
 
 
 def merge_greatest(
@@ -94,7 +86,7 @@ def merge_greatest(
 
 
 def replace_periods(table: Table, rows: DataFrame, periods: Sequence[str] | None, filing: Filing) -> None:
-    """Make ``rows`` the content of ``periods``, or of the whole table if that is None. Other periods keep their rows."""
+    """Make ``rows`` the content of ``periods``, or of the whole table if that is None. Other periods stay."""
     if periods is None or not table.exists:
         table.replace(filing.label(rows))
     elif periods:

@@ -117,15 +117,18 @@ def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
 
     def point() -> str:
         at = millis(str(some_day(4)))
-        return draw.choice([*[f"[{at},{draw.choice(numbers)}]"] * 6, f"[{at}]", "[]", "null", "[null,1]", f'["{at}",1]'])
+        return draw.choice(
+            [*[f"[{at},{draw.choice(numbers)}]"] * 6, f"[{at}]", "[]", "null", "[null,1]", f'["{at}",1]']
+        )
 
     def quoted() -> str:
-        return f'{{"id":"{draw.choice("ab")}","current_price":{draw.choice(numbers)},"market_cap_rank":{draw.choice(numbers)}}}'
+        coin, usd, rank = draw.choice("ab"), draw.choice(numbers), draw.choice(numbers)
+        return f'{{"id":"{coin}","current_price":{usd},"market_cap_rank":{rank}}}'
 
     def published() -> str:
         return f'{{"date":"{some_day(4)}","base":"USD","quote":"{spelled("eur")}","rate":{draw.choice(numbers)}}}'
 
-    lines = [None, "", "1,a,1,2024-02-01,5", "2, B ,2e0,,1", '3,"a",1,2024-03-01,"1,000"', "4,a,1", "5,b,3,2024-01-01,0"]
+    lines = ["1,a,1,2024-02-01,5", "2, B ,2e0,,1", "5,b,3,2024-01-01,0", None, "", '3,"a",1,,"1,000"', "4,a,1"]
     return {
         "load_ledger": [*(load(name, at=f"2024-{on}T12:00") for name, on in loads.items()), load("failed", status=2)],
         "coin_market_chart_raw": history,

@@ -38,7 +38,9 @@ def history_of(walks: dict[str, dict]) -> list[dict]:
 def market(tmp_path_factory) -> str:
     """An input folder with 300 well-behaved coins, a pegged one and one whose price rounds to nothing."""
     walks = random_walks(300, seed=1) | {"pegged": dict.fromkeys(DAYS, 1), "dust": dict.fromkeys(DAYS, 1e-9)}
-    return write_inputs(tmp_path_factory.mktemp("market"), load_ledger=[load()], coin_market_chart_raw=history_of(walks))
+    return write_inputs(
+        tmp_path_factory.mktemp("market"), load_ledger=[load()], coin_market_chart_raw=history_of(walks)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -99,13 +101,17 @@ def test_daily_growth_solves_its_equation_even_in_extreme_cases(spark, tmp_path)
         for quantity, cost, age in bought
     ]
     history = [price(coin, DAYS[-1], 100) for coin in purchases]
-    folder = write_inputs(tmp_path, load_ledger=[load()], coin_market_chart_raw=history, portfolio_holdings=holdings + ignored)
+    folder = write_inputs(
+        tmp_path, load_ledger=[load()], coin_market_chart_raw=history, portfolio_holdings=holdings + ignored
+    )
     solved = {row.coin_id: row for row in queries.money_weighted_return(spark, folder).collect()}
     assert solved.keys() == purchases.keys()
     for coin, bought in purchases.items():
         value = sum(float(quantity) * 100 for quantity, _, _ in bought)
         grown = sum(float(cost) * solved[coin].daily_growth ** age for _, cost, age in bought)
-        assert (solved[coin].lots, solved[coin].value_usd, grown) == pytest.approx((len(bought), value, value), rel=1e-9, abs=0)
+        assert (solved[coin].lots, solved[coin].value_usd, grown) == pytest.approx(
+            (len(bought), value, value), rel=1e-9, abs=0
+        )
     assert solved["even"].daily_growth == 1
 
 
@@ -162,7 +168,9 @@ def test_planted_slips_are_found_and_honest_moves_are_not(spark, tmp_path):
     walks["spiked"] = dict.fromkeys(DAYS, 1) | {DAYS[70]: 3}
     walks["newborn"] = {DAYS[-2]: 1, DAYS[-1]: 10}
     snapshots = [snapshot("squeezed", str(DAYS[70]), "9.5")]
-    folder = write_inputs(tmp_path, load_ledger=[load()], coin_market_chart_raw=history_of(walks), coins_markets_raw=snapshots)
+    folder = write_inputs(
+        tmp_path, load_ledger=[load()], coin_market_chart_raw=history_of(walks), coins_markets_raw=snapshots
+    )
 
     flagged = {(row.coin_id, row.price_date): row for row in queries.price_anomaly_detection(spark, folder).collect()}
     assert {key: row.finding for key, row in flagged.items()} == dict.fromkeys(meant, "slipped_decimal") | {

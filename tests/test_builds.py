@@ -24,7 +24,9 @@ def tidy_but(spark, tmp_path):
 
 def test_increments_equal_a_full_build_and_leave_settled_days_alone(tidy_but):
     history = [price("daily", f"2024-02-{n:02}", n) for n in range(1, 30)]
-    warehouse = tidy_but(coin_market_chart_raw=[*history, price("rare", "2023-06-01", 4), price("rare", "2024-02-20", 5)])
+    warehouse = tidy_but(
+        coin_market_chart_raw=[*history, price("rare", "2023-06-01", 4), price("rare", "2024-02-20", 5)]
+    )
     settled: list[str] = []
     for as_of in ("2024-02-12", "2024-02-13", "2024-02-13", "2024-03-01"):
         relations = build(warehouse, day(as_of), [PRICE_FACT])
@@ -51,7 +53,9 @@ def test_late_loads_reach_back_a_week_for_prices_and_not_at_all_for_snapshots_un
     build(warehouse, AS_OF, facts, loads_until=instant("2024-02-19"))
 
     stepped = build(warehouse, AS_OF, facts)
-    assert rows_of(stepped[PRICE_FACT], "date_key", "price_usd", "prev_price_usd")[:2] == [(20240202, 1, None), (20240203, 2, 2)]
+    assert rows_of(stepped[PRICE_FACT], "date_key", "price_usd", "prev_price_usd")[:2] == [
+        (20240202, 1, None), (20240203, 2, 2)
+    ]
     assert rows_of(stepped[SNAPSHOT_FACT], "coin_id") == [("a",), ("b",)]
 
     refreshed = build(warehouse, AS_OF, facts, full_refresh=True)
@@ -69,7 +73,10 @@ def test_an_unknown_relation_is_refused(warehouse):
     [
         pytest.param({}, {}, "", id="all pass"),
         pytest.param(
-            {"coins_markets_raw": [snapshot(None, "2024-02-29", 1)], "portfolio_holdings": [lot(1, None, 1, None, 1)] * 2},
+            {
+                "coins_markets_raw": [snapshot(None, "2024-02-29", 1)],
+                "portfolio_holdings": [lot(1, None, 1, None, 1)] * 2,
+            },
             {"br_coins_markets": 1, "portfolio_holdings": 2},
             "stg_coin_snapshots dim_coin fct_coin_snapshot mart_portfolio_value_daily mart_portfolio_summary "
             "mart_coin_performance",

@@ -63,4 +63,5 @@ def test_housekeeping_commands(run, home):
 
 def test_writers_are_refused_while_a_run_is_active_but_readers_are_not(spark, run, home):
     with Warehouse(spark, str(home / "warehouse")).exclusive():
-        assert [run(*command)[0] for command in (["build"], ["status"], ["report", "portfolio"])] == [cli.BUSY, cli.BUSY, cli.OK]
+        assert run("build")[0] == run("status")[0] == cli.BUSY
+        assert run("report", "portfolio")[0] == cli.OK

@@ -33,7 +33,9 @@ def folders(sample_folder, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The pending result of every selected case. Small jobs leave most cores idle, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_statement]
+    cases = [
+        item.callspec.params for item in request.session.items if item.function is test_query_matches_its_statement
+    ]
 
     def run(name: str, inputs: str) -> pa.Table:
         return QUERIES[name](spark, folders[inputs]).toArrow()

@@ -40,7 +40,8 @@ def test_products_are_exact_over_the_whole_range_of_their_factors(apply, product
     draw = random.Random(1)
 
     def factor(whole_digits: int) -> str:
-        return f"{draw.choice('+-')}{draw.randrange(10 ** draw.randint(0, whole_digits + 1))}.{draw.randrange(10**18):018}"
+        sign, whole = draw.choice("+-"), draw.randrange(10 ** draw.randint(0, whole_digits + 1))
+        return f"{sign}{whole}.{draw.randrange(10**18):018}"
 
     def narrow(text: str, whole_digits: int, places: int) -> Decimal | None:
         value = Decimal(text).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
@@ -112,7 +113,8 @@ def test_instants_are_utc_unless_they_name_an_offset(apply):
 
 def test_epoch_milliseconds_round_down_and_never_fail(apply):
     moments = [86_399_999, 86_400_000, -1, 2**63 - 1]
-    assert apply(dates.day_of_millis, "bigint", moments) == [*map(day, ["1970-01-01", "1970-01-02", "1969-12-31"]), None]
+    days = [*map(day, ["1970-01-01", "1970-01-02", "1969-12-31"]), None]
+    assert apply(dates.day_of_millis, "bigint", moments) == days
     hours = [*map(instant, ["1970-01-01T23:00", "1970-01-02", "1969-12-31T23:00"]), None]
     assert apply(dates.hour_of_millis, "bigint", moments) == hours
 
@@ -139,11 +141,14 @@ def test_a_body_parses_exactly_if_it_is_well_formed(apply):
     # A made-up body, deliberately corrupted at random.
     original = '[{"a": -1.5e3, "n": 7, "b": "x\\ny"}, {"n": "7", "r": {"k": [0.25, true]}, "a": "z"}]'
     draw = random.Random(3)
-    bodies = [original[:cut] for cut in range(len(original))] + [original + tail for tail in (" ", "]", "x", ",[]", "]}")]
+    bodies = [original[:cut] for cut in range(len(original))]
+    bodies += [original + tail for tail in (" ", "]", "x", ",[]", "]}")]
     bodies += [original + '],"x":[1', original + ',"x":1', original + ',"seal":1}']
     for _ in range(4000):
         at = draw.randrange(len(original))
-        bodies.append(original[:at] + draw.choice([*'[]{}",:.0e-+\\\t\'x ', "", "NaN"]) + original[at + draw.randrange(3) :])
+        bodies.append(
+            original[:at] + draw.choice([*'[]{}",:.0e-+\\\t\'x ', "", "NaN"]) + original[at + draw.randrange(3) :]
+        )
 
     def is_array_of_objects(body: str) -> bool:
         try:

@@ -41,7 +41,9 @@ def test_a_rate_from_a_day_without_prices_is_never_used(tidy_but):
 
 
 def test_the_calendar_ends_a_year_after_a_leap_day_and_knows_iso_weeks(tidy_but):
-    days = {row[0]: row[1:] for row in rows_of(tidy_but()["dim_date"], "date_key", "day_of_week", "day_name", "iso_week")}
+    days = {
+        row[0]: row[1:] for row in rows_of(tidy_but()["dim_date"], "date_key", "day_of_week", "day_name", "iso_week")
+    }
     assert (min(days), max(days), len(days)) == (20240227, 20250228, 368)
     assert (days[20241229], days[20241230]) == ((0, "Sunday", 52), (1, "Monday", 1))
 
@@ -55,10 +57,14 @@ def test_local_totals_add_the_rounded_lots(tidy_but):
 def test_what_does_not_fit_is_null_and_its_row_stays(tidy_but):
     relations = tidy_but(
         coin_market_chart_raw=[price(coin, "2024-02-27", "9e11", market_cap_usd="9e19") for coin in "ab"],
-        portfolio_holdings=[lot(n, "a", "9e11", "2024-02-01", "9e19") for n in (1, 2)] + [lot(3, "a", 0, "2024-02-02", 1)],
+        portfolio_holdings=[
+            *(lot(n, "a", "9e11", "2024-02-01", "9e19") for n in (1, 2)), lot(3, "a", 0, "2024-02-02", 1)
+        ],
     )
     lots = relations["mart_portfolio_value_daily"].where("currency_code = 'USD' AND holding_id = 1")
-    assert rows_of(lots, "position_value_usd", "position_value_local", "unrealized_pnl_usd") == [(81 * 10**22, None, None)]
+    assert rows_of(lots, "position_value_usd", "position_value_local", "unrealized_pnl_usd") == [
+        (81 * 10**22, None, None)
+    ]
     summary = rows_of(relations["mart_portfolio_summary"], "holdings_count", "total_value_usd", "total_cost_basis_usd")
     assert summary == [(3, None, None)] * 2
     assert rows_of(relations["mart_market_overview"], "tracked_coins", "total_market_cap_usd") == [(2, None)] * 2
@@ -67,7 +73,9 @@ def test_what_does_not_fit_is_null_and_its_row_stays(tidy_but):
 
 
 def test_the_portfolio_is_reported_on_its_own_last_day_if_its_coins_are_stale(tidy_but):
-    relations = tidy_but(coin_market_chart_raw=[price("b", "2024-02-27", 1), price("a", "2024-02-28", 7), price("b", "2024-02-29", 1)])
+    relations = tidy_but(
+        coin_market_chart_raw=[price("b", "2024-02-27", 1), price("a", "2024-02-28", 7), price("b", "2024-02-29", 1)]
+    )
     assert rows_of(portfolio.allocation(relations), "position_value_usd", "allocation_pct") == [(14, 100)]
     assert rows_of(portfolio.executive_summary(relations), "as_of_date") == [(day("2024-02-28"),)] * 2
 

@@ -109,7 +109,9 @@ def test_the_fading_mean_follows_its_recurrence_over_any_length(spark, decay, le
     rows = [(key, step, float(value)) for key, values in series.items() for step, value in enumerate(values)]
     means = fading_mean(local_rows(spark, rows, "key string, step int, size double"), "key", "step", "size", decay)
     expected = [
-        mean for values in series.values() for mean in accumulate(values, lambda old, new: decay * old + (1 - decay) * new)
+        mean for values in series.values() for mean in accumulate(
+            values, lambda old, new: decay * old + (1 - decay) * new
+        )
     ]
     np.testing.assert_allclose([row[-1] for row in rows_of(means)], expected, rtol=1e-9, atol=1e-290)
 

@@ -5,7 +5,7 @@ from collections import Counter
 from mintmark.plans.relations import Relations
 from mintmark.quality import checks
 from mintmark.quality.landing_audits import freshness
-from mintmark.quality.suite import DATA_TESTS
+from mintmark.quality.suite import DATA_TESTS, evaluate
 from mintmark.session import local_rows
 from tests.support import day, frame, instant, rows_of, snapshot
 
@@ -18,7 +18,9 @@ def test_the_warehouse_declares_eighty_different_tests():
 def test_each_kind_counts_its_violations_and_an_empty_relation_passes(spark):
     rows = [("a", "2024-02-29"), ("", "2024-03-01"), ("x", None), ("x", "2024-03-02"), (None, None), (None, None)]
     child = local_rows(spark, [(code, on and day(on)) for code, on in rows], "code string, dated date")
-    tables = {"child": child, "empty": child.limit(0), "parent": local_rows(spark, [("a",), ("a",), (None,)], "id string")}
+    tables = {
+        "child": child, "empty": child.limit(0), "parent": local_rows(spark, [("a",), ("a",), (None,)], "id string")
+    }
     tests = [
         test
         for name in ("child", "empty")
@@ -30,7 +32,8 @@ def test_each_kind_counts_its_violations_and_an_empty_relation_passes(spark):
             checks.no_future_dates(name, "dated"),
         )
     ]
-    found = rows_of(checks.measure(Relations(spark, tables.get, day("2024-03-01")), tests), "relation", "test_kind", "failures")
+    results = evaluate(Relations(spark, tables.get, day("2024-03-01")), tests)
+    found = sorted((row.relation, row.test_kind, row.failures) for row in results)
     planted = {"accepted_values": 1, "no_future_dates": 2, "not_null": 2, "relationships": 3, "unique": 1}
     assert found == [*(("child", *result) for result in planted.items()), *(("empty", kind, 0) for kind in planted)]
 

@@ -16,6 +16,10 @@ from tests.support import day, rows_of
 JAN, FEB_1, FEB_2, MAR = map(day, ["2024-01-31", "2024-02-01", "2024-02-02", "2024-03-01"])
 
 
+def data_files(folders: list[str]) -> set[Path]:
+    return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
+
+
 @pytest.fixture
 def dated(spark):
     return lambda *rows: local_rows(spark, rows, "day date, size int")
@@ -24,7 +28,9 @@ def dated(spark):
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, warehouse):
     warehouse.table("gold", "t").replace(spark.range(2))
     with pytest.raises(PySparkException, match="disk full"):
-        warehouse.table("gold", "t").replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) id"))
+        warehouse.table("gold", "t").replace(
+            spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) id")
+        )
     assert rows_of(warehouse.table("gold", "t").read()) == [(0,), (1,)]
 
 
@@ -90,7 +96,8 @@ def test_a_merge_rewrites_only_the_periods_it_touches_even_when_the_grain_change
     assert rows_of(table.read()) == [(None, 1), (JAN, 1), (FEB_1, 2), (FEB_2, 3)]
     assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
     assert (table.folders(["2024-01"]), table.folders(["2024-02-01"])) == (january, first_of_february)
-    assert [Path(folder).name for folder in table.unused_folders()] == ["filed_under=2024-02", "filed_under=2024-02-02"]
+    used, unused = data_files(table.folders()), data_files(table.unused_folders())
+    assert unused and unused == data_files([table.path]) - used
 
 
 def test_replacing_a_day_keeps_the_rest_of_its_month(spark, warehouse, dated):

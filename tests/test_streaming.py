@@ -49,7 +49,9 @@ def test_a_restated_high_leaves_no_trace_in_its_bar(spark, warehouse, loads, dir
     def tick(at: str, usd: int, **more) -> dict:
         return price("a", "2024-02-01", usd, price_ts_ms=millis(f"2024-02-01T{at}"), **more)
 
-    batches = [[tick("10:00", 3), tick("10:30", 99), tick("11:00", 7)], [tick("10:30", 1, **LATER), tick("10:59:59.999", 2)]]
+    batches = [
+        [tick("10:00", 3), tick("10:30", 99), tick("11:00", 7)], [tick("10:30", 1, **LATER), tick("10:59:59.999", 2)]
+    ]
     for number, rows in enumerate(batches[::direction]):
         jobs.update_hourly_bars(warehouse, frame(spark, HISTORY, rows), number, loads=loads)
     assert live(warehouse, "hourly_price_bars") == [
@@ -62,7 +64,9 @@ def test_a_restated_high_leaves_no_trace_in_its_bar(spark, warehouse, loads, dir
 def test_positions_follow_the_latest_quote_whenever_it_arrives(spark, warehouse, loads, direction):
     lots = [lot(1, "a", 2, "2024-02-02", 0), lot(2, "a", None, "2024-02-03", 0), lot(3, "a", 9, "2024-02-04", 0)]
     job = partial(jobs.update_position_values, loads=loads, holdings=frame(spark, "portfolio_holdings", lots))
-    quotes = [snapshot("a", "2024-02-01", 50), snapshot("a", "2024-02-03", 40), snapshot("a", "2024-02-03", 5, _load_id="2")]
+    quotes = [
+        snapshot("a", "2024-02-01", 50), snapshot("a", "2024-02-03", 40), snapshot("a", "2024-02-03", 5, _load_id="2")
+    ]
     for number, quote in enumerate(quotes[::direction]):
         job(warehouse, frame(spark, "coins_markets_raw", [quote]), number)
     assert live(warehouse, "position_values", "price_usd", "lots", "value_usd") == [(5, 2, 10)]
