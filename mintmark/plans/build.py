@@ -142,5 +142,7 @@ def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh
         UPDATES[name](table, relations, full_refresh)
     elif model.compute:
         table.replace(relations.compute(name))
+    elif table.borrows_files:
+        table.replace(table.read())
     relations[name] = table.read()
     log.info("%s.%s is at version %d", model.layer, name, table.version)

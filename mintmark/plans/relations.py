@@ -18,7 +18,7 @@ from mintmark.storage.warehouse import BASE_TABLES, Warehouse
 class Model:
     """``compute`` takes the relations in ``reads`` in that order, followed by ``as_of`` if ``takes_as_of`` is set.
 
-    A model without ``compute`` is loaded by a job of its own. ``rolls_up`` names relations that the model summarises
+    A model without ``compute`` is stored as it was loaded. ``rolls_up`` names relations that the model summarises
     without reading them; if their tests fail, it is just as doubtful as if it did.
     """
 

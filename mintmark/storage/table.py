@@ -55,6 +55,11 @@ class Table:
         """Whether anything has been committed yet."""
         return self.version > 0
 
+    @property
+    def borrows_files(self) -> bool:
+        """Whether the table still shares files with the data that it was created as a copy of."""
+        return any(part.is_borrowed for part in self._parts)
+
     @property
     def notes(self) -> dict:
         """What the writer of this version recorded along with its rows."""
