@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.operators.components import component_roots
+from mintmark.operators.joins import lookup
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
 from mintmark.operators.versions import greatest_value
 from mintmark.session import materialize
@@ -49,6 +50,5 @@ def correlated_clusters(fact: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     originals = profiles.groupBy("vector").agg(F.min("id").alias("node"))
     roots = component_roots(spanning_links(originals.selectExpr("node AS id", "vector"), LEAST_CORRELATION, sizes))
     clusters = originals.join(roots, "node", "left").selectExpr("vector", "coalesce(root, node) AS cluster_id")
-    members = profiles.join(clusters, "vector").selectExpr("id AS coin_id", "cluster_id")
-    cluster_sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))
-    return members.join(cluster_sizes, "cluster_id").select("coin_id", "cluster_id", "cluster_size")
+    members = lookup(profiles, clusters, "vector").selectExpr("id AS coin_id", "cluster_id")
+    return lookup(members, members.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size")), "cluster_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.analytics import anomalies, coins, forecasts, holdings, lookalikes, market, segments, watchlist
 from mintmark.plans.build import build_from_folder, scratch_warehouse
+from mintmark.plans.incremental import recent_price_fact
 from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
 from mintmark.settings import DEFAULT_AS_OF
 
@@ -21,6 +22,10 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return Relations.of_folder(spark, folder)[PRICE_FACT]
 
 
+def _recent_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return recent_price_fact(Relations.of_folder(spark, folder), lookalikes.WINDOW_DAYS)
+
+
 def rolling_coin_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing returns, volatility and moving averages of every coin on every day."""
     return coins.rolling_performance(_fact(spark, folder))
@@ -105,12 +110,12 @@ def money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_coin_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of coins whose recent returns move almost identically."""
-    return lookalikes.correlated_pairs(_fact(spark, folder))
+    return lookalikes.correlated_pairs(_recent_fact(spark, folder))
 
 
 def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of coins that chains of near-identical returns connect, which reveal hidden concentration."""
-    return lookalikes.correlated_clusters(_fact(spark, folder))
+    return lookalikes.correlated_clusters(_recent_fact(spark, folder))
 
 
 def price_trend_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

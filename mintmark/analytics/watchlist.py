@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.money import to_local
 from mintmark.models.silver import usd_rates
-from mintmark.operators.joins import carry_forward
+from mintmark.operators.joins import carry_forward, lookup
 from mintmark.operators.versions import distinct_days
 from mintmark.session import materialize
 from mintmark.sources.tracking import tracked
@@ -19,26 +19,23 @@ def local_prices(lists: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
     The as-of lookup is resolved once per day and currency. That small table is stored, so that Spark can see its size
     and join the snapshots to it without shuffling them by day.
     """
-    currencies = tracked(lists, "currencies").toDF("currency_code")
-    published = usd_rates(rates).selectExpr(
-        "quote_currency AS currency_code", "rate_date AS since", "rate_date", "rate_to_usd"
-    )
-    no_rate_yet = currencies.selectExpr("*", f"DATE '{date.min}' AS since")
-    changes = published.join(currencies, "currency_code", "left_semi").unionByName(
-        no_rate_yet, allowMissingColumns=True
-    )
-    in_force = carry_forward(
-        changes, "currency_code", "since", distinct_days(snapshots, "snapshot_date"), "snapshot_date"
-    )
-    day_rates = materialize(in_force, "day-rates")
-
-    watched = snapshots.join(tracked(lists, "coins"), F.expr("coin_id = entry"), "left_semi")
+    currencies = tracked(lists, "currencies").toDF("quote_currency")
+    day_rates = materialize(_rates_in_force(currencies, rates, distinct_days(snapshots, "snapshot_date")), "day-rates")
+    watched = lookup(snapshots, tracked(lists, "coins").toDF("coin_id"), "coin_id", "left_semi")
     return watched.join(day_rates, "snapshot_date").select(
         "coin_id",
         "snapshot_ts",
-        "currency_code",
+        F.expr("quote_currency AS currency_code"),
         "price_usd",
         "rate_date",
         "rate_to_usd",
         to_local("price_usd").alias("price_local"),
     )
+
+
+def _rates_in_force(currencies: DataFrame, rates: DataFrame, days: Column) -> DataFrame:
+    """One row per currency and day. Each currency starts out with an empty rate, so that no day is missing."""
+    published = usd_rates(rates).join(currencies, "quote_currency", "left_semi").selectExpr("*", "rate_date AS since")
+    none_yet = currencies.selectExpr("*", f"DATE '{date.min}' AS since")
+    changes = published.unionByName(none_yet, allowMissingColumns=True)
+    return carry_forward(changes, "quote_currency", "since", days, "snapshot_date")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mintmark.functions.keys import coin_slug
 from mintmark.functions.money import AMOUNT, QUANTITY, RATE, UNIT_PRICE, narrowed, pct_change, position_value, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
-from mintmark.operators.joins import spread_join
+from mintmark.operators.joins import lookup, spread_join
 
 
 def lots(holdings: DataFrame) -> DataFrame:
@@ -154,10 +154,9 @@ def _daily_totals(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     the few shared ids are shuffled.
     """
     held = lots(holdings)
-    shared_ids = held.groupBy("holding_id").count().where("count > 1").selectExpr(
-        "holding_id", "holding_id AS shared_id"
-    )
-    valued = positions(held.join(shared_ids, "holding_id", "left"), prices.select("coin_id", "price_date", "price_usd"))
+    repeats = held.groupBy("holding_id").count().where("count > 1")
+    marked = lookup(held, repeats.selectExpr("holding_id", "holding_id AS shared_id"), "holding_id")
+    valued = positions(marked, prices.select("coin_id", "price_date", "price_usd"))
     return valued.groupBy("price_date").agg(
         F.expr("count(holding_id) - count(shared_id) + count(DISTINCT shared_id) AS holdings_count"),
         F.expr("try_sum(position_value_usd) AS total_value_usd"),

@@ -140,9 +140,8 @@ def filled_rates(prices: DataFrame, published: DataFrame) -> DataFrame:
     Only rates published on a priced day are used. ``is_filled`` marks a rate taken from an earlier day.
     """
     calendar = distinct_days(prices, "price_date")
-    usable = usd_rates(published).withColumnRenamed("rate_date", "since").where(
-        F.array_contains(calendar, F.col("since"))
-    )
+    on_calendar = F.array_contains(calendar, F.col("rate_date"))
+    usable = usd_rates(published).where(on_calendar).withColumnRenamed("rate_date", "since")
     return carry_forward(usable, "quote_currency", "since", calendar, "rate_date").selectExpr(
         "rate_date",
         f"'{BASE_CURRENCY}' AS base_currency",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.operators.joins import lookup
 from mintmark.session import materialize
 
 
@@ -30,14 +31,13 @@ def _least_neighbours(graph: DataFrame) -> DataFrame:
 def _large_star(graph: DataFrame) -> DataFrame:
     """Hand each link's greater end over to the least neighbour of its lesser end."""
     onward = _least_neighbours(graph).withColumnRenamed("node", "root")
-    return graph.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return lookup(graph, onward, "root").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
-    return graph.join(_least_neighbours(graph), "node").selectExpr(
-        "if(root = least, node, root) AS node", "least AS root"
-    )
+    compared = lookup(graph, _least_neighbours(graph), "node")
+    return compared.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _is_stars(graph: DataFrame) -> bool:

@@ -1,12 +1,13 @@
-"""Joins that Spark has no safe built-in form of: as-of by day, expanding on a hot key, and fanning out."""
+"""Joins that Spark has no safe built-in form of: as-of by day, on hot keys, and fanning out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.session import task_slots
 
-ROWS_PER_SLICE = 16
-SLICES_PER_TASK = 4
+# Many small slices per task even out by chance, but a slice must have enough rows to be worth a copy of its series.
+SLICES_PER_TASK = 64
+LEAST_SLICE_ROWS = 8
 
 
 def carry_forward(events: DataFrame, key: str, since: str, days: Column, day: str) -> DataFrame:
@@ -29,23 +30,33 @@ def carry_forward(events: DataFrame, key: str, since: str, days: Column, day: st
     )
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key. A null key matches nothing.
+
+    Spark splits a hot partition at run time only if both sides of the join come straight from a shuffle. A table that
+    was just aggregated by the key needs no shuffle, and would leave the hot key to a single task. Joining null-safely
+    makes the key an expression, so the table is shuffled again. A small table is broadcast as usual.
+    """
+    keyed = table.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_key")
+    return rows.join(keyed, F.expr(f"{key} <=> _key"), how).drop("_key")
+
+
 def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:
     """Inner equi-join in which one key may hold most ``crowded`` rows and each of them meets a whole ``series``.
 
     Adaptive skew handling goes by the size of a join's input and so misses a join whose output is the problem. Here
-    each key's ``crowded`` rows are dealt into a number of slices that grows with their count, the key's series is
-    copied to each slice, and the slices are spread over all tasks. Slices follow from a row's values and, for
-    identical rows, from their count, so a retried task deals them the same way.
+    the rows of a hot key are dealt into slices in proportion to its share of all rows, the key's series is copied to
+    each slice, and the slices are spread over all tasks. Slices follow from a row's values and, for identical rows,
+    from their count, so a retried task deals them the same way.
     """
-    tasks = task_slots(crowded.sparkSession)
-    columns = crowded.columns
-    slices = crowded.groupBy(key).agg(
-        F.expr(f"least(ceil(count(*) / {ROWS_PER_SLICE}), {tasks * SLICES_PER_TASK}) AS _slices")
-    )
+    tasks, columns = task_slots(crowded.sparkSession), crowded.columns
+    hot_keys = _hot_keys(crowded, key, tasks * SLICES_PER_TASK)
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), key, "left").fillna({"_slices": 1})
+
     dealt = (
-        crowded.groupBy(*columns)
-        .agg(F.expr("count(*) AS _copies"))
-        .join(slices, key)
+        with_slices(crowded.groupBy(*columns).agg(F.expr("count(*) AS _copies")))
         .selectExpr("*", "explode(sequence(1, least(_copies, _slices))) AS _turn")
         .selectExpr(
             *columns,
@@ -56,13 +67,20 @@ def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:
         .selectExpr(*columns, "_slice", "explode(sequence(1, _share)) AS _copy")
     )
     copied = (
-        series.join(slices, key)
+        with_slices(series)
         .selectExpr(*series.columns, "explode(sequence(0, _slices - 1)) AS _slice")
         .repartition(tasks, key, "_slice")
     )
     return dealt.join(copied.hint("merge"), [key, "_slice"]).drop("_slice", "_copy")
 
 
+def _hot_keys(rows: DataFrame, key: str, slices: int) -> DataFrame:
+    """The keys that fill more than one of ``slices`` equal slices of the rows. So there are fewer than ``slices``."""
+    counts = rows.groupBy(key).count().withColumn("total", rows.selectExpr("count(*)").scalar())
+    filled = f"ceil(count / greatest(total / {slices}, {LEAST_SLICE_ROWS})) AS _slices"
+    return counts.selectExpr(key, filled).where("_slices > 1")
+
+
 def fan_out(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Repeat each row once per variant, without a shuffle. ``variants`` is a short list, such as the currencies."""
     listed = variants.agg(F.collect_list(F.struct(*variants.columns))).scalar()

@@ -15,7 +15,7 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     """
     bucket = f"coalesce(floor(signum(value) * log1p(abs(value)) * {BUCKETS_PER_E}), 0) AS bucket"
     present = rows.where(f"{value} IS NOT NULL AND {group} IS NOT NULL").selectExpr(group, f"{value} AS value")
-    # Both passes read the output of this one shuffle, so ``rows`` is computed once.
+    # Both passes share this shuffle, so ``rows`` is computed once. A nullable bucket would add a filter to only one.
     values = present.groupBy(group, "value").count().selectExpr("*", bucket)
     holds_middle = "below < total DIV 2 + 1 AND below + count >= (total + 1) DIV 2"
 

@@ -18,6 +18,7 @@ def value_runs(rows: DataFrame, key: str, time: str, attributes: Sequence[str])
     only one summary row per hour is ordered across the key to number them and to join those that cross the hour.
     """
     in_hour = f"OVER (PARTITION BY {key}, hour ORDER BY time ROWS UNBOUNDED PRECEDING)"
+    # The hour is never null, so the join below adds no filter that would keep its two sides from sharing a shuffle.
     pieces = (
         rows.selectExpr(key, f"{time} AS time", f"struct({', '.join(attributes)}) AS state")
         .selectExpr("*", "coalesce(unix_seconds(time) DIV 3600, 0) AS hour")

@@ -45,6 +45,13 @@ def price_fact_since(points: DataFrame, start: date) -> DataFrame:
     return facts.price_fact(prices).where(in_window)
 
 
+def recent_price_fact(relations: Relations, days: int) -> DataFrame:
+    """The rows of the price fact on the market's last ``days`` priced days, for queries that need no others."""
+    points = silver.closed_day_points(relations["br_coin_market_chart"], relations.as_of)
+    latest = silver.priced_days(points).orderBy(F.desc("price_date")).take(days)
+    return price_fact_since(points, latest[-1].price_date if latest else relations.as_of)
+
+
 def _filed(rows: DataFrame, points: DataFrame) -> DataFrame:
     next_start = F.date_sub(greatest_value(points, "price_date"), REACH_BACK_DAYS)
     return rows.withColumn(PARTITION, F.when(F.col("price_date") < next_start, SETTLED).otherwise(OPEN))

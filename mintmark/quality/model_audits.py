@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mintmark.functions.keys import coin_slug
 from mintmark.models import bronze, dimensions, portfolio, silver
 from mintmark.models.facts import BY_COIN_AND_DATE
-from mintmark.operators.joins import fan_out
+from mintmark.operators.joins import fan_out, lookup
 from mintmark.operators.versions import greatest_value, union_all
 
 # Why cleaning drops a landed price row, in the order of precedence. An open day's row is early, not wrong.
@@ -86,14 +86,10 @@ def history_gaps(prices: DataFrame) -> DataFrame:
 
 def unvalued_lots(holdings: DataFrame, prices: DataFrame, coins: DataFrame) -> DataFrame:
     """The lots that the latest valuation leaves out or cannot label, each with the first ``reason`` that applies."""
-    known = dimensions.price_spans(prices).select("coin_id", "last_price_date").join(
-        coins.select("coin_id", "coin_key"), "coin_id", "left"
-    )
-    looked_up = (
-        holdings.withColumn("coin_id", coin_slug("coin_id"))
-        .join(known, "coin_id", "left")
-        .withColumn("last_market_day", greatest_value(prices, "price_date"))
-    )
+    last_prices = dimensions.price_spans(prices).select("coin_id", "last_price_date")
+    known = last_prices.join(coins.select("coin_id", "coin_key"), "coin_id", "left")
+    named = holdings.withColumn("coin_id", coin_slug("coin_id"))
+    looked_up = lookup(named, known, "coin_id").withColumn("last_market_day", greatest_value(prices, "price_date"))
     return looked_up.selectExpr(
         "holding_id",
         "coin_id",

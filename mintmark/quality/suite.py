@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from mintmark.plans.relations import Relations
 from mintmark.quality import checks
-from mintmark.session import gather, local_rows
+from mintmark.session import collect_all, local_rows
 from mintmark.settings import REPORTING_CURRENCIES
 from mintmark.storage.warehouse import Warehouse
 
@@ -87,6 +87,7 @@ class Outcome:
 
     @property
     def passed(self) -> bool:
+        """The overall outcome: whether every test passed."""
         return self.failed_tests == 0
 
 
@@ -97,8 +98,7 @@ def run_data_tests(warehouse: Warehouse, tests: Sequence[checks.DataTest] = DATA
 
 def evaluate(relations: Relations, tests: Sequence[checks.DataTest]) -> list[Row]:
     """Run tests and return one small row for each: its kind, relation, column and number of failures."""
-    outcomes = [query.select(*checks.IDENTITY, "failures") for query in checks.measurements(relations, tests)]
-    return gather(outcomes).collect() if outcomes else []
+    return collect_all([query.select(*checks.IDENTITY, "failures") for query in checks.measurements(relations, tests)])
 
 
 def record_results(warehouse: Warehouse, results: Sequence[Row]) -> Outcome:

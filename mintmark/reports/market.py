@@ -8,6 +8,8 @@ from mintmark.operators.versions import at_latest
 from mintmark.plans.relations import SNAPSHOT_FACT, Relations
 from mintmark.settings import BASE_CURRENCY
 
+BREADTH_DAYS = 30
+
 # The place in rank order that a coin without a rank takes.
 UNRANKED = 999
 
@@ -103,7 +105,7 @@ def best_returns(gold: Relations, currency: str = "IDR", count: int = 3, least_h
     )
 
 
-def breadth(gold: Relations, days: int = 30) -> DataFrame:
+def breadth(gold: Relations, days: int = BREADTH_DAYS) -> DataFrame:
     """Advancing and declining coins, market totals and top movers on the latest ``days`` market days, newest first."""
     latest = _in_currency(gold["mart_market_overview"]).orderBy(F.desc("price_date")).limit(days)
     return latest.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.money import percent_of, rounded
 from mintmark.models.portfolio import latest_positions
+from mintmark.operators.joins import lookup
 from mintmark.operators.versions import keep_greatest
 from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
 from mintmark.settings import BASE_CURRENCY
@@ -64,9 +65,8 @@ def currency_exposure(gold: Relations) -> DataFrame:
 def allocation(gold: Relations) -> DataFrame:
     """Each lot's latest USD value, profit and share of the portfolio, largest first."""
     held = latest_positions(gold["portfolio_holdings"], gold[PRICE_FACT], gold[RATE_FACT])
-    labelled = held.withColumn("total", held.agg(F.try_sum("position_value_usd")).scalar()).join(
-        gold["dim_coin"].selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id", "left"
-    )
+    labels = gold["dim_coin"].selectExpr("coin_id", "symbol", "name AS coin_name")
+    labelled = lookup(held, labels, "coin_id").withColumn("total", held.agg(F.try_sum("position_value_usd")).scalar())
     amounts = ("price_usd", "position_value_usd", "cost_basis_usd", "unrealized_pnl_usd", "unrealized_pnl_pct")
     return labelled.orderBy(F.desc_nulls_last("position_value_usd")).select(
         "holding_id",

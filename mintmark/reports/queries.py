@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.plans.build import build, scratch_warehouse
-from mintmark.plans.relations import Relations
+from mintmark.plans.incremental import recent_price_fact
+from mintmark.plans.relations import PRICE_FACT, Relations
 from mintmark.reports import market, portfolio
 from mintmark.reports.serve import serve
 from mintmark.settings import DEFAULT_AS_OF
@@ -65,7 +66,9 @@ def top_coins_by_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Advancing and declining coins, totals and top movers on the latest 30 market days."""
-    return market.breadth(Relations.of_folder(spark, folder))
+    relations = Relations.of_folder(spark, folder)
+    relations[PRICE_FACT] = recent_price_fact(relations, market.BREADTH_DAYS)
+    return market.breadth(relations)
 
 
 def liquidity_spread(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 # Results depend on these two: days are UTC days, and decimal arithmetic is exact or null, never silently rounded.
@@ -97,14 +97,20 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in futures]
 
 
-def gather(summaries: Sequence[DataFrame]) -> DataFrame:
-    """Run queries that each boil down to a few rows side by side, and return all their rows as one relation.
+def collect_all(summaries: Sequence[DataFrame]) -> list[Row]:
+    """Run queries that each boil down to a few rows side by side, and return all their rows.
 
     A union of dozens of unrelated plans would take longer to plan, and to plan again after every stage, than to run.
     """
-    spark = summaries[0].sparkSession
-    results = concurrently(spark, [summary.collect for summary in summaries])
-    return local_rows(spark, list(chain.from_iterable(results)), summaries[0].schema.simpleString())
+    if not summaries:
+        return []
+    results = concurrently(summaries[0].sparkSession, [summary.collect for summary in summaries])
+    return list(chain.from_iterable(results))
+
+
+def gather(summaries: Sequence[DataFrame]) -> DataFrame:
+    """``collect_all`` of queries with the same columns, as one relation."""
+    return local_rows(summaries[0].sparkSession, collect_all(summaries), summaries[0].schema.simpleString())
 
 
 def task_slots(spark: SparkSession) -> int:

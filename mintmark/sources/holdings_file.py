@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.dates import parse_day
 from mintmark.functions.money import parse_decimal
+from mintmark.operators.joins import lookup
 from mintmark.sources.schemas import COLUMNS, ddl
 
 FIELDS = tuple(COLUMNS["portfolio_holdings"])
@@ -42,6 +43,6 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         }
     ).selectExpr("line_no", "line_text", *FIELDS, f"{_FIRST_FAULT} AS fault")
     shared_ids = typed.where("fault IS NULL").groupBy("holding_id").count().where("count > 1")
-    return typed.join(shared_ids, "holding_id", "left").selectExpr(
+    return lookup(typed, shared_ids, "holding_id").selectExpr(
         "line_no", "line_text", *FIELDS, "coalesce(fault, if(count > 1, 'repeated_holding_id', NULL)) AS reason"
     )

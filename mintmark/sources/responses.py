@@ -47,14 +47,13 @@ def judge(responses: DataFrame, shape: BodyShape, completed_loads: DataFrame | N
     Bodies of failed requests and of loads that are completed already are not parsed at all. Parsing a body costs far
     more than moving it, and bodies compress too well for their files to split finely, so they are spread out first.
     """
-    responses = responses.repartition("response_id")
     if completed_loads is None:
         marked = responses.withColumn("is_completed", F.lit(False))
     else:
         marked = responses.join(completed_loads.selectExpr("load_id", "true AS is_completed"), "load_id", "left")
     misshapen = "payload IS NULL" + (" OR exists(payload, item -> item IS NULL)" if shape.is_array else "")
-    payload = parse_body("body", shape.schema)
-    parsed = marked.withColumn("payload", F.when(F.expr("http_status = 200 AND is_completed IS NOT TRUE"), payload))
+    payload = F.when(F.expr("http_status = 200 AND is_completed IS NOT TRUE"), parse_body("body", shape.schema))
+    parsed = marked.repartition("response_id").withColumn("payload", payload)
     return parsed.selectExpr(
         *responses.columns,
         "payload",

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mintmark.operators.components import component_roots
-from mintmark.operators.joins import carry_forward, fan_out, spread_join
+from mintmark.operators.joins import carry_forward, fan_out, lookup, spread_join
 from mintmark.operators.median import exact_median
 from mintmark.operators.series import fading_mean, value_runs
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
@@ -73,6 +73,24 @@ def test_spread_join_equals_a_join_and_shares_out_a_hot_key(spark, hot_value):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_a_lookup_equals_a_left_join_and_lets_spark_split_a_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(5000).selectExpr("nullif(greatest(id - 4979, 0), 20) AS key", "id")
+    sizes = rows.where("key IS NULL OR key < 10").groupBy("key").count()
+
+    def is_split(joined) -> bool:
+        joined.collect()
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    looked_up, plain = lookup(rows, sizes, "key"), rows.join(sizes, "key", "left")
+    assert (is_split(looked_up), is_split(plain)) == (True, False)
+    assert rows_of(looked_up) == rows_of(plain)
+
+
 def test_fan_out_repeats_each_row_per_variant(spark):
     variants = local_rows(spark, [("a", None), ("b", 1)], "code string, size int")
     assert rows_of(fan_out(spark.range(2), variants)) == [(0, "a", None), (0, "b", 1), (1, "a", None), (1, "b", 1)]

@@ -30,9 +30,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_models_force_no_broadcast_and_use_no_cross_join_python_or_global_window(relations, plan_of):
+def test_models_use_no_cross_join_python_or_global_window_and_broadcast_only_the_hot_keys(relations, plan_of):
     for rows in [*(relations[name] for name in MODELS), executive_summary(relations), trajectory(relations)]:
-        assert not re.search(r"Broadcast|Cartesian|Python|windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan_of(rows))
+        plan = plan_of(rows)
+        assert not re.search(r"NestedLoop|Cartesian|Python|windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
+        assert all(" AS _slices" in sent for sent in re.findall(r"- BroadcastExchange .*\n(.*)", plan))
 
 
 def test_cleaning_filters_at_the_scan_and_aggregates_before_the_shuffle(relations, plan_of):
