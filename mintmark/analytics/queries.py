@@ -1,29 +1,29 @@
-"""The analyses, ready to run on an input folder."""
+"""The analyses, ready to run on an input folder or on a built warehouse, neither of which they change."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.analytics import anomalies, coins, forecasts, holdings, lookalikes, market, segments, watchlist
-from mintmark.plans.build import build_from_folder, scratch_warehouse
+from mintmark.plans.build import scratch_warehouse
 from mintmark.plans.incremental import recent_price_fact
 from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
-from mintmark.settings import DEFAULT_AS_OF
+from mintmark.session import materialize
 
 # The volatility model learns from what was known before this day and is scored on the days since.
 DEFAULT_SPLIT = date(2024, 2, 1)
 
 
-def _prices(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return Relations.of_folder(spark, folder, as_of)["stg_coin_prices_daily"]
+def _prices(spark: SparkSession, folder: str) -> DataFrame:
+    return Relations.at(spark, folder)["stg_coin_prices_daily"]
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return Relations.of_folder(spark, folder)[PRICE_FACT]
+    return Relations.at(spark, folder)[PRICE_FACT]
 
 
 def _recent_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return recent_price_fact(Relations.of_folder(spark, folder), lookalikes.WINDOW_DAYS)
+    return recent_price_fact(Relations.at(spark, folder), lookalikes.WINDOW_DAYS)
 
 
 def rolling_coin_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def coin_max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_coin_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price bars and returns of every coin."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return coins.monthly_bars(relations["stg_coin_prices_daily"], relations["dim_coin"])
 
 
@@ -84,7 +84,7 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def tracked_snapshots_local(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot of the tracked coins, priced in each tracked currency."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return watchlist.local_prices(
         relations["tracked_lists"], relations["stg_coin_snapshots"], relations["stg_fx_rates"]
     )
@@ -92,19 +92,20 @@ def tracked_snapshots_local(spark: SparkSession, folder: str) -> DataFrame:
 
 def allocation_history(spark: SparkSession, folder: str) -> DataFrame:
     """How the portfolio's USD value is split between coins on every day."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return holdings.daily_allocation(relations["portfolio_holdings"], relations[PRICE_FACT], relations[RATE_FACT])
 
 
 def pnl_fx_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's profit in each currency, split into the effects of its price and of the exchange rate."""
-    relations = build_from_folder(spark, folder, RATE_FACT)
-    return holdings.profit_attribution(relations["portfolio_holdings"], relations[PRICE_FACT], relations[RATE_FACT])
+    relations = Relations.at(spark, folder)
+    rates = materialize(relations[RATE_FACT], "rates")
+    return holdings.profit_attribution(relations["portfolio_holdings"], relations[PRICE_FACT], rates)
 
 
 def money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     """The constant daily growth that turns each coin's purchases into their latest value."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return holdings.money_weighted_growth(relations["portfolio_holdings"], relations["stg_coin_prices_daily"])
 
 
@@ -118,9 +119,10 @@ def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return lookalikes.correlated_clusters(_recent_fact(spark, folder))
 
 
-def price_trend_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def price_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin's recent price trend, projected over the coming week."""
-    return forecasts.price_trends(_prices(spark, folder, as_of), as_of)
+    relations = Relations.at(spark, folder)
+    return forecasts.price_trends(relations["stg_coin_prices_daily"], relations.as_of)
 
 
 def volatility_forecast(spark: SparkSession, folder: str, split: date = DEFAULT_SPLIT) -> DataFrame:
@@ -135,5 +137,5 @@ def coin_risk_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The daily prices that are probably errors, with the price that was expected instead."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return anomalies.suspect_prices(relations["stg_coin_prices_daily"], relations["stg_coin_snapshots"])

@@ -1,5 +1,6 @@
 """Run the warehouse's jobs and reports from the command line."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -8,11 +9,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mintmark.analytics import queries as analytics
 from mintmark.plans import catalog, landing
 from mintmark.plans.build import build, build_and_test, build_gated
 from mintmark.plans.compaction import compact_history
 from mintmark.plans.daily import run_daily
 from mintmark.plans.relations import MODELS, Relations
+from mintmark.quality import queries as quality
 from mintmark.quality.landing_audits import WATCHED_RELATIONS, freshness
 from mintmark.quality.suite import Outcome, run_data_tests
 from mintmark.reports.serve import REPORTS, serve
@@ -21,13 +24,30 @@ from mintmark.sources.files import read_input, read_lines
 from mintmark.storage.warehouse import GRAINS, Warehouse, WarehouseBusyError
 from mintmark.storage.writes import Disposition
 
-OK, CHECK_FAILED, BUSY = 0, 1, 3
+OK, CHECK_FAILED, MISUSE, BUSY = range(4)
 
 Command = Callable[[Warehouse, Namespace], int]
 
+_AUDITS = (
+    quality.warehouse_date_spans,
+    quality.check_landed_keys,
+    quality.load_audit,
+    quality.price_restatements,
+    quality.rejected_price_rows,
+    quality.price_history_gaps,
+    quality.unvalued_holdings,
+    quality.fx_rate_coverage,
+    quality.snapshot_price_reconciliation,
+)
+ANALYSES = {audit.__name__: audit for audit in _AUDITS} | {
+    name: analysis
+    for name, analysis in inspect.getmembers(analytics, inspect.isfunction)
+    if inspect.getmodule(analysis) is analytics and not name.startswith("_")
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a check failed and 3 if another run holds the warehouse."""
+    """Run one command. Exit codes: 1 if a check failed, 2 if it cannot be run as asked, 3 if a run is active."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mintmark").setLevel(logging.INFO)
@@ -36,6 +56,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except WarehouseBusyError as error:
         print(error, file=sys.stderr)
         return BUSY
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return MISUSE
 
 
 def _init(warehouse: Warehouse, options: Namespace) -> int:
@@ -133,6 +156,15 @@ def _report(warehouse: Warehouse, options: Namespace) -> int:
     return _show(serve(warehouse, options.name), options)
 
 
+def _analyse(warehouse: Warehouse, options: Namespace) -> int:
+    """Run an analysis or an audit, and print or save its result."""
+    result = ANALYSES[options.name](warehouse.spark, warehouse.location)
+    if not options.output:
+        return _show(result, options)
+    result.write.parquet(options.output)
+    return OK
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> int:
     """Run Spark SQL over gold.<table> and <layer>_<relation>."""
     catalog.register_views(warehouse)
@@ -173,7 +205,7 @@ def _parser() -> ArgumentParser:
     builds.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     builds.add_argument("--full-refresh", action="store_true", help="rebuild the incremental facts from scratch")
 
-    add("init", _init).add_argument("--copy-of", help="an input folder with landed tables, ledger and holdings")
+    add("init", _init).add_argument("--copy-of", help="an input folder with landed tables, holdings and tracked lists")
     add("run", _run, lands, builds).add_argument("--holdings", help="a new portfolio file")
     ingest = add("ingest", _ingest, lands)
     for name, feed in landing.FEEDS.items():
@@ -187,6 +219,9 @@ def _parser() -> ArgumentParser:
     add("status", _status)
     add("tables", _tables)
     add("report", _report).add_argument("name", choices=REPORTS)
+    analyse = add("analyse", _analyse)
+    analyse.add_argument("name", choices=ANALYSES)
+    analyse.add_argument("--output", help="a new folder to save the result in, as Parquet")
     add("sql", _sql).add_argument("statement")
     add("compact", _compact)
     add("unused", _unused)

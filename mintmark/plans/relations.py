@@ -116,6 +116,12 @@ class Relations:
             raise FileNotFoundError(f"Nothing has been built in {warehouse.location} yet")
         return cls(warehouse.spark, stored, as_of)
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Relations":
+        """The relations of a built warehouse if ``folder`` is one, and otherwise those of an input folder."""
+        warehouse = Warehouse(spark, folder)
+        return cls.of_warehouse(warehouse) if warehouse.last_built_as_of() else cls.of_folder(spark, folder)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
             stored = self._stored(name)

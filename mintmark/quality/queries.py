@@ -1,4 +1,4 @@
-"""The data tests and audits, ready to run on an input folder."""
+"""The data tests and audits, ready to run on an input folder. The audits also run on a built warehouse."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -63,50 +63,50 @@ def check_grains(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_date_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The days that purchases, prices, snapshots and rates span, and how far each is behind."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return model_audits.date_spans({name: relations[name] for name in model_audits.DATE_COLUMNS}, relations.as_of)
 
 
 def check_landed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How often each landed table repeats its natural key, and how often the repeats disagree."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return union_all(landing_audits.key_repeats(name, relations[name]) for name in landing_audits.NATURAL_KEYS)
 
 
 def source_freshness(spark: SparkSession, folder: str, checked_at: datetime = DEFAULT_CHECKED_AT) -> DataFrame:
     """The age of the newest market snapshot, landed and trusted, so that a failed run cannot hide stale data."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return landing_audits.freshness({name: relations[name] for name in landing_audits.WATCHED_RELATIONS}, checked_at)
 
 
 def numeric_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The forms in which each numeric field arrives in the usable market responses."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     judged = judge(relations["market_responses"], MARKET_BODY, relations["br_completed_loads"])
     return landing_audits.number_forms(snapshot_objects(judged))
 
 
 def response_error_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The failed fetches of all feeds, with their error codes and what to do about each."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return landing_audits.failed_requests({name: relations[name] for name in FEEDS})
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger reconciled with the landed tables, to find orphaned rows, empty loads and late commits."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     tables = ("load_ledger", "coins_markets_raw", "coin_market_chart_raw", "fx_rates_raw")
     return landing_audits.load_reconciliation(*(relations[name] for name in tables))
 
 
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The price points that a later run delivered with another value."""
-    return landing_audits.restated_points(Relations.of_folder(spark, folder)["br_coin_market_chart"])
+    return landing_audits.restated_points(Relations.at(spark, folder)["br_coin_market_chart"])
 
 
 def rejected_price_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the invalid price rows, and account per coin for every landed row."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     judged = model_audits.judge_price_rows(
         relations["coin_market_chart_raw"], relations["br_completed_loads"], relations.as_of
     )
@@ -116,12 +116,12 @@ def rejected_price_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The missing days inside each coin's history, where rows back no longer mean days back."""
-    return model_audits.history_gaps(Relations.of_folder(spark, folder)["stg_coin_prices_daily"])
+    return model_audits.history_gaps(Relations.at(spark, folder)["stg_coin_prices_daily"])
 
 
 def unvalued_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The lots that the valuation leaves out or cannot label, and why."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return model_audits.unvalued_lots(
         relations["portfolio_holdings"], relations["stg_coin_prices_daily"], relations["dim_coin"]
     )
@@ -129,12 +129,12 @@ def unvalued_holdings(spark: SparkSession, folder: str) -> DataFrame:
 
 def fx_rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How well each currency's rates cover the priced days."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     inputs = ("stg_fx_rates", "stg_fx_rates_filled", "stg_coin_prices_daily", "portfolio_holdings")
     return model_audits.rate_coverage(*(relations[name] for name in inputs))
 
 
 def snapshot_price_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The coins and days on which the snapshot feed and the daily price history disagree."""
-    relations = Relations.of_folder(spark, folder)
+    relations = Relations.at(spark, folder)
     return model_audits.feed_disagreements(relations["stg_coin_snapshots"], relations["stg_coin_prices_daily"])

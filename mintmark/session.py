@@ -49,12 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="mintmark-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="mintmark-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

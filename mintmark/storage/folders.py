@@ -12,6 +12,12 @@ def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaCla
     return path(location).getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and full path, so that it means the same in any later session."""
+    files, path = file_system(spark, location)
+    return files.makeQualified(path(location)).toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``, sorted; none if it does not exist."""
     files, path = file_system(spark, folder)

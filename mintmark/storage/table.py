@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.session import local_rows
 from mintmark.sources.schemas import ddl
-from mintmark.storage.folders import subfolders
+from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import Journal
 
 # Rows that carry a column of this name are filed under its value, and the column itself is not stored.
@@ -89,7 +89,7 @@ class Table:
         A copy shares the original's files until they are rewritten, and never changes them.
         """
         if not self.exists:
-            self._commit(schema, [_Part(copy_of, is_borrowed=True)] if copy_of else [])
+            self._commit(schema, [_Part(qualified(self.spark, copy_of), is_borrowed=True)] if copy_of else [])
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table."""

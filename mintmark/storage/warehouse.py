@@ -17,10 +17,10 @@ from mintmark.storage.journal import ConflictError, Journal
 from mintmark.storage.table import Table
 from mintmark.storage.writes import Filing
 
-LAYERS = ("landed", "bronze", "silver", "gold", "live", "models", "quarantine", "audit")
+LAYERS = ("settings", "landed", "bronze", "silver", "gold", "live", "models", "quarantine", "audit")
 
-# The tables that models are built from, and the layer that holds each of them.
-BASE_TABLES = dict.fromkeys(LANDED_TABLES, "landed") | {"portfolio_holdings": "gold"}
+# The tables that everything else is computed from, and the layer that holds each of them.
+BASE_TABLES = dict.fromkeys(LANDED_TABLES, "landed") | {"portfolio_holdings": "gold", "tracked_lists": "settings"}
 
 # How many leading characters of yyyy-MM-dd name a period.
 GRAINS = {"year": 4, "month": 7, "day": 10}
@@ -60,7 +60,7 @@ class Warehouse:
         concurrently(self.spark, [partial(create, name) for name in BASE_TABLES])
 
     def read_base(self, name: str) -> DataFrame:
-        """The declared columns of a landed table, the ledger or the holdings."""
+        """The declared columns of one of the ``BASE_TABLES``."""
         return self.table(BASE_TABLES[name], name).read().selectExpr(*COLUMNS[name])
 
     def filing(self, day: Column) -> Filing:

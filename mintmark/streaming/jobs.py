@@ -4,8 +4,8 @@ No watermark is used, because no row is too late. Each job keeps its state in th
 is needed to tell which of two versions wins. Choosing the greatest version gives the same table for any order,
 any batch borders and any number of replays.
 
-Jobs that take ``loads`` only accept rows of those completed loads; bind it and any other static input with
-``functools.partial``.
+Bind a job's static inputs with ``functools.partial``. Only rows of the completed ``loads`` are accepted, and a row is
+judged once; where loads commit after their rows have arrived, let ``landing.release_committed`` hold them back first.
 """
 
 from datetime import date

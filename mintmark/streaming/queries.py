@@ -17,7 +17,7 @@ from mintmark.sources.files import read_input
 from mintmark.sources.schemas import COLUMNS
 from mintmark.storage.warehouse import Warehouse
 from mintmark.streaming import jobs, landing
-from mintmark.streaming.replay import Replay
+from mintmark.streaming.replay import replay
 from mintmark.streaming.runner import LAYER, Job, start
 
 
@@ -62,9 +62,8 @@ def stream_position_values(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, the streamed price rows that were released once its commit had arrived on the ledger stream."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    tables = {name: read_input(spark, folder, name) for name in ("coin_market_chart_raw", "load_ledger")}
-    for streams in Replay(spark, tables):
-        arrivals = landing.rows_and_commits(streams["coin_market_chart_raw"], streams["load_ledger"])
+    for history, ledger in replay(spark, folder, ["coin_market_chart_raw", "load_ledger"]):
+        arrivals = landing.rows_and_commits(history, ledger)
         start(warehouse, "committed_price_rows", arrivals, landing.release_committed).awaitTermination()
     return landing.released_loads(warehouse)
 
@@ -75,6 +74,6 @@ def _loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, folder: str, source: str, job: Job, target: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for streams in Replay(spark, {source: read_input(spark, folder, source)}):
-        start(warehouse, target, streams[source], job).awaitTermination()
+    for (stream,) in replay(spark, folder, [source]):
+        start(warehouse, target, stream, job).awaitTermination()
     return warehouse.table(LAYER, target).read()

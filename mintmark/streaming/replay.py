@@ -1,44 +1,45 @@
-"""Backfill a streaming job from stored tables, in a few bounded steps instead of one huge batch."""
+"""Backfill a streaming job from stored tables, in a few checkpointed steps instead of one huge batch."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.session import concurrently, scratch_folder
+from mintmark.sources.files import input_path, read_input
 from mintmark.storage.folders import move_into, subfolders
 from mintmark.streaming.runner import read_inbox
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_STEPS = 3
 
 
-class Replay:
-    """Offers stored tables as streams. All their rows arrive, unchanged, spread over a number of deliveries.
+def replay(
+    spark: SparkSession, folder: str, tables: Sequence[str], steps: int = DEFAULT_STEPS
+) -> Iterator[list[DataFrame]]:
+    """Offer tables of an input folder as streams, on which all their rows arrive unchanged in about ``steps`` batches.
 
-    A row's delivery follows from its values and not from its age, so a job that is fed this way has to cope with late
-    rows, as it must in production.
+    Run the job to its end on each list of streams that this yields. Tables with enough files are streamed where they
+    lie. A stream cannot stop inside a file, so other tables are first cut into deliveries, handed over one at a time.
     """
-
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], deliveries: int = DEFAULT_DELIVERIES):
-        self._spark = spark
-        self._folder = scratch_folder(spark, "replay")
-        self._tables = tables
-        self._deliveries = deliveries
-
-    def __iter__(self) -> Iterator[dict[str, DataFrame]]:
-        """Hand over the next delivery of every table, and yield the tables' streams by name."""
-        concurrently(self._spark, [lambda name=name: self._pack(name) for name in self._tables])
-        for number in range(self._deliveries):
-            yield {name: self._deliver(name, f"delivery={number}") for name in self._tables}
-
-    def _pack(self, name: str) -> None:
-        rows, packed = self._tables[name], f"{self._folder}/{name}/packed"
-        numbered = rows.selectExpr("*", f"pmod(xxhash64(*), {self._deliveries}) AS delivery")
-        numbered.write.partitionBy("delivery").parquet(packed)
-        if not subfolders(self._spark, packed):
-            # An empty table still makes one empty delivery, so that the job runs and creates its tables.
-            rows.write.parquet(f"{packed}/delivery=0")
-
-    def _deliver(self, name: str, delivery: str) -> DataFrame:
-        packed, inbox = f"{self._folder}/{name}/packed", f"{self._folder}/{name}/inbox"
-        move_into(self._spark, inbox, [f"{packed}/{delivery}"] if delivery in subfolders(self._spark, packed) else [])
-        return read_inbox(self._spark, inbox, name)
+    stored = {name: read_input(spark, folder, name) for name in tables}
+    files_per_batch = {name: len(rows.inputFiles()) // steps for name, rows in stored.items()}
+    if all(files_per_batch.values()):
+        yield [read_inbox(spark, input_path(folder, name), name, files) for name, files in files_per_batch.items()]
+        return
+
+    scratch = scratch_folder(spark, "replay")
+    cuts = [partial(_cut, rows, f"{scratch}/waiting/{name}", steps) for name, rows in stored.items()]
+    deliveries = dict(zip(tables, concurrently(spark, cuts)))
+    for step in range(max(map(len, deliveries.values()))):
+        for name in tables:
+            move_into(spark, f"{scratch}/arrived/{name}", deliveries[name][step : step + 1])
+        yield [read_inbox(spark, f"{scratch}/arrived/{name}", name) for name in tables]
+
+
+def _cut(rows: DataFrame, folder: str, steps: int) -> list[str]:
+    """Write ``rows`` as folders of about equal size, without a shuffle. The jobs do not mind which rows come first."""
+    rows.selectExpr("*", f"pmod(xxhash64(*), {steps}) AS delivery").write.partitionBy("delivery").parquet(folder)
+    if not subfolders(rows.sparkSession, folder):
+        # An empty table still makes one empty delivery, so that the job runs and creates its tables.
+        rows.write.parquet(f"{folder}/delivery=0")
+    return [f"{folder}/{name}" for name in subfolders(rows.sparkSession, folder)]

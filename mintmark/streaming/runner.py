@@ -15,13 +15,16 @@ Job = Callable[[Warehouse, DataFrame, int], None]
 # The layer that holds the tables of the streaming jobs, apart from those of the daily build.
 LAYER = "live"
 
-DEFAULT_BATCH_BYTES = 64 << 30
 
+def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere below ``path`` as a stream with the declared schema of ``table``.
 
-def read_inbox(spark: SparkSession, path: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``path`` as a stream with the declared schema of ``table``."""
+    A batch takes all that has arrived, unless ``files_per_batch`` is given. Large batches are the cheaper ones, since
+    each batch rewrites the periods that it touches.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = configure(spark).readStream.schema(ddl(COLUMNS[table]))
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
+    return reader.options(recursiveFileLookup=True, **limit).parquet(path)
 
 
 def start(warehouse: Warehouse, name: str, stream: DataFrame, job: Job, every: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from mintmark import cli
 from mintmark.sources.holdings_file import HEADER
 from mintmark.storage.warehouse import Warehouse
 from tests.markets import tidy_market
-from tests.support import write_inputs
+from tests.support import rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,13 @@ def test_every_report_is_served_without_changing_the_warehouse(run, home):
     assert set(home.rglob("*")) == files
 
 
+def test_analyses_and_audits_read_the_warehouse_as_of_its_last_build(spark, run, tmp_path):
+    assert "|fct_coin_price_daily|2024-02-27|2024-03-01|4|0|1|" in run("analyse", "warehouse_date_spans")[1]
+    assert run("analyse", "tracked_snapshots_local")[0] == cli.OK
+    assert run("analyse", "allocation_history", f"--output={tmp_path}/saved") == (cli.OK, "")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "value_usd") == [(60,), (90,), (120,)]
+
+
 def test_relations_are_listed_and_open_to_sql(run):
     listing = run("tables")[1]
     assert "|silver|stg_coin_prices_daily|VIEW|7|" in listing
@@ -53,6 +60,11 @@ def test_checks_set_the_exit_code(run, home):
     assert run("status") == (cli.OK, "activerun:none\nbuiltasof:2024-03-02\ndatatests:pass\n")
 
 
+def test_an_unbuilt_warehouse_is_reported_plainly(spark, tmp_path, capsys):
+    assert cli.main([str(tmp_path), "report", "portfolio"], spark) == cli.MISUSE
+    assert "Nothing has been built" in capsys.readouterr().err
+
+
 def test_housekeeping_commands(run, home):
     code, output = run("ingest", str(home / "inputs"), "--rates", "skip")
     assert (code, output.count("load_already_completed")) == (cli.OK, 2)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from mintmark.models import bronze, facts, silver
 from mintmark.storage.warehouse import Warehouse
 from mintmark.streaming import jobs, landing
-from mintmark.streaming.replay import Replay
+from mintmark.streaming.replay import replay
 from mintmark.streaming.runner import LAYER, read_inbox, start
 from tests.support import arrow_table, day, frame, instant, load, lot, millis, price, rate, response, rows_of, snapshot
 
@@ -113,11 +113,13 @@ def test_rows_wait_across_stops_and_are_released_once_even_if_a_batch_is_replaye
     assert applied == [0, 1, 1]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
+@pytest.mark.parametrize(("files", "runs"), [(1, 3), (6, 1)], ids=["cut into deliveries", "streamed in place"])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files, runs):
     rates = frame(spark, "fx_rates_raw", [rate("EUR", "2024-02-01", n // 2) for n in range(40)])
-    batches = []
-    for streams in Replay(spark, {"fx_rates_raw": rates}):
-        query = start(warehouse, "copy", streams["fx_rates_raw"], lambda _, batch, __: batches.append(rows_of(batch)))
-        query.awaitTermination()
-    assert len(batches) == 3
-    assert sorted(sum(batches, [])) == rows_of(rates)
+    rates.repartition(files).write.parquet(str(tmp_path / "fx_rates_raw.parquet"))
+    batches, queries = [], []
+    for (stream,) in replay(spark, str(tmp_path), ["fx_rates_raw"]):
+        queries.append(start(warehouse, "copy", stream, lambda _, batch, __: batches.append(rows_of(batch))))
+        queries[-1].awaitTermination()
+    assert (len(batches), len(queries)) == (3, runs)
+    assert sorted(row for batch in batches for row in batch) == rows_of(rates)
