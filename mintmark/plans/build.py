@@ -85,7 +85,7 @@ def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -
 @contextmanager
 def cleaned_once(relations: Relations) -> Iterator[None]:
     """Cache the two large silver views, so that all models and tests together scan each landed table once for them."""
-    with cached(relations["stg_coin_prices_daily"]), cached(relations["stg_coin_snapshots"]):
+    with cached(relations["stg_coin_prices_daily"], relations["stg_coin_snapshots"]):
         yield
 
 

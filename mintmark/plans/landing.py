@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -104,11 +104,8 @@ def written(
         if disposition == Disposition.MERGE and not FEEDS[name].key:
             raise ValueError(f"{name} has no key to merge on")
     completed = bronze.completed_loads(warehouse.read_base("load_ledger"))
-    with ExitStack() as stack:
-        judged = {
-            name: stack.enter_context(cached(parsing.judge(rows, FEEDS[name].body, completed)))
-            for name, rows in responses.items()
-        }
+    judged = {name: parsing.judge(rows, FEEDS[name].body, completed) for name, rows in responses.items()}
+    with cached(*judged.values()):
         reports = concurrently(
             warehouse.spark, [partial(_land_feed, warehouse, name, judged[name], chosen[name]) for name in judged]
         )
@@ -142,7 +139,8 @@ def set_aside(table: Table, judged: DataFrame) -> None:
 
 def load_holdings(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the stored holdings with the accepted lines of a portfolio file, and quarantine the rejected ones."""
-    with cached(holdings_file.judge_lines(lines)) as judged:
+    judged = holdings_file.judge_lines(lines)
+    with cached(judged):
         rejected = judged.where("reason IS NOT NULL").select("line_no", "line_text", "reason")
         warehouse.table("quarantine", "holdings_csv_lines").replace(rejected)
         accepted = judged.where("reason IS NULL").select(*holdings_file.FIELDS)

@@ -136,14 +136,15 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 def write_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     """Land one batch of price history under each disposition, and describe per day what the table holds afterwards."""
     feed, inputs = landing.FEEDS["chart_responses"], Relations.of_folder(spark, folder)
+    batch = feed.rows(judge(inputs["chart_responses"], feed.body, inputs["br_completed_loads"]))
 
-    def landed_under(disposition: Disposition, batch: DataFrame) -> DataFrame:
+    def landed_under(disposition: Disposition) -> DataFrame:
         warehouse = scratch_warehouse(spark, folder)
         landing.store_rows(warehouse, feed, batch, disposition)
         return warehouse.read_base(feed.table).selectExpr(f"'{disposition}' AS disposition", "*")
 
-    with cached(feed.rows(judge(inputs["chart_responses"], feed.body, inputs["br_completed_loads"]))) as rows:
-        tables = concurrently(spark, [partial(landed_under, disposition, rows) for disposition in Disposition])
+    with cached(batch):
+        tables = concurrently(spark, [partial(landed_under, disposition) for disposition in Disposition])
     by_day = union_all(tables).groupBy("disposition", "price_date")
     return by_day.agg(
         F.expr("count(*) AS row_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.functions.money import in_billions, in_millions, percent_of, rounded
+from mintmark.functions.money import STORED, in_billions, in_millions, percent_of, rounded
 from mintmark.operators.versions import at_latest
 from mintmark.plans.relations import SNAPSHOT_FACT, Relations
 from mintmark.settings import BASE_CURRENCY
@@ -63,7 +63,8 @@ def momentum_tiers(gold: Relations) -> DataFrame:
     """Each coin's 30-day return per unit of volatility and the tier it earns, best first."""
     measured = _in_currency(gold["mart_coin_performance"]).where("volatility_30d_pct IS NOT NULL")
     tiers = " ".join(f"WHEN ratio >= {least} THEN '{tier}'" for tier, least in MOMENTUM_TIERS.items())
-    rated = measured.selectExpr("*", "try_divide(return_30d_pct, volatility_30d_pct) AS ratio").select(
+    ratio = f"try_divide(CAST(return_30d_pct AS {STORED}), CAST(volatility_30d_pct AS {STORED})) AS ratio"
+    rated = measured.selectExpr("*", ratio).select(
         "coin_id",
         "symbol",
         "coin_name",

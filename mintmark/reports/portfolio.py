@@ -87,7 +87,9 @@ def trajectory(gold: Relations) -> DataFrame:
         return f"OVER (PARTITION BY currency_code ORDER BY price_date ROWS {earlier} PRECEDING)"
 
     def moving_average(count: int) -> str:
-        return f"try_divide(try_sum(total_value_usd) {last_rows(count)}, count(total_value_usd) {last_rows(count)})"
+        # The wider a decimal divisor is, the fewer whole digits Spark leaves for the quotient.
+        values = f"CAST(count(total_value_usd) {last_rows(count)} AS decimal({len(str(count))},0))"
+        return f"try_divide(try_sum(total_value_usd) {last_rows(count)}, {values})"
 
     days = gold["mart_portfolio_summary"].where(f"currency_code = '{BASE_CURRENCY}'")
     traced = days.selectExpr(

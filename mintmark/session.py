@@ -75,12 +75,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor storage for the length of a ``with`` block."""
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep ``frames`` in executor storage for the length of a ``with`` block.
+
+    Each is filled by an action of its own first. Queries that raced to fill a cache would hold task slots while they
+    wait for one another, and could plan by row counts that are not complete yet.
+    """
     try:
-        yield rows.persist()
+        concurrently(frames[0].sparkSession, [frame.persist().count for frame in frames])
+        yield
     finally:
-        rows.unpersist()
+        for frame in frames:
+            frame.unpersist()
 
 
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

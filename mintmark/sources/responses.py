@@ -31,12 +31,14 @@ class BodyShape:
 
     @property
     def schema(self) -> str:
+        """The Spark type of a whole body."""
         item = f"struct<{ddl(self.fields)}>"
         return f"array<{item}>" if self.is_array else item
 
 
 # Decimals are declared as text and converted one by one, so that a bad number spoils no other field.
 MARKET_BODY = BodyShape({name: "string" if kind == STORED else kind for name, kind in MARKET_FIELDS.items()}, True)
+# A point stays JSON text such as [1709337600000,"0.5"], which still shows whether its time was sent as an integer.
 CHART_BODY = BodyShape(dict.fromkeys(SERIES, "array<string>"), False)
 FX_BODY = BodyShape(dict.fromkeys(("date", "base", "quote", "rate"), "string"), True)
 
@@ -67,7 +69,8 @@ def judge(responses: DataFrame, shape: BodyShape, completed_loads: DataFrame | N
 def _explode_usable(judged: DataFrame, generator: str, *columns: str) -> DataFrame:
     """Apply a generator to the payload of usable responses.
 
-    The payload is blanked rather than filtered: a filter would be pushed below the parser and run it again.
+    Other payloads are blanked rather than filtered out, because a filter would be pushed below the parser and run it
+    again. For the same reason callers use outer generators, from which Spark infers no filter.
     """
     usable = judged.selectExpr(*_ORIGIN, *columns, "if(reason IS NULL, payload, NULL) AS payload")
     return usable.selectExpr(*_ORIGIN_NAMES, *columns, generator)

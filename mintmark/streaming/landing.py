@@ -25,7 +25,8 @@ def land_history(warehouse: Warehouse, batch: DataFrame, _number: int) -> None:
     spread over many batches, so none is turned away because its load is in the ledger already.
     """
     history, filing = warehouse.table(LAYER, "coin_market_chart_raw"), warehouse.filing(day_of_millis("price_ts_ms"))
-    with cached(responses.judge(batch, responses.CHART_BODY)) as judged:
+    judged = responses.judge(batch, responses.CHART_BODY)
+    with cached(judged):
         rows = responses.price_rows(judged)
         writes = [
             lambda: merge_greatest(history, rows, responses.PRICE_KEY, responses.NEWEST_RESPONSE, filing),

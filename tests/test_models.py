@@ -72,6 +72,16 @@ def test_what_does_not_fit_is_null_and_its_row_stays(tidy_but):
     assert rows_of(allocation) == [(day("2024-02-27"), "a", 3, None, None, None)]
 
 
+def test_moving_averages_stay_exact_for_a_huge_portfolio(tidy_but):
+    prices = {"2024-02-28": "100000000000", "2024-02-29": "100000000000.000001"}
+    relations = tidy_but(
+        coin_market_chart_raw=[price("a", on, usd) for on, usd in prices.items()],
+        portfolio_holdings=[lot(1, "a", "100000010000", "2024-02-01", 1)],
+    )
+    averages = rows_of(portfolio.trajectory(relations), "ma_7d_usd")
+    assert averages == [(Decimal("10000001000000000000000"),), (Decimal("10000001000000000050000.01"),)]
+
+
 def test_the_portfolio_is_reported_on_its_own_last_day_if_its_coins_are_stale(tidy_but):
     relations = tidy_but(
         coin_market_chart_raw=[price("b", "2024-02-27", 1), price("a", "2024-02-28", 7), price("b", "2024-02-29", 1)]
