@@ -73,7 +73,7 @@ def test_what_does_not_fit_is_null_and_its_row_stays(tidy_but):
 
 
 def test_moving_averages_stay_exact_for_a_huge_portfolio(tidy_but):
-    prices = {"2024-02-28": "100000000000", "2024-02-29": "100000000000.000001"}
+    prices = {"2024-02-27": "100000000000", "2024-02-28": "100000000000.000001"}
     relations = tidy_but(
         coin_market_chart_raw=[price("a", on, usd) for on, usd in prices.items()],
         portfolio_holdings=[lot(1, "a", "100000010000", "2024-02-01", 1)],
