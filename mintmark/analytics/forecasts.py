@@ -1,5 +1,6 @@
 """Forecasts of prices and of volatility, fitted by least squares from aggregates."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -10,15 +11,19 @@ from mintmark.analytics.coins import last_rows
 from mintmark.functions.money import PERCENT
 from mintmark.functions.statistics import slope
 from mintmark.models.facts import BY_COIN_AND_DATE
-from mintmark.session import local_rows
+from mintmark.session import local_rows, materialize
 from mintmark.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TREND_DAYS = 30
 LEAST_TREND_OBSERVATIONS = 14
 WEEK = 7
 
 # The inputs of the volatility model: ln(1 + s), where s is the standard deviation of this many latest returns.
 VOLATILITY_FEATURES = {"last_week": 7, "last_month": 30}
+# No stored percentage reaches this, so no prediction needs to.
+GREATEST_PCT = 1e12
 
 
 def price_trends(prices: DataFrame, as_of: date) -> DataFrame:
@@ -82,7 +87,7 @@ def predict_volatility(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_pct``, next week's volatility according to a fitted or stored model."""
     fitted = model.first()
     line = sum((F.col(name) * fitted[name] for name in VOLATILITY_FEATURES), F.lit(fitted.intercept))
-    return examples.withColumn("predicted_pct", F.least(F.greatest(F.expm1(line), F.lit(0.0)), F.lit(1e12)))
+    return examples.withColumn("predicted_pct", F.least(F.greatest(F.expm1(line), F.lit(0.0)), F.lit(GREATEST_PCT)))
 
 
 def backtest_volatility(warehouse: Warehouse, fact: DataFrame, split: date) -> DataFrame:
@@ -90,13 +95,11 @@ def backtest_volatility(warehouse: Warehouse, fact: DataFrame, split: date) -> D
 
     The model and its error on those later days are stored in the warehouse's ``models`` layer.
     """
-    examples, model, error = (warehouse.table("models", f"volatility{part}") for part in ("_examples", "", "_error"))
-    examples.replace(volatility_examples(fact).where("actual_pct IS NOT NULL"))
-    model.replace(fit_volatility(examples.read().where(f"known_on < DATE '{split}'")))
-    scored = predict_volatility(examples.read().where(f"price_date >= DATE '{split}'"), model.read())
-    error.replace(
-        scored.selectExpr(
-            "count(*) AS examples", "avg(pow(log1p(predicted_pct) - log1p(actual_pct), 2)) AS mean_squared_log_error"
-        )
-    )
+    examples = materialize(volatility_examples(fact).where("actual_pct IS NOT NULL"), "volatility-examples")
+    model, error = warehouse.table("models", "volatility"), warehouse.table("models", "volatility_error")
+    model.replace(fit_volatility(examples.where(f"known_on < DATE '{split}'")))
+    scored = predict_volatility(examples.where(f"price_date >= DATE '{split}'"), model.read())
+    squared_error = "pow(log1p(predicted_pct) - log1p(actual_pct), 2)"
+    error.replace(scored.selectExpr("count(*) AS examples", f"avg({squared_error}) AS mean_squared_log_error"))
+    log.info("Error of the volatility model from %s on: %s", split, error.read().first())
     return scored.select("coin_id", "price_date", "actual_pct", "predicted_pct")

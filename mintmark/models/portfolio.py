@@ -17,16 +17,16 @@ def lots(holdings: DataFrame) -> DataFrame:
 
 def positions(held: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per lot and ``price_date`` of its coin since the purchase, with its USD value and profit."""
-    return (
-        spread_join(held, prices, "coin_id")
-        .where("price_date >= acquired_date")
-        .withColumn("position_value_usd", position_value("quantity", "price_usd"))
-        .withColumns(
-            {
-                "unrealized_pnl_usd": F.try_subtract("position_value_usd", "cost_basis_usd"),
-                "unrealized_pnl_pct": pct_change("position_value_usd", "cost_basis_usd"),
-            }
-        )
+    return _valued(spread_join(held, prices, "coin_id"))
+
+
+def _valued(priced_lots: DataFrame) -> DataFrame:
+    held = priced_lots.where("price_date >= acquired_date")
+    return held.withColumn("position_value_usd", position_value("quantity", "price_usd")).withColumns(
+        {
+            "unrealized_pnl_usd": F.try_subtract("position_value_usd", "cost_basis_usd"),
+            "unrealized_pnl_pct": pct_change("position_value_usd", "cost_basis_usd"),
+        }
     )
 
 
@@ -175,4 +175,5 @@ def latest_positions(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -
     last_prices = daily.groupBy("coin_id").agg(F.expr("max(price_date) AS price_date"))
     last_valued = last_prices.join(first_purchases, "coin_id").where("price_date >= held_since")
     last_day = last_valued.selectExpr("max(price_date) AS rate_date").join(rates, "rate_date", "left_semi").first()
-    return positions(held, daily.where(F.col("price_date") == F.lit(last_day and last_day.rate_date)))
+    last_day_prices = daily.where(F.col("price_date") == F.lit(last_day.rate_date if last_day else None))
+    return _valued(lookup(held, last_day_prices, "coin_id", "inner"))
