@@ -26,38 +26,20 @@ SLIP_TOLERANCE = math.log(1.5)
 
 
 def suspect_prices(prices: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The daily prices that stray far from what their coin's neighbouring prices and same-day snapshot say.
+    """The daily prices that stray from their expected value by far more than their coin usually moves.
 
-    All of it is measured in logarithms. A price's expected value is the median of its witnesses: itself, its
-    neighbours and the snapshot. A median ignores one or two wild prices but follows a lasting jump. A price that the
-    independent snapshot feed confirms is never suspect. For a ``slipped_decimal`` the price that was probably meant
-    is given as ``suggested_price_usd``; anything else is a ``spike`` or a ``dip``.
+    A price that the independent snapshot feed confirms is never suspect. For a ``slipped_decimal`` the price that was
+    probably meant is given as ``suggested_price_usd``; anything else is a ``spike`` or a ``dip``. Levels, moves and
+    their differences are all logarithms.
     """
     quoted = prices.join(closing_snapshots(snapshots.where("price_usd > 0")), ["coin_id", "price_date"], "left")
-    around = f"OVER ({BY_COIN_AND_DATE} ROWS BETWEEN {NEIGHBOUR_ROWS} PRECEDING AND {NEIGHBOUR_ROWS} FOLLOWING)"
-    whole_coin = "OVER (PARTITION BY coin_id)"
-    observed_moves = f"count(move) {whole_coin}"
-    blended_move = f"""(coalesce({MEDIAN_TO_SIGMA} * median(move) {whole_coin}, 0) * {observed_moves}
-                        + {ASSUMED_MOVE * ASSUMED_OBSERVATIONS}) / ({observed_moves} + {ASSUMED_OBSERVATIONS})"""
-    scored = (
-        quoted.selectExpr("coin_id", "price_date", "price_usd", "snapshot_price_usd", "ln(price_usd) AS level")
-        .selectExpr(
-            "*",
-            f"abs(level - lag(level) OVER ({BY_COIN_AND_DATE})) AS move",
-            f"sort_array(array_append(collect_list(level) {around}, ln(snapshot_price_usd)), false) AS witnesses",
-        )
-        .selectExpr("*", "size(witnesses) - int(snapshot_price_usd IS NULL) AS heard")
-        .selectExpr(
-            "* EXCEPT (witnesses)",
-            "(witnesses[int((heard - 1) DIV 2)] + witnesses[int(heard DIV 2)]) / 2 AS expected",
-            f"greatest({blended_move}, {LEAST_MOVE}) AS typical_move",
-        )
-        .selectExpr(
-            "*", "level - expected AS excess", f"least({SUSPECT_SCORE} * typical_move, {ALWAYS_SUSPECT}) AS leeway"
-        )
-    )
-    confirmed = "abs(level - ln(snapshot_price_usd)) < abs(excess) / 2"
-    suspects = scored.where(f"heard >= {LEAST_WITNESSES} AND abs(excess) > leeway AND ({confirmed}) IS NOT TRUE")
+    levels = quoted.selectExpr("*", "ln(price_usd) AS level", "ln(snapshot_price_usd) AS snapshot_level")
+    scored = _with_expected_level(_with_typical_move(levels)).selectExpr("*", "level - expected AS excess")
+
+    strays = f"abs(excess) > least({SUSPECT_SCORE} * typical_move, {ALWAYS_SUSPECT})"
+    confirmed = "abs(level - snapshot_level) < abs(excess) / 2"
+    suspects = scored.where(f"{strays} AND ({confirmed}) IS NOT TRUE")
+
     is_slip = f"places != 0 AND abs(excess - places * ln(10)) < {SLIP_TOLERANCE}"
     return suspects.selectExpr("*", "round(excess / ln(10)) AS places").selectExpr(
         "coin_id",
@@ -70,3 +52,26 @@ def suspect_prices(prices: DataFrame, snapshots: DataFrame) -> DataFrame:
         f"CASE WHEN {is_slip} THEN 'slipped_decimal' WHEN excess > 0 THEN 'spike' ELSE 'dip' END AS finding",
         f"if({is_slip}, price_usd / pow(10, places), NULL) AS suggested_price_usd",
     )
+
+
+def _with_typical_move(levels: DataFrame) -> DataFrame:
+    """Add each coin's ``typical_move``, learned from the median of its daily moves so that errors do not inflate it."""
+    whole_coin = "OVER (PARTITION BY coin_id)"
+    moves = levels.selectExpr("*", f"abs(level - lag(level) OVER ({BY_COIN_AND_DATE})) AS move")
+    learned = moves.selectExpr(
+        "*", f"coalesce({MEDIAN_TO_SIGMA} * median(move) {whole_coin}, 0) AS seen", f"count(move) {whole_coin} AS n"
+    )
+    blended = f"(seen * n + {ASSUMED_MOVE * ASSUMED_OBSERVATIONS}) / (n + {ASSUMED_OBSERVATIONS})"
+    return learned.selectExpr(*levels.columns, f"greatest({blended}, {LEAST_MOVE}) AS typical_move")
+
+
+def _with_expected_level(levels: DataFrame) -> DataFrame:
+    """Add ``expected``, the median of a price's witnesses: itself, its neighbours and that day's snapshot.
+
+    A median ignores one or two wild prices but follows a lasting jump. It is null with too few witnesses.
+    """
+    around = f"OVER ({BY_COIN_AND_DATE} ROWS BETWEEN {NEIGHBOUR_ROWS} PRECEDING AND {NEIGHBOUR_ROWS} FOLLOWING)"
+    witnesses = f"sort_array(array_compact(array_append(collect_list(level) {around}, snapshot_level)))"
+    median = "(witnesses[int((size(witnesses) - 1) DIV 2)] + witnesses[int(size(witnesses) DIV 2)]) / 2"
+    heard = levels.selectExpr("*", f"{witnesses} AS witnesses")
+    return heard.selectExpr(*levels.columns, f"if(size(witnesses) >= {LEAST_WITNESSES}, {median}, NULL) AS expected")

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.functions.growth import daily_growth
 from mintmark.models import portfolio
 from mintmark.operators.joins import carry_forward
 from mintmark.operators.versions import distinct_days
 from mintmark.settings import BASE_CURRENCY
 
-# Newton's method on a convex function needs about ten steps here; those after it has settled are skipped.
-_NEWTON_STEPS = 100
-_SETTLED = 1e-15
-
 
 def daily_allocation(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each held coin's USD value, cost and share of the portfolio on every day that the valuation covers."""
@@ -63,9 +60,7 @@ def profit_attribution(holdings: DataFrame, prices: DataFrame, rates: DataFrame)
 def money_weighted_growth(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """Per coin, the constant ``daily_growth`` at which the costs of its lots would have grown into their latest value.
 
-    Lots are first added up per purchase day, so a coin's equation has at most one term per calendar day. With x the
-    logarithm of the growth, ln(sum of share x e^(days x x)) is convex and rising, and Newton's method closes in on its
-    root from above. It starts where the first single purchase alone reaches the value, so no term can overflow.
+    Lots are first added up per purchase day, so a coin's equation has at most one term per calendar day.
     """
     bought = portfolio.lots(holdings).where("quantity > 0 AND cost_basis_usd > 0")
     purchases = bought.groupBy("coin_id", "acquired_date").agg(
@@ -84,18 +79,8 @@ def money_weighted_growth(holdings: DataFrame, prices: DataFrame) -> DataFrame:
             F.expr("sum(lots) AS lots"),
             F.expr("sum(cost) AS cost_usd"),
             F.expr("sum(quantity * price) AS value_usd"),
-            F.expr("collect_list(struct(cost, datediff(as_of_date, acquired_date) AS days)) AS terms"),
+            F.expr("collect_list(struct(cost, datediff(as_of_date, acquired_date) AS days)) AS payments"),
         )
     )
-    start = "array_min(transform(terms, term -> ln(value_usd / term.cost) / term.days))"
-    grown = "term.cost / value_usd * exp(term.days * guess.x)"
-    newton_step = f"""
-        aggregate(terms, named_struct('level', 0D, 'slope', 0D),
-                  (sums, term) -> named_struct('level', sums.level + {grown},
-                                               'slope', sums.slope + term.days * {grown}),
-                  sums -> named_struct('x', guess.x - ln(sums.level) * sums.level / sums.slope, 'before', guess.x))"""
-    growth = f"""
-        aggregate(sequence(1, {_NEWTON_STEPS}), named_struct('x', {start}, 'before', double('inf')),
-                  (guess, step) -> if(guess.before - guess.x < {_SETTLED}, guess, {newton_step}),
-                  guess -> exp(guess.x))"""
-    return equations.selectExpr("* EXCEPT (terms)", f"if(value_usd = cost_usd, 1, {growth}) AS daily_growth")
+    growth = F.when(F.expr("value_usd = cost_usd"), 1.0).otherwise(daily_growth("payments", "value_usd"))
+    return equations.withColumn("daily_growth", growth).drop("payments")

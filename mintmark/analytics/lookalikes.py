@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.functions.statistics import centred, unit_length
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import lookup
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
@@ -27,12 +28,8 @@ def return_profiles(fact: DataFrame) -> DataFrame:
         by_age.where(f"size(returns) >= {LEAST_RETURNS}")
         .selectExpr("coin_id", f"transform(sequence(0, {WINDOW_DAYS - 1}), age -> coalesce(returns[age], 0)) AS series")
         .where("array_min(series) < array_max(series)")
-        .selectExpr("*", f"aggregate(series, 0D, (total, r) -> total + r) / {WINDOW_DAYS} AS mean")
-        .selectExpr("*", "sqrt(aggregate(series, 0D, (total, r) -> total + (r - mean) * (r - mean))) AS spread")
-        .selectExpr(
-            "coin_id AS id",
-            f"zip_with(series, array_repeat(spread, {WINDOW_DAYS}), (r, spread) -> (r - mean) / spread) AS vector",
-        )
+        .withColumn("series", centred("series"))
+        .select(F.expr("coin_id AS id"), unit_length("series").alias("vector"))
     )
 
 

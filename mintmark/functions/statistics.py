@@ -1,4 +1,4 @@
-"""Aggregates for the relation between two columns that stay defined when one of them is constant.
+"""Correlation and regression: aggregates that stay defined when a column is constant, and steps for arrays.
 
 Under ANSI arithmetic Spark's ``corr`` fails on a constant column, and merged partial results can leave a constant
 column with a variance that is tiny but not 0. So constancy is decided from the values themselves.
@@ -22,3 +22,15 @@ def correlation(x: str, y: str) -> Column:
 def slope(x: str, y: str) -> Column:
     """The least squares slope of ``y`` on ``x``: null if ``x`` is constant, else exactly 0 if ``y`` is."""
     return F.when(varies(x), F.when(varies(y), F.expr(f"regr_slope({y}, {x})")).otherwise(0.0))
+
+
+def centred(values: str) -> Column:
+    """An array of doubles less its mean."""
+    shifted = f"total -> transform({values}, x -> x - total / size({values}))"
+    return F.expr(f"aggregate({values}, 0D, (total, x) -> total + x, {shifted})")
+
+
+def unit_length(values: str) -> Column:
+    """An array of doubles, not all 0, scaled to a Euclidean length of 1."""
+    scaled = f"squares -> transform({values}, x -> x / sqrt(squares))"
+    return F.expr(f"aggregate({values}, 0D, (squares, x) -> squares + x * x, {scaled})")

@@ -17,29 +17,9 @@ def value_runs(rows: DataFrame, key: str, time: str, attributes: Sequence[str])
     (the next run's start) and ``row_count``. No task sees all rows of a key: runs are found within each hour, and
     only one summary row per hour is ordered across the key to number them and to join those that cross the hour.
     """
-    in_hour = f"OVER (PARTITION BY {key}, hour ORDER BY time ROWS UNBOUNDED PRECEDING)"
-    # The hour is never null, so the join below adds no filter that would keep its two sides from sharing a shuffle.
-    pieces = (
-        rows.selectExpr(key, f"{time} AS time", f"struct({', '.join(attributes)}) AS state")
-        .selectExpr("*", "coalesce(unix_seconds(time) DIV 3600, 0) AS hour")
-        .selectExpr("*", f"state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key}, hour ORDER BY time) AS is_new")
-        .selectExpr("*", f"count_if(is_new) {in_hour} AS piece")
-        .groupBy(key, "hour", "piece", "state")
-        .agg(F.expr("min(time) AS time"), F.expr("count(*) AS row_count"))
-    )
-    across_hours = f"OVER (PARTITION BY {key} ORDER BY hour)"
-    offsets = (
-        pieces.groupBy(key, "hour")
-        .agg(
-            F.expr("min_by(state, piece) AS opening"),
-            F.expr("max_by(state, piece) AS closing"),
-            F.count("*").alias("n"),
-        )
-        .selectExpr(key, "hour", "n", f"int(opening <=> lag(closing) {across_hours}) AS continues")
-        .selectExpr(key, "hour", f"sum(n - continues) {across_hours} - n AS earlier_runs")
-    )
+    pieces = _runs_within_hours(rows, key, time, attributes)
     # Each piece reports to its own run, and tells the run before it by when that one had ended.
-    reports = pieces.join(offsets, [key, "hour"]).selectExpr(
+    reports = pieces.join(_runs_before_each_hour(pieces, key), [key, "hour"]).selectExpr(
         key, "state", "time", "row_count", "earlier_runs + piece AS run", "explode(array(true, false)) AS is_own"
     )
     return (
@@ -56,6 +36,30 @@ def value_runs(rows: DataFrame, key: str, time: str, attributes: Sequence[str])
     )
 
 
+def _runs_within_hours(rows: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
+    """Per key and ``hour``, each run as a numbered ``piece`` with its ``state``, first ``time`` and ``row_count``."""
+    in_hour = f"OVER (PARTITION BY {key}, hour ORDER BY time)"
+    # The hour is never null, so a join on it adds no filter that would keep its two sides from sharing a shuffle.
+    return (
+        rows.selectExpr(key, f"{time} AS time", f"struct({', '.join(attributes)}) AS state")
+        .selectExpr("*", "coalesce(unix_seconds(time) DIV 3600, 0) AS hour")
+        .selectExpr("*", f"state IS DISTINCT FROM lag(state) {in_hour} AS is_new")
+        .selectExpr("*", f"count_if(is_new) {in_hour} AS piece")
+        .groupBy(key, "hour", "piece", "state")
+        .agg(F.expr("min(time) AS time"), F.expr("count(*) AS row_count"))
+    )
+
+
+def _runs_before_each_hour(pieces: DataFrame, key: str) -> DataFrame:
+    """Per key and ``hour``, the ``earlier_runs`` that ended before its first piece."""
+    hours = pieces.groupBy(key, "hour").agg(
+        F.expr("min_by(state, piece) AS opening"), F.expr("max_by(state, piece) AS closing"), F.expr("count(*) AS n")
+    )
+    across_hours = f"OVER (PARTITION BY {key} ORDER BY hour)"
+    linked = hours.selectExpr(key, "hour", "n", f"int(opening <=> lag(closing) {across_hours}) AS continues")
+    return linked.selectExpr(key, "hour", f"sum(n - continues) {across_hours} - n AS earlier_runs")
+
+
 def fading_mean(rows: DataFrame, key: str, time: str, value: str, decay: float) -> DataFrame:
     """Add ``fading_mean``: a key's first ``value``, then ``decay`` x the previous mean + (1 - ``decay``) x ``value``.
 

@@ -115,11 +115,10 @@ def _visits(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFram
 
 def _planes(vectors: DataFrame, cell_size: int) -> list[tuple[np.ndarray, float]]:
     """Orthogonal planes through the vectors' mean, each as its unit normal and its distance from the origin."""
-    count = vectors.count()
-    if count <= cell_size:
+    axes = sorted(vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(F.avg("col"), F.count("*")).collect())
+    if not axes:
         return []
-    means = vectors.selectExpr("posexplode(vector)").groupBy("pos").avg("col").collect()
-    centre = np.array([mean for _, mean in sorted(means)])
-    needed = min(math.ceil(math.log2(count / cell_size)), len(centre))
+    _, centre, (count, *_) = zip(*axes)
+    needed = min(max(math.ceil(math.log2(count / cell_size)), 1), len(centre))
     normals, _ = np.linalg.qr(np.random.default_rng(_PLANE_SEED).normal(size=(len(centre), needed)))
     return [(normal, normal @ centre) for normal in normals.T]

@@ -156,7 +156,7 @@ def points(spark):
     return local_rows(spark, list(zip(ids, matrix.tolist())), "id string, vector array<double>"), pairs
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), TINY_TILES], ids=["one cell", "many cells and tiles"])
+@pytest.mark.parametrize("sizes", [Sizes(), TINY_TILES], ids=["few cells", "many cells and tiles"])
 def test_the_similarity_join_misses_no_pair(points, sizes):
     vectors, expected = points
     found = rows_of(similar_pairs(vectors, 0.95, sizes))
