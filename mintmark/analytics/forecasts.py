@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.analytics.coins import last_rows
+from mintmark.execution import local_rows, materialize
 from mintmark.functions.money import PERCENT
 from mintmark.functions.statistics import slope
 from mintmark.models.facts import BY_COIN_AND_DATE
-from mintmark.session import local_rows, materialize
 from mintmark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.growth import daily_growth
 from mintmark.models import portfolio
+from mintmark.operators.basics import distinct_days
 from mintmark.operators.joins import carry_forward
-from mintmark.operators.versions import distinct_days
 from mintmark.settings import BASE_CURRENCY
 
 

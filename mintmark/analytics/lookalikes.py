@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize
 from mintmark.functions.statistics import centred, unit_length
+from mintmark.operators.basics import greatest_value
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import lookup
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
-from mintmark.operators.versions import greatest_value
-from mintmark.session import materialize
 
 WINDOW_DAYS = 30
 LEAST_RETURNS = 20

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mintmark.functions.statistics import correlation, slope
 from mintmark.models.facts import BY_COIN_AND_DATE
-from mintmark.operators.versions import at_latest
+from mintmark.operators.basics import at_latest
 
 LEADERS = 10
 LEAST_COMMON_DAYS = 30

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.analytics import anomalies, coins, forecasts, holdings, lookalikes, market, segments, watchlist
+from mintmark.execution import materialize
 from mintmark.plans.build import scratch_warehouse
 from mintmark.plans.incremental import recent_price_fact
 from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
-from mintmark.session import materialize
 
 # The volatility model learns from what was known before this day and is scored on the days since.
 DEFAULT_SPLIT = date(2024, 2, 1)

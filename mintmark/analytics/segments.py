@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import local_rows, materialize
 from mintmark.models.market import latest_performance
-from mintmark.session import local_rows, materialize
 from mintmark.storage.warehouse import Warehouse
 
 SEGMENTS = 5

@@ -1,3 +1,4 @@
+-- Each coin's trailing returns by calendar days, which gaps in its history do not stretch.
 WITH prices AS {{stg_coin_prices_daily}}, latest AS (
     SELECT coin_id, unnest([7, 30, 90]) AS horizon_days, max(price_date) AS as_of_date,
            arg_max(price_usd, price_date) AS price_usd

@@ -1,3 +1,4 @@
+-- Each coin's worst fall from a peak, when it happened and when the price recovered.
 WITH falls AS (
     SELECT *, max(price_usd) OVER (PARTITION BY coin_id ORDER BY price_date) AS peak,
            100 * ((price_usd - peak) / peak) AS fall

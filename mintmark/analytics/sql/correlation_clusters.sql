@@ -1,3 +1,4 @@
+-- Groups of coins that chains of near-identical returns connect, which reveal hidden concentration.
 WITH RECURSIVE pairs AS {{similar_coin_pairs}}, links AS (
     SELECT coin_a, coin_b FROM pairs UNION ALL SELECT coin_b, coin_a FROM pairs
 ), reached(coin_id, other) AS (

@@ -1,3 +1,4 @@
+-- How closely every coin's daily returns follow each of the ten largest coins.
 WITH fact AS {{fct_coin_price_daily}}, leaders AS (
     SELECT coin_id FROM fact WHERE price_date = (SELECT max(price_date) FROM fact) AND market_cap_usd > 0
     ORDER BY market_cap_usd DESC, coin_id LIMIT 10

@@ -1,3 +1,4 @@
+-- The daily returns of all coins chained into one index weighted by market cap.
 WITH fact AS {{fct_coin_price_daily}}, days AS (
     SELECT t.price_date, count(y.coin_id) AS members,
            sum(y.market_cap_usd::DOUBLE * t.daily_return_pct) / sum(y.market_cap_usd) AS index_return_pct

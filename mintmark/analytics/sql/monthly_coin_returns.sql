@@ -1,3 +1,4 @@
+-- Monthly price bars and returns of every coin.
 WITH bars AS (
     SELECT coin_id, year, month, count(*) AS priced_days, arg_min(price_usd, price_date) AS open_usd,
            max(price_usd) AS high_usd, min(price_usd) AS low_usd, arg_max(price_usd, price_date) AS close_usd,

@@ -1,3 +1,4 @@
+-- Each coin's profit in each currency, split into the effects of its price and of the exchange rate.
 WITH latest AS (
     SELECT coin_id, currency_code, acquired_date, position_value_usd::DOUBLE AS v, cost_basis_usd::DOUBLE AS c,
            rate_to_usd AS r1

@@ -1,3 +1,4 @@
+-- Every coin's recent price trend, projected over the coming week.
 WITH lines AS (
     SELECT coin_id, count(*) AS observations, regr_slope(ln(price_usd), price_date - {{as_of}}) AS slope,
            regr_intercept(ln(price_usd), price_date - {{as_of}}) AS intercept, unnest(range(7))::INT AS ahead

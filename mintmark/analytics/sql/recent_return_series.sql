@@ -1,3 +1,4 @@
+-- The last 30 days of returns of each coin that is eligible for the look-alike search.
 WITH fact AS {{fct_coin_price_daily}}, recent AS (
     SELECT coin_id, map(list(age), list(daily_return_pct::DOUBLE)) AS by_age
     FROM (SELECT *, (SELECT max(price_date) FROM fact) - price_date AS age FROM fact)

@@ -1,3 +1,4 @@
+-- Trailing returns, volatility and moving averages of every coin on every day.
 SELECT coin_id, price_date, {{pct(price_usd, p[8])}} AS return_7d_pct, {{pct(price_usd, p[31])}} AS return_30d_pct,
        {{pct(price_usd, p[91])}} AS return_90d_pct,
        TRY_CAST(list_stddev_samp(r[:30]) AS DECIMAL(18,6)) AS volatility_30d_pct,

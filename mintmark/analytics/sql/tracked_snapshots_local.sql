@@ -1,3 +1,4 @@
+-- Every snapshot of the tracked coins, priced in each tracked currency.
 WITH entries AS {{tracked_entries}}, wanted AS (
     SELECT *, unnest((SELECT list(entry) FROM entries WHERE kind = 'currencies')) AS currency_code
     FROM {{stg_coin_snapshots}}

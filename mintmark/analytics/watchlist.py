@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize
 from mintmark.functions.money import to_local
 from mintmark.models.silver import usd_rates
+from mintmark.operators.basics import distinct_days
 from mintmark.operators.joins import carry_forward, lookup
-from mintmark.operators.versions import distinct_days
-from mintmark.session import materialize
 from mintmark.sources.tracking import tracked
 
 

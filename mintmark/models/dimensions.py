@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.keys import date_key, surrogate_key
+from mintmark.operators.basics import greatest_value
 from mintmark.operators.series import value_runs
-from mintmark.operators.versions import greatest_value
 from mintmark.settings import BASE_CURRENCY
 
 COIN_ATTRIBUTES = ("symbol", "name", "max_supply")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from mintmark.functions.keys import surrogate_key
 from mintmark.functions.money import PERCENT, pct_change, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
+from mintmark.operators.basics import greatest_value
 from mintmark.operators.joins import fan_out
 from mintmark.operators.median import exact_median
-from mintmark.operators.versions import greatest_value
 
 RETURN_HORIZONS = (7, 30, 90)
 VOLATILITY_ROWS = 30

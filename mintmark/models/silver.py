@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from mintmark.functions.dates import parse_day, parse_instant
 from mintmark.functions.keys import coin_slug, upper_code
 from mintmark.functions.money import STORED
+from mintmark.operators.basics import distinct_days
 from mintmark.operators.joins import carry_forward
-from mintmark.operators.versions import distinct_days, keep_greatest
+from mintmark.operators.versions import keep_greatest
 from mintmark.settings import BASE_CURRENCY
 
 # Among the versions of a key, the greatest by its preference wins; the remaining columns break ties in their order.

@@ -1,3 +1,4 @@
+-- Every version of each coin's symbol, name and supply limit, stored as a gold table.
 WITH marked AS (
     SELECT *, (symbol, name, max_supply) IS DISTINCT FROM lag((symbol, name, max_supply)) OVER w AS is_new
     FROM {{stg_coin_snapshots}}

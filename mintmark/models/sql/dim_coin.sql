@@ -1,3 +1,4 @@
+-- The coin dimension.
 WITH seen AS {{stg_coin_snapshots}}, priced AS {{stg_coin_prices_daily}}
 SELECT md5(coin_id) AS coin_key, coin_id, symbol, name, max_supply,
        (SELECT min(snapshot_date) FROM seen WHERE coin_id = c.coin_id) AS first_seen_date,

@@ -1,3 +1,4 @@
+-- The currency dimension.
 WITH names(currency_code, name) AS (VALUES
     ('USD', 'US Dollar'), ('EUR', 'Euro'), ('GBP', 'British Pound Sterling'), ('JPY', 'Japanese Yen'),
     ('IDR', 'Indonesian Rupiah'), ('SGD', 'Singapore Dollar'), ('AUD', 'Australian Dollar'), ('CHF', 'Swiss Franc'),

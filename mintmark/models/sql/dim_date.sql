@@ -1,3 +1,4 @@
+-- The calendar dimension.
 SELECT strftime(d, '%Y%m%d')::INT AS date_key, d::DATE AS full_date, year(d)::INT AS year, quarter(d)::INT AS quarter,
        month(d)::INT AS month, strftime(d, '%B') AS month_name, day(d)::INT AS day,
        strftime(d, '%w')::INT AS day_of_week,

@@ -1,3 +1,4 @@
+-- The daily price fact, built in full.
 WITH prices AS {{stg_coin_prices_daily}}
 SELECT md5(p.coin_id) AS coin_key, strftime(p.price_date, '%Y%m%d')::INT AS date_key,
        p.* EXCLUDE (price_ts_ms, ingested_at), earlier.price_usd AS prev_price_usd,

@@ -1,3 +1,4 @@
+-- Each coin's latest price, trailing returns, volatility and rank in every currency.
 WITH series AS (
     SELECT coin_key, coin_id, max(price_date) AS as_of_date,
            list(COLUMNS('^(price_usd|market_cap_usd|total_volume_usd|daily_return_pct)$')

@@ -1,3 +1,4 @@
+-- The whole market's totals, typical return, breadth and top movers per day and currency.
 WITH days AS (
     SELECT date_key, count(*) AS coins, sum(market_cap_usd) AS cap, sum(total_volume_usd) AS volume,
            list(daily_return_pct ORDER BY daily_return_pct) AS r, count(daily_return_pct) AS n,

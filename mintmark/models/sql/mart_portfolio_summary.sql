@@ -1,3 +1,4 @@
+-- The portfolio's totals and daily change per day and currency.
 WITH totals AS (
     SELECT date_key, price_date, COLUMNS('^currency_'), count(DISTINCT holding_id) AS holdings_count,
            sum(COLUMNS('^position_(value_.*)')) AS 'total_\1',

@@ -1,3 +1,4 @@
+-- Every lot valued on every day it was held, in every currency.
 SELECT holding_id, p.coin_key, currency_key, date_key, coin_id, symbol, name AS coin_name, price_date,
        quote_currency AS currency_code, currency_name, quantity, acquired_date, price_usd,
        {{worth(quantity, price_usd)}} AS position_value_usd, cost_basis_usd, rate_to_usd,

@@ -1,3 +1,4 @@
+-- One trusted, positive price per coin and closed day.
 SELECT DISTINCT ON (coin_id, price_date) *
 FROM {{valid_price_points}}
 WHERE price_date < {{as_of}}

@@ -1,3 +1,4 @@
+-- One cleaned and typed market snapshot per coin and stamp.
 WITH versions AS (
     SELECT _load_id,
            lower(trim(id, ' ')) AS coin_id, upper(trim(symbol, ' ')) AS symbol, trim(name, ' ') AS name,

@@ -1,3 +1,4 @@
+-- The newest valid version of each published rate, with identity rates for the base currencies.
 WITH versions AS (
     SELECT {{real_day(rate_date)}} AS rate_date, upper(trim(base, ' ')) AS base_currency,
            upper(trim(quote, ' ')) AS quote_currency, rate AS rate_to_usd, _ingested_at AS ingested_at

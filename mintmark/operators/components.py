@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize
 from mintmark.operators.joins import lookup
-from mintmark.session import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

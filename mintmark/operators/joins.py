@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.session import task_slots
+from mintmark.execution import task_slots
 
 # Many small slices per task even out by chance, but a slice must have enough rows to be worth a copy of its series.
 SLICES_PER_TASK = 64

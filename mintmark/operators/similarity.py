@@ -20,8 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize, task_slots
 from mintmark.operators import tiles
-from mintmark.session import materialize, task_slots
 
 # The only Python that runs on executors travels with its tasks, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(tiles)

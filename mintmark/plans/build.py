@@ -11,11 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintmark.execution import cached, local_rows
 from mintmark.plans.catalog import row_counts
 from mintmark.plans.incremental import UPDATES
 from mintmark.plans.relations import MODELS, Relations, upstream
 from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
-from mintmark.session import cached, local_rows, scratch_folder
+from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.storage.warehouse import Warehouse
 

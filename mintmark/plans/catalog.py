@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from mintmark.execution import concurrently, local_rows
 from mintmark.plans.relations import MODELS, Relations
-from mintmark.session import concurrently, local_rows
 from mintmark.storage.warehouse import Warehouse
 
 MODELLED_LAYERS = ("bronze", "silver", "gold")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.models import facts, silver
-from mintmark.operators.versions import greatest_value, keep_greatest
+from mintmark.operators.basics import greatest_value
+from mintmark.operators.versions import keep_greatest
 from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
 from mintmark.storage.table import PARTITION, Table
 

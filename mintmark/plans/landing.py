@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mintmark.execution import cached, concurrently
 from mintmark.functions.dates import day_of_millis
 from mintmark.models import bronze
-from mintmark.operators.versions import union_all
-from mintmark.session import cached, concurrently
+from mintmark.operators.basics import union_all
 from mintmark.sources import holdings_file
 from mintmark.sources import responses as parsing
 from mintmark.sources.schemas import COLUMNS

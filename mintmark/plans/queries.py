@@ -9,15 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintmark.execution import cached, concurrently, materialize
 from mintmark.models import bronze, silver
-from mintmark.operators.versions import count_changes, greatest_value, union_all
+from mintmark.operators.basics import greatest_value, union_all
+from mintmark.operators.versions import count_changes
 from mintmark.plans import landing
 from mintmark.plans.build import build, build_and_test, build_gated, scratch_warehouse
 from mintmark.plans.catalog import list_relations
 from mintmark.plans.compaction import HISTORY, compact_history
 from mintmark.plans.daily import run_daily
 from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
-from mintmark.session import cached, concurrently, materialize, scratch_folder
+from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.responses import judge

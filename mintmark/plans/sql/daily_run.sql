@@ -1,3 +1,4 @@
+-- The portfolio summary after the daily job has landed the waiting responses and updated the warehouse.
 WITH stored_fact AS {{fct_coin_price_daily}}, new_history AS {{ingest_price_history}},
      new_rates AS {{ingest_fx_rates}}, new_loads AS {{ledger_after_landing}}
 SELECT * FROM (

@@ -1,3 +1,4 @@
+-- The daily price fact as successive incremental builds leave it.
 WITH whole_ledger AS (SELECT * FROM load_ledger), first_build AS (
     WITH load_ledger AS (SELECT * FROM whole_ledger WHERE inserted_at <= TIMESTAMPTZ '2024-02-10 12:00:00Z')
     SELECT * FROM {{fct_coin_price_daily@2024-02-10}}

@@ -1,3 +1,4 @@
+-- How many days the next fetch asks for, and should ask for, for each tracked coin and currency.
 WITH known AS (
     SELECT 'coins' AS kind, coin_id AS entry, max(price_date) AS last_date FROM {{stg_coin_prices_daily}} GROUP BY ALL
     UNION ALL SELECT 'currencies', quote_currency, max(rate_date) FROM {{stg_fx_rates}} GROUP BY ALL

@@ -1,3 +1,4 @@
+-- The newest fetched row per coin and instant.
 WITH points AS (
     SELECT response_id, load_id, run_ts, coin_id, series,
            unnest(json_transform(document -> series, '["JSON"]')) AS point,

@@ -1,3 +1,4 @@
+-- The lot valuations of a warehouse set up from nothing but responses and the portfolio file.
 WITH no_snapshots AS (FROM coins_markets_raw WHERE false), no_history AS (FROM coin_market_chart_raw WHERE false),
      no_rates AS (FROM fx_rates_raw WHERE false), no_loads AS (FROM load_ledger WHERE false)
 SELECT * FROM (

@@ -1,3 +1,4 @@
+-- The landed exchange rates after the waiting rate responses are merged in.
 WITH sent AS (
     SELECT item ->> 'date' AS rate_date, item ->> 'base' AS base, item ->> 'quote' AS quote,
            {{number(item ->> 'rate')}} AS rate, run_ts AS _ingested_at, load_id AS _load_id, response_id, place

@@ -1,3 +1,4 @@
+-- The landed snapshots after the waiting market responses are appended.
 WITH fields AS (
     SELECT unnest(json_transform(item, '{
                "id": "TEXT", "symbol": "TEXT", "name": "TEXT", "ath_date": "TEXT", "atl_date": "TEXT",

@@ -1,3 +1,4 @@
+-- Per load, its rows after a restarted landing, and those trusted at the stop and at the end.
 WITH usable AS {{usable_market_objects}}, stored AS (
     SELECT _load_id AS load_id FROM coins_markets_raw UNION ALL SELECT load_id FROM usable WHERE item IS NOT NULL
 ), at_end AS (

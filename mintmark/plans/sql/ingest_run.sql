@@ -1,3 +1,4 @@
+-- Each landed table's rows before a landing, after it, and trusted after it.
 WITH ledger AS {{ledger_after_landing}}, completed AS (SELECT load_id FROM ledger WHERE status = 0)
 SELECT 'coins_markets_raw' AS table_name, (SELECT count(*) FROM coins_markets_raw) AS rows_before,
        count(*) AS rows_after, count(load_id) AS trusted_rows_after

@@ -1,3 +1,4 @@
+-- The ledger once the loads of all usable responses are committed.
 WITH committed AS (
     SELECT load_id FROM {{usable_market_objects}}
     UNION SELECT load_id FROM {{usable_chart_responses}}

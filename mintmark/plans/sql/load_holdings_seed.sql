@@ -1,3 +1,4 @@
+-- The stored holdings after they are replaced by the valid lines of the new portfolio file.
 WITH records AS (
     SELECT [nullif(trim(trim(trim(field, ' '), '"'), ' '), '')
             FOR field IN regexp_extract_all(line_text || ',', '( *"[^"]*" *|[^,]*),', 1)] AS f

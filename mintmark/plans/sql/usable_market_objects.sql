@@ -1,3 +1,4 @@
+-- The objects of the market responses that can be landed.
 WITH parsed AS (
     SELECT *, {{exact_json(body)}} AS document FROM market_responses
     WHERE http_status = 200 AND load_id NOT IN (SELECT load_id FROM {{br_completed_loads}})

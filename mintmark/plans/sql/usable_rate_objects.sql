@@ -1,3 +1,4 @@
+-- The objects of the rate responses that can be landed, with their place in the array.
 WITH parsed AS (
     SELECT *, {{exact_json(body)}} AS document, list_append(document -> '$[*]', NULL) AS items FROM fx_responses
     WHERE http_status = 200 AND load_id NOT IN (SELECT load_id FROM {{br_completed_loads}})

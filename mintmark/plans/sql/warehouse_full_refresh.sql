@@ -1,3 +1,4 @@
+-- Per fact and day, the rows that the incremental builds had missed.
 WITH stale AS (
     SELECT 'fct_coin_price_daily' AS relation, date_key, coin_id, 0 AS stamp, t::TEXT AS content
     FROM {{fct_coin_price_daily_incremental}} t

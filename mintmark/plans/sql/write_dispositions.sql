@@ -1,3 +1,4 @@
+-- Per disposition and day, what the price history holds after a batch has landed.
 WITH batch AS {{fetched_price_rows}}, copies AS (
     SELECT unnest(['append', 'skip']) AS disposition, * FROM coin_market_chart_raw
     UNION ALL SELECT unnest(['append', 'replace']), * FROM batch

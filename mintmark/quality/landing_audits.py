@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import local_rows
 from mintmark.functions.json_bodies import integers_under
 from mintmark.functions.money import parse_decimal
 from mintmark.models import bronze, silver
-from mintmark.operators.versions import union_all
-from mintmark.session import local_rows
+from mintmark.operators.basics import union_all
 from mintmark.sources.schemas import MARKET_DECIMALS
 
 # A daily feed is late once a day and two hours have passed without a new stamp.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from mintmark.functions.keys import coin_slug
 from mintmark.models import bronze, dimensions, portfolio, silver
 from mintmark.models.facts import BY_COIN_AND_DATE
+from mintmark.operators.basics import greatest_value, union_all
 from mintmark.operators.joins import fan_out, lookup
-from mintmark.operators.versions import greatest_value, union_all
 
 # Why cleaning drops a landed price row, in the order of precedence. An open day's row is early, not wrong.
 INVALID_REASONS = ("untrusted", "null_price", "non_positive")

@@ -6,12 +6,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintmark.operators.versions import union_all
+from mintmark.execution import gather
+from mintmark.operators.basics import union_all
 from mintmark.plans.build import build, cleaned_once, scratch_warehouse
 from mintmark.plans.landing import FEEDS
 from mintmark.plans.relations import MODELS, Relations
 from mintmark.quality import checks, landing_audits, model_audits, suite
-from mintmark.session import gather
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.responses import MARKET_BODY, judge, snapshot_objects
 from mintmark.storage.warehouse import Warehouse

@@ -1,3 +1,4 @@
+-- Count in every silver and gold model the keys that occur more often than its grain allows.
 WITH keys(relation, grain, copies) AS (
     SELECT 'stg_coin_prices_daily', 'coin_id, price_date', list(n)
     FROM (SELECT count(*) AS n FROM {{stg_coin_prices_daily}} GROUP BY coin_id, price_date)

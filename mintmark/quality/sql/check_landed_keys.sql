@@ -1,3 +1,4 @@
+-- How often each landed table repeats its natural key, and how often the repeats disagree.
 WITH keys AS (
     SELECT 'coin_market_chart_raw' AS table_name, count(*) AS copies, count(DISTINCT [price_usd]) AS variants
     FROM coin_market_chart_raw GROUP BY coin_id, price_ts_ms

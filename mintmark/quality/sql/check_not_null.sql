@@ -1,3 +1,4 @@
+-- Count the nulls in every column that is declared as required.
 WITH present AS (
     SELECT 'br_completed_loads' AS relation, count(*) AS row_count, count(load_id) AS load_id
     FROM {{br_completed_loads}}

@@ -1,3 +1,4 @@
+-- Count the rows without a parent for every declared foreign key.
 WITH parents AS (
     SELECT '_load_id' AS column_name, 'br_completed_loads' AS parent_relation, list(load_id) AS known
     FROM {{br_completed_loads}}

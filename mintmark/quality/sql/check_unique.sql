@@ -1,3 +1,4 @@
+-- Count the repeated values in every column that is declared as unique. No fact is involved, so none is built.
 WITH cells AS (
     SELECT 'br_completed_loads' AS relation, 'load_id' AS column_name, load_id AS value FROM {{br_completed_loads}}
     UNION ALL SELECT 'portfolio_holdings', 'holding_id', holding_id::TEXT FROM portfolio_holdings

@@ -1,3 +1,4 @@
+-- The result of every declared data test.
 SELECT *, if(failures = 0, 'pass', 'fail') AS status
 FROM (
     SELECT 'not_null' AS test_kind, relation, column_name, failures FROM {{check_not_null}}

@@ -1,3 +1,4 @@
+-- How well each currency's rates cover the priced days.
 WITH prices AS {{stg_coin_prices_daily}}, filled AS {{stg_fx_rates_filled}}, lot_days AS (
     SELECT price_date FROM {{portfolio_lots}} JOIN prices USING (coin_id) WHERE price_date >= acquired_date
 ), covered AS (

@@ -1,3 +1,4 @@
+-- The ledger reconciled with the landed tables, to find orphaned rows, empty loads and late commits.
 WITH landed AS (
     SELECT 's' AS kind, _load_id AS load_id, _ingested_at FROM coins_markets_raw
     UNION ALL SELECT 'p', _load_id, _ingested_at FROM coin_market_chart_raw

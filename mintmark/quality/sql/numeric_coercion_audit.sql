@@ -1,3 +1,4 @@
+-- The forms in which each numeric field arrives in the usable market responses.
 WITH fields AS (
     SELECT column_name AS field_name FROM (DESCRIBE coins_markets_raw) WHERE column_type ^@ 'DECIMAL'
 ), cells AS (

@@ -1,3 +1,4 @@
+-- The price points that a later run delivered with another value.
 SELECT coin_id, price_ts_ms, count(*) AS versions,
        first(price ORDER BY ingested_at) AS first_price_usd, last(price ORDER BY ingested_at) AS last_price_usd,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at

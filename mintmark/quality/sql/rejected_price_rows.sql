@@ -1,3 +1,4 @@
+-- Per coin, what became of each landed price row.
 SELECT lower(trim(coin_id, ' ')) AS coin_id, count(*) AS landed_rows, count(*) FILTER (NOT trusted) AS untrusted_rows,
        count(*) FILTER (trusted AND price_usd IS NULL) AS null_price_rows,
        count(*) FILTER (trusted AND price_usd <= 0) AS non_positive_rows,

@@ -1,3 +1,4 @@
+-- The failed fetches of all feeds, with their error codes and what to do about each.
 WITH responses AS (
     SELECT 'market_responses' AS source_table, * FROM market_responses
     UNION ALL BY NAME SELECT 'chart_responses' AS source_table, * FROM chart_responses

@@ -1,3 +1,4 @@
+-- The coins and days on which the snapshot feed and the daily price history disagree.
 WITH closing AS (
     SELECT coin_id, snapshot_date AS price_date, arg_max(price_usd, snapshot_ts) AS snapshot_price_usd
     FROM {{stg_coin_snapshots}} GROUP BY ALL

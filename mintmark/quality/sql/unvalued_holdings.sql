@@ -1,3 +1,4 @@
+-- The lots that the valuation leaves out or cannot label, and why.
 WITH priced AS (SELECT coin_id, max(price_date) AS last_price_date FROM {{stg_coin_prices_daily}} GROUP BY coin_id)
 SELECT * FROM (
     SELECT holding_id, coin_id, acquired_date, last_price_date,

@@ -1,3 +1,4 @@
+-- The days that purchases, prices, snapshots and rates span, and how far each is behind.
 WITH dates(relation, day) AS (
     SELECT 'portfolio_holdings', acquired_date FROM portfolio_holdings WHERE acquired_date IS NOT NULL
     UNION SELECT 'fct_coin_price_daily', price_date FROM {{fct_coin_price_daily}}

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from mintmark.execution import collect_all, local_rows
 from mintmark.plans.relations import Relations
 from mintmark.quality import checks
-from mintmark.session import collect_all, local_rows
 from mintmark.settings import REPORTING_CURRENCIES
 from mintmark.storage.warehouse import Warehouse
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.money import STORED, in_billions, in_millions, percent_of, rounded
-from mintmark.operators.versions import at_latest
+from mintmark.operators.basics import at_latest
 from mintmark.plans.relations import SNAPSHOT_FACT, Relations
 from mintmark.settings import BASE_CURRENCY
 

@@ -1,3 +1,4 @@
+-- Each coin's 24-hour spread and turnover in the newest snapshot.
 WITH newest AS (SELECT * FROM {{fct_coin_snapshot}} QUALIFY snapshot_ts = max(snapshot_ts) OVER ())
 SELECT coin_id, symbol, name AS coin_name, market_cap_rank, {{shown(price_usd, 4)}} AS current_price_usd,
        {{shown(COLUMNS('^((?:high|low)_24h_usd)$'), 4)}} AS '\1',

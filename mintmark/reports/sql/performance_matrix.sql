@@ -1,3 +1,4 @@
+-- Price, size, trailing returns and volatility of all coins in rank order.
 SELECT coin_id, market_cap_rank, symbol, coin_name, {{shown(latest_price_usd, 4)}} AS price_usd,
        {{shown(market_cap_usd * 0.000000001, 2)}} AS market_cap_billions_usd,
        {{shown(total_volume_usd * 0.000001, 2)}} AS volume_24h_millions_usd,

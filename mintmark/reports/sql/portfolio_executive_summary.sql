@@ -1,3 +1,4 @@
+-- The portfolio's latest value, cost, profit and daily change in every currency.
 SELECT price_date AS as_of_date, currency_code, currency_name, holdings_count,
        {{shown(total_value_local, 2)}} AS portfolio_value, {{shown(total_cost_basis_local, 2)}} AS cost_basis,
        {{shown(total_unrealized_pnl_local, 2)}} AS unrealized_pnl,

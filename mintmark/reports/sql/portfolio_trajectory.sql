@@ -1,3 +1,4 @@
+-- The portfolio's USD value over time with moving averages, running peak and drawdown.
 WITH traced AS (
     SELECT *, list(total_value_usd) OVER (ORDER BY price_date) AS so_far
     FROM {{mart_portfolio_summary}}

@@ -1,3 +1,4 @@
+-- Each coin's 30-day return per unit of volatility, and its tier.
 SELECT coin_id, symbol, coin_name, {{shown(gain, 2)}} AS return_30d_pct, {{shown(risk, 2)}} AS volatility_30d_pct,
        {{shown(gain / risk, 2)}} AS return_to_risk_ratio_30d,
        CASE WHEN risk = 0 OR gain IS NULL OR gain < 0 THEN 'Underperformer'

@@ -1,3 +1,4 @@
+-- The three established coins with the best 30-day return, priced in rupiah.
 SELECT coin_id, symbol, coin_name, {{shown(latest_price_local, 2)}} AS price_idr,
        {{shown(return_30d_pct, 2)}} AS return_30d_pct, days_of_history
 FROM {{mart_coin_performance}} coins

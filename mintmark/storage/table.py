@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintmark.session import local_rows
+from mintmark.execution import local_rows
 from mintmark.sources.schemas import ddl
 from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import Journal

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmark.session import concurrently, configure
+from mintmark.execution import concurrently
+from mintmark.session import configure
 from mintmark.sources.files import input_path
 from mintmark.sources.schemas import COLUMNS, LANDED_TABLES, ddl
 from mintmark.storage.folders import subfolders

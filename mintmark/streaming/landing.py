@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import cached, concurrently
 from mintmark.functions.dates import day_of_millis
 from mintmark.models import bronze
 from mintmark.plans.landing import commit_loads, set_aside, usable_loads
-from mintmark.session import cached, concurrently
 from mintmark.sources import responses
 from mintmark.sources.schemas import COLUMNS
 from mintmark.storage.table import PARTITION

@@ -6,10 +6,10 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
+from mintmark.execution import local_rows
 from mintmark.functions import dates, money
 from mintmark.functions.json_bodies import integers_under, parse_body
 from mintmark.functions.keys import coin_slug, date_key, surrogate_key
-from mintmark.session import local_rows
 from tests.support import day, instant
 
 

@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mintmark.execution import local_rows, task_slots
+from mintmark.operators.basics import distinct_days
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import carry_forward, fan_out, lookup, spread_join
 from mintmark.operators.median import exact_median
 from mintmark.operators.series import fading_mean, value_runs
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
-from mintmark.operators.versions import count_changes, distinct_days, keep_greatest
-from mintmark.session import local_rows, task_slots
+from mintmark.operators.versions import count_changes, keep_greatest
 from tests.support import day, instant, rows_of
 
 TINY_TILES = Sizes(cell=10, tile_residents=25, tile_visitors=100)

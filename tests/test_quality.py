@@ -2,11 +2,11 @@
 
 from collections import Counter
 
+from mintmark.execution import local_rows
 from mintmark.plans.relations import Relations
 from mintmark.quality import checks
 from mintmark.quality.landing_audits import freshness
 from mintmark.quality.suite import DATA_TESTS, evaluate
-from mintmark.session import local_rows
 from tests.support import day, frame, instant, rows_of, snapshot
 
 

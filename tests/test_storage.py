@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mintmark.session import local_rows, scratch_folder
+from mintmark.execution import local_rows
+from mintmark.session import scratch_folder
 from mintmark.storage.journal import ConflictError, Journal
 from mintmark.storage.warehouse import Warehouse, WarehouseBusyError
 from mintmark.storage.writes import Disposition, merge, replace_periods, write
