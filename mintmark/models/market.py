@@ -8,7 +8,7 @@ from mintmark.functions.money import PERCENT, pct_change, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
 from mintmark.operators.basics import greatest_value
 from mintmark.operators.joins import fan_out
-from mintmark.operators.median import exact_median
+from mintmark.operators.median import daily_median
 
 RETURN_HORIZONS = (7, 30, 90)
 VOLATILITY_ROWS = 30
@@ -96,7 +96,7 @@ def market_overview(prices: DataFrame, rates: DataFrame, currencies: DataFrame)
         F.expr(f"min(struct(-daily_return_pct, coin_id, daily_return_pct)) {with_return} AS gainer"),
         F.expr(f"min(struct(daily_return_pct, coin_id)) {with_return} AS loser"),
     )
-    with_median = days.join(exact_median(prices, "price_date", "daily_return_pct"), "price_date", "left")
+    with_median = days.join(daily_median(prices, "price_date", "daily_return_pct"), "price_date", "left")
     return with_median.join(reporting_rates(rates, currencies), "price_date").select(
         "date_key",
         "price_date",

@@ -1,4 +1,4 @@
-"""An exact median for groups of any size."""
+"""An exact median per day, for any number of values a day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +6,34 @@ from pyspark.sql import functions as F
 # Buckets per factor of e on the logarithmic scale; all of decimal(18,6) then falls into about 900 buckets.
 BUCKETS_PER_E = 16
 
+# Whether ``count`` values that follow ``below`` smaller ones include a middle position of all ``total`` values.
+_HOLDS_MIDDLE = "below < total DIV 2 + 1 AND below + count >= (total + 1) DIV 2"
 
-def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per ``group`` with a non-null ``value``, its ``median`` as a decimal: the mean of the middle one or two values.
+
+def daily_median(rows: DataFrame, day: str, value: str) -> DataFrame:
+    """Per ``day`` with a non-null ``value``, its ``median`` as a decimal: the mean of the middle one or two values.
 
     Spark's own ``median`` gathers every value of a group in one task's memory. This one counts the values in narrow
-    buckets, finds the buckets that hold the middle positions, and ranks only the distinct values inside those.
+    buckets, finds the buckets that hold the middle positions, and in a second pass ranks only the distinct values
+    inside those. Neither pass shuffles the rows themselves.
     """
+    # A nullable bucket would add a filter to the second pass only, and keep the two from sharing earlier shuffles.
     bucket = f"coalesce(floor(signum(value) * log1p(abs(value)) * {BUCKETS_PER_E}), 0) AS bucket"
-    present = rows.where(f"{value} IS NOT NULL AND {group} IS NOT NULL").selectExpr(group, f"{value} AS value")
-    # Both passes share this shuffle, so ``rows`` is computed once. A nullable bucket would add a filter to only one.
-    values = present.groupBy(group, "value").count().selectExpr("*", bucket)
-    holds_middle = "below < total DIV 2 + 1 AND below + count >= (total + 1) DIV 2"
-
-    histogram = values.groupBy(group, "bucket").agg(F.sum("count").alias("count"))
-    middle_buckets = (
-        histogram.selectExpr(
-            "*",
-            f"sum(count) OVER (PARTITION BY {group} ORDER BY bucket) - count AS below",
-            f"sum(count) OVER (PARTITION BY {group}) AS total",
-        )
-        .where(holds_middle)
-        .selectExpr(group, "bucket", "below AS below_bucket", "total")
-    )
-    middle_values = (
-        values.join(middle_buckets, [group, "bucket"])
-        .selectExpr(
-            "*", f"below_bucket + sum(count) OVER (PARTITION BY {group}, bucket ORDER BY value) - count AS below"
-        )
-        .where(holds_middle)
+    present = rows.selectExpr(day, f"{value} AS value").where(f"value IS NOT NULL AND {day} IS NOT NULL")
+    values = present.selectExpr("*", bucket)
+
+    # There are at most two middle buckets per calendar day.
+    candidates = values.join(F.broadcast(_middle_buckets(values, day)), [day, "bucket"])
+    below = f"below_bucket + sum(count) OVER (PARTITION BY {day}, bucket ORDER BY value) - count AS below"
+    ranked = candidates.groupBy(*candidates.columns).count().selectExpr("*", below)
+    return ranked.where(_HOLDS_MIDDLE).groupBy(day).agg(F.avg("value").alias("median"))
+
+
+def _middle_buckets(values: DataFrame, day: str) -> DataFrame:
+    histogram = values.groupBy(day, "bucket").count()
+    ranked = histogram.selectExpr(
+        "*",
+        f"sum(count) OVER (PARTITION BY {day} ORDER BY bucket) - count AS below",
+        f"sum(count) OVER (PARTITION BY {day}) AS total",
     )
-    return middle_values.groupBy(group).agg(F.avg("value").alias("median"))
+    return ranked.where(_HOLDS_MIDDLE).selectExpr(day, "bucket", "below AS below_bucket", "total")

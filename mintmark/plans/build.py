@@ -18,7 +18,7 @@ from mintmark.plans.relations import MODELS, Relations, upstream
 from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
 from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
-from mintmark.storage.warehouse import Warehouse
+from mintmark.storage.warehouse import BASE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +90,19 @@ def cleaned_once(relations: Relations) -> Iterator[None]:
         yield
 
 
-def scratch_warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
-    """A new warehouse in the shared scratch folder, starting from the tables of an input folder or from nothing."""
+def scratch_warehouse(spark: SparkSession, copy_of: str | None = None) -> Warehouse:
+    """A new warehouse in the shared scratch folder: bare, or with copies of the tables of an input folder."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.create_base_tables(copy_of=folder)
+    if copy_of:
+        warehouse.create_base_tables(copy_of)
     return warehouse
 
 
 def build_from_folder(spark: SparkSession, folder: str, *select: str, as_of: date = DEFAULT_AS_OF) -> Relations:
-    """Build the selected relations from an input folder into a scratch warehouse."""
-    return build(scratch_warehouse(spark, folder), as_of, select)
+    """Build the selected relations into a scratch warehouse, from those tables of an input folder that they need."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.create_base_tables(folder, BASE_TABLES.keys() & set(select).union(*map(upstream, select)))
+    return build(warehouse, as_of, select)
 
 
 def _gate_order() -> list[tuple[str, ...]]:

@@ -19,7 +19,6 @@ from mintmark.plans.catalog import list_relations
 from mintmark.plans.compaction import HISTORY, compact_history
 from mintmark.plans.daily import run_daily
 from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
-from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.responses import judge
@@ -45,7 +44,7 @@ def daily_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_RUN_DAY) -
 
 def first_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Set up a warehouse from nothing but responses and the portfolio file, and return the lot valuations."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = scratch_warehouse(spark)
     lines = read_input(spark, folder, "holdings_csv_lines")
     return run_daily(warehouse, as_of, _responses(spark, folder, *landing.FEEDS), lines)["mart_portfolio_value_daily"]
 

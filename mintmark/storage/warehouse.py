@@ -1,7 +1,7 @@
 """A warehouse: a folder of layers, each holding named tables and views, with one writer at a time."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -52,13 +52,13 @@ class Warehouse:
         """Open a table at its current version. It need not exist yet."""
         return Table(self.spark, f"{self.location}/{layer}/{name}")
 
-    def create_base_tables(self, copy_of: str | None = None) -> None:
+    def create_base_tables(self, copy_of: str | None = None, names: Collection[str] = BASE_TABLES.keys()) -> None:
         """Create the missing base tables: empty, or as copies of the tables in the input folder ``copy_of``."""
 
         def create(name: str) -> None:
             self.table(BASE_TABLES[name], name).create(ddl(COLUMNS[name]), copy_of and input_path(copy_of, name))
 
-        concurrently(self.spark, [partial(create, name) for name in BASE_TABLES])
+        concurrently(self.spark, [partial(create, name) for name in names])
 
     def read_base(self, name: str) -> DataFrame:
         """The declared columns of one of the ``BASE_TABLES``."""

@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.models.facts import PRICE_FACT_COLUMNS, SNAPSHOT_FACT_COLUMNS
+from mintmark.plans.build import scratch_warehouse
 from mintmark.plans.relations import Relations
-from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.schemas import COLUMNS
-from mintmark.storage.warehouse import Warehouse
 from mintmark.streaming import jobs, landing
 from mintmark.streaming.replay import replay
 from mintmark.streaming.runner import LAYER, Job, start
@@ -61,7 +60,7 @@ def stream_position_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, the streamed price rows that were released once its commit had arrived on the ledger stream."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = scratch_warehouse(spark)
     for history, ledger in replay(spark, folder, ["coin_market_chart_raw", "load_ledger"]):
         arrivals = landing.rows_and_commits(history, ledger)
         start(warehouse, "committed_price_rows", arrivals, landing.release_committed).awaitTermination()
@@ -73,7 +72,7 @@ def _loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, folder: str, source: str, job: Job, target: str) -> DataFrame:
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = scratch_warehouse(spark)
     for (stream,) in replay(spark, folder, [source]):
         start(warehouse, target, stream, job).awaitTermination()
     return warehouse.table(LAYER, target).read()

@@ -15,7 +15,7 @@ from mintmark.execution import local_rows, task_slots
 from mintmark.operators.basics import distinct_days
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import carry_forward, fan_out, lookup, spread_join
-from mintmark.operators.median import exact_median
+from mintmark.operators.median import daily_median
 from mintmark.operators.series import fading_mean, value_runs
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
 from mintmark.operators.versions import count_changes, keep_greatest
@@ -74,6 +74,16 @@ def test_spread_join_equals_a_join_and_shares_out_a_hot_key(spark, hot_value):
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_spread_join_gives_the_same_rows_after_its_shuffle_output_is_lost(spark):
+    crowded = spark.range(500).selectExpr("greatest(id - 490, 0) AS key", "id DIV 100 AS value")
+    joined = spread_join(crowded, spark.range(10).selectExpr("id AS key", "explode(array(1, 2)) AS step"), "key")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = sorted(placed.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(placed.collect()) == before
+
+
 def test_a_lookup_equals_a_left_join_and_lets_spark_split_a_hot_key(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -102,9 +112,10 @@ def test_the_median_is_exact(spark):
     groups = [[1], [1, 2], [-(10**18) + 1, 10**18 - 1], [0] * 50 + [1] * 50, [-1_500_000, -2_500_003]]
     groups += [[draw.randint(-(10**digits), 10**digits) for _ in range(draw.randint(1, 80))] for digits in range(12)]
     groups = [[Decimal(units).scaleb(-6) for units in group] for group in groups]
-    rows = [(number, value) for number, group in enumerate(groups) for value in (None, *group)] + [(99, None)]
-    medians = exact_median(local_rows(spark, rows, "part int, size decimal(18,6)"), "part", "size")
-    assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))
+    days = [day("2024-01-01") + timedelta(days=number) for number in range(len(groups))]
+    rows = [(on, value) for on, group in zip(days, groups) for value in (None, *group)] + [(day("2023-01-01"), None)]
+    medians = daily_median(local_rows(spark, rows, "day date, size decimal(18,6)"), "day", "size")
+    assert rows_of(medians) == list(zip(days, map(statistics.median, groups)))
 
 
 def test_runs_are_joined_across_hours_and_split_within_them(spark):

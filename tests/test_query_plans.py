@@ -30,11 +30,12 @@ def plan_of(capsys):
     return explain
 
 
-def test_models_use_no_cross_join_python_or_global_window_and_broadcast_only_the_hot_keys(relations, plan_of):
+def test_models_use_no_cross_join_python_or_global_window_and_force_only_bounded_broadcasts(relations, plan_of):
+    hot_keys_or_middle_buckets = re.compile(r" AS (_slices|below_bucket)#")
     for rows in [*(relations[name] for name in MODELS), executive_summary(relations), trajectory(relations)]:
         plan = plan_of(rows)
         assert not re.search(r"NestedLoop|Cartesian|Python|windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
-        assert all(" AS _slices" in sent for sent in re.findall(r"- BroadcastExchange .*\n(.*)", plan))
+        assert all(map(hot_keys_or_middle_buckets.search, re.findall(r"- BroadcastExchange .*\n(.*)", plan)))
 
 
 def test_cleaning_filters_at_the_scan_and_aggregates_before_the_shuffle(relations, plan_of):
