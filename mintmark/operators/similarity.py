@@ -95,11 +95,7 @@ def _visits(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFram
     """
     squared_reach = 1 - least_cosine + _ROUNDING_MARGIN
     planes = _planes(vectors, cell_size)
-    offsets = (
-        f"aggregate(zip_with(vector, array({', '.join(f'{x:.17e}' for x in normal)}), (x, n) -> x * n), "
-        f"{-level:.17e}, (total, term) -> total + term) AS offset_{number}"
-        for number, (normal, level) in enumerate(planes)
-    )
+    offsets = (f"{_signed_distance(*plane)} AS offset_{number}" for number, plane in enumerate(planes))
     visits = vectors.selectExpr("*", *offsets, "0L AS cell", f"{squared_reach:.17e} AS reach", "true AS is_home")
     for number in range(len(planes)):
         offset = f"offset_{number}"
@@ -113,6 +109,13 @@ def _visits(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFram
     return visits.drop("reach")
 
 
+def _signed_distance(normal: np.ndarray, level: float) -> str:
+    """SQL for how far ``vector`` lies above a plane."""
+    weights = ", ".join(f"{weight:.17e}" for weight in normal)
+    terms = f"zip_with(vector, array({weights}), (x, weight) -> x * weight)"
+    return f"aggregate({terms}, {-level:.17e}, (total, term) -> total + term)"
+
+
 def _planes(vectors: DataFrame, cell_size: int) -> list[tuple[np.ndarray, float]]:
     """Orthogonal planes through the vectors' mean, each as its unit normal and its distance from the origin."""
     axes = sorted(vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(F.avg("col"), F.count("*")).collect())

@@ -48,6 +48,8 @@ def run_daily(
         progress = warehouse.journal("runs")
         run = {"as_of": as_of.isoformat(), "full_refresh": full_refresh, "stages": list(stages)}
         interrupted = progress.latest.get("run") == run and progress.latest["remaining"]
+        if interrupted:
+            log.warning("Resuming the interrupted run for %s at stage '%s'", as_of, interrupted[0])
         remaining = list(interrupted or stages)
         while remaining:
             stage = remaining.pop(0)

@@ -15,6 +15,9 @@ Job = Callable[[Warehouse, DataFrame, int], None]
 # The layer that holds the tables of the streaming jobs, apart from those of the daily build.
 LAYER = "live"
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``path`` as a stream with the declared schema of ``table``.
@@ -24,7 +27,7 @@ def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = configure(spark).readStream.schema(ddl(COLUMNS[table]))
-    return reader.options(recursiveFileLookup=True, **limit).parquet(path)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit).parquet(path)
 
 
 def start(warehouse: Warehouse, name: str, stream: DataFrame, job: Job, every: str | None = None) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Streaming jobs end in the same tables whatever the order of arrival, and survive stops and replayed batches."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -113,6 +114,17 @@ def test_rows_wait_across_stops_and_are_released_once_even_if_a_batch_is_replaye
     assert applied == [0, 1, 1]
 
 
+def test_a_file_that_arrives_years_after_it_was_written_is_still_read(spark, warehouse, loads, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for quote, written in {"EUR": instant("2024-02-01"), "GBP": instant("2020-02-01")}.items():
+        pq.write_table(arrow_table("fx_rates_raw", [rate(quote, "2024-02-01", 2)]), inbox / quote)
+        os.utime(inbox / quote, (written.timestamp(), written.timestamp()))
+        stream = read_inbox(spark, str(inbox), "fx_rates_raw")
+        start(warehouse, "rates", stream, partial(jobs.upsert_rates, loads=loads)).awaitTermination()
+    assert live(warehouse, "stg_fx_rates", "quote_currency") == [("EUR",), ("GBP",), ("USD",)]
+
+
 @pytest.mark.parametrize(("files", "runs"), [(1, 3), (6, 1)], ids=["cut into deliveries", "streamed in place"])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files, runs):
     rates = frame(spark, "fx_rates_raw", [rate("EUR", "2024-02-01", n // 2) for n in range(40)])
