@@ -130,8 +130,12 @@ def commit_loads(ledger: Table, loads: DataFrame) -> None:
 
 
 def set_aside(table: Table, judged: DataFrame) -> None:
-    """Keep unusable responses in a quarantine table, each once, with the reason first found against it."""
-    unusable = judged.where("reason IS NOT NULL").drop("payload")
+    """Keep unusable responses in a quarantine table, each once, with the reason first found against it.
+
+    Responses of completed loads are listed without their body, or a second run would copy all that the first landed.
+    """
+    body = F.when(F.col("reason") != parsing.ALREADY_COMPLETED, F.col("body"))
+    unusable = judged.where("reason IS NOT NULL").drop("payload").withColumn("body", body)
     if table.exists:
         unusable = unusable.join(table.read(), ["response_id", "load_id"], "left_anti")
     table.append(unusable.hint("rebalance"))

@@ -14,6 +14,7 @@ from mintmark.sources.schemas import COLUMNS, MARKET_DECIMALS, MARKET_FIELDS, dd
 PRICE_KEY = ("coin_id", "price_ts_ms")
 RATE_KEY = ("rate_date", "base", "quote")
 NEWEST_RESPONSE = ("_ingested_at", "_response_id")
+ALREADY_COMPLETED = "load_already_completed"
 
 # The arrays of a price history response and the column that each of them fills.
 SERIES = {"prices": "price_usd", "market_caps": "market_cap_usd", "total_volumes": "total_volume_usd"}
@@ -60,7 +61,7 @@ def judge(responses: DataFrame, shape: BodyShape, completed_loads: DataFrame | N
         *responses.columns,
         "payload",
         f"""CASE WHEN http_status != 200 THEN 'request_failed'
-                 WHEN is_completed THEN 'load_already_completed'
+                 WHEN is_completed THEN '{ALREADY_COMPLETED}'
                  WHEN body IS NULL THEN 'no_body'
                  WHEN {misshapen} THEN 'malformed_body' END AS reason""",
     )

@@ -162,6 +162,7 @@ def test_a_body_parses_exactly_if_it_is_well_formed(apply):
 
 
 def test_integers_are_found_under_a_field_at_any_depth(apply):
+    # These error bodies are made up.
     cases = {
         '{"a": [{"code": 7}, {"b": {"code" : -2}}], "code": 7}': [-2, 7],
         '{"code": {"code": 1}, "c\\u006fde": 2}': [1, 2],

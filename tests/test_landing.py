@@ -44,6 +44,7 @@ def test_history_is_aligned_by_time_and_a_row_never_mixes_responses(spark):
 
 def test_a_bad_field_spoils_no_other_and_unusable_responses_are_set_aside(spark, warehouse):
     warehouse.table("landed", "load_ledger").replace(frame(spark, "load_ledger", [load("done"), load("9", status=1)]))
+    # These bodies are made up, and broken on purpose.
     items = '[{"market_cap_rank":{"a":[1]},"id":"a","ath":"n/a","atl":0.1},{"market_cap_rank":2147483648,"id":"b"},{}]'
     bodies = [
         response(1, items),
@@ -77,6 +78,8 @@ def test_landing_again_changes_no_table(warehouse, waiting):
     versions = [warehouse.table("landed", name).version for name in LANDED_TABLES]
     landing.land(warehouse, waiting)
     assert [warehouse.table("landed", name).version for name in LANDED_TABLES] == versions
+    set_aside = warehouse.table("quarantine", "fx_responses").read()
+    assert rows_of(set_aside, "reason", "body") == [(responses.ALREADY_COMPLETED, None)]
 
 
 def test_a_failed_write_commits_no_load_and_the_next_run_doubles_no_row(warehouse, waiting, monkeypatch):
@@ -120,6 +123,7 @@ def test_saved_json_files_can_be_landed(spark, warehouse, tmp_path):
 
 
 def test_each_line_of_the_portfolio_file_is_accepted_or_has_a_reason(spark):
+    # These lines are made up, most of them broken on purpose.
     reasons = {
         '" 1 ","a,b",-1e2,,0.5': None,
         " +2 , B , 3 , 2024-02-29 , 4": None,

@@ -74,6 +74,7 @@ def test_positions_follow_the_latest_quote_whenever_it_arrives(spark, warehouse,
 
 
 def test_an_older_response_never_replaces_a_newer_one(spark, warehouse):
+    # The bodies are made up, and one is cut off on purpose.
     batches = [[response(2, '{"prices":[[1,2]]}'), response(3, "{")], [response(1, '{"prices":[[1,9],[2,9]]}')]]
     for number, rows in enumerate([*batches, batches[0]]):
         landing.land_history(warehouse, frame(spark, "chart_responses", rows), number)
