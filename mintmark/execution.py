@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from mintmark.session import scratch_folder
+from mintmark.storage.folders import file_system
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Keep = Callable[[DataFrame], DataFrame]
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -18,10 +23,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and it shows the planner the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Yield a function like ``materialize`` whose tables last only as long as the ``with`` block.
+
+    Inside the block, shuffle files are released as soon as their query ends. So a job of many steps needs disk for its
+    largest step, not for all of them.
+    """
+    folder, numbers = scratch_folder(spark, label), count()
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+        files, path = file_system(spark, folder)
+        files.delete(path(folder), True)
 
 
 @contextmanager
