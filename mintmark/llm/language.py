@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mintmark.llm.arrays import equal_runs
 from mintmark.llm.corpus import text_bytes
-from mintmark.llm.tasks import bundles, map_batches, ship_package, tuples
+from mintmark.llm.tasks import bundles, map_batches, prepare_session, tuples
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -97,7 +97,7 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     """``lang_pred`` and ``score`` of the column ``text``, as a struct."""
-    ship_package(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -16,7 +16,7 @@ from mintmark.llm.arrays import sums_of_parts, token_hashes
 from mintmark.llm.corpus import texts
 from mintmark.llm.numbering import number_within
 from mintmark.llm.patterns import Layout, plan_layouts
-from mintmark.llm.tasks import bundles, map_stream, ship_package
+from mintmark.llm.tasks import bundles, map_stream, prepare_session
 from mintmark.llm.tokenizing import PRETOKENS_AT_ONCE, Vocabulary, worker_cache
 
 
@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("do
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}.")
-    ship_package(spark)
+    prepare_session(spark)
     seating = spark.sparkContext.broadcast(_Seating(plan_layouts(histogram), histogram))
 
     @F.arrow_udf("sequence_id long, offset long")

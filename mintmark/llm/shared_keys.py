@@ -12,7 +12,7 @@ from mintmark.llm.arrays import equal_runs, mix
 from mintmark.llm.tasks import bundles, map_batches, tuples
 
 # How many records a task sorts at a time, before the shuffle and, on average, after it.
-RECORDS_AT_ONCE = 1 << 19
+RECORDS_AT_ONCE = 1 << 18
 
 _NUMPY_TYPES = {"long": np.int64, "int": np.int32, "byte": np.int8, "boolean": np.bool_}
 

@@ -119,8 +119,8 @@ def _repeated_spans(corpus: DataFrame, length: int, crowd: int) -> DataFrame:
         repeats = map_groups(indexed, ["shard"], ["doc_id", "origin"], index, "doc_id long, start int, stop int")
         copies = runs.where(F.col("fate") == COPY).select("doc_id", "start", "strings")
         if SPLIT in suffixes:
-            strings = _shared_runs(_passages(wanted, SPLIT, length).drop("shard"), length, length, suffixes[SPLIT])
-            copies = copies.union(_later_copies(keep(strings)))
+            crowded = keep(_passages(wanted, SPLIT, length).drop("shard"))
+            copies = copies.union(_later_copies(keep(_shared_runs(crowded, length, length, suffixes[SPLIT]))))
         pieces = repeats.union(copies.selectExpr("doc_id", "start", f"start + strings + {length - 1}"))
         return materialize(maximal_spans(pieces), "byte-spans")
 

@@ -17,11 +17,14 @@ from mintmark.storage.folders import file_system
 
 # How many rows exist as Python objects at a time.
 ROWS_AT_ONCE = 1024
+# A batch is held several times over, outside the heap and in every Python worker, so Spark's 64 MB are too many.
+BATCH_BYTES = 2 << 20
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, and make the library importable on executors that lack it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     package, packed = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
@@ -38,7 +41,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each of its batches as a sequence of columns."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
