@@ -11,6 +11,8 @@ No bucket is capped and none is expanded into all its pairs:
   (prefix filtering; Chaudhuri et al., 2006). Buckets that arise from boilerplate thereby stay nearly empty.
 - In each pass a bucket's members are aligned only with a few pivots, and only if they are not in one class yet. The
   pivots then leave, and the bucket is done once the rest are one class. One pass settles any number of near copies.
+- Texts that are mostly one common passage agree in many components without being alike. So after the first pass, each
+  text's shingles that any other class has are counted, which bounds its similarity to all of them at once.
 """
 
 import math
@@ -73,12 +75,16 @@ class OrderMinHash:
     def _seeds(self) -> np.ndarray:
         return odd_constants(COMPONENTS)
 
-    def sketch(self, hashes: np.ndarray) -> np.ndarray:
-        """The components for a non-empty sequence of word hashes. One shorter than a shingle is a single shingle."""
+    def shingles(self, hashes: np.ndarray) -> np.ndarray:
+        """The labelled shingles of a non-empty sequence of word hashes. One that is too short is a single shingle."""
         shingles = gram_hashes(hashes, min(self.shingle, len(hashes)))
         counts = equal_runs(np.sort(shingles))[1]
         if len(counts) < len(shingles):
             shingles[np.argsort(shingles, kind="stable")] += mix(positions_within(counts).astype(np.uint64))
+        return shingles
+
+    def sketch(self, hashes: np.ndarray) -> np.ndarray:
+        shingles = self.shingles(hashes)
         narrow, multipliers = shingles.astype(np.uint32), self._seeds.astype(np.uint32)
         places = np.empty((min(self.picks, len(shingles)), COMPONENTS), np.int64)
         step = max(1, HASHES_AT_ONCE // len(shingles))
@@ -164,17 +170,36 @@ def _candidates(sketches: DataFrame, count: int, method: OrderMinHash, keep: Kee
 
 def _connect(candidates: DataFrame, contents: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
     """``component_roots`` of all links between members of a bucket, without looking for links that add nothing."""
-    members = candidates.select(F.explode("buckets").alias("bucket"), "doc_id", "n_words", *PLANES)
+    members = candidates.selectExpr("explode(buckets) AS bucket", "doc_id", "doc_id AS root", "n_words", *PLANES)
     roots, quota = candidates.selectExpr("doc_id AS node", "doc_id AS root").limit(0), 0
-    while True:
-        classed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        contested = keep(_with_pivots(classed.withColumn("root", F.coalesce("root", "doc_id")), quota))
-        if contested.isEmpty():
-            return roots
+    contested = keep(_with_pivots(members.withColumn("overlap", F.col("n_words")), quota))
+    while not contested.isEmpty():
         links = keep(_verified(_pivot_pairs(contested, method), contents, method))
         if not links.isEmpty():
             roots = component_roots(roots.union(links))
-        members, quota = contested.where("NOT is_pivot").drop("root", "is_pivot"), max(quota, 1) * PIVOT_GROWTH
+        merged = roots.toDF("root", "new_root")
+        members = contested.where("NOT is_pivot").join(merged, "root", "left")
+        members = members.withColumn("root", F.coalesce("new_root", "root")).drop("new_root", "is_pivot")
+        if not quota:
+            members = _with_overlaps(keep(_with_pivots(members, quota).drop("is_pivot")), contents, method, keep)
+        quota = max(quota, 1) * PIVOT_GROWTH
+        contested = keep(_with_pivots(members, quota))
+    return roots
+
+
+def _with_overlaps(members: DataFrame, contents: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
+    """Set ``overlap`` to the number of a member's shingles that another class has, and drop members with too few."""
+
+    def shingles(doc_id: int, root: int, text: bytes) -> Iterator[tuple]:
+        yield doc_id, root, method.shingles(token_hashes(words_of(text))).view(np.int64)
+
+    classed = members.select("doc_id", "root").distinct().join(contents, "doc_id")
+    listed = keep(map_rows(classed, shingles, "doc_id long, root long, shingles array<long>"))
+    occurrences = listed.select("doc_id", "root", F.explode("shingles").alias("shingle"))
+    crossing = occurrences.groupBy("shingle").agg(F.expr("min(root) < max(root) AS crosses")).where("crosses")
+    overlaps = lookup(occurrences, crossing, "shingle", "inner").groupBy("doc_id").agg(F.count("*").alias("overlap"))
+    bounded = members.drop("overlap").join(keep(overlaps), "doc_id")
+    return bounded.where(f"overlap + 1e-6 >= {method.similarity} * (n_words - {method.shingle - 1})")
 
 
 def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
@@ -196,13 +221,15 @@ def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pivots with the members of other classes whose lengths and sketches are close enough."""
+    """Pivots with the members of other classes whose lengths, overlaps and sketches allow a link."""
     differing = " | ".join(f"(member.{name} ^ chosen.{name})" for name in PLANES)
     shorter, longer = (f"{pick}(member.n_words, chosen.n_words)" for pick in ("least", "greatest"))
+    shingles = f"(member.n_words + chosen.n_words - {2 * (method.shingle - 1)})"
     is_candidate = F.expr(
         f"""member.bucket = chosen.bucket AND member.root != chosen.root
         AND (NOT member.is_pivot OR member.doc_id > chosen.doc_id)
         AND {shorter} + 1e-6 >= {method.similarity} * {longer}
+        AND least(member.overlap, chosen.overlap) * {1 + method.similarity} + 1e-6 >= {method.similarity} * {shingles}
         AND {COMPONENTS} - bit_count({differing}) >= {method.least_agreements}"""
     )
     pairs = members.alias("member").join(members.where("is_pivot").alias("chosen"), is_candidate)
