@@ -47,7 +47,12 @@ def find_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2048) -
     empty table stays empty.
     """
     corpus = one_row_per_id(texts(docs))
-    return annotated(corpus, _repeated_spans(corpus, length, crowd)).select(
+    return with_kept_bytes(corpus, _repeated_spans(corpus, length, crowd))
+
+
+def with_kept_bytes(corpus: DataFrame, spans: DataFrame) -> DataFrame:
+    """The result of ``find_repeated_bytes``, given the texts and a stored table of their ``maximal_spans``."""
+    return annotated(corpus, spans).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
