@@ -29,8 +29,8 @@ from mintmark.operators.joins import lookup
 
 SHARD_SUFFIXES = 1 << 18
 
-# What becomes of a run of strings: it is indexed, it repeats an identical run, or its strings are grouped one by one.
-INDEXED, COPY, SPLIT = range(3)
+# What becomes of a run of strings: it is indexed, its strings are grouped one by one, or it repeats an identical run.
+INDEXED, SPLIT, COPY = range(3)
 
 _BYTE_HASHES = odd_constants(256)
 
@@ -112,7 +112,7 @@ def _repeated_spans(corpus: DataFrame, length: int, crowd: int) -> DataFrame:
     with workspace(spark, "suffixes") as keep:
         whole = corpus.select("doc_id", F.lit(0).alias("origin"), "text")
         runs = keep(_shared_runs(whole, length, anchor_length(length), total_bytes(corpus)))
-        runs = keep(_with_fates(runs, crowd, keep))
+        runs = _with_fates(runs, crowd, keep)
         suffixes = dict(runs.groupBy("fate").sum("strings").collect())
         shards = max(math.ceil(suffixes.get(INDEXED, 0) / SHARD_SUFFIXES), 4 * task_slots(spark))
         wanted = keep(having(corpus, keep(_runs_by_document(runs.where(F.col("fate") != COPY), shards))))
@@ -143,13 +143,14 @@ def _shared_runs(passages: DataFrame, length: int, anchor: int, strings: int) ->
     return runs.selectExpr("anchor", "digest", "doc_id", "origin + start AS start", "strings")
 
 
-def _first_places(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+def _first_runs(runs: DataFrame) -> DataFrame:
+    """The first of each set of identical runs."""
+    first = F.min(F.struct("doc_id", "start", "strings")).alias("first")
+    return runs.groupBy("anchor", "digest").agg(first).select("anchor", "first.*")
 
 
 def _later_copies(runs: DataFrame) -> DataFrame:
-    firsts = _first_places(runs).select("first.*")
-    return runs.select("doc_id", "start", "strings").join(firsts, ["doc_id", "start"], "left_anti")
+    return runs.select("doc_id", "start", "strings").join(_first_runs(runs), ["doc_id", "start"], "left_anti")
 
 
 def _with_fates(runs: DataFrame, crowd: int, keep: Keep) -> DataFrame:
@@ -158,14 +159,12 @@ def _with_fates(runs: DataFrame, crowd: int, keep: Keep) -> DataFrame:
     def crowded(rows: DataFrame) -> DataFrame:
         return rows.groupBy("anchor").count().where(F.col("count") > crowd)
 
-    anchors = keep(crowded(runs))
-    calm, busy = (runs.join(anchors, "anchor", how) for how in ("left_anti", "left_semi"))
-    firsts = _first_places(busy)
-    fates = lookup(firsts, crowded(firsts), "anchor").selectExpr(
-        "first.*", f"if(count IS NULL, {INDEXED}, {SPLIT}) AS fate"
-    )
-    thinned = busy.drop("digest").join(fates, ["doc_id", "start"], "left").fillna({"fate": COPY})
-    return calm.drop("digest").withColumn("fate", F.lit(INDEXED)).unionByName(thinned)
+    marked, run = keep(runs.join(keep(crowded(runs)), "anchor", "left")), ("anchor", "doc_id", "start", "strings")
+    calm, busy = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+    firsts = _first_runs(busy)
+    verdicts = lookup(firsts, crowded(firsts), "anchor").selectExpr(*run, f"if(count IS NULL, {INDEXED}, {SPLIT})")
+    thinned = busy.selectExpr(*run, f"{COPY} AS fate").union(verdicts).groupBy(*run).agg(F.min("fate").alias("fate"))
+    return calm.selectExpr(*run, f"{INDEXED} AS fate").union(keep(thinned))
 
 
 def _runs_by_document(runs: DataFrame, shards: int) -> DataFrame:
