@@ -28,6 +28,7 @@ from mintmark.llm.tasks import bundles, map_batches, map_groups, tuples
 from mintmark.operators.joins import lookup
 
 SHARD_SUFFIXES = 1 << 18
+SHARDS_PER_TASK = 6
 
 # What becomes of a run of strings: it is indexed, its strings are grouped one by one, or it repeats an identical run.
 INDEXED, SPLIT, COPY = range(3)
@@ -114,14 +115,15 @@ def _repeated_spans(corpus: DataFrame, length: int, crowd: int) -> DataFrame:
         runs = keep(_shared_runs(whole, length, anchor_length(length), total_bytes(corpus)))
         runs = _with_fates(runs, crowd, keep)
         suffixes = dict(runs.groupBy("fate").sum("strings").collect())
-        shards = max(math.ceil(suffixes.get(INDEXED, 0) / SHARD_SUFFIXES), 4 * task_slots(spark))
-        wanted = keep(having(corpus, keep(_runs_by_document(runs.where(F.col("fate") != COPY), shards))))
+        tasks = max(math.ceil(suffixes.get(INDEXED, 0) / SHARD_SUFFIXES / SHARDS_PER_TASK), task_slots(spark))
+        listed = keep(_runs_by_document(runs.where(F.col("fate") != COPY), tasks * SHARDS_PER_TASK))
+        wanted = keep(having(corpus, listed))
 
         def index(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
             return add_passages([], rows, length)
 
-        indexed = _passages(wanted, INDEXED, length)
-        repeats = map_groups(indexed, ["shard"], ["doc_id", "origin"], index, "doc_id long, start int, stop int")
+        indexed, span = _passages(wanted, INDEXED, length), "doc_id long, start int, stop int"
+        repeats = keep(map_groups(indexed, ["shard"], ["doc_id", "origin"], index, span, tasks=tasks))
         copies = runs.where(F.col("fate") == COPY).select("doc_id", "start", "strings")
         if SPLIT in suffixes:
             crowded = keep(_passages(wanted, SPLIT, length).drop("shard"))

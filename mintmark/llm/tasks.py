@@ -79,6 +79,7 @@ def map_groups(
     function: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     schema: str,
     rows_at_once: int = ROWS_AT_ONCE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function`` with each group's key and a stream of its other columns, sorted by ``order``.
 
@@ -90,8 +91,8 @@ def map_groups(
         for key, group in groupby(stream, lambda row: row[:width]):
             yield from function(key, (row[width:] for row in group))
 
-    grouped = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_stream(grouped, run, schema, rows_at_once)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return map_stream(dealt.select(*keys, *others).sortWithinPartitions(*keys, *order), run, schema, rows_at_once)
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
