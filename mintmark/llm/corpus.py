@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mintmark.session import configure
 from mintmark.sources.files import input_path
 
-# The bitmap of ``_split`` is broadcast as at most FILTER_BITS / 64 rows of two numbers, whatever the corpus.
+# The bitmap of ``_split`` is broadcast, and takes at most 4 MB whatever the corpus.
 FILTER_BITS = 1 << 25
 
 
@@ -49,13 +49,13 @@ def _split(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may have a row in ``findings``, and those that surely have none, by a bitmap of hashed ids."""
 
     def slot(rows: DataFrame) -> tuple[Column, Column]:
-        bit = F.pmod(F.xxhash64(rows["doc_id"].cast("long")), F.lit(FILTER_BITS))
-        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+        bit = F.pmod(F.xxhash64(rows["doc_id"].cast("long")), F.lit(FILTER_BITS)) + 1
+        return F.bitmap_bucket_number(bit).alias("page"), F.bitmap_bit_position(bit).cast("int").alias("bit")
 
-    word, mask = slot(findings)
-    bitmap = F.broadcast(findings.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
-    word, mask = slot(docs)
-    marked = (word == bitmap["word"]) & (mask.bitwiseAND(bitmap["bits"]) != 0)
+    pages = findings.select(*slot(findings)).distinct().repartition("page").groupBy("page")
+    bitmap, (page, bit) = F.broadcast(pages.agg(F.bitmap_construct_agg("bit").alias("bits"))), slot(docs)
+    byte = F.conv(F.hex(F.substring(bitmap["bits"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    marked = (page == bitmap["page"]) & (F.bit_get(byte, bit % 8) == 1)
     return docs.join(bitmap, marked, "left_semi"), docs.join(bitmap, marked, "left_anti")
 
 
