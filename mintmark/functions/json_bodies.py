@@ -22,14 +22,17 @@ def _is_well_formed(body: str) -> Column:
     return F.from_json(sealed, "seal bigint", _STRICT)["seal"].eqNullSafe(seal)
 
 
-def parse_body(body: str, schema: str) -> Column:
+def parse_body(body: str, schema: str, arrays_as_text: bool = False) -> Column:
     """Parse a body with a declared schema; null unless it is exactly one well-formed JSON value of that shape.
 
     ``from_json`` passes fractional numbers through a double on their way into a string field, so they are quoted
     first and arrive digit for digit. It would also take a lone object for an array, so the body is parsed one level
-    down, as the element of a list.
+    down, as the element of a list. Where the schema takes ``arrays_as_text``, strings that begin like an array get a
+    space in front, so that they cannot pass for one.
     """
     exact = F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
+    if arrays_as_text:
+        exact = F.regexp_replace(exact, r'"(?=\[|\\u005[bB])', '" ')
     listed = F.from_json(F.concat(F.lit('{"list":['), exact, F.lit("]}")), f"list array<{schema}>", _STRICT)
     return F.when(_is_well_formed(body), F.get(listed["list"], 0))
 

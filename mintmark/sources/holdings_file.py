@@ -12,7 +12,9 @@ FIELDS = tuple(COLUMNS["portfolio_holdings"])
 HEADER = ",".join(FIELDS)
 
 _CSV_SCHEMA = ddl(dict.fromkeys((*FIELDS, "misfit"), "string"))
-_CSV_OPTIONS = {"columnNameOfCorruptRecord": "misfit", "escape": '"', "ignoreLeadingWhiteSpace": "true"}
+_CSV_OPTIONS = {"columnNameOfCorruptRecord": "misfit", "escape": '"'}
+# Spaces before a field would hide its opening quote from the CSV reader, whose own option for that also strips tabs.
+_INDENTED_FIELD = r'\G(?: ++(?="))?((?:"[^"]*+")*+[^,]*+,?)'
 
 _FIRST_FAULT = """
     CASE WHEN misfit IS NOT NULL THEN 'wrong_field_count'
@@ -30,7 +32,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     nothing says which of them was meant.
     """
     records = lines.where(f"line_text NOT IN ('', '{HEADER}')")
-    fields = records.withColumn("record", F.from_csv("line_text", _CSV_SCHEMA, _CSV_OPTIONS)).selectExpr(
+    unindented = F.regexp_replace("line_text", _INDENTED_FIELD, "$1")
+    fields = records.withColumn("record", F.from_csv(unindented, _CSV_SCHEMA, _CSV_OPTIONS)).selectExpr(
         "line_no", "line_text", "record.misfit", *(f"nullif(trim(record.{name}), '') AS {name}" for name in FIELDS)
     )
     typed = fields.withColumns(

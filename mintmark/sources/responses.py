@@ -29,6 +29,7 @@ class BodyShape:
 
     fields: dict[str, str]
     is_array: bool
+    arrays_as_text: bool = False
 
     @property
     def schema(self) -> str:
@@ -40,7 +41,7 @@ class BodyShape:
 # Decimals are declared as text and converted one by one, so that a bad number spoils no other field.
 MARKET_BODY = BodyShape({name: "string" if kind == STORED else kind for name, kind in MARKET_FIELDS.items()}, True)
 # A point stays JSON text such as [1709337600000,"0.5"], which still shows whether its time was sent as an integer.
-CHART_BODY = BodyShape(dict.fromkeys(SERIES, "array<string>"), False)
+CHART_BODY = BodyShape(dict.fromkeys(SERIES, "array<string>"), False, arrays_as_text=True)
 FX_BODY = BodyShape(dict.fromkeys(("date", "base", "quote", "rate"), "string"), True)
 
 
@@ -55,7 +56,8 @@ def judge(responses: DataFrame, shape: BodyShape, completed_loads: DataFrame | N
     else:
         marked = responses.join(completed_loads.selectExpr("load_id", "true AS is_completed"), "load_id", "left")
     misshapen = "payload IS NULL" + (" OR exists(payload, item -> item IS NULL)" if shape.is_array else "")
-    payload = F.when(F.expr("http_status = 200 AND is_completed IS NOT TRUE"), parse_body("body", shape.schema))
+    is_wanted = F.expr("http_status = 200 AND is_completed IS NOT TRUE")
+    payload = F.when(is_wanted, parse_body("body", shape.schema, shape.arrays_as_text))
     parsed = marked.repartition("response_id").withColumn("payload", payload)
     return parsed.selectExpr(
         *responses.columns,

@@ -159,3 +159,18 @@ def test_a_stopped_compaction_loses_nothing_and_can_be_repeated(spark, warehouse
         compaction.compact_history(warehouse)
         assert rows_of(warehouse.read_base(compaction.HISTORY), "price_usd") == [(2,)]
         assert rows_of(warehouse.table("quarantine", "unfinished_price_rows").read(), "price_usd") == [(3,)]
+
+
+def test_a_string_that_looks_like_a_point_is_skipped(spark):
+    # The body is made up, with points that are quoted on purpose.
+    body = r'{"prices":["[1,2]", "\u005b2,2]", [3,"4"]]}'
+    judged = responses.judge(frame(spark, "chart_responses", [response(1, body)]), responses.CHART_BODY)
+    assert rows_of(responses.price_rows(judged), "price_ts_ms", "price_usd") == [(3, 4)]
+
+
+def test_only_spaces_are_trimmed_from_the_fields_of_the_portfolio_file(spark):
+    texts = ["1,\tabc,1,,1", "\t2,abc,1,,1", ' 3 ,  "a, ""b""" , 1, ,1']
+    lines = frame(spark, "holdings_csv_lines", [{"line_no": n, "line_text": text} for n, text in enumerate(texts)])
+    assert rows_of(holdings_file.judge_lines(lines), "line_no", "coin_id", "reason") == [
+        (0, "\tabc", None), (1, "abc", "bad_holding_id"), (2, 'a, "b"', None)
+    ]
