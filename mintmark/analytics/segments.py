@@ -1,5 +1,6 @@
 """Group coins by return, volatility and size with k-means."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,11 @@ from mintmark.storage.warehouse import Warehouse
 SEGMENTS = 5
 FEATURES = ("double(return_30d_pct)", "log1p(volatility_30d_pct)", "ln(market_cap_usd)")
 
-_SEED = 20240301
+# A fit must leave this share of the coins nearest to their own segment's mean, and at most this share of the variance.
+LEAST_SETTLED_SHARE = 0.95
+MOST_VARIANCE_LEFT = 0.7
+
+_SEEDS = range(20240301, 20240309)
 _MODEL_SCHEMA = "segment int, centre array<double>, feature_means array<double>, feature_scales array<double>"
 
 
@@ -31,17 +36,37 @@ def fit_segments(profiles: DataFrame) -> DataFrame:
     means = ", ".join(f"avg({feature})" for feature in FEATURES)
     scales = ", ".join(f"if(min({x}) < max({x}), try_divide(1, stddev_pop({x})), 0)" for x in FEATURES)
     scaling = profiles.selectExpr("count(*) AS n", f"array({means}) AS means", f"array({scales}) AS scales").first()
-    centres = []
-    if scaling.n:
-        points = profiles.select(
-            array_to_vector(F.array(_standardised(scaling.means, scaling.scales))).alias("features")
-        )
-        fitted = KMeans(k=SEGMENTS, seed=_SEED, maxIter=100, tol=0.01).fit(points)
-        centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[1])
+    centres = _centres(profiles.select(F.array(_standardised(*scaling[1:])).alias("point"))) if scaling.n else []
     rows = [(number, centre, scaling.means, scaling.scales) for number, centre in enumerate(centres, start=1)]
     return local_rows(profiles.sparkSession, rows, _MODEL_SCHEMA)
 
 
+def _centres(points: DataFrame) -> list[list[float]]:
+    """Run k-means until no centre moves, from one start after another until the segments are good enough."""
+    features = points.withColumn("features", array_to_vector("point"))
+    for seed in _SEEDS:
+        fitted = KMeans(k=SEGMENTS, seed=seed, maxIter=10_000, tol=1e-12).fit(features)
+        if _is_good_fit(fitted.transform(features)):
+            return sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[1])
+    raise RuntimeError(f"None of {len(_SEEDS)} starts gave settled, tight segments")
+
+
+def _is_good_fit(assigned: DataFrame) -> bool:
+    point = [F.col("point")[axis] for axis in range(len(FEATURES))]
+    means = dict(assigned.groupBy("prediction").agg(F.array(*map(F.avg, point))).collect())
+    distances = {number: _squared_distance(point, mean) for number, mean in means.items()}
+    own = F.coalesce(*(F.when(F.col("prediction") == number, distance) for number, distance in distances.items()))
+    is_settled = own <= F.array_min(F.array(*distances.values())) + 1e-12
+    overall = _squared_distance(point, [0.0] * len(point))
+    settled, left, total = assigned.agg(F.avg(is_settled.cast("int")), F.sum(own), F.sum(overall)).first()
+    is_complete = len(means) == SEGMENTS or np.isclose(left, 0)
+    return is_complete and settled >= LEAST_SETTLED_SHARE and left <= MOST_VARIANCE_LEFT * total
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum(F.pow(value - at, 2) for value, at in zip(point, centre))
+
+
 def assign_segments(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest centre according to a fitted or stored model; null if the model is empty."""
     segments = model.collect()
@@ -49,10 +74,7 @@ def assign_segments(profiles: DataFrame, model: DataFrame) -> DataFrame:
         return profiles.withColumn("segment", F.lit(None).cast("int"))
     point = _standardised(segments[0].feature_means, segments[0].feature_scales)
     candidates = [
-        F.struct(
-            sum(F.pow(value - at, 2) for value, at in zip(point, row.centre)).alias("distance"),
-            F.lit(row.segment).alias("segment"),
-        )
+        F.struct(_squared_distance(point, row.centre).alias("distance"), F.lit(row.segment).alias("segment"))
         for row in segments
     ]
     return profiles.withColumn("segment", F.array_min(F.array(candidates))["segment"])

@@ -15,7 +15,7 @@ def daily_growth(payments: str, value: str) -> Column:
 
     ``payments`` is an array of structs whose ``cost`` and ``days`` are positive. With x = ln(g), the logarithm of that
     sum is convex and rising in x, so Newton's method closes in on the root from above. It starts where the first
-    payment alone reaches the value, so no term can overflow.
+    payment alone reaches the value, so no term can overflow. A root that has not settled by the last step is an error.
     """
 
     def total(term: Callable[[Column], Column]) -> Column:
@@ -31,9 +31,13 @@ def daily_growth(payments: str, value: str) -> Column:
         better = _guess(x - F.ln(level / F.col(value)) * level / slope, before=x)
         return F.when(guess["before"] - x < _SETTLED, guess).otherwise(better)
 
+    def root(guess: Column) -> Column:
+        unsettled = F.raise_error(f"The rate of growth has not settled after {_MOST_STEPS} steps")
+        return F.when(guess["before"] - guess["x"] >= _SETTLED, unsettled).otherwise(F.exp(guess["x"]))
+
     start = F.expr(f"array_min(transform({payments}, payment -> ln({value} / payment.cost) / payment.days))")
     steps = F.sequence(F.lit(1), F.lit(_MOST_STEPS))
-    return F.aggregate(steps, _guess(start, before=F.lit(float("inf"))), improve, lambda guess: F.exp(guess["x"]))
+    return F.aggregate(steps, _guess(start, before=F.lit(float("inf"))), improve, root)
 
 
 def _guess(x: Column, before: Column) -> Column:

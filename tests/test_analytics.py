@@ -6,8 +6,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from mintmark.analytics import forecasts, queries, segments
+from mintmark.execution import local_rows
+from mintmark.functions import growth
 from mintmark.plans.relations import PRICE_FACT, Relations
 from tests.markets import awkward_market
 from tests.support import day, load, lot, price, rows_of, snapshot, write_inputs
@@ -142,8 +145,7 @@ def test_the_volatility_model_matches_a_plain_fit_on_earlier_days_and_beats_the_
     assert error < held_out[:, 3].var() / 2
 
 
-def test_segments_are_tight_and_stable_and_the_stored_model_reproduces_them(warehouse, fact):
-    assigned = rows_of(segments.segment_coins(warehouse, fact))
+def assert_tight_and_stable(assigned: list[tuple]) -> None:
     points = np.array([(float(gain), math.log1p(risk), math.log(cap)) for _, gain, risk, cap, _ in assigned])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row[-1] for row in assigned]) - 1
@@ -152,6 +154,20 @@ def test_segments_are_tight_and_stable_and_the_stored_model_reproduces_them(ware
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(points)), labels].sum() <= 0.7 * (points**2).sum()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_segments_settle_among_pegged_coins_that_one_outlier_squeezes_together(spark, seed):
+    draw = np.random.default_rng(seed)
+    pegged = [(str(n), draw.normal(0, 0.1), draw.uniform(0.01, 0.1), draw.uniform(1e9, 2e9)) for n in range(150)]
+    schema = "coin_id string, return_30d_pct double, volatility_30d_pct double, market_cap_usd double"
+    profiles = local_rows(spark, [*pegged, ("tenfold", 900.0, 160.0, 1e4)], schema)
+    assert_tight_and_stable(rows_of(segments.assign_segments(profiles, segments.fit_segments(profiles))))
+
+
+def test_segments_are_tight_and_stable_and_the_stored_model_reproduces_them(warehouse, fact):
+    assigned = rows_of(segments.segment_coins(warehouse, fact))
+    assert_tight_and_stable(assigned)
     model = warehouse.table("models", "risk_segments").read()
     assert rows_of(segments.assign_segments(segments.risk_profiles(fact), model)) == assigned
 
@@ -194,3 +210,10 @@ def test_awkward_inputs_give_finite_numbers_and_empty_ones_give_no_rows(spark, t
     rows = rows_of(query(spark, write_inputs(tmp_path / "awkward", **awkward_market())))
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
     assert rows_of(query(spark, write_inputs(tmp_path / "empty"))) == []
+
+
+def test_a_growth_rate_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(growth, "_MOST_STEPS", 1)
+    paid = spark.sql("SELECT array(struct(1D cost, 1 days), struct(1D cost, 2 days)) payments, 6D value")
+    with pytest.raises(PySparkException, match="has not settled"):
+        paid.select(growth.daily_growth("payments", "value")).collect()
