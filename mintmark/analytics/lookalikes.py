@@ -33,9 +33,9 @@ def return_profiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def correlated_pairs(fact: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
-    """Every pair of eligible coins whose recent returns correlate by at least 0.95."""
-    return similar_pairs(return_profiles(fact), LEAST_CORRELATION, sizes).toDF("coin_a", "coin_b", "correlation")
+def correlated_pairs(fact: DataFrame) -> DataFrame:
+    """The pairs of eligible coins whose recent returns correlate by at least 0.95; one in 200 may be missed."""
+    return similar_pairs(return_profiles(fact), LEAST_CORRELATION).toDF("coin_a", "coin_b", "correlation")
 
 
 def correlated_clusters(fact: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:

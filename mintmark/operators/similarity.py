@@ -1,66 +1,143 @@
-"""An exact similarity self-join of unit vectors that does not compare all pairs.
+"""Similarity self-joins of unit vectors that compare few of all pairs, and move vectors only for the last check.
 
-Space is cut into cells by orthogonal planes through the vectors' mean, one plane more each time the number of vectors
-doubles. A vector is a resident of its own cell and a visitor of the cells near it, and only visitors and residents of
-the same cell are compared.
+``similar_pairs`` is approximate. Random planes give each vector bands of sign bits (Charikar, 2002); ids that share a
+band and have close signatures are candidates.
 
-No pair is missed. If x and y lie on different sides of the planes S, at distances x_i and y_i from them, then
-|x - y|^2 >= sum over S of (x_i + y_i)^2 >= sum of x_i^2 + sum of y_i^2. So for a pair within distance d, one of the
-two sums is at most d^2 / 2, and it is enough that each vector visits the cells within d / sqrt(2) of it.
-
-A crowded cell is cut into tiles of bounded size, each compared by matrix products in a task of its own.
+``spanning_links`` is exact. Space is cut into cells along its most varied axes. A vector is a resident of its own cell
+and a visitor of the cells near it, and only visitors and residents of the same cell are compared. If x and y lie on
+different sides of the cuts S, at distances x_i and y_i from them, then |x - y|^2 >= sum over S of (x_i + y_i)^2 >= sum
+of x_i^2 + sum of y_i^2. So for a pair within distance d one of the two sums is at most d^2 / 2, and it is enough that
+each vector visits the cells within d / sqrt(2) of it. The shuffle makes only the first few cuts, and carries 16-bit
+coordinates; tasks make the finer cuts, which then cost no copies.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mintmark.execution import materialize, task_slots
 from mintmark.operators import tiles
+from mintmark.operators.joins import lookup, spread_join
 
 # The only Python that runs on executors travels with its tasks, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(tiles)
 
+# The chance that a pair right at the threshold shares no band. Closer pairs are missed far less often.
+MISS_RATE = 0.005
+BUCKET_SIZE = 8
+SIGNATURE_WORDS = 4
+
 _PLANE_SEED = 20240301
-_ROUNDING_MARGIN = 1e-9
+_CODE_SCALE = 32000
 
 
 @dataclass(frozen=True)
 class Sizes:
     """How many vectors a cell aims at, and how many residents and visitors a tile takes. No result depends on them."""
 
-    cell: int = 4096
-    tile_residents: int = 8192
-    tile_visitors: int = 32768
+    cell: int = 1 << 16
+    tile_residents: int = 1 << 17
+    tile_visitors: int = 1 << 17
 
 
-def similar_pairs(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes()) -> DataFrame:
-    """Every pair ``a`` < ``b`` of ids whose vectors have a ``cosine`` of at least ``least_cosine``.
+def similar_pairs(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """Nearly all pairs ``a`` < ``b`` of ids whose vectors have a ``cosine`` of ``least_cosine`` or more; no others.
 
-    ``vectors`` has a unique string ``id`` and a ``vector`` of doubles with length 1.
+    ``vectors`` has a unique string ``id`` and a ``vector`` of doubles with length 1. Identical vectors enter the search
+    as one, and their pairs are always found.
+    """
+    vectors = materialize(vectors, "vectors")
+    originals = vectors.groupBy("vector").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
+    originals = materialize(originals, "vectors")
+    links = _verified(candidate_pairs(originals, least_cosine), originals, least_cosine)
+    links = materialize(links.union(originals.where("copies > 1").selectExpr("id", "id", "1D")), "links")
+    members = lookup(vectors, originals.selectExpr("vector", "id AS original"), "vector")
+    ones = links.join(members.selectExpr("original AS a", "id AS one"), "a")
+    pairs = spread_join(materialize(ones, "links"), members.selectExpr("original AS b", "id AS other"), "b")
+    in_order = ("least(one, other) AS a", "greatest(one, other) AS b")
+    return pairs.where("a != b OR one < other").selectExpr(*in_order, "cosine")
+
+
+def candidate_pairs(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """The pairs of ids that share a band and whose signatures differ in few enough bits.
+
+    A band has one bit more each time the number of vectors doubles, and there are as many bands as ``MISS_RATE`` needs.
     """
-    found = _in_tiles(
-        vectors, least_cosine, sizes, tiles.pair_finder(least_cosine), "a string, b string, cosine double"
+    count, size = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
+    differs, signature_bits = math.acos(least_cosine) / math.pi, 64 * SIGNATURE_WORDS
+    band_bits = max(4, (count // BUCKET_SIZE).bit_length())
+    bands = math.ceil(-math.log(MISS_RATE) / (1 - differs) ** band_bits)
+    normals = np.random.default_rng(_PLANE_SEED).normal(size=(size, signature_bits + bands * band_bits))
+    signed = vectors.select("id", "vector").mapInArrow(
+        tiles.signer(normals, SIGNATURE_WORDS, band_bits), "id string, signature array<long>, bands array<long>"
     )
-    return found.groupBy("a", "b").agg(F.expr("least(max(cosine), 1) AS cosine"))
+    banded = materialize(signed, "signatures").selectExpr("id", "signature", "posexplode(bands) AS (band, bits)")
+
+    def side(name: str) -> DataFrame:
+        words = (f"signature[{word}] AS {name}{word}" for word in range(SIGNATURE_WORDS))
+        return banded.selectExpr(f"bits * {bands} + band AS bucket", f"id AS {name}", *words)
+
+    distance = " + ".join(f"bit_count(a{word} ^ b{word})" for word in range(SIGNATURE_WORDS))
+    most = signature_bits * differs + 4 * math.sqrt(signature_bits * differs * (1 - differs))
+    return side("a").join(side("b"), "bucket").where(f"{distance} <= {int(most)} AND a < b").select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, vectors: DataFrame, least_cosine: float) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(vectors.selectExpr(f"id AS {end}", f"vector AS vector_{end}"), end)
+    product = "aggregate(zip_with(vector_a, vector_b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    return pairs.selectExpr("a", "b", f"least({product}, 1) AS cosine").where(F.col("cosine") >= least_cosine)
 
 
 def spanning_links(vectors: DataFrame, least_cosine: float, sizes: Sizes = Sizes()) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the ids that ``similar_pairs`` connects, at most one per id and tile.
+    """Links ``a``, ``b`` that connect exactly the ids that chains of pairs with ``least_cosine`` or more connect.
 
     A family of n look-alikes has n^2 / 2 pairs. Joining them up inside each tile keeps those pairs out of any shuffle.
+    Whole vectors are fetched only for the pairs that rounded coordinates cannot decide.
+    """
+    vectors = materialize(vectors, "vectors")
+    by_axis = vectors.selectExpr("posexplode(vector) AS (axis, x)").groupBy("axis")
+    axes = by_axis.agg(F.expr("avg(x) AS mean"), F.expr("var_pop(x) AS spread"), F.expr("count(*) AS total")).collect()
+    axes.sort(key=lambda axis: (-axis.spread, axis.axis))
+    if not axes:
+        return vectors.selectExpr("id AS a", "id AS b")
+    cuts = [axis.mean * _CODE_SCALE for axis in axes[: max(1, (axes[0].total // sizes.cell).bit_length())]]
+    code = ", ".join(f"smallint(rint(vector[{axis.axis}] * {_CODE_SCALE}))" for axis in axes)
+    # Rounding moves each coordinate of either point by at most a half.
+    radius, margin = math.sqrt(2 - 2 * least_cosine) * _CODE_SCALE, math.sqrt(len(axes)) + 0.01
+    visits = _visits(vectors.selectExpr("id", f"array({code}) AS code"), cuts, radius + margin)
+    found = _tiles(visits, sizes).applyInArrow(
+        tiles.link_finder(radius, margin, len(cuts)), "a string, b string, is_sure boolean"
+    )
+    found = materialize(found, "links")
+    confirmed = _verified(found.where("NOT is_sure"), vectors, least_cosine)
+    return found.where("is_sure").select("a", "b").union(confirmed.drop("cosine"))
+
+
+def _visits(points: DataFrame, cuts: list[float], radius: float) -> DataFrame:
+    """One row per point and ``cell`` within its reach, a bit pattern of sides; ``is_home`` marks its own cell.
+
+    The cuts are taken in turn. At each, a visit stays on its side, and also crosses if it has enough reach left.
     """
-    return _in_tiles(vectors, least_cosine, sizes, tiles.link_finder(least_cosine), "a string, b string")
+    visits = points.selectExpr("*", "0L AS cell", f"{radius**2 / 2:.17e} AS reach", "true AS is_home")
+    for axis, level in enumerate(cuts):
+        offset = f"(code[{axis}] - ({level:.17e}))"
+        choices = f"explode(if({offset} * {offset} <= reach, array(false, true), array(false))) AS crosses"
+        visits = visits.selectExpr("*", choices).selectExpr(
+            *points.columns,
+            f"cell * 2 + int(({offset} > 0) != crosses) AS cell",
+            f"if(crosses, reach - {offset} * {offset}, reach) AS reach",
+            "is_home AND NOT crosses AS is_home",
+        )
+    return visits.drop("reach")
 
 
-def _in_tiles(vectors: DataFrame, least_cosine: float, sizes: Sizes, work: Callable, schema: str) -> DataFrame:
-    """Apply ``work`` to every tile: one block of a cell's residents together with one block of its visitors."""
-    visits = _visits(materialize(vectors, "vectors"), least_cosine, sizes.cell)
+def _tiles(visits: DataFrame, sizes: Sizes) -> GroupedData:
+    """Group visits into tiles of bounded size: one block of a cell's residents with one block of its visitors."""
     crowds = visits.groupBy("cell").agg(
         F.expr(f"ceil(count_if(is_home) / {sizes.tile_residents}) AS resident_blocks"),
         F.expr(f"ceil(count(*) / {sizes.tile_visitors}) AS visitor_blocks"),
@@ -80,48 +157,8 @@ def _in_tiles(vectors: DataFrame, least_cosine: float, sizes: Sizes, work: Calla
             "if(is_resident, other, own) AS visitor_block",
             "is_resident",
             "id",
-            "vector",
+            "code",
         )
-        .repartition(task_slots(vectors.sparkSession), *tile)
+        .repartition(task_slots(visits.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(work, schema)
     )
-
-
-def _visits(vectors: DataFrame, least_cosine: float, cell_size: int) -> DataFrame:
-    """One row per vector and ``cell`` within its reach, a bit pattern of sides; ``is_home`` marks its own cell.
-
-    The planes are taken in turn. At each, a visit stays on its side, and also crosses if it has enough reach left.
-    """
-    squared_reach = 1 - least_cosine + _ROUNDING_MARGIN
-    planes = _planes(vectors, cell_size)
-    offsets = (f"{_signed_distance(*plane)} AS offset_{number}" for number, plane in enumerate(planes))
-    visits = vectors.selectExpr("*", *offsets, "0L AS cell", f"{squared_reach:.17e} AS reach", "true AS is_home")
-    for number in range(len(planes)):
-        offset = f"offset_{number}"
-        choices = f"explode(if({offset} * {offset} <= reach, array(false, true), array(false))) AS crosses"
-        visits = visits.selectExpr("*", choices).selectExpr(
-            f"* EXCEPT (cell, reach, is_home, crosses, {offset})",
-            f"cell * 2 + int(({offset} > 0) != crosses) AS cell",
-            f"if(crosses, reach - {offset} * {offset}, reach) AS reach",
-            "is_home AND NOT crosses AS is_home",
-        )
-    return visits.drop("reach")
-
-
-def _signed_distance(normal: np.ndarray, level: float) -> str:
-    """SQL for how far ``vector`` lies above a plane."""
-    weights = ", ".join(f"{weight:.17e}" for weight in normal)
-    terms = f"zip_with(vector, array({weights}), (x, weight) -> x * weight)"
-    return f"aggregate({terms}, {-level:.17e}, (total, term) -> total + term)"
-
-
-def _planes(vectors: DataFrame, cell_size: int) -> list[tuple[np.ndarray, float]]:
-    """Orthogonal planes through the vectors' mean, each as its unit normal and its distance from the origin."""
-    axes = sorted(vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(F.avg("col"), F.count("*")).collect())
-    if not axes:
-        return []
-    _, centre, (count, *_) = zip(*axes)
-    needed = min(max(math.ceil(math.log2(count / cell_size)), 1), len(centre))
-    normals, _ = np.linalg.qr(np.random.default_rng(_PLANE_SEED).normal(size=(len(centre), needed)))
-    return [(normal, normal @ centre) for normal in normals.T]

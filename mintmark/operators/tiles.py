@@ -1,4 +1,4 @@
-"""What a task of the similarity join does with one tile of vectors. This module imports nothing else of the package."""
+"""The numpy work of the similarity joins. This module imports nothing else of the package."""
 
 from collections.abc import Callable, Iterator
 
@@ -9,54 +9,73 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 _PRODUCTS_PER_STEP = 1 << 20
+_LEAF_RESIDENTS = 64
 
 
-def pair_finder(least_cosine: float) -> Callable[[Batches], Batches]:
-    """A tile function that gives the similar pairs of a visitor and a resident, lesser id first, with their cosine."""
+def signer(normals: np.ndarray, signature_words: int, band_bits: int) -> Callable[[Batches], Batches]:
+    """A batch function that gives a vector's sides of the planes: first a ``signature``, then the ``bands``."""
 
-    def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(batches)
-        for visitors, cosines in tile.cosines():
-            rows, columns = np.nonzero(cosines >= least_cosine)
-            one, other = visitors[rows], tile.residents[columns]
-            ends = tile.ids.take(np.minimum(one, other)), tile.ids.take(np.maximum(one, other))
-            yield pa.record_batch([*ends, pa.array(cosines[rows, columns])], ["a", "b", "cosine"]).filter(one != other)
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = _matrix(batch["vector"]) @ normals > 0
+            signatures = np.packbits(sides[:, : 64 * signature_words], axis=1).view(np.int64)
+            bands = sides[:, 64 * signature_words :].reshape(len(batch), -1, band_bits) @ (1 << np.arange(band_bits))
+            yield pa.record_batch([batch["id"], list(signatures), list(bands)], ["id", "signature", "bands"])
 
-    return find_pairs
+    return sign
 
 
-def link_finder(least_cosine: float) -> Callable[[Batches], Batches]:
-    """A tile function that links each id to the least one that the tile's similar pairs connect it to."""
+def link_finder(radius: float, margin: float, first_axis: int) -> Callable[[Batches], Batches]:
+    """A tile function for points whose distances are only known to within ``margin``.
+
+    It links each id to the least one that pairs surely within ``radius`` connect it to. Pairs that may be within it and
+    are not connected anyway follow, with ``is_sure`` false.
+    """
 
     def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(batches)
-        root = np.arange(len(tile.ids))
-        for visitors, cosines in tile.cosines():
-            _join_roots(root, visitors, tile.residents, cosines >= least_cosine)
-        (linked,) = np.nonzero(root != np.arange(len(root)))
-        yield pa.record_batch([tile.ids.take(linked), tile.ids.take(root[linked])], ["a", "b"])
+        rows = pa.concat_batches(list(batches))
+        ids = rows["id"].unique().sort()
+        members, is_resident = pc.index_in(rows["id"], ids).to_numpy(), np.asarray(rows["is_resident"])
+        points = np.empty((len(ids), len(rows["code"][0])))
+        points[members] = _matrix(rows["code"])
+        halves, root, doubtful = np.square(points).sum(axis=1) / 2, np.arange(len(ids)), [np.empty((2, 0), int)]
+        sides = members[~is_resident], members[is_resident]
+        for visitors, residents in blocks(points, *sides, radius + margin, first_axis):
+            gaps = halves[visitors, None] + halves[residents] - points[visitors] @ points[residents].T
+            near, sure = gaps <= (radius + margin) ** 2 / 2, gaps <= max(radius - margin, 0) ** 2 / 2 - 1e-6
+            one, other = np.nonzero(near & ~sure)
+            doubtful.append(np.array([visitors[one], residents[other]]))
+            _join_roots(root, visitors, residents, sure & (root[visitors, None] != root[residents]))
+        (linked,), unsure = np.nonzero(root != np.arange(len(root))), np.hstack(doubtful)
+        one, other = np.hstack([[linked, root[linked]], unsure[:, root[unsure[0]] != root[unsure[1]]]])
+        yield pa.record_batch({"a": ids.take(one), "b": ids.take(other), "is_sure": np.arange(len(one)) < len(linked)})
 
     return find_links
 
 
-class _Tile:
-    """The vectors of one tile. Residents and visitors are given as positions in ``ids``, its distinct ids in order."""
-
-    def __init__(self, batches: Iterator[pa.RecordBatch]):
-        rows = pa.concat_batches(list(batches))
-        self.ids = rows["id"].unique().sort()
-        members = pc.index_in(rows["id"], self.ids).to_numpy()
-        vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-        is_resident = rows["is_resident"].to_numpy(zero_copy_only=False)
-        self.residents, self._resident_vectors = members[is_resident], vectors[is_resident]
-        self._visitors, self._visitor_vectors = members[~is_resident], vectors[~is_resident]
-
-    def cosines(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few visitors at a time, with their cosines to all residents."""
-        step = max(1, _PRODUCTS_PER_STEP // max(1, len(self.residents)))
-        for start in range(0, len(self._visitors), step):
-            chunk = slice(start, start + step)
-            yield self._visitors[chunk], self._visitor_vectors[chunk] @ self._resident_vectors.T
+def blocks(
+    points: np.ndarray, visitors: np.ndarray, residents: np.ndarray, radius: float, first_axis: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Go on halving the residents, axis by axis, and yield each small block with the visitors that can reach it."""
+    pending = [(visitors, np.zeros(len(visitors)), residents, first_axis)]
+    while pending:
+        visitors, spent, residents, axis = pending.pop()
+        if not len(visitors) or not len(residents):
+            continue
+        if len(residents) <= _LEAF_RESIDENTS or axis == points.shape[1]:
+            step = max(1, _PRODUCTS_PER_STEP // len(residents))
+            yield from ((visitors[first : first + step], residents) for first in range(0, len(visitors), step))
+            continue
+        level = np.median(points[residents, axis])
+        offsets, is_above = points[visitors, axis] - level, points[residents, axis] > level
+        for side in (False, True):
+            cost = spent + np.square(offsets) * ((offsets > 0) != side)
+            reaches = cost <= radius**2 / 2
+            pending.append((visitors[reaches], cost[reaches], residents[is_above == side], axis + 1))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _join_roots(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:

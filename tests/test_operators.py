@@ -168,16 +168,31 @@ def points(spark):
     return local_rows(spark, list(zip(ids, matrix.tolist())), "id string, vector array<double>"), pairs
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), TINY_TILES], ids=["few cells", "many cells and tiles"])
-def test_the_similarity_join_misses_no_pair(points, sizes):
+def test_the_similarity_join_finds_nearly_all_pairs_at_the_threshold_and_no_other(points):
     vectors, expected = points
-    found = rows_of(similar_pairs(vectors, 0.95, sizes))
-    assert [row[:2] for row in found] == sorted(expected)
-    np.testing.assert_allclose([row[2] for row in found], [expected[row[:2]] for row in found])
+    found = {(a, b): cosine for a, b, cosine in similar_pairs(vectors, 0.95).collect()}
+    assert found.keys() <= expected.keys()
+    borderline = [pair for pair, cosine in expected.items() if cosine < 0.955]
+    assert len(borderline) > 50 and np.mean([pair in found for pair in borderline]) > 0.97
+    np.testing.assert_allclose(list(found.values()), [expected[pair] for pair in found])
+
+
+def test_identical_vectors_are_searched_once_and_paired_in_full(spark):
+    rows = [*((name, [1.0, 0.0]) for name in "ace"), *((name, [0.96, 0.28]) for name in "bd"), ("f", [0.0, 1.0])]
+    found = rows_of(similar_pairs(local_rows(spark, rows, "id string, vector array<double>"), 0.95), "a", "b")
+    assert found == [(a, b) for a in "abcde" for b in "abcde" if a < b]
 
 
-def test_spanning_links_connect_what_the_pairs_connect_with_far_fewer_rows(points):
+@pytest.mark.parametrize("sizes", [Sizes(), TINY_TILES], ids=["few cells", "many cells and tiles"])
+def test_spanning_links_connect_what_the_pairs_connect_with_far_fewer_rows(points, sizes):
     vectors, pairs = points
-    links = rows_of(spanning_links(vectors, 0.95, TINY_TILES))
+    links = rows_of(spanning_links(vectors, 0.95, sizes))
     assert least_connected(links) == least_connected(pairs)
     assert len(links) < len(pairs) / 5
+
+
+def test_links_are_exact_where_rounded_coordinates_cannot_tell(spark):
+    angles = {"a": 0, "b": np.arccos(0.95 + 1e-9), "c": -np.arccos(0.95 - 1e-9)}
+    rows = [(name, [float(np.cos(angle)), float(np.sin(angle))]) for name, angle in angles.items()]
+    links = spanning_links(local_rows(spark, rows, "id string, vector array<double>"), 0.95)
+    assert least_connected(rows_of(links)) == {"b": "a"}
