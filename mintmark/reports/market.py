@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.money import STORED, in_billions, in_millions, percent_of, rounded
+from mintmark.models.dimensions import price_spans
 from mintmark.operators.basics import at_latest
-from mintmark.plans.relations import SNAPSHOT_FACT, Relations
+from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
 from mintmark.settings import BASE_CURRENCY
 
 BREADTH_DAYS = 30
@@ -78,7 +79,7 @@ def momentum_tiers(gold: Relations) -> DataFrame:
 def return_ranking(gold: Relations) -> DataFrame:
     """All coins by their unrounded 30-day return, best first, with the days since each was first priced."""
     coins = _in_currency(gold["mart_coin_performance"])
-    aged = coins.join(gold["dim_coin"].select("coin_id", "first_price_date"), "coin_id", "left").selectExpr(
+    aged = coins.join(price_spans(gold[PRICE_FACT]), "coin_id", "left").selectExpr(
         "coin_id",
         "symbol",
         "latest_price_usd",
