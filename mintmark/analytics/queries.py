@@ -1,4 +1,7 @@
-"""The analyses, ready to run on an input folder or on a built warehouse, neither of which they change."""
+"""The analyses, ready to run on an input folder or on a built warehouse.
+
+Only fitted models are stored: in the warehouse ``target`` if one is given, and otherwise as ``output_warehouse`` says.
+"""
 
 from datetime import date
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintmark.analytics import anomalies, coins, forecasts, holdings, lookalikes, market, segments, watchlist
 from mintmark.execution import materialize
-from mintmark.plans.build import scratch_warehouse
+from mintmark.plans.build import output_warehouse
 from mintmark.plans.incremental import recent_price_fact
 from mintmark.plans.relations import PRICE_FACT, RATE_FACT, Relations
 
@@ -125,14 +128,16 @@ def price_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.price_trends(relations["stg_coin_prices_daily"], relations.as_of)
 
 
-def volatility_forecast(spark: SparkSession, folder: str, split: date = DEFAULT_SPLIT) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, folder: str, split: date = DEFAULT_SPLIT, target: str | None = None
+) -> DataFrame:
     """Next week's volatility as one model over all coins predicts it, next to what happened."""
-    return forecasts.backtest_volatility(scratch_warehouse(spark), _fact(spark, folder), split)
+    return forecasts.backtest_volatility(output_warehouse(spark, folder, target), _fact(spark, folder), split)
 
 
-def coin_risk_segments(spark: SparkSession, folder: str) -> DataFrame:
+def coin_risk_segments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each coin's segment among five learned groups of similar return, volatility and size."""
-    return segments.segment_coins(scratch_warehouse(spark), _fact(spark, folder))
+    return segments.segment_coins(output_warehouse(spark, folder, target), _fact(spark, folder))
 
 
 def price_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:

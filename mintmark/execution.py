@@ -31,6 +31,17 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed with all that is in it when the ``with`` block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files, path = file_system(spark, folder)
+        files.delete(path(folder), True)
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables last only as long as the ``with`` block.
@@ -38,15 +49,13 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     Inside the block, shuffle files are released as soon as their query ends. So a job of many steps needs disk for its
     largest step, not for all of them.
     """
-    folder, numbers = scratch_folder(spark, label), count()
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    before, numbers = spark.conf.get(_RELEASE_SHUFFLES), count()
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+        with temporary_folder(spark, label) as folder:
+            yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-        files, path = file_system(spark, folder)
-        files.delete(path(folder), True)
 
 
 @contextmanager

@@ -41,6 +41,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(keyed, F.expr(f"{key} <=> _key"), how).drop("_key")
 
 
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``keys``, in which null equals null."""
+    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), how)
+
+
 def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:
     """Inner equi-join in which one key may hold most ``crowded`` rows and each of them meets a whole ``series``.
 

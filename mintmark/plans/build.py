@@ -1,9 +1,8 @@
 """The transform job: publish the views and write the tables of a warehouse in dependency order."""
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date, datetime
 from graphlib import TopologicalSorter
 
@@ -11,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmark.execution import cached, local_rows
+from mintmark.execution import local_rows
 from mintmark.plans.catalog import row_counts
 from mintmark.plans.incremental import UPDATES
 from mintmark.plans.relations import MODELS, Relations, upstream
@@ -19,6 +18,7 @@ from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
 from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.storage.warehouse import BASE_TABLES, Warehouse
+from mintmark.storage.writes import Disposition, write
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,8 @@ def build(
 
 def build_and_test(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> Outcome:
     """Build every relation and run the data tests. Failing tests are recorded and stop nothing."""
-    with cleaned_once(Relations.of_warehouse(warehouse, as_of)):
-        relations = build(warehouse, as_of, full_refresh=full_refresh)
-        return record_results(warehouse, evaluate(relations, DATA_TESTS))
+    relations = build(warehouse, as_of, full_refresh=full_refresh)
+    return record_results(warehouse, evaluate(relations, DATA_TESTS))
 
 
 def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> DataFrame:
@@ -64,15 +63,14 @@ def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -
     relations = Relations.of_warehouse(warehouse, as_of)
     failed_tests: dict[str, int] = {}
     results = []
-    with cleaned_once(relations):
-        for wave in _gate_order():
-            cleared = [name for name in wave if all(failed_tests.get(source) == 0 for source in MODELS[name].inputs)]
-            _publish_all(warehouse, relations, cleared, full_refresh)
-            due = [test for test in DATA_TESTS if test.relation in cleared and test.parent in (None, *failed_tests)]
-            results += evaluate(relations, due)
-            for name in cleared:
-                failed_tests[name] = sum(row.relation == name and row.failures > 0 for row in results)
-        counts = row_counts(relations, list(failed_tests))
+    for wave in _gate_order():
+        cleared = [name for name in wave if all(failed_tests.get(source) == 0 for source in MODELS[name].inputs)]
+        _publish_all(warehouse, relations, cleared, full_refresh)
+        due = [test for test in DATA_TESTS if test.relation in cleared and test.parent in (None, *failed_tests)]
+        results += evaluate(relations, due)
+        for name in cleared:
+            failed_tests[name] = sum(row.relation == name and row.failures > 0 for row in results)
+    counts = row_counts(relations, list(failed_tests))
     warehouse.record_build(as_of)
     record_results(warehouse, results)
 
@@ -83,13 +81,6 @@ def build_gated(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -
     return gates.read()
 
 
-@contextmanager
-def cleaned_once(relations: Relations) -> Iterator[None]:
-    """Cache the two large silver views, so that all models and tests together scan each landed table once for them."""
-    with cached(relations["stg_coin_prices_daily"], relations["stg_coin_snapshots"]):
-        yield
-
-
 def scratch_warehouse(spark: SparkSession, copy_of: str | None = None) -> Warehouse:
     """A new warehouse in the shared scratch folder: bare, or with copies of the tables of an input folder."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -98,11 +89,23 @@ def scratch_warehouse(spark: SparkSession, copy_of: str | None = None) -> Wareho
     return warehouse
 
 
+def output_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> Warehouse:
+    """Where a job on ``folder`` stores its tables: in ``target``, else in ``folder`` if that is a built warehouse.
+
+    An input folder is never written to, so for one a scratch warehouse is made, and its location is logged.
+    """
+    warehouse = Warehouse(spark, target or folder)
+    if not target and not warehouse.last_built_as_of():
+        warehouse = scratch_warehouse(spark)
+        log.info("Tables made from %s are stored in %s", folder, warehouse.location)
+    return warehouse
+
+
 def build_from_folder(spark: SparkSession, folder: str, *select: str, as_of: date = DEFAULT_AS_OF) -> Relations:
     """Build the selected relations into a scratch warehouse, from those tables of an input folder that they need."""
     warehouse = scratch_warehouse(spark)
     warehouse.create_base_tables(folder, BASE_TABLES.keys() & set(select).union(*map(upstream, select)))
-    return build(warehouse, as_of, select)
+    return build(warehouse, as_of, select, full_refresh=True)
 
 
 def _gate_order() -> list[tuple[str, ...]]:
@@ -145,8 +148,8 @@ def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh
     if name in UPDATES:
         UPDATES[name](table, relations, full_refresh)
     elif model.compute:
-        table.replace(relations.compute(name))
+        write(table, relations.compute(name), Disposition.REPLACE, filing=model.filing)
     elif table.borrows_files:
         table.replace(table.read())
-    relations[name] = table.read()
+    relations[name] = table.read(dated_by=model.dated_by)
     log.info("%s.%s is at version %d", model.layer, name, table.version)

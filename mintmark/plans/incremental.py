@@ -1,4 +1,4 @@
-"""Keep the two coin facts up to date without rewriting their history."""
+"""Keep the two coin facts up to date without rewriting, and mostly without reading, their history."""
 
 from datetime import date, timedelta
 
@@ -6,44 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.models import facts, silver
-from mintmark.operators.basics import greatest_value
 from mintmark.operators.versions import keep_greatest
-from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
-from mintmark.storage.table import PARTITION, Table
+from mintmark.plans.relations import MODELS, PRICE_FACT, SNAPSHOT_FACT, Relations
+from mintmark.storage.table import Table
+from mintmark.storage.writes import merge
 
 REACH_BACK_DAYS = 7
-
-# The price fact is filed in two partitions: the days that the next build will reach back to, and all earlier ones.
-OPEN, SETTLED = "open", "settled"
+# Nearly every coin has its previous price within so many days. Older days are searched only for the other coins.
+LEAD_IN_DAYS = 7
 
 
 def update_price_fact(table: Table, relations: Relations, full_refresh: bool = False) -> None:
     """Replace by key the days from a week before the newest stored day on, or store everything in an empty table.
 
-    Settled days are neither read nor rewritten, so older corrections and backfills wait for a full refresh.
+    Earlier days stay as they are, so older corrections and backfills wait for a full refresh.
     """
-    newest = None if full_refresh or not table.exists else table.read([OPEN]).agg(F.max("price_date")).first()[0]
-    points = silver.closed_day_points(relations["br_coin_market_chart"], relations.as_of)
+    filing = MODELS[PRICE_FACT].filing
+    newest = None if full_refresh else _greatest(table, "price_date")
     if newest is None:
-        table.replace(_filed(relations.compute(PRICE_FACT), points))
+        table.replace(filing.label(relations.compute(PRICE_FACT)))
         return
-    start = newest - timedelta(days=REACH_BACK_DAYS)
-    stored = table.read([OPEN]).withColumn("is_rebuilt", F.lit(False))
-    rebuilt = price_fact_since(points, start).withColumn("is_rebuilt", F.lit(True))
-    window = keep_greatest(rebuilt.unionByName(stored), silver.DAILY_PRICE_KEY, ["is_rebuilt"]).drop("is_rebuilt")
-    table.rewrite([OPEN], _filed(window, points.where(f"price_date >= DATE '{start}'")))
+    points = silver.closed_day_points(relations["br_coin_market_chart"], relations.as_of)
+    merge(table, price_fact_since(points, newest - timedelta(days=REACH_BACK_DAYS)), silver.DAILY_PRICE_KEY, filing)
 
 
 def price_fact_since(points: DataFrame, start: date) -> DataFrame:
     """The rows of the price fact from ``start`` on, exactly as a full build would give them.
 
     A coin's first row in the window needs its last price before it, however old; without it that day's return would
-    be lost for good. So all of a coin's earlier points compete as one group, and one row of them is shuffled per task.
+    be lost for good. Only the days that can hold such a price are read whole, and a coin's points on them compete as
+    one group.
     """
-    in_window = f"price_date >= DATE '{start}'"
-    grouped = points.withColumn("window_day", F.expr(f"if({in_window}, price_date, NULL)"))
+    day, horizon = F.col("price_date"), start - timedelta(days=LEAD_IN_DAYS)
+    firsts = points.where(day >= horizon).groupBy("coin_id").agg(F.min(day).alias("price_date"))
+    older_days = last_priced_days(points.where(day < horizon), firsts.where(day >= start))
+    grouped = points.where((day >= horizon) | day.isin(older_days)).withColumn("window_day", F.when(day >= start, day))
     prices = keep_greatest(grouped, ("coin_id", "window_day"), ("price_date", *silver.DAILY_PRICE_PREFERENCE))
-    return facts.price_fact(prices).where(in_window)
+    return facts.price_fact(prices).where(day >= start)
+
+
+def last_priced_days(prices: DataFrame, coins: DataFrame) -> list[date]:
+    """The days on which any of ``coins`` has its last row in ``prices``, which are not read if there is no coin."""
+    if coins.isEmpty():
+        return []
+    lasts = prices.groupBy("coin_id").agg(F.expr("max(price_date) AS day")).join(coins, "coin_id", "left_semi")
+    return lasts.agg(F.collect_set("day")).first()[0]
 
 
 def recent_price_fact(relations: Relations, days: int) -> DataFrame:
@@ -53,23 +60,24 @@ def recent_price_fact(relations: Relations, days: int) -> DataFrame:
     return price_fact_since(points, latest[-1].price_date if latest else relations.as_of)
 
 
-def _filed(rows: DataFrame, points: DataFrame) -> DataFrame:
-    next_start = F.date_sub(greatest_value(points, "price_date"), REACH_BACK_DAYS)
-    return rows.withColumn(PARTITION, F.when(F.col("price_date") < next_start, SETTLED).otherwise(OPEN))
-
-
 def update_snapshot_fact(table: Table, relations: Relations, full_refresh: bool = False) -> None:
-    """Append the snapshots that are newer than the newest stored one, or store all of them in a new table.
+    """Append the snapshots that are newer than the newest stored one, or than the start of 1970 if there is none.
 
     The watermark comes from the stored rows, so a repeated build adds nothing. A load that completes after a later
     snapshot was stored is missed until the next full refresh.
     """
-    source = relations.compute(SNAPSHOT_FACT)
-    if full_refresh or not table.exists:
+    source = MODELS[SNAPSHOT_FACT].filing.label(relations.compute(SNAPSHOT_FACT))
+    if full_refresh:
         table.replace(source)
         return
-    watermark = table.read().selectExpr("coalesce(unix_micros(max(snapshot_ts)), 0)").first()[0]
+    watermark = _greatest(table, "unix_micros(snapshot_ts)") or 0
     table.append(source.where(f"snapshot_ts > timestamp_micros({watermark})"))
 
 
+def _greatest(table: Table, time: str) -> date | int | None:
+    """The greatest value of a time in a table that is filed by it, read from the last period alone."""
+    last_period = table.partitions[-1:]
+    return table.read(last_period).selectExpr(f"max({time})").first()[0] if last_period else None
+
+
 UPDATES = {PRICE_FACT: update_price_fact, SNAPSHOT_FACT: update_snapshot_fact}

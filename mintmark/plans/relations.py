@@ -6,12 +6,14 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintmark.models import bronze, dimensions, facts, market, portfolio, silver
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.schemas import COLUMNS
 from mintmark.storage.warehouse import BASE_TABLES, Warehouse
+from mintmark.storage.writes import Filing
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,8 @@ class Model:
     """``compute`` takes the relations in ``reads`` in that order, followed by ``as_of`` if ``takes_as_of`` is set.
 
     A model without ``compute`` is stored as it was loaded. ``rolls_up`` names relations that the model summarises
-    without reading them; if their tests fail, it is just as doubtful as if it did.
+    without reading them; if their tests fail, it is just as doubtful as if it did. The large tables are filed by the
+    month of their column ``dated_by``.
     """
 
     layer: str
@@ -28,6 +31,12 @@ class Model:
     reads: tuple[str, ...] = ()
     takes_as_of: bool = False
     rolls_up: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+    @property
+    def filing(self) -> Filing | None:
+        """How the model's rows are filed, if they are."""
+        return Filing(F.col(self.dated_by)) if self.dated_by else None
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -55,14 +64,15 @@ MODELS = {
     "dim_coin": Model("gold", "TABLE", dimensions.coins, ("stg_coin_snapshots", _DAILY_PRICES)),
     "dim_currency": Model("gold", "TABLE", dimensions.currencies, ("stg_fx_rates",)),
     "dim_date": Model("gold", "TABLE", dimensions.calendar, (_DAILY_PRICES,)),
-    PRICE_FACT: Model("gold", "TABLE", facts.price_fact, (_DAILY_PRICES,)),
-    SNAPSHOT_FACT: Model("gold", "TABLE", facts.snapshot_fact, ("stg_coin_snapshots",)),
+    PRICE_FACT: Model("gold", "TABLE", facts.price_fact, (_DAILY_PRICES,), dated_by="price_date"),
+    SNAPSHOT_FACT: Model("gold", "TABLE", facts.snapshot_fact, ("stg_coin_snapshots",), dated_by="snapshot_date"),
     RATE_FACT: Model("gold", "TABLE", facts.rate_fact, ("stg_fx_rates_filled",)),
     "mart_portfolio_value_daily": Model(
         "gold",
         "TABLE",
         portfolio.value_daily,
         ("portfolio_holdings", PRICE_FACT, RATE_FACT, "dim_coin", "dim_currency"),
+        dated_by="price_date",
     ),
     "mart_portfolio_summary": Model(
         "gold",
@@ -106,10 +116,12 @@ class Relations:
         def stored(name: str) -> DataFrame | None:
             if name in BASE_TABLES:
                 return warehouse.read_base(name)
+            if name not in MODELS:
+                raise FileNotFoundError(f"A warehouse does not keep {name}; run this on an input folder")
             if MODELS[name].kind == "VIEW":
                 return None
             table = warehouse.table(MODELS[name].layer, name)
-            return table.read() if table.exists else None
+            return table.read(dated_by=MODELS[name].dated_by) if table.exists else None
 
         as_of = as_of or warehouse.last_built_as_of()
         if as_of is None:

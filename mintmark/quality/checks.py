@@ -1,7 +1,7 @@
 """Kinds of data test, and how they are measured.
 
-All row tests of a relation share one scan. Key tests read one column and count its values before anything is shuffled
-or joined, so a hot key costs one row.
+All tests of a relation share one pass over it. That pass counts the values of each tested key, carrying the failures
+of the row tests along, and only those counts are shuffled and joined to the parents. A hot key costs one row.
 """
 
 from collections import defaultdict
@@ -9,10 +9,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mintmark.operators.basics import union_all
 from mintmark.plans.relations import Relations
 
 IDENTITY = ("test_kind", "relation", "column_name")
+# What a result has besides its identity. Each kind of test fills the counts that apply to it.
+COUNTS = ("failures", "row_count", "rows_checked", "distinct_values", "failing_rows", "missing_values")
 
 
 @dataclass(frozen=True)
@@ -61,46 +65,66 @@ def relationships(relation: str, column: str, parent: str, parent_column: str) -
 
 
 def measurements(relations: Relations, tests: Iterable[DataTest]) -> list[DataFrame]:
-    """Queries that together have one row per test: its ``IDENTITY``, its ``failures`` and further counts by kind."""
-    row_tests, queries = defaultdict(list), []
+    """One query per tested relation, with a row per test: its ``IDENTITY``, ``parent_relation`` and ``COUNTS``."""
+    by_relation = defaultdict(list)
     for test in tests:
-        if test.fails_if:
-            row_tests[test.relation].append(test)
-        else:
-            queries.append(_orphans(relations, test) if test.parent else _repeats(relations, test))
-    return queries + [_failing_rows(relations, group) for group in row_tests.values()]
-
-
-def _failing_rows(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
-    dated = relations[tests[0].relation].selectExpr("*", f"DATE '{relations.as_of}' AS as_of")
-    results = (
-        f"struct({', '.join(test.labels)}, count(*) AS row_count, count_if({test.fails_if}) AS failures)"
-        for test in tests
-    )
-    return dated.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
-
-
-def _repeats(relations: Relations, test: DataTest) -> DataFrame:
-    return _value_counts(relations, test).selectExpr(
-        *test.labels,
-        "count(*) AS distinct_values",
-        "count_if(count > 1) AS failures",
-        "coalesce(sum(count) FILTER (WHERE count > 1), 0) AS failing_rows",
-    )
-
-
-def _orphans(relations: Relations, test: DataTest) -> DataFrame:
-    known = relations[test.parent].selectExpr(f"{test.parent_column} AS value", "true AS has_parent").distinct()
-    looked_up = _value_counts(relations, test).join(known, "value", "left")
-    return looked_up.selectExpr(
-        *test.labels,
-        f"'{test.parent}' AS parent_relation",
-        "coalesce(sum(count), 0) AS rows_checked",
-        "coalesce(sum(count) FILTER (WHERE has_parent IS NULL), 0) AS failures",
-        "count_if(has_parent IS NULL) AS missing_values",
-    )
-
-
-def _value_counts(relations: Relations, test: DataTest) -> DataFrame:
-    values = relations[test.relation].selectExpr(f"{test.column} AS value")
-    return values.where("value IS NOT NULL").groupBy("value").count()
+        by_relation[test.relation].append(test)
+    return [_measured(relations, own) for own in by_relation.values()]
+
+
+def _measured(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
+    counted = _value_counts(relations, tests)
+    parents = [
+        relations[test.parent].selectExpr(f"{number} AS test", f"string({test.parent_column}) AS value")
+        for number, test in enumerate(tests)
+        if test.parent
+    ]
+    if parents:
+        known = union_all(parents).distinct().selectExpr("*", "true AS known")
+        counted = counted.join(known, ["test", "value"], "left")
+    carrier = next((number for number, test in enumerate(tests) if not test.fails_if), 0)
+    results = ", ".join(_result(test, number, carrier) for number, test in enumerate(tests))
+    return counted.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+
+
+def _value_counts(relations: Relations, tests: Sequence[DataTest]) -> DataFrame:
+    """Per key ``test`` and ``value`` of its column: how many ``rows`` have it, and how many fail each row test."""
+    keys = {number: f"key_{number}" for number, test in enumerate(tests) if not test.fails_if}
+    copies = (f"{tests[number].column} AS {key}" for number, key in keys.items())
+    rows = relations[tests[0].relation].selectExpr("*", f"DATE '{relations.as_of}' AS as_of", *copies)
+    counts = [F.expr("count(*) AS rows")]
+    counts += [F.expr(f"count_if({test.fails_if}) AS failed_{n}") for n, test in enumerate(tests) if test.fails_if]
+    if not keys:
+        return rows.agg(*counts).selectExpr("*", "0 AS test")
+    which = F.coalesce(*(F.when(F.grouping(key) == 0, number) for number, key in keys.items())).alias("test")
+    grouped = rows.groupingSets([[key] for key in keys.values()], *keys.values()).agg(which, *counts)
+    return grouped.withColumn("value", F.coalesce(*(F.col(key).cast("string") for key in keys.values())))
+
+
+def _result(test: DataTest, number: int, carrier: int) -> str:
+    """SQL for a test's result. Every key test's groups hold all rows, so row tests count those of the ``carrier``."""
+
+    def total(amount: str, condition: str = "true") -> str:
+        groups = carrier if test.fails_if else number
+        return f"coalesce(sum({amount}) FILTER (WHERE test = {groups} AND {condition}), 0)"
+
+    present = "value IS NOT NULL"
+    if test.fails_if:
+        counts = {"failures": total(f"failed_{number}"), "row_count": total("rows")}
+    elif test.parent:
+        orphaned = f"{present} AND known IS NULL"
+        counts = {
+            "failures": total("rows", orphaned),
+            "rows_checked": total("rows", present),
+            "missing_values": total("1", orphaned),
+        }
+    else:
+        repeated = f"{present} AND rows > 1"
+        counts = {
+            "failures": total("1", repeated),
+            "distinct_values": total("1", present),
+            "failing_rows": total("rows", repeated),
+        }
+    parent = f"nullif('{test.parent or ''}', '') AS parent_relation"
+    fields = (f"{counts.get(name, 'bigint(NULL)')} AS {name}" for name in COUNTS)
+    return f"struct({', '.join([*test.labels, parent, *fields])})"

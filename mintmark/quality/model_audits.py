@@ -33,6 +33,7 @@ GRAINS = {
     "mart_coin_performance": ("coin_id", "currency_code"),
     "mart_market_overview": ("price_date", "currency_code"),
 }
+DAYS_COUNTED_TOGETHER = 16
 
 # The relations whose dates a valuation depends on.
 DATE_COLUMNS = {
@@ -129,9 +130,18 @@ def rate_coverage(rates: DataFrame, filled_rates: DataFrame, prices: DataFrame,
 
 
 def repeated_grains(name: str, rows: DataFrame) -> DataFrame:
-    """One row on a relation: its ``grain``, its rows and the keys that break the grain by occurring more than once."""
-    keys = rows.groupBy(*GRAINS[name]).count()
-    return keys.selectExpr(
+    """One row on a relation: its ``grain``, its rows and the keys that break the grain by occurring more than once.
+
+    Keys are nearly all different, so counting them one by one would shuffle the whole relation. Neighbouring days of a
+    daily grain therefore share one row, with a counter for each.
+    """
+    key, counters = list(GRAINS[name]), ["count(*)"]
+    if "price_date" in key:
+        key[key.index("price_date")] = f"floor(unix_date(price_date) / {DAYS_COUNTED_TOGETHER})"
+        place = f"pmod(unix_date(price_date), {DAYS_COUNTED_TOGETHER})"
+        counters = [f"count_if(coalesce({place}, 0) = {number})" for number in range(DAYS_COUNTED_TOGETHER)]
+    counted = rows.groupBy(*map(F.expr, key)).agg(F.expr(f"array({', '.join(counters)}) AS counts"))
+    return counted.selectExpr("explode(counts) AS count").selectExpr(
         f"'{name}' AS relation",
         f"'{', '.join(GRAINS[name])}' AS grain",
         "coalesce(sum(count), 0) AS row_count",

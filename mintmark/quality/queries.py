@@ -1,64 +1,71 @@
-"""The data tests and audits, ready to run on an input folder. The audits also run on a built warehouse."""
+"""The data tests and audits, ready to run on an input folder or on a built warehouse.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+Only ``numeric_coercion_audit`` needs an input folder, because a warehouse does not keep the responses that it landed.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintmark.execution import gather
+from mintmark.execution import gather, local_rows
 from mintmark.operators.basics import union_all
-from mintmark.plans.build import build, cleaned_once, scratch_warehouse
+from mintmark.plans.build import build, output_warehouse, scratch_warehouse
 from mintmark.plans.landing import FEEDS
 from mintmark.plans.relations import MODELS, Relations
 from mintmark.quality import checks, landing_audits, model_audits, suite
 from mintmark.settings import DEFAULT_AS_OF
+from mintmark.sources.files import read_input
 from mintmark.sources.responses import MARKET_BODY, judge, snapshot_objects
+from mintmark.sources.schemas import COLUMNS, ddl
 from mintmark.storage.warehouse import Warehouse
 
 DEFAULT_CHECKED_AT = datetime(2024, 3, 2, 6, tzinfo=UTC)
 
 
-@contextmanager
-def _star_schema(spark: SparkSession, folder: str) -> Iterator[Warehouse]:
-    """A scratch warehouse built up to the marts. Those are tested as queries, so only tested columns are computed."""
-    warehouse = scratch_warehouse(spark, folder)
-    with cleaned_once(Relations.of_warehouse(warehouse, DEFAULT_AS_OF)):
-        build(warehouse, DEFAULT_AS_OF, [name for name in MODELS if name.startswith(("dim_", "fct_"))])
-        yield warehouse
+def _star_schema(spark: SparkSession, folder: str) -> Warehouse:
+    """The built warehouse in ``folder``, or else a scratch warehouse built from it up to the marts.
+
+    Those are then tested as queries, so only their tested columns are computed.
+    """
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.last_built_as_of():
+        warehouse = scratch_warehouse(spark, folder)
+        star = [name for name in MODELS if name.startswith(("dim_", "fct_"))]
+        build(warehouse, DEFAULT_AS_OF, star, full_refresh=True)
+    return warehouse
 
 
-def _measured(spark: SparkSession, folder: str, tests: Sequence[checks.DataTest]) -> DataFrame:
-    with _star_schema(spark, folder) as warehouse:
-        return gather(checks.measurements(Relations.of_warehouse(warehouse), tests)).drop("test_kind")
+def _measured(relations: Relations, tests: Sequence[checks.DataTest], *columns: str) -> DataFrame:
+    return gather(checks.measurements(relations, tests)).select("relation", "column_name", *columns)
 
 
 def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run all declared data tests over the warehouse's relations, and return their stored results."""
-    with _star_schema(spark, folder) as warehouse:
-        return suite.run_data_tests(warehouse).results
+    return suite.run_data_tests(_star_schema(spark, folder)).results
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Count the nulls in every column that is declared as required."""
-    return _measured(spark, folder, suite.NOT_NULL_TESTS)
+    return _measured(Relations.of_warehouse(_star_schema(spark, folder)), suite.NOT_NULL_TESTS, "row_count", "failures")
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows without a parent for every declared foreign key."""
-    return _measured(spark, folder, suite.RELATIONSHIP_TESTS)
+    relations = Relations.of_warehouse(_star_schema(spark, folder))
+    counts = ("rows_checked", "failures", "missing_values")
+    return _measured(relations, suite.RELATIONSHIP_TESTS, "parent_relation", *counts)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Count the repeated values in every column that is declared as unique. No fact is involved, so none is built."""
-    return union_all(checks.measurements(Relations.of_folder(spark, folder), suite.UNIQUE_TESTS)).drop("test_kind")
+    return _measured(Relations.at(spark, folder), suite.UNIQUE_TESTS, "distinct_values", "failures", "failing_rows")
 
 
 def check_grains(spark: SparkSession, folder: str) -> DataFrame:
     """Count in every silver and gold model the keys that occur more often than its grain allows."""
-    with _star_schema(spark, folder) as warehouse:
-        relations = Relations.of_warehouse(warehouse)
-        return gather([model_audits.repeated_grains(name, relations[name]) for name in model_audits.GRAINS])
+    relations = Relations.of_warehouse(_star_schema(spark, folder))
+    return gather([model_audits.repeated_grains(name, relations[name]) for name in model_audits.GRAINS])
 
 
 def warehouse_date_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +95,15 @@ def numeric_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_error_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The failed fetches of all feeds, with their error codes and what to do about each."""
-    relations = Relations.at(spark, folder)
-    return landing_audits.failed_requests({name: relations[name] for name in FEEDS})
+    warehouse = Warehouse(spark, folder)
+
+    def responses(feed: str) -> DataFrame:
+        if not warehouse.table("landed", "load_ledger").exists:
+            return read_input(spark, folder, feed)
+        set_aside = warehouse.table("quarantine", feed)
+        return set_aside.read() if set_aside.exists else local_rows(spark, [], ddl(COLUMNS[feed]))
+
+    return landing_audits.failed_requests({feed: responses(feed) for feed in FEEDS})
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +118,14 @@ def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return landing_audits.restated_points(Relations.at(spark, folder)["br_coin_market_chart"])
 
 
-def rejected_price_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the invalid price rows, and account per coin for every landed row."""
+def rejected_price_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Quarantine the invalid price rows in the ``output_warehouse``, and account per coin for every landed row."""
     relations = Relations.at(spark, folder)
     judged = model_audits.judge_price_rows(
         relations["coin_market_chart_raw"], relations["br_completed_loads"], relations.as_of
     )
-    scratch_warehouse(spark).table("quarantine", "invalid_price_rows").replace(model_audits.invalid_price_rows(judged))
+    quarantine = output_warehouse(spark, folder, target).table("quarantine", "invalid_price_rows")
+    quarantine.replace(model_audits.invalid_price_rows(judged))
     return model_audits.price_row_accounts(judged)
 
 

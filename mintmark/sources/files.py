@@ -16,7 +16,8 @@ def input_path(folder: str, table: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table of an input folder with its declared schema."""
-    return configure(spark).read.schema(ddl(COLUMNS[table])).parquet(input_path(folder, table))
+    rows = configure(spark).read.schema(ddl(COLUMNS[table])).parquet(input_path(folder, table))
+    return rows.selectExpr(*COLUMNS[table])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

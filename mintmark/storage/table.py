@@ -1,12 +1,17 @@
 """A Parquet table whose readers never see half a write."""
 
+import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mintmark.execution import local_rows
+from mintmark.operators.basics import union_all
+from mintmark.operators.joins import match_keys
 from mintmark.sources.schemas import ddl
 from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import Journal
@@ -17,11 +22,15 @@ PARTITION = "filed_under"
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of Parquet files: inside the table's own folder, unless a copy has borrowed it from its original."""
+    """A folder of Parquet files: inside the table's own folder, unless a copy has borrowed it from its original.
+
+    The ``dropped`` files, named from the folder on, no longer count: a merge has moved their surviving rows elsewhere.
+    """
 
     folder: str
     partition: str = ""
     is_borrowed: bool = False
+    dropped: Sequence[str] = ()
 
     def overlaps(self, partitions: Collection[str] | None) -> bool:
         return partitions is None or any(
@@ -40,9 +49,10 @@ class Table:
     overlap every partition. A table can therefore move to a finer grain as its parts happen to be rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_commit: Callable[["Table"], None] | None = None):
         self.spark = spark
         self.path = path
+        self._on_commit = on_commit
         self._versions = Journal(spark, f"{path}/versions")
 
     @property
@@ -65,23 +75,42 @@ class Table:
         """What the writer of this version recorded along with its rows."""
         return self._versions.latest.get("notes", {})
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names that rows are filed under, in order."""
+        return sorted({part.partition for part in self._parts})
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The locations that hold the table, or the parts of it that overlap ``partitions``."""
         return [self._location(part) for part in self._parts if part.overlaps(partitions)]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or all rows of the parts that overlap ``partitions``."""
+    def read(self, partitions: Collection[str] | None = None, dated_by: str | None = None) -> DataFrame:
+        """The table, or all rows of the parts that overlap ``partitions``.
+
+        If rows are filed by the month of the column ``dated_by``, a query for one day opens only that month's files.
+        """
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._scan(self.folders(partitions), self._versions.latest["schema"])
-
-    def as_sql(self) -> str:
-        """A Spark SQL query that reads this version of the table straight from its files."""
-        columns = dict(self.read().dtypes)
-        names = ", ".join(f"`{name}`" for name in columns)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-        scans = [f"SELECT {names} FROM parquet.`{folder}`" for folder in self.folders()]
-        return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+        parts, schema = [part for part in self._parts if part.overlaps(partitions)], self._versions.latest["schema"]
+        if not (dated_by and parts and all(re.fullmatch(r"\d{4}-\d\d", part.partition) for part in parts)):
+            return self._scan(parts, schema)
+        reader = self.spark.read.schema(f"{schema}, {PARTITION} date")
+        rows = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*self._paths(parts))
+        # This holds for every row. Stating it lets Spark derive the month from a query's condition on the day.
+        return rows.where(f"{PARTITION} = trunc({dated_by}, 'MM')").drop(PARTITION)
+
+    def as_sql(self, columns: Collection[str] | None = None) -> str:
+        """A Spark SQL query that reads this version of the table, or some of its columns, straight from its files."""
+        types = {name: kind for name, kind in self.read().dtypes if columns is None or name in columns}
+        select = "SELECT " + ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+        own = [path.removeprefix(f"{self.path}/") for path in self._paths(p for p in self._parts if not p.is_borrowed)]
+        scans = [f"{select} FROM parquet.`{self.path}/{{{','.join(own)}}}`"] if own else []
+        for part in (part for part in self._parts if part.is_borrowed):
+            files = self._files(part) if part.dropped else {}
+            gone = [f'NOT endswith(_metadata.file_path, "{_bare(files[name])}")' for name in part.dropped]
+            scans.append(f"{select} FROM parquet.`{part.folder}` WHERE {' AND '.join(gone) or 'true'}")
+        nulls = ", ".join(f"NULL AS `{name}`" for name in types)
+        return " UNION ALL ".join(scans) or f"{select} FROM (SELECT {nulls}) WHERE false"
 
     def create(self, schema: str, copy_of: str | None = None) -> None:
         """Start the table unless it exists: empty, or as a copy of Parquet data elsewhere.
@@ -103,17 +132,31 @@ class Table:
         """Put ``rows`` in the place of what ``read(partitions)`` returns, without touching the other parts."""
         self._commit(_stored_schema(rows), self._parts_outside(partitions) + self._write(rows), notes)
 
-    def overlay(self, rows: DataFrame, survivors: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Add ``rows``, and of the partitions that they fall into keep only ``survivors(stored, added)``.
+    def upsert(self, rows: DataFrame, key: Sequence[str], label: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``rows`` in place of the stored rows with their keys. Only files that hold such a row are rewritten.
 
         The new rows are written first and read back. So they are computed once, their folders name the partitions to
-        rewrite, and the planner knows their size. Both writes become visible together.
+        search, and the planner knows their size. ``label`` files rows for writing. Both writes appear together.
         """
-        schema, added = _stored_schema(rows), self._write(rows)
-        touched = [part.partition for part in added]
-        kept = self._parts_outside(touched)
-        if self.folders(touched):
-            kept += self._write(survivors(self.read(touched), self._scan(list(map(self._location, added)), schema)))
+        schema, added = _stored_schema(rows), self._write(label(rows))
+        if self.exists and not added:
+            return
+        keys, touched = self._scan(added, schema).select(*key), [part.partition for part in added]
+        kept, stale = self._parts_outside(touched), []
+        if searched := [part for part in self._parts if part.overlaps(touched)]:
+            replaced = match_keys(self._scan(searched, schema, "_metadata.file_path AS _file"), keys, "left_semi")
+            hits = {unquote(_bare(row[0])) for row in replaced.select("_file").distinct().collect()}
+            for part in searched:
+                root = _bare(qualified(self.spark, self._location(part)))
+                if not (hit := {file.removeprefix(root) for file in hits if f"{file}/".startswith(f"{root}/")}):
+                    kept.append(part)
+                    continue
+                others = self._files(part).keys() - hit
+                stale.append(replace(part, dropped=sorted(others)))
+                if others.difference(part.dropped):
+                    kept.append(replace(part, dropped=sorted(hit.union(part.dropped))))
+        if stale:
+            kept += self._write(label(match_keys(self._scan(stale, schema), keys, "left_anti")))
         self._commit(schema, kept + added)
 
     def unused_folders(self) -> list[str]:
@@ -136,8 +179,30 @@ class Table:
     def _location(self, part: _Part) -> str:
         return part.folder if part.is_borrowed else f"{self.path}/{part.folder}"
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else local_rows(self.spark, [], schema)
+    def _files(self, part: _Part) -> dict[str, str]:
+        """The URL of each file in a part's folder, dropped or not, by its name from the folder on."""
+        root = _bare(qualified(self.spark, self._location(part)))
+        urls = self.spark.read.schema("unread int").parquet(self._location(part)).inputFiles()
+        return {unquote(_bare(url)).removeprefix(root): url for url in urls}
+
+    def _paths(self, parts: Iterable[_Part]) -> list[str]:
+        def live(part: _Part) -> list[str]:
+            return sorted(self._files(part).keys() - part.dropped) if part.dropped else [""]
+
+        return [self._location(part) + name for part in parts for name in live(part)]
+
+    def _scan(self, parts: Sequence[_Part], schema: str, *more: str) -> DataFrame:
+        """A borrowed folder is read on its own, since it may keep some columns in the names of its subfolders."""
+        scans = []
+        if own := self._paths(part for part in parts if not part.is_borrowed):
+            scans.append(self.spark.read.schema(schema).parquet(*own))
+        for part in (part for part in parts if part.is_borrowed):
+            options = {"basePath": part.folder} if part.dropped else {}
+            scans.append(self.spark.read.schema(schema).options(**options).parquet(*self._paths([part])))
+        columns = [f"`{name}`" for name in StructType.fromDDL(schema).names]
+        if not scans:
+            return local_rows(self.spark, [], schema)
+        return union_all(scan.selectExpr(*columns, *more) for scan in scans)
 
     def _write(self, rows: DataFrame) -> list[_Part]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -150,6 +215,13 @@ class Table:
 
     def _commit(self, schema: str, parts: Sequence[_Part], notes: dict | None = None) -> None:
         self._versions.append({"schema": schema, "parts": list(map(asdict, parts)), "notes": notes or {}})
+        if self._on_commit:
+            self._on_commit(self)
+
+
+def _bare(location: str) -> str:
+    """A location without its scheme and host, which Spark and Hadoop spell in different ways."""
+    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
 
 
 def _stored_schema(rows: DataFrame) -> str:

@@ -1,34 +1,37 @@
 """A warehouse: a folder of layers, each holding named tables and views, with one writer at a time."""
 
+import logging
 import threading
+import time
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mintmark.execution import concurrently
 from mintmark.session import configure
 from mintmark.sources.files import input_path
 from mintmark.sources.schemas import COLUMNS, LANDED_TABLES, ddl
-from mintmark.storage.folders import subfolders
+from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import ConflictError, Journal
 from mintmark.storage.table import Table
-from mintmark.storage.writes import Filing
+from mintmark.storage.writes import GRAINS, Filing
+
+log = logging.getLogger(__name__)
 
 LAYERS = ("settings", "landed", "bronze", "silver", "gold", "live", "models", "quarantine", "audit")
 
 # The tables that everything else is computed from, and the layer that holds each of them.
 BASE_TABLES = dict.fromkeys(LANDED_TABLES, "landed") | {"portfolio_holdings": "gold", "tracked_lists": "settings"}
 
-# How many leading characters of yyyy-MM-dd name a period.
-GRAINS = {"year": 4, "month": 7, "day": 10}
-
 # A run that has shown no sign of life for this long is taken to be dead, and its lock can be taken over.
 LEASE_SECONDS = 300.0
 
+# The view in a catalog database that says which warehouse its names belong to.
+_OWNER = "published_from"
+
 
 class WarehouseBusyError(RuntimeError):
     """Another run is active in the warehouse."""
@@ -37,7 +40,7 @@ class WarehouseBusyError(RuntimeError):
 class Warehouse:
     """Tables live at ``<location>/<layer>/<name>``.
 
-    ``grain`` is the period by which merged tables are filed, and so the least that a merge rewrites. Choose ``day``
+    ``grain`` is the period by which merged tables are filed, and so the least that a merge searches. Choose ``day``
     once a day of data fills several files; it can be changed at any time.
     """
 
@@ -47,10 +50,35 @@ class Warehouse:
         self.spark = configure(spark)
         self.location = location.rstrip("/")
         self.grain = grain
+        self._lease_lost = threading.Event()
 
     def table(self, layer: str, name: str) -> Table:
         """Open a table at its current version. It need not exist yet."""
-        return Table(self.spark, f"{self.location}/{layer}/{name}")
+        self._require_lease()
+        return Table(self.spark, f"{self.location}/{layer}/{name}", partial(self.point_name, layer, name))
+
+    def claim_database(self, layer: str) -> None:
+        """Make the catalog's database ``layer`` this warehouse's. From then on its names follow every commit."""
+        owner = qualified(self.spark, self.location).encode().hex()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{_OWNER} AS SELECT string(X'{owner}') AS location")
+
+    def point_name(self, layer: str, name: str, table: Table) -> None:
+        """Let the SQL name ``layer.name`` read this version of a table, if the database is this warehouse's."""
+        if self._owns_database(layer):
+            columns = COLUMNS[name] if BASE_TABLES.get(name) == layer else None
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS {table.as_sql(columns)}")
+
+    def point_build_day(self) -> None:
+        """Let ``settings.last_build`` give the day of the last build, if the database is this warehouse's."""
+        if self._owns_database("settings"):
+            query = f"SELECT DATE '{self.last_built_as_of()}' AS as_of"
+            self.spark.sql(f"CREATE OR REPLACE VIEW settings.last_build AS {query}")
+
+    def _owns_database(self, layer: str) -> bool:
+        catalog, owner = self.spark.catalog, f"{layer}.{_OWNER}"
+        is_claimed = catalog.databaseExists(layer) and catalog.tableExists(owner)
+        return is_claimed and self.spark.table(owner).first().location == qualified(self.spark, self.location)
 
     def create_base_tables(self, copy_of: str | None = None, names: Collection[str] = BASE_TABLES.keys()) -> None:
         """Create the missing base tables: empty, or as copies of the tables in the input folder ``copy_of``."""
@@ -66,8 +94,7 @@ class Warehouse:
 
     def filing(self, day: Column) -> Filing:
         """How this warehouse files rows that belong to the given day."""
-        period = F.coalesce(F.substring(day.cast("string"), 1, GRAINS[self.grain]), F.lit("undated"))
-        return Filing(period, gather=self.grain == "day")
+        return Filing(day, self.grain)
 
     def publish_view(self, layer: str, name: str, rows: DataFrame) -> None:
         """Offer ``rows`` to SQL as ``<layer>_<name>`` and record the view for later sessions. No row is copied."""
@@ -76,7 +103,9 @@ class Warehouse:
 
     def record_build(self, as_of: date) -> None:
         """Note the day for which the relations were built, so that later sessions see the views as the build did."""
+        self._require_lease()
         self.journal("builds").append({"as_of": as_of.isoformat()})
+        self.point_build_day()
 
     def last_built_as_of(self) -> date | None:
         """The day of the last finished build; None if there was none."""
@@ -112,7 +141,10 @@ class Warehouse:
 
     @contextmanager
     def exclusive(self, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-        """Hold the warehouse's lock for a ``with`` block, or raise ``WarehouseBusyError``. Readers need no lock."""
+        """Hold the warehouse's lock for a ``with`` block, or raise ``WarehouseBusyError``. Readers need no lock.
+
+        If the lease cannot be renewed in time, the run is stopped with the same error when it next opens a table.
+        """
         lock = self.journal("lock")
         if holder := _holder(lock):
             raise WarehouseBusyError(f"{holder} is running in {self.location}")
@@ -124,17 +156,33 @@ class Warehouse:
         released = threading.Event()
 
         def keep_alive() -> None:
-            while not released.wait(lease_seconds / 5):
-                lock.touch()
+            renewed = time.monotonic()
+            while not released.wait(lease_seconds / 5) and not self._lease_lost.is_set():
+                try:
+                    if self.journal("lock").number != lock.number:
+                        self._lease_lost.set()
+                    lock.touch()
+                    renewed = time.monotonic()
+                except Exception:
+                    log.exception("Could not renew the lock of %s", self.location)
+                    if time.monotonic() - renewed > lease_seconds * 3 / 4:
+                        self._lease_lost.set()
 
         heartbeat = threading.Thread(target=keep_alive, daemon=True)
         heartbeat.start()
         try:
             yield
+            self._require_lease()
         finally:
             released.set()
             heartbeat.join()
-            lock.append({"holder": None})
+            self._lease_lost.clear()
+            with suppress(ConflictError):
+                lock.append({"holder": None})
+
+    def _require_lease(self) -> None:
+        if self._lease_lost.is_set():
+            raise WarehouseBusyError(f"This run has lost its lock on {self.location}")
 
 
 def _holder(lock: Journal) -> str | None:

@@ -1,14 +1,23 @@
 """The ways a batch of rows can be written to a table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mintmark.operators.joins import match_keys
 from mintmark.operators.versions import keep_greatest
 from mintmark.storage.table import PARTITION, Table
 
+# How many leading characters of yyyy-MM-dd name a period.
+GRAINS = {"year": 4, "month": 7, "day": 10}
+UNDATED = "undated"
+
+# A day with at least this share of a batch is filed on its own, which adds a bounded number of folders to a write.
+BUSY_DAY_SHARE = 1 / 32
+
 
 class Disposition(StrEnum):
     """What happens to a table's rows when a batch lands."""
@@ -21,23 +30,24 @@ class Disposition(StrEnum):
 
 @dataclass(frozen=True)
 class Filing:
-    """Files rows under their calendar ``period``, so that a merge only has to rewrite the periods it touches.
-
-    With ``gather``, rows are first shuffled by period, a large period over many tasks. That is worth it when there are
-    so many periods that every task would otherwise write hundreds of small files.
-    """
+    """Files rows under the calendar period of their ``day``, so that a merge only searches the periods it touches."""
 
-    period: Column
-    gather: bool = False
+    day: Column
+    grain: str = "month"
+    busy_days: tuple[str, ...] = ()
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """``rows`` ready to be written."""
-        labelled = rows.withColumn(PARTITION, self.period)
-        return labelled.hint("rebalance", PARTITION) if self.gather else labelled
+        """``rows`` ready to be written. Filed by day, they are shuffled so that not every task writes to every day."""
+        day = self.day.cast("string")
+        period = F.when(day.isin(*self.busy_days), day).otherwise(F.substring(day, 1, GRAINS[self.grain]))
+        labelled = rows.withColumn(PARTITION, F.coalesce(period, F.lit(UNDATED)))
+        return labelled.hint("rebalance", PARTITION) if self.grain == "day" else labelled
 
-    def periods(self, rows: DataFrame) -> list[str]:
-        """The periods that occur in ``rows``: at most one per calendar day."""
-        return [row[0] for row in rows.select(self.period).distinct().collect()]
+    def fitted(self, batch: DataFrame) -> tuple["Filing", list[str]]:
+        """This filing with the batch's busy days apart, as the next batches will revisit them; and all its days."""
+        sizes = dict(batch.groupBy(F.coalesce(self.day.cast("string"), F.lit(UNDATED))).count().collect())
+        least = BUSY_DAY_SHARE * sum(sizes.values())
+        return replace(self, busy_days=tuple(day for day, size in sizes.items() if size >= least)), list(sizes)
 
 
 def write(
@@ -59,39 +69,25 @@ def merge(table: Table, batch: DataFrame, key: Sequence[str], filing: Filing | N
     """Replace the stored rows whose key is in ``batch`` and add the rest. The key must determine a row's period."""
     if not key:
         raise ValueError(f"A merge into {table.path} needs a key")
-
-    def survivors(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return _labelled(stored.join(added, list(key), "left_anti").select(*added.columns), filing)
-
-    table.overlay(_labelled(batch, filing), survivors)
+    table.upsert(batch, key, lambda rows: _labelled(rows, filing))
 
 
 def merge_greatest(
     table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str], filing: Filing | None = None
-) -> list[str] | None:
+) -> None:
     """Store per key the greatest row by ``order`` among the stored rows and the batch.
 
-    Batches can therefore arrive in any order and any number of times. The key must determine a row's period. Returns
-    the periods that were written, or None if the whole table was.
+    Batches can therefore arrive in any order and any number of times. Only the batch's keys are compared, and only
+    rows that beat the stored ones are written. The key must determine a row's period.
     """
-    if not table.folders():
-        table.replace(_labelled(keep_greatest(batch, key, order), filing))
-        return None
-    if filing is None:
-        table.replace(keep_greatest(batch.unionByName(table.read()), key, order))
-        return None
-    if touched := filing.periods(batch):
-        table.rewrite(touched, filing.label(keep_greatest(batch.unionByName(table.read(touched)), key, order)))
-    return touched
-
-
-def replace_periods(table: Table, rows: DataFrame, periods: Sequence[str] | None, filing: Filing) -> None:
-    """Make ``rows`` the content of ``periods``, or of the whole table if that is None. Other periods stay."""
-    if periods is None or not table.exists:
-        table.replace(filing.label(rows))
-    elif periods:
-        inside = filing.period.isin(*periods)
-        table.rewrite(periods, filing.label(rows.where(inside).unionByName(table.read(periods).where(~inside))))
+    filing, days = filing.fitted(batch) if filing else (None, None)
+    rivals = batch.withColumn("_is_stored", F.lit(False))
+    if table.folders(days):
+        stored = match_keys(table.read(days), batch.select(*key).distinct(), "left_semi")
+        rivals = rivals.unionByName(stored.withColumn("_is_stored", F.lit(True)))
+    winners = keep_greatest(rivals, key, order).where("NOT _is_stored").drop("_is_stored")
+    if filing or not table.exists or not winners.isEmpty():
+        merge(table, winners, key, filing)
 
 
 def _labelled(rows: DataFrame, filing: Filing | None) -> DataFrame:

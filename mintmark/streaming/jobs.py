@@ -8,20 +8,25 @@ Bind a job's static inputs with ``functools.partial``. Only rows of the complete
 judged once; where loads commit after their rows have arrived, let ``landing.release_committed`` hold them back first.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize
 from mintmark.functions.dates import hour_of_millis
 from mintmark.functions.money import QUANTITY, UNIT_PRICE, narrowed
 from mintmark.models import bronze, facts, portfolio, silver
+from mintmark.operators.joins import match_keys
 from mintmark.operators.versions import keep_greatest
+from mintmark.plans.incremental import LEAD_IN_DAYS, last_priced_days
+from mintmark.storage.table import Table
 from mintmark.storage.warehouse import Warehouse
-from mintmark.storage.writes import merge, merge_greatest, replace_periods
+from mintmark.storage.writes import merge, merge_greatest
 from mintmark.streaming.runner import LAYER
 
 _POINT_KEY = ("coin_id", "price_ts_ms")
+_BAR_KEY = ("coin_id", "hour_start")
 
 
 def upsert_rates(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame) -> None:
@@ -45,10 +50,11 @@ def upsert_price_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, l
     """
     table = warehouse.table(LAYER, "fct_coin_price_daily")
     points = silver.closed_day_points(bronze.trusted(batch, loads), as_of)
+    filing, days = warehouse.filing(F.col("price_date")).fitted(points)
     candidates = points.selectExpr("*", "price_date AS slot", "false AS is_stored", "NULL AS stored_previous")
-    if table.exists:
+    if table.exists and days:
         starts = points.groupBy("coin_id").agg(F.expr("min(price_date) AS start"))
-        stored = table.read().join(starts, "coin_id")
+        stored = _stored_around(table, starts).join(starts, "coin_id")
         slot = "if(price_date < start, NULL, price_date) AS slot"
         candidates = candidates.unionByName(
             stored.selectExpr(*points.columns, slot, "true AS is_stored", "prev_price_usd AS stored_previous")
@@ -58,11 +64,21 @@ def upsert_price_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, l
         "slot IS NOT NULL AND NOT (is_stored AND stored_previous <=> prev_price_usd)"
     )
     rows = facts.with_star_keys(changed.drop("slot", "is_stored", "stored_previous"), "price_date")
-    merge(table, rows, silver.DAILY_PRICE_KEY, warehouse.filing(F.col("price_date")))
+    merge(table, rows, silver.DAILY_PRICE_KEY, filing)
+
+
+def _stored_around(fact: Table, starts: DataFrame) -> DataFrame:
+    """The periods of the fact that hold the coins' rows from their ``start`` on, and each one's last row before it."""
+    horizon = starts.agg(F.min("start")).first()[0] - timedelta(days=LEAD_IN_DAYS)
+    periods = [name for name in fact.partitions if name >= horizon.isoformat()[: len(name)]]
+    recent = fact.read(periods).where(F.col("price_date") >= horizon)
+    led_in = recent.join(starts, "coin_id").where("price_date < start")
+    older = fact.read().where(F.col("price_date") < horizon)
+    return fact.read([*periods, *map(str, last_priced_days(older, starts.join(led_in, "coin_id", "left_anti")))])
 
 
 def update_hourly_bars(warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame) -> None:
-    """Keep ``live.hourly_price_bars`` right by recomputing the bars of the periods that the batch touches.
+    """Keep ``live.hourly_price_bars`` right by recomputing the bars that the batch has a point in.
 
     A restated point can take a high or a low away, so bars cannot be adjusted in place: they are recomputed from
     ``live.price_points``, which holds the current price of every point.
@@ -72,35 +88,41 @@ def update_hourly_bars(warehouse: Warehouse, batch: DataFrame, _number: int, *,
     )
     filing = warehouse.filing(F.to_date("hour_start"))
     points = warehouse.table(LAYER, "price_points")
-    touched = merge_greatest(points, versions, (*_POINT_KEY, "hour_start"), ("ingested_at", "price_usd"), filing)
-    hours = points.read(touched).groupBy("coin_id", "hour_start")
-    bars = hours.agg(
+    merge_greatest(points, versions, _POINT_KEY, ("ingested_at", "price_usd"), filing)
+    filing, days = filing.fitted(versions)
+    touched = match_keys(points.read(days), versions.select(*_BAR_KEY).distinct(), "left_semi")
+    bars = touched.groupBy(*_BAR_KEY).agg(
         F.expr("min_by(price_usd, price_ts_ms) AS open_usd"),
         F.expr("max(price_usd) AS high_usd"),
         F.expr("min(price_usd) AS low_usd"),
         F.expr("max_by(price_usd, price_ts_ms) AS close_usd"),
         F.expr("count(*) AS points"),
     )
-    replace_periods(warehouse.table(LAYER, "hourly_price_bars"), bars, touched, filing)
+    merge(warehouse.table(LAYER, "hourly_price_bars"), bars, _BAR_KEY, filing)
+
+
+def daily_purchases(holdings: DataFrame) -> DataFrame:
+    """The lots added up per coin and purchase day, stored once for all batches of ``update_position_values``.
+
+    Value is linear in quantity, so this is all that a quote has to meet, and a coin with very many lots is no burden.
+    """
+    days = portfolio.lots(holdings).groupBy("coin_id", "acquired_date")
+    totals = days.agg(F.expr("count(*) AS lots"), F.sum(narrowed("quantity", QUANTITY)).alias("quantity"))
+    return materialize(totals, "purchases")
 
 
 def update_position_values(
-    warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame, holdings: DataFrame
+    warehouse: Warehouse, batch: DataFrame, _number: int, *, loads: DataFrame, purchases: DataFrame
 ) -> None:
     """Keep ``live.position_values`` at each held coin's value under its latest quote.
 
     The batch's best quote per coin is valued and then competes with the stored one. A quote from before a coin's
-    first purchase values nothing and can be forgotten: so would every older one. Value is linear in quantity, so lots
-    are added up per purchase day before they meet a quote, and a coin with very many lots is no burden.
+    first purchase values nothing and can be forgotten: so would every older one. A batch that changes no value
+    writes nothing.
     """
     versions = silver.snapshot_versions(bronze.trusted(batch, loads))
     preference = ("snapshot_ts", *silver.SNAPSHOT_PREFERENCE)
     quotes = keep_greatest(versions.select("coin_id", *preference), ["coin_id"], preference)
-    purchases = (
-        portfolio.lots(holdings)
-        .groupBy("coin_id", "acquired_date")
-        .agg(F.expr("count(*) AS lots"), F.sum(narrowed("quantity", QUANTITY)).alias("quantity"))
-    )
     held = quotes.join(purchases, "coin_id").where("acquired_date <= to_date(snapshot_ts)")
     values = held.groupBy(*quotes.columns).agg(
         F.expr("sum(lots) AS lots"),

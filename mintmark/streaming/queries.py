@@ -52,8 +52,8 @@ def stream_hourly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_position_values(spark: SparkSession, folder: str) -> DataFrame:
     """The live USD value of each held coin, kept from a stream of snapshots."""
-    holdings = read_input(spark, folder, "portfolio_holdings")
-    job = partial(jobs.update_position_values, loads=_loads(spark, folder), holdings=holdings)
+    purchases = jobs.daily_purchases(read_input(spark, folder, "portfolio_holdings"))
+    job = partial(jobs.update_position_values, loads=_loads(spark, folder), purchases=purchases)
     values = _backfill(spark, folder, "coins_markets_raw", job, "position_values")
     return values.select("coin_id", "snapshot_ts", "price_usd", "lots", "value_usd")
 

@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintmark.execution import concurrently
-from mintmark.session import scratch_folder
-from mintmark.sources.files import input_path, read_input
+from mintmark.execution import concurrently, temporary_folder
+from mintmark.sources.files import read_input
 from mintmark.storage.folders import move_into, subfolders
 from mintmark.streaming.runner import read_inbox
 
@@ -17,26 +16,18 @@ DEFAULT_STEPS = 3
 def replay(
     spark: SparkSession, folder: str, tables: Sequence[str], steps: int = DEFAULT_STEPS
 ) -> Iterator[list[DataFrame]]:
-    """Offer tables of an input folder as streams, on which all their rows arrive unchanged in about ``steps`` batches.
+    """Offer tables of an input folder as streams, on which all their rows arrive unchanged in ``steps`` deliveries.
 
-    Run the job to its end on each list of streams that this yields. Tables with enough files are streamed where they
-    lie. A stream cannot stop inside a file, so other tables are first cut into deliveries, handed over one at a time.
+    Run the job to its end on each list of streams that this yields. A stream cannot stop inside a file, so the tables
+    are first cut into deliveries, whatever their size and layout. Those copies are removed after the last step.
     """
-    scratch = scratch_folder(spark, "replay")
-    stored = {name: read_input(spark, folder, name) for name in tables}
-    files_per_batch = {name: len(rows.inputFiles()) // steps for name, rows in stored.items()}
-    too_few_files = [name for name in tables if not files_per_batch[name]]
-    cuts = [partial(_cut, stored[name], f"{scratch}/waiting/{name}", steps) for name in too_few_files]
-    deliveries = dict(zip(too_few_files, concurrently(spark, cuts)))
-
-    def stream(name: str, step: int) -> DataFrame:
-        if name not in deliveries:
-            return read_inbox(spark, input_path(folder, name), name, files_per_batch[name])
-        move_into(spark, f"{scratch}/arrived/{name}", deliveries[name][step : step + 1])
-        return read_inbox(spark, f"{scratch}/arrived/{name}", name)
-
-    for step in range(max(map(len, deliveries.values()), default=1)):
-        yield [stream(name, step) for name in tables]
+    with temporary_folder(spark, "replay") as scratch:
+        cuts = [partial(_cut, read_input(spark, folder, name), f"{scratch}/waiting/{name}", steps) for name in tables]
+        deliveries = dict(zip(tables, concurrently(spark, cuts)))
+        for step in range(max(map(len, deliveries.values()))):
+            for name in tables:
+                move_into(spark, f"{scratch}/arrived/{name}", deliveries[name][step : step + 1])
+            yield [read_inbox(spark, f"{scratch}/arrived/{name}", name) for name in tables]
 
 
 def _cut(rows: DataFrame, folder: str, steps: int) -> list[str]:

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintmark.session import configure
 from mintmark.sources.schemas import COLUMNS, ddl
+from mintmark.storage.folders import qualified
 from mintmark.storage.warehouse import Warehouse
 
 # A job applies one micro-batch, given with its number, to a warehouse. Applying a batch again must change nothing.
@@ -17,17 +19,30 @@ LAYER = "live"
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere below ``path`` as a stream with the declared schema of ``table``.
 
-    A batch takes all that has arrived, unless ``files_per_batch`` is given. Large batches are the cheaper ones, since
-    each batch rewrites the periods that it touches.
+    A column that a file lacks is taken from a folder such as ``price_date=2024-02-01`` on the way to it. Spark's own
+    partition discovery would need those folders before the stream starts, and would pass over any other subfolder. A
+    batch takes all that has arrived, unless ``files_per_batch`` is given.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = configure(spark).readStream.schema(ddl(COLUMNS[table]))
-    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit).parquet(path)
+    files = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit).parquet(path)
+    depth = len([part for part in qualified(spark, path).split("/") if part])
+    filled = {name: F.coalesce(name, _folder_value(name, depth).cast(kind)) for name, kind in files.dtypes}
+    return files.select(*(column.alias(name) for name, column in filled.items()))
+
+
+def _folder_value(name: str, depth: int) -> Column:
+    """The value that a folder below ``depth`` gives a column. It is escaped once as a name and once more as a URL."""
+    value = F.regexp_extract("_metadata.file_path", rf"^(?:[^/]++/++){{{depth},}}{name}=([^/]++)/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains("_metadata.file_path", F.lit(f"/{name}=")) & ~value.isin("", _NULL_FOLDER), value)
 
 
 def start(warehouse: Warehouse, name: str, stream: DataFrame, job: Job, every: str | None = None) -> StreamingQuery:

@@ -1,17 +1,18 @@
 """Tables change all at once, merges touch only what they must, and one run holds a warehouse at a time."""
 
 import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mintmark.execution import local_rows
+from mintmark.execution import local_rows, workspace
 from mintmark.session import scratch_folder
 from mintmark.storage.journal import ConflictError, Journal
 from mintmark.storage.warehouse import Warehouse, WarehouseBusyError
-from mintmark.storage.writes import Disposition, merge, replace_periods, write
+from mintmark.storage.writes import Disposition, merge, merge_greatest, write
 from tests.support import day, rows_of
 
 JAN, FEB_1, FEB_2, MAR = map(day, ["2024-01-31", "2024-02-01", "2024-02-02", "2024-03-01"])
@@ -91,7 +92,7 @@ def test_a_merge_rewrites_only_the_periods_it_touches_even_when_the_grain_change
     january = table.folders(["2024-01"])
 
     merge(table, dated((FEB_1, 2)), ["day"], by_day)
-    first_of_february = table.folders(["2024-02-01"])
+    first_of_february = [folder for folder in table.folders() if folder.endswith("2024-02-01")]
     merge(table, dated((FEB_2, 3)), ["day"], by_day)
 
     assert rows_of(table.read()) == [(None, 1), (JAN, 1), (FEB_1, 2), (FEB_2, 3)]
@@ -101,12 +102,71 @@ def test_a_merge_rewrites_only_the_periods_it_touches_even_when_the_grain_change
     assert unused and unused == data_files([table.path]) - used
 
 
-def test_replacing_a_day_keeps_the_rest_of_its_month(spark, warehouse, dated):
+@pytest.mark.parametrize("layout", ["own files", "borrowed files", "borrowed partitions"])
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, dated, tmp_path, layout):
+    stored, original = [(on, size) for on in (JAN, FEB_1, FEB_2) for size in range(4)], str(tmp_path / "the original")
+    table, filing, key = warehouse.table("landed", "t"), warehouse.filing(F.col("day")), ["day", "size"]
+    files = dated(*stored).withColumn("note", F.lit("old")).repartitionByRange(6, *key)
+    if layout == "own files":
+        table.replace(filing.label(files))
+    else:
+        files.write.partitionBy(*["day"][: layout == "borrowed partitions"]).parquet(original)
+        table.create("day date, size int, note string", copy_of=original)
+
+    def merged(*rows: tuple) -> int:
+        before = set(table.read().inputFiles())
+        merge(table, dated(*rows).withColumn("note", F.lit("new")), key, filing)
+        return len(before - set(table.read().inputFiles()))
+
+    assert [merged((JAN, 9), (FEB_2, 9)), merged((FEB_1, 0)), merged((FEB_2, 3)), merged()] == [0, 1, 1, 0]
+    expected = dict.fromkeys(stored, "old") | dict.fromkeys([(JAN, 9), (FEB_2, 9), (FEB_1, 0), (FEB_2, 3)], "new")
+    assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == sorted((*at, expected[at]) for at in expected)
+
+
+def test_a_merge_that_stops_after_its_first_write_changes_nothing(warehouse, dated):
+    table, labelled = warehouse.table("landed", "t"), []
+    table.replace(dated((JAN, 1), (FEB_1, 1)))
+
+    def label_once(rows):
+        if labelled:
+            raise OSError("disk full")
+        labelled.append(rows)
+        return rows
+
+    with pytest.raises(OSError, match="disk full"):
+        table.upsert(dated((JAN, 2)), ["day"], label_once)
+    assert rows_of(warehouse.table("landed", "t").read()) == [(JAN, 1), (FEB_1, 1)]
+
+
+def test_rows_that_lose_against_the_stored_ones_are_not_written(warehouse, dated):
     table = warehouse.table("live", "t")
-    replace_periods(table, dated((FEB_1, 1), (FEB_2, 1)), None, warehouse.filing(F.col("day")))
-    by_day = Warehouse(spark, warehouse.location, "day").filing(F.col("day"))
-    replace_periods(table, dated((FEB_1, 7), (FEB_2, 7)), ["2024-02-02"], by_day)
-    assert rows_of(table.read()) == [(FEB_1, 1), (FEB_2, 7)]
+    for rows in ([(JAN, 2), (None, 2)], [(JAN, 2), (JAN, 1)], [(None, 3)]):
+        merge_greatest(table, dated(*rows), ["day"], ["size"], warehouse.filing(F.col("day")))
+    assert (rows_of(table.read()), table.version) == ([(None, 3), (JAN, 2)], 2)
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with workspace(spark, "passing") as keep:
+        assert keep(spark.range(3)).count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("passing-*"))
+
+
+@pytest.mark.parametrize(("failures", "survives"), [(1, True), (99, False)])
+def test_a_run_survives_a_failed_renewal_of_its_lease_but_stops_without_one(warehouse, monkeypatch, failures, survives):
+    touch, calls = Journal.touch, []
+
+    def flaky(journal):
+        calls.append(journal)
+        if len(calls) <= failures:
+            raise OSError("storage is away")
+        touch(journal)
+
+    monkeypatch.setattr(Journal, "touch", flaky)
+    with suppress(WarehouseBusyError), warehouse.exclusive(lease_seconds=2):
+        time.sleep(3)
+        warehouse.record_build(JAN)
+        assert warehouse.active_run()
+    assert warehouse.last_built_as_of() == (JAN if survives else None)
 
 
 def test_the_lock_outlasts_its_lease_while_its_holder_lives_and_is_released_on_failure(spark, warehouse):

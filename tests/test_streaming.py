@@ -2,16 +2,21 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mintmark.definitions import definition
+from mintmark.execution import concurrently
 from mintmark.models import bronze, facts, silver
 from mintmark.storage.warehouse import Warehouse
-from mintmark.streaming import jobs, landing
+from mintmark.streaming import jobs, landing, queries
 from mintmark.streaming.replay import replay
 from mintmark.streaming.runner import LAYER, read_inbox, start
+from tests import support
+from tests.markets import tidy_market
 from tests.support import arrow_table, day, frame, instant, load, lot, millis, price, rate, response, rows_of, snapshot
 
 AS_OF = day("2024-03-01")
@@ -64,7 +69,8 @@ def test_a_restated_high_leaves_no_trace_in_its_bar(spark, warehouse, loads, dir
 @pytest.mark.parametrize("direction", [1, -1], ids=["in order", "newest first"])
 def test_positions_follow_the_latest_quote_whenever_it_arrives(spark, warehouse, loads, direction):
     lots = [lot(1, "a", 2, "2024-02-02", 0), lot(2, "a", None, "2024-02-03", 0), lot(3, "a", 9, "2024-02-04", 0)]
-    job = partial(jobs.update_position_values, loads=loads, holdings=frame(spark, "portfolio_holdings", lots))
+    purchases = jobs.daily_purchases(frame(spark, "portfolio_holdings", lots))
+    job = partial(jobs.update_position_values, loads=loads, purchases=purchases)
     quotes = [
         snapshot("a", "2024-02-01", 50), snapshot("a", "2024-02-03", 40), snapshot("a", "2024-02-03", 5, _load_id="2")
     ]
@@ -72,6 +78,25 @@ def test_positions_follow_the_latest_quote_whenever_it_arrives(spark, warehouse,
         job(warehouse, frame(spark, "coins_markets_raw", [quote]), number)
     assert live(warehouse, "position_values", "price_usd", "lots", "value_usd") == [(5, 2, 10)]
 
+    files = set(Path(warehouse.location).rglob("*"))
+    job(warehouse, frame(spark, "coins_markets_raw", [snapshot("unheld", "2024-02-09", 1), quotes[1]]), 3)
+    assert set(Path(warehouse.location).rglob("*")) == files
+
+
+def test_a_tick_recomputes_one_bar_and_leaves_other_days_alone(spark, warehouse, loads):
+    history = [price(coin, f"2024-02-0{n}", n) for coin in "ab" for n in (1, 2, 3)]
+    jobs.update_hourly_bars(warehouse, frame(spark, HISTORY, history), 0, loads=loads)
+    tick = price("a", "2024-02-03", 9, price_ts_ms=millis("2024-02-03T00:10"))
+    jobs.update_hourly_bars(warehouse, frame(spark, HISTORY, [tick]), 1, loads=loads)
+
+    def written_by_the_tick(name: str) -> list[tuple]:
+        rows = warehouse.table(LAYER, name).read().where("input_file_name() LIKE '%/data/2-%'")
+        return rows_of(rows.selectExpr("coin_id", "day(hour_start)"))
+
+    assert written_by_the_tick("price_points") == [("a", 3)]
+    assert written_by_the_tick("hourly_price_bars") == [("a", 3), ("b", 3)]
+    assert live(warehouse, "hourly_price_bars", "points", "close_usd")[-1] == (2, 9)
+
 
 def test_an_older_response_never_replaces_a_newer_one(spark, warehouse):
     # The bodies are made up, and one is cut off on purpose.
@@ -126,13 +151,37 @@ def test_a_file_that_arrives_years_after_it_was_written_is_still_read(spark, war
     assert live(warehouse, "stg_fx_rates", "quote_currency") == [("EUR",), ("GBP",), ("USD",)]
 
 
-@pytest.mark.parametrize(("files", "runs"), [(1, 3), (6, 1)], ids=["cut into deliveries", "streamed in place"])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files, runs):
-    rates = frame(spark, "fx_rates_raw", [rate("EUR", "2024-02-01", n // 2) for n in range(40)])
-    rates.repartition(files).write.parquet(str(tmp_path / "fx_rates_raw.parquet"))
-    batches, queries = [], []
+@pytest.mark.parametrize(("files", "folders"), [(1, []), (6, []), (1, ["rate_date"])], ids=["one", "many", "by date"])
+def test_a_replay_delivers_every_row_once_and_stops_in_between(spark, warehouse, tmp_path, files, folders):
+    rates = frame(spark, "fx_rates_raw", [rate("EUR", f"2024-02-0{1 + n // 10}", n // 2) for n in range(40)])
+    rates.repartition(files).write.partitionBy(*folders).parquet(str(tmp_path / "fx_rates_raw.parquet"))
+    batches, runs = [], []
     for (stream,) in replay(spark, str(tmp_path), ["fx_rates_raw"]):
-        queries.append(start(warehouse, "copy", stream, lambda _, batch, __: batches.append(rows_of(batch))))
-        queries[-1].awaitTermination()
-    assert (len(batches), len(queries)) == (3, runs)
+        runs.append(start(warehouse, "copy", stream, lambda _, batch, __: batches.append(rows_of(batch))))
+        runs[-1].awaitTermination()
+    assert (len(batches), len(runs)) == (3, 3)
     assert sorted(row for batch in batches for row in batch) == rows_of(rates)
+
+
+def test_an_inbox_takes_columns_from_partition_folders_at_any_depth(spark, warehouse, tmp_path):
+    inbox, batches = tmp_path / "price_usd=5" / "inbox", []
+    history = frame(spark, HISTORY, [price("a +%/é", "2024-02-01", None), price("b", "2024-02-02", 2, _load_id=None)])
+    history.write.partitionBy("price_date", "coin_id", "_ingested_at", "_load_id").parquet(str(inbox / "nested"))
+    history.write.parquet(str(inbox / "plain"))
+    stream = read_inbox(spark, str(inbox), HISTORY)
+    start(warehouse, "copy", stream, lambda _, batch, __: batches.append(rows_of(batch))).awaitTermination()
+    assert batches == [rows_of(history.union(history))]
+
+
+def test_every_backfill_is_right_on_partitioned_tables(spark, tmp_path):
+    by = {HISTORY: "price_date", "coins_markets_raw": "id", "fx_rates_raw": "quote", "load_ledger": "status"}
+    plain = support.write_inputs(tmp_path / "plain", **tidy_market())
+    for name, column in (by | {"chart_responses": "coin_id", "portfolio_holdings": "coin_id"}).items():
+        frame(spark, name, tidy_market()[name]).write.partitionBy(column).parquet(f"{tmp_path}/{name}.parquet")
+
+    def compare(name: str) -> None:
+        expected = support.run_sql(definition(name), plain)
+        assert expected.num_rows
+        support.assert_same_rows(getattr(queries, name)(spark, str(tmp_path)).toArrow(), expected)
+
+    concurrently(spark, [partial(compare, name) for name in dir(queries) if name.startswith("stream_")])
