@@ -6,23 +6,28 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintmark.analytics import queries as analytics
-from mintmark.plans import catalog, landing
+from mintmark.analytics.scoring import SCORERS
+from mintmark.plans import catalog, landing, tracking
 from mintmark.plans.build import build, build_and_test, build_gated
 from mintmark.plans.compaction import compact_history
-from mintmark.plans.daily import run_daily
+from mintmark.plans.daily import replace_portfolio, run_daily
 from mintmark.plans.relations import MODELS, Relations
+from mintmark.plans.sql_names import NotAQueryError, publish_names, run_query
 from mintmark.quality import queries as quality
 from mintmark.quality.landing_audits import WATCHED_RELATIONS, freshness
 from mintmark.quality.suite import Outcome, run_data_tests
+from mintmark.reports.export import export_results
 from mintmark.reports.serve import REPORTS, serve
 from mintmark.session import create_session
 from mintmark.sources.files import read_input, read_lines
-from mintmark.storage.warehouse import GRAINS, Warehouse, WarehouseBusyError
-from mintmark.storage.writes import Disposition
+from mintmark.storage.warehouse import Warehouse, WarehouseBusyError
+from mintmark.storage.writes import GRAINS, Disposition
 
 OK, CHECK_FAILED, MISUSE, BUSY = range(4)
 
@@ -30,7 +35,9 @@ Command = Callable[[Warehouse, Namespace], int]
 
 _AUDITS = (
     quality.warehouse_date_spans,
+    quality.check_grains,
     quality.check_landed_keys,
+    quality.response_error_audit,
     quality.load_audit,
     quality.price_restatements,
     quality.rejected_price_rows,
@@ -56,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except WarehouseBusyError as error:
         print(error, file=sys.stderr)
         return BUSY
-    except FileNotFoundError as error:
+    except (FileNotFoundError, NotAQueryError) as error:
         print(error, file=sys.stderr)
         return MISUSE
 
@@ -71,7 +78,8 @@ def _init(warehouse: Warehouse, options: Namespace) -> int:
 def _run(warehouse: Warehouse, options: Namespace) -> int:
     """The daily job: land, build and test."""
     lines = read_lines(warehouse.spark, options.holdings) if options.holdings else None
-    run_daily(warehouse, options.as_of, _responses(warehouse, options), lines, options.full_refresh)
+    responses = _responses(warehouse, options)
+    run_daily(warehouse, options.as_of, responses, lines, options.full_refresh, only_tracked=options.only_tracked)
     return OK
 
 
@@ -80,18 +88,41 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> int:
     dispositions = {feed: getattr(options, feed) for feed in landing.FEEDS}
     with warehouse.exclusive():
         warehouse.create_base_tables()
-        for feed, report in landing.land(warehouse, _responses(warehouse, options), dispositions).items():
-            print(f"{feed}: {report}")
+        reports = landing.land(warehouse, _responses(warehouse, options), dispositions, options.only_tracked)
+    for feed, report in reports.items():
+        print(f"{feed}: {report}")
     return OK
 
 
 def _holdings(warehouse: Warehouse, options: Namespace) -> int:
-    """Replace the holdings with the lots of a CSV file."""
+    """Replace the holdings with the lots of a CSV file, and value them if the warehouse has been built."""
+    lines = read_lines(warehouse.spark, options.file)
+    if warehouse.last_built_as_of():
+        _show_failures(replace_portfolio(warehouse, lines), options)
+        return OK
     with warehouse.exclusive():
-        landing.load_holdings(warehouse, read_lines(warehouse.spark, options.file))
+        landing.load_holdings(warehouse, lines)
     return OK
 
 
+def _track(warehouse: Warehouse, options: Namespace) -> int:
+    """Replace all tracked coins and currencies."""
+    if bool(options.lists) == bool(options.coins or options.currencies):
+        print("Give either --lists, or --coins and --currencies", file=sys.stderr)
+        return MISUSE
+    if options.lists:
+        lists = read_input(warehouse.spark, options.lists, tracking.LISTS)
+    else:
+        lists = tracking.lists_of(warehouse.spark, options.coins, options.currencies)
+    tracking.replace_tracked_lists(warehouse, lists)
+    return OK
+
+
+def _plan(warehouse: Warehouse, options: Namespace) -> int:
+    """Say how many days the next fetch should ask for, for each tracked coin and currency."""
+    return _show(tracking.next_fetch(warehouse, options.as_of).orderBy("kind", "entry"), options)
+
+
 def _build(warehouse: Warehouse, options: Namespace) -> int:
     """Build the bronze, silver and gold relations."""
     with warehouse.exclusive():
@@ -152,24 +183,34 @@ def _tables(warehouse: Warehouse, options: Namespace) -> int:
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> int:
-    """Print a report."""
+    """Print or save a report."""
     return _show(serve(warehouse, options.name), options)
 
 
 def _analyse(warehouse: Warehouse, options: Namespace) -> int:
     """Run an analysis or an audit, and print or save its result."""
-    result = ANALYSES[options.name](warehouse.spark, warehouse.location)
-    if not options.output:
-        return _show(result, options)
-    result.write.parquet(options.output)
+    return _show(ANALYSES[options.name](warehouse.spark, warehouse.location), options)
+
+
+def _score(warehouse: Warehouse, options: Namespace) -> int:
+    """Apply a stored model to the current prices."""
+    return _show(SCORERS[options.model](warehouse), options)
+
+
+def _publish(warehouse: Warehouse, _options: Namespace) -> int:
+    """Give every relation a SQL name in the session's catalog, which then follows all later builds."""
+    print(*publish_names(warehouse), sep="\n")
     return OK
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> int:
-    """Run Spark SQL over gold.<table> and <layer>_<relation>."""
-    catalog.register_views(warehouse)
-    catalog.publish_gold(warehouse)
-    return _show(warehouse.spark.sql(options.statement), options)
+    """Run a Spark SQL query over names such as gold.dim_coin."""
+    return _show(run_query(warehouse, options.statement), options)
+
+
+def _export(warehouse: Warehouse, options: Namespace) -> int:
+    """Write the reports, and the result of a query, to files; print their row counts and control totals."""
+    return _show(export_results(warehouse, options.folder, options.sql, options.control), options)
 
 
 def _responses(warehouse: Warehouse, options: Namespace) -> dict[str, DataFrame]:
@@ -177,7 +218,14 @@ def _responses(warehouse: Warehouse, options: Namespace) -> dict[str, DataFrame]
 
 
 def _show(rows: DataFrame, options: Namespace) -> int:
-    rows.show(options.rows, truncate=False)
+    """Save a result, or print it one partition at a time."""
+    if options.output:
+        rows.write.parquet(options.output)
+        return OK
+    shown = (rows if options.rows is None else rows.limit(options.rows)).toDF(*map(str, range(len(rows.columns))))
+    as_text = shown.select(*(F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in shown.columns))
+    for values in chain([rows.columns], as_text.toLocalIterator()):
+        print(f"| {' | '.join(values)} |")
     return OK
 
 
@@ -191,7 +239,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="mintmark", description=__doc__)
     parser.add_argument("warehouse", help="the warehouse's folder, on any file system that Spark can reach")
     parser.add_argument("--grain", choices=GRAINS, default="month", help="the period by which merged tables are filed")
-    parser.add_argument("--rows", type=int, default=100, help="the most rows to print")
+    parser.add_argument("--rows", type=int, help="print only the first rows of a result; default: all")
+    parser.set_defaults(output=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
@@ -201,8 +250,12 @@ def _parser() -> ArgumentParser:
 
     lands = ArgumentParser(add_help=False)
     lands.add_argument("responses", help="the input folder that holds the three response tables")
-    builds = ArgumentParser(add_help=False)
-    builds.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    lands.add_argument("--only-tracked", action="store_true", help="land only the tracked coins and currencies")
+    saves = ArgumentParser(add_help=False)
+    saves.add_argument("--output", help="a new folder to save the result in, as Parquet, instead of printing it")
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    builds = ArgumentParser(add_help=False, parents=[dated])
     builds.add_argument("--full-refresh", action="store_true", help="rebuild the incremental facts from scratch")
 
     add("init", _init).add_argument("--copy-of", help="an input folder with landed tables, holdings and tracked lists")
@@ -211,6 +264,11 @@ def _parser() -> ArgumentParser:
     for name, feed in landing.FEEDS.items():
         ingest.add_argument(f"--{feed.schema_name}", dest=name, choices=list(Disposition), default=feed.disposition)
     add("holdings", _holdings).add_argument("file")
+    track = add("track", _track)
+    track.add_argument("--coins", nargs="+", default=[], metavar="SLUG")
+    track.add_argument("--currencies", nargs="+", default=[], metavar="CODE")
+    track.add_argument("--lists", help="an input folder whose tracked_lists are used instead")
+    add("plan", _plan, dated, saves)
     scope = add("build", _build, builds).add_mutually_exclusive_group()
     scope.add_argument("--gated", action="store_true", help="skip whatever depends on a relation that fails its tests")
     scope.add_argument("--select", nargs="+", choices=MODELS, metavar="RELATION", help="build only these, untested")
@@ -218,11 +276,15 @@ def _parser() -> ArgumentParser:
     add("freshness", _freshness)
     add("status", _status)
     add("tables", _tables)
-    add("report", _report).add_argument("name", choices=REPORTS)
-    analyse = add("analyse", _analyse)
-    analyse.add_argument("name", choices=ANALYSES)
-    analyse.add_argument("--output", help="a new folder to save the result in, as Parquet")
-    add("sql", _sql).add_argument("statement")
+    add("report", _report, saves).add_argument("name", choices=REPORTS)
+    add("analyse", _analyse, saves).add_argument("name", choices=ANALYSES)
+    add("score", _score, saves).add_argument("model", choices=SCORERS)
+    add("publish", _publish)
+    add("sql", _sql, saves).add_argument("statement")
+    export = add("export", _export)
+    export.add_argument("folder", help="where to make one new Parquet folder per result")
+    export.add_argument("--sql", help="a query whose result is exported too")
+    export.add_argument("--control", help="the column of that result to total")
     add("compact", _compact)
     add("unused", _unused)
     return parser

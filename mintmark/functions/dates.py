@@ -10,18 +10,26 @@ MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 
 
+def day_sql(text: str) -> str:
+    """SQL for a real yyyy-MM-dd date, or null."""
+    return f"CASE WHEN {text} RLIKE r'^{ISO_DAY}\\z' THEN try_cast({text} AS date) END"
+
+
+def instant_sql(text: str) -> str:
+    """SQL for an ISO 8601 date-time, in UTC unless it names an offset, or null."""
+    with_seconds = f"overlay({text} PLACING ':00' FROM 17 FOR 0)"
+    return f"""CASE WHEN {text} RLIKE r'^{ISO_DAY}(?:{ISO_TIME})?\\z'
+        THEN coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp)) END"""
+
+
 def parse_day(text: str) -> Column:
-    """A real yyyy-MM-dd date, or null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'^{ISO_DAY}\\z' THEN try_cast({text} AS date) END")
+    """``day_sql`` as a column."""
+    return F.expr(day_sql(text))
 
 
 def parse_instant(text: str) -> Column:
-    """An ISO 8601 date-time, in UTC unless it names an offset, or null."""
-    with_seconds = f"overlay({text} PLACING ':00' FROM 17 FOR 0)"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'^{ISO_DAY}(?:{ISO_TIME})?\\z'
-            THEN coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp)) END"""
-    )
+    """``instant_sql`` as a column."""
+    return F.expr(instant_sql(text))
 
 
 def day_of_millis(millis: str) -> Column:

@@ -4,14 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def slug_sql(text: str) -> str:
+    """SQL for a coin's identifier without regard to case and padding."""
+    return f"lower(trim({text}))"
+
+
+def code_sql(text: str) -> str:
+    """SQL for a ticker or currency code without regard to case and padding."""
+    return f"upper(trim({text}))"
+
+
 def coin_slug(text: str) -> Column:
-    """A coin's identifier without regard to case and padding."""
-    return F.expr(f"lower(trim({text}))")
+    """``slug_sql`` as a column."""
+    return F.expr(slug_sql(text))
 
 
 def upper_code(text: str) -> Column:
-    """A ticker or currency code without regard to case and padding."""
-    return F.expr(f"upper(trim({text}))")
+    """``code_sql`` as a column."""
+    return F.expr(code_sql(text))
 
 
 def surrogate_key(natural_key: str) -> Column:

@@ -1,5 +1,7 @@
 """Gold portfolio marts: every lot valued on every day it was held, and the totals of each day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def value_daily(
 
     This is the largest relation of the warehouse, so everything that can be is done before it grows: coins are
     labelled per price row, and USD values are worked out per lot and day, before the currencies multiply the rows.
-    The sort in between keeps generated code from deferring that work, and clusters the stored rows by date.
+    The sort in between keeps generated code from deferring that work, and clusters the stored rows by date. The rates
+    are broadcast, as they are bounded by the calendar times the currencies.
     """
     labelled = prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct").join(
         coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id", "left"
@@ -81,7 +84,7 @@ def value_daily(
         .sortWithinPartitions("price_date", "coin_id")
     )
     daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
-    return in_usd.join(daily_rates, "price_date").select(
+    return in_usd.join(F.broadcast(daily_rates), "price_date").select(
         "holding_id",
         "coin_key",
         "currency_key",
@@ -167,6 +170,15 @@ def _daily_totals(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def last_valued_days(holdings: DataFrame, prices: DataFrame, count: int) -> list[date]:
+    """The last ``count`` days on which any lot was held and priced, newest first, found without valuing anything."""
+    first_purchases = lots(holdings).groupBy("coin_id").agg(F.expr("min(acquired_date) AS held_since"))
+    latest = f"slice(sort_array(collect_set(price_date), false), 1, {count}) AS days"
+    candidates = prices.groupBy("coin_id").agg(F.expr(latest)).join(first_purchases, "coin_id")
+    valued = candidates.selectExpr("explode(days) AS day", "held_since").where("day >= held_since")
+    return sorted(valued.agg(F.collect_set("day")).first()[0], reverse=True)[:count]
+
+
 def latest_positions(holdings: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """The ``positions`` on the last day of ``value_daily``, found without valuing or reading any earlier day."""
     held = lots(holdings)

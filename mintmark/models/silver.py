@@ -1,16 +1,17 @@
 """Silver: trusted rows cleaned, typed and reduced to one version per key.
 
-Each relation comes in two steps: the valid versions of its rows, and the choice among them. The streaming jobs use
-the same first step and the same preference, which is why they arrive at the same rows as a batch build.
+Each relation comes in two steps: the valid versions of its rows, and the choice among them. The streaming jobs and
+the published SQL views use the same first step and the same preference, so they arrive at the same rows as a build.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.functions.dates import parse_day, parse_instant
-from mintmark.functions.keys import coin_slug, upper_code
+from mintmark.functions.dates import day_sql, instant_sql
+from mintmark.functions.keys import code_sql, slug_sql
 from mintmark.functions.money import STORED
 from mintmark.operators.basics import distinct_days
 from mintmark.operators.joins import carry_forward
@@ -52,17 +53,70 @@ SNAPSHOT_MEASURES = {
 }
 
 
-def price_points(history: DataFrame) -> DataFrame:
-    """Every delivered version of a price point that has a positive price, under the coin's normalised id."""
-    return history.where("price_usd > 0").select(
-        coin_slug("coin_id").alias("coin_id"),
+class Selection(NamedTuple):
+    """A condition and a list of columns in SQL, which can be applied to a DataFrame or written out as a query."""
+
+    condition: str
+    columns: tuple[str, ...]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self.columns)
+
+    def sql(self, source: str) -> str:
+        return f"(SELECT {', '.join(self.columns)} FROM {source} WHERE {self.condition})"
+
+
+VALID_POINTS = Selection(
+    "price_usd > 0",
+    (
+        f"{slug_sql('coin_id')} AS coin_id",
         "price_date",
         "price_ts_ms",
         "price_usd",
         "market_cap_usd",
         "total_volume_usd",
-        F.expr("_ingested_at AS ingested_at"),
-    )
+        "_ingested_at AS ingested_at",
+    ),
+)
+VALID_SNAPSHOTS = Selection(
+    "id IS NOT NULL AND current_price IS NOT NULL",
+    (
+        f"{slug_sql('id')} AS coin_id",
+        f"{code_sql('symbol')} AS symbol",
+        "trim(name) AS name",
+        "_ingested_at AS snapshot_ts",
+        "to_date(_ingested_at) AS snapshot_date",
+        *(f"{field} AS {name}" for name, field in SNAPSHOT_MEASURES.items()),
+        f"{instant_sql('ath_date')} AS ath_date",
+        f"{instant_sql('atl_date')} AS atl_date",
+        f"{instant_sql('last_updated')} AS source_last_updated",
+        "_load_id",
+    ),
+)
+TYPED_RATES = Selection(
+    "rate > 0",
+    (
+        f"{day_sql('rate_date')} AS rate_date",
+        f"{code_sql('base')} AS base_currency",
+        f"{code_sql('quote')} AS quote",
+        "rate",
+        "_ingested_at",
+    ),
+)
+WITH_IDENTITY_RATES = Selection(
+    "rate_date IS NOT NULL AND quote != base_currency",
+    (
+        "rate_date",
+        "base_currency",
+        f"stack(2, quote, rate, base_currency, CAST(1 AS {STORED})) AS (quote_currency, rate_to_usd)",
+        "_ingested_at AS ingested_at",
+    ),
+)
+
+
+def price_points(history: DataFrame) -> DataFrame:
+    """Every delivered version of a price point that has a positive price, under the coin's normalised id."""
+    return VALID_POINTS.of(history)
 
 
 def closed_day_points(history: DataFrame, as_of: date) -> DataFrame:
@@ -85,18 +139,7 @@ def snapshot_versions(markets: DataFrame) -> DataFrame:
 
     The run's stamp identifies a snapshot; the source's own ``last_updated`` can be weeks stale.
     """
-    return markets.where("id IS NOT NULL AND current_price IS NOT NULL").select(
-        coin_slug("id").alias("coin_id"),
-        upper_code("symbol").alias("symbol"),
-        F.expr("trim(name) AS name"),
-        F.expr("_ingested_at AS snapshot_ts"),
-        F.expr("to_date(_ingested_at) AS snapshot_date"),
-        *(F.expr(f"{field} AS {name}") for name, field in SNAPSHOT_MEASURES.items()),
-        parse_instant("ath_date").alias("ath_date"),
-        parse_instant("atl_date").alias("atl_date"),
-        parse_instant("last_updated").alias("source_last_updated"),
-        "_load_id",
-    )
+    return VALID_SNAPSHOTS.of(markets)
 
 
 def snapshots(markets: DataFrame) -> DataFrame:
@@ -110,19 +153,7 @@ def rate_versions(landed_rates: DataFrame) -> DataFrame:
     The identity rate lets the base currency be reported like any other. A delivered rate of a currency against
     itself is dropped, so that it cannot compete with it.
     """
-    typed = landed_rates.where("rate > 0").select(
-        parse_day("rate_date").alias("rate_date"),
-        upper_code("base").alias("base_currency"),
-        upper_code("quote").alias("quote"),
-        "rate",
-        "_ingested_at",
-    )
-    return typed.where("rate_date IS NOT NULL AND quote != base_currency").selectExpr(
-        "rate_date",
-        "base_currency",
-        f"stack(2, quote, rate, base_currency, CAST(1 AS {STORED})) AS (quote_currency, rate_to_usd)",
-        "_ingested_at AS ingested_at",
-    )
+    return WITH_IDENTITY_RATES.of(TYPED_RATES.of(landed_rates))
 
 
 def rates(landed_rates: DataFrame) -> DataFrame:

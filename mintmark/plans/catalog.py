@@ -1,4 +1,4 @@
-"""List what a warehouse holds, and offer it to Spark SQL."""
+"""List what a warehouse holds."""
 
 from collections.abc import Sequence
 
@@ -24,24 +24,6 @@ def list_relations(warehouse: Warehouse) -> DataFrame:
     return local_rows(warehouse.spark, rows, "layer string, relation string, kind string, row_count bigint")
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Offer every relation of the warehouse, as it is now, to this session's SQL under ``<layer>_<name>``."""
-    relations, found = _discover(warehouse)
-    for layer, name, _ in found:
-        relations[name].createOrReplaceTempView(f"{layer}_{name}")
-
-
-def publish_gold(warehouse: Warehouse, database: str = "gold") -> None:
-    """Point catalog views such as ``gold.dim_coin`` at the current version of each gold table.
-
-    With a shared metastore, SQL users and BI tools then need nothing of this package. Call it again after a build.
-    """
-    spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in warehouse.contents("gold"):
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {warehouse.table('gold', name).as_sql()}")
-
-
 def _discover(warehouse: Warehouse) -> tuple[Relations, list[tuple[str, str, str]]]:
     relations = Relations.of_warehouse(warehouse)
     found = [(layer, name, kind) for layer in MODELLED_LAYERS for name, kind in warehouse.contents(layer).items()]

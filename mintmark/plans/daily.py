@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mintmark.plans.build import build_and_test
+from mintmark.execution import collect_all
+from mintmark.plans.build import build, build_and_test
 from mintmark.plans.landing import land, load_holdings
-from mintmark.plans.relations import Relations
-from mintmark.storage.warehouse import Warehouse
+from mintmark.plans.relations import MODELS, Relations, upstream
+from mintmark.quality.suite import Outcome, run_data_tests
+from mintmark.storage.warehouse import BASE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,33 +34,61 @@ def run_daily(
     holdings_lines: DataFrame | None = None,
     full_refresh: bool = False,
     retry: RetryPolicy = RetryPolicy(),
+    only_tracked: bool = False,
 ) -> Relations:
     """Land ``responses``, load a new portfolio file if there is one, build as of ``as_of`` and run the data tests.
 
     An empty location becomes a new warehouse. Only one run can be active in a warehouse. A stage that keeps failing
-    ends the run, so nothing is built after a failed landing, and the next run for the same day resumes at that stage.
-    Failing data tests are recorded and do not fail the run.
+    ends the run, so nothing is built after a failed landing, and the next run skips the stages that it finished,
+    unless their input has changed since. Failing data tests are recorded and do not fail the run. With
+    ``only_tracked``, only rows of the coins and currencies on the warehouse's tracked lists are landed.
     """
-    stages: dict[str, Callable[[], object]] = {"land": lambda: land(warehouse, responses)}
+    loading = {"land": (responses, lambda: land(warehouse, responses, None, only_tracked))}
     if holdings_lines is not None:
-        stages["load holdings"] = lambda: load_holdings(warehouse, holdings_lines)
-    stages["build"] = lambda: build_and_test(warehouse, as_of, full_refresh)
+        loading["load holdings"] = ({"lines": holdings_lines}, lambda: load_holdings(warehouse, holdings_lines))
 
     with warehouse.exclusive():
         warehouse.create_base_tables()
         progress = warehouse.journal("runs")
-        run = {"as_of": as_of.isoformat(), "full_refresh": full_refresh, "stages": list(stages)}
-        interrupted = progress.latest.get("run") == run and progress.latest["remaining"]
-        if interrupted:
-            log.warning("Resuming the interrupted run for %s at stage '%s'", as_of, interrupted[0])
-        remaining = list(interrupted or stages)
-        while remaining:
-            stage = remaining.pop(0)
-            _attempt(stage, stages[stage], retry)
-            progress.append({"run": run, "finished": stage, "remaining": remaining})
+        finished = progress.latest.get("awaiting_build", {})
+        for stage, (inputs, work) in loading.items():
+            digest = _digest(inputs)
+            if finished.get(stage) == [digest, _version(warehouse, stage)]:
+                log.warning("Skipping stage '%s', which an interrupted run finished on the same input", stage)
+                continue
+            _attempt(stage, work, retry)
+            finished[stage] = [digest, _version(warehouse, stage)]
+            progress.append({"awaiting_build": finished})
+        _attempt("build", lambda: build_and_test(warehouse, as_of, full_refresh), retry)
+        progress.append({"built": as_of.isoformat()})
     return Relations.of_warehouse(warehouse)
 
 
+def replace_portfolio(warehouse: Warehouse, lines: DataFrame) -> Outcome:
+    """Load an edited portfolio file into a built warehouse, value it over the whole history, and run the data tests.
+
+    Nothing is landed, and only what depends on the holdings is rebuilt. After a failure, simply run it again.
+    """
+    affected = [name for name in MODELS if "portfolio_holdings" in upstream(name)]
+    with warehouse.exclusive():
+        as_of = Relations.of_warehouse(warehouse).as_of
+        load_holdings(warehouse, lines)
+        build(warehouse, as_of, affected)
+        return run_data_tests(warehouse)
+
+
+def _digest(inputs: Mapping[str, DataFrame]) -> dict[str, str]:
+    """A checksum of each input's rows, whatever their order."""
+    sums = collect_all([rows.agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))) for rows in inputs.values()])
+    return {name: str(row[0]) for name, row in zip(inputs, sums)}
+
+
+def _version(warehouse: Warehouse, stage: str) -> int:
+    """The version of the table that a stage writes last, which shows whether anything else has written it since."""
+    name = "load_ledger" if stage == "land" else "portfolio_holdings"
+    return warehouse.table(BASE_TABLES[name], name).version
+
+
 def _attempt(stage: str, work: Callable[[], object], retry: RetryPolicy) -> None:
     for attempt in range(1, retry.attempts):
         try:

@@ -16,6 +16,7 @@ from mintmark.operators.basics import union_all
 from mintmark.sources import holdings_file
 from mintmark.sources import responses as parsing
 from mintmark.sources.schemas import COLUMNS
+from mintmark.sources.tracking import on_lists
 from mintmark.storage.table import Table
 from mintmark.storage.warehouse import Warehouse
 from mintmark.storage.writes import Disposition, merge, write
@@ -25,13 +26,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """How one kind of response is landed. ``filed_by`` names an epoch-millisecond column to file its rows by."""
+    """How one kind of response is landed.
+
+    ``tracked_as`` is the kind of list that its rows are tracked on, and their column that the entries stand for.
+    ``filed_by`` names an epoch-millisecond column to file its rows by.
+    """
 
     schema_name: str
     body: parsing.BodyShape
     rows: Callable[[DataFrame], DataFrame]
     table: str
     disposition: Disposition
+    tracked_as: tuple[str, str]
     key: tuple[str, ...] = ()
     filed_by: str | None = None
 
@@ -39,7 +45,7 @@ class Feed:
 # Snapshots pile up. Prices and rates are fetched in overlapping windows and get restated, so they are merged.
 FEEDS = {
     "market_responses": Feed(
-        "markets", parsing.MARKET_BODY, parsing.snapshot_rows, "coins_markets_raw", Disposition.APPEND
+        "markets", parsing.MARKET_BODY, parsing.snapshot_rows, "coins_markets_raw", Disposition.APPEND, ("coins", "id")
     ),
     "chart_responses": Feed(
         "history",
@@ -47,11 +53,18 @@ FEEDS = {
         parsing.price_rows,
         "coin_market_chart_raw",
         Disposition.MERGE,
+        ("coins", "coin_id"),
         parsing.PRICE_KEY,
         filed_by="price_ts_ms",
     ),
     "fx_responses": Feed(
-        "rates", parsing.FX_BODY, parsing.rate_rows, "fx_rates_raw", Disposition.MERGE, parsing.RATE_KEY
+        "rates",
+        parsing.FX_BODY,
+        parsing.rate_rows,
+        "fx_rates_raw",
+        Disposition.MERGE,
+        ("currencies", "quote"),
+        parsing.RATE_KEY,
     ),
 }
 
@@ -77,17 +90,19 @@ def land(
     warehouse: Warehouse,
     responses: Mapping[str, DataFrame],
     dispositions: Mapping[str, Disposition] | None = None,
+    only_tracked: bool = False,
 ) -> dict[str, FeedReport]:
     """Land ``responses``, given by the name of their feed, and commit their loads once every row is stored.
 
     ``dispositions`` overrides how a feed is written; a skipped feed is not looked at. If any write fails, no
-    load is committed, and running again finishes the job. Responses of completed loads are never landed again.
+    load is committed, and running again finishes the job. Responses of completed loads are never landed again. With
+    ``only_tracked``, rows of coins and currencies that are not on the stored lists are left out; their loads commit.
     """
     dispositions = dispositions or {}
     waiting = {name: rows for name, rows in responses.items() if dispositions.get(name) != Disposition.SKIP}
     if not waiting:
         return {}
-    with written(warehouse, waiting, dispositions) as landing:
+    with written(warehouse, waiting, dispositions, only_tracked) as landing:
         if any(report.usable for report in landing.reports.values()):
             commit_loads(warehouse.table("landed", "load_ledger"), landing.loads)
     log.info("Landed %s", landing.reports)
@@ -96,7 +111,10 @@ def land(
 
 @contextmanager
 def written(
-    warehouse: Warehouse, responses: Mapping[str, DataFrame], dispositions: Mapping[str, Disposition] | None = None
+    warehouse: Warehouse,
+    responses: Mapping[str, DataFrame],
+    dispositions: Mapping[str, Disposition] | None = None,
+    only_tracked: bool = False,
 ) -> Iterator[Uncommitted]:
     """The first half of a landing: store the rows of all feeds, and leave it to the caller to commit their loads."""
     chosen = {name: Disposition((dispositions or {}).get(name, FEEDS[name].disposition)) for name in responses}
@@ -106,10 +124,8 @@ def written(
     completed = bronze.completed_loads(warehouse.read_base("load_ledger"))
     judged = {name: parsing.judge(rows, FEEDS[name].body, completed) for name, rows in responses.items()}
     with cached(*judged.values()):
-        reports = concurrently(
-            warehouse.spark, [partial(_land_feed, warehouse, name, judged[name], chosen[name]) for name in judged]
-        )
-        yield Uncommitted(usable_loads(judged), dict(zip(judged, reports)))
+        feeds = [partial(_land_feed, warehouse, name, judged[name], chosen[name], only_tracked) for name in judged]
+        yield Uncommitted(usable_loads(judged), dict(zip(judged, concurrently(warehouse.spark, feeds))))
 
 
 def usable_loads(judged: Mapping[str, DataFrame]) -> DataFrame:
@@ -165,14 +181,19 @@ def store_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, disposition: D
     return tally.get["unreadable"] if tally else None
 
 
-def _land_feed(warehouse: Warehouse, name: str, judged: DataFrame, disposition: Disposition) -> FeedReport:
+def _land_feed(
+    warehouse: Warehouse, name: str, judged: DataFrame, disposition: Disposition, only_tracked: bool
+) -> FeedReport:
     feed = FEEDS[name]
     by_reason = dict(judged.groupBy("reason").count().collect())
     report = FeedReport(usable=by_reason.pop(None, 0), set_aside=by_reason)
 
     def store_usable() -> None:
         if report.usable:
-            report.unreadable_numbers = store_rows(warehouse, feed, feed.rows(judged), disposition)
+            rows = feed.rows(judged)
+            if only_tracked:
+                rows = on_lists(rows, warehouse.read_base("tracked_lists"), *feed.tracked_as)
+            report.unreadable_numbers = store_rows(warehouse, feed, rows, disposition)
 
     def store_unusable() -> None:
         if report.set_aside:

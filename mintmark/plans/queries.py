@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintmark.execution import cached, concurrently, materialize
+from mintmark.execution import cached, concurrently, gather, materialize
 from mintmark.models import bronze, silver
 from mintmark.operators.basics import greatest_value, union_all
 from mintmark.operators.versions import count_changes
@@ -17,13 +17,14 @@ from mintmark.plans import landing
 from mintmark.plans.build import build, build_and_test, build_gated, scratch_warehouse
 from mintmark.plans.catalog import list_relations
 from mintmark.plans.compaction import HISTORY, compact_history
-from mintmark.plans.daily import run_daily
-from mintmark.plans.relations import PRICE_FACT, SNAPSHOT_FACT, Relations
+from mintmark.plans.daily import replace_portfolio, run_daily
+from mintmark.plans.relations import PRICE_FACT, RATE_FACT, SNAPSHOT_FACT, Relations
+from mintmark.plans.sql_names import publish_names
+from mintmark.plans.tracking import fetch_plan, next_fetch, replace_tracked_lists
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.responses import judge
 from mintmark.sources.schemas import LANDED_TABLES
-from mintmark.sources.tracking import fetch_windows
 from mintmark.storage.warehouse import Warehouse
 from mintmark.storage.writes import Disposition
 
@@ -46,7 +47,66 @@ def first_run(spark: SparkSession, folder: str, as_of: date = DEFAULT_RUN_DAY) -
     """Set up a warehouse from nothing but responses and the portfolio file, and return the lot valuations."""
     warehouse = scratch_warehouse(spark)
     lines = read_input(spark, folder, "holdings_csv_lines")
-    return run_daily(warehouse, as_of, _responses(spark, folder, *landing.FEEDS), lines)["mart_portfolio_value_daily"]
+    responses = _responses(spark, folder, *landing.FEEDS)
+    return run_daily(warehouse, as_of, responses, lines, full_refresh=True)["mart_portfolio_value_daily"]
+
+
+def change_tracked_lists(spark: SparkSession, folder: str, as_of: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Store new tracked lists, run the daily job by them, and show each entry's rows and fetch plans."""
+    warehouse = _built_and_tested(spark, folder)
+    replace_tracked_lists(warehouse, read_input(spark, folder, "tracked_lists"))
+    before = next_fetch(warehouse, as_of).selectExpr("kind", "entry", "catch_up_days AS catch_up_days_before")
+    gold = run_daily(warehouse, as_of, _responses(spark, folder, *landing.FEEDS), only_tracked=True)
+    key, as_coin = ["kind", "entry"], ("'coins' AS kind", "coin_id AS entry")
+    facts = gold[PRICE_FACT].selectExpr(*as_coin).union(gold[RATE_FACT].selectExpr("'currencies'", "quote_currency"))
+    return (
+        before.join(next_fetch(warehouse, as_of), key)
+        .join(facts.groupBy(*key).count(), key, "full")
+        .join(gold["dim_coin"].selectExpr(*as_coin, "is_active"), key, "left")
+        .selectExpr(
+            *key,
+            "window_days IS NOT NULL AS is_tracked",
+            "coalesce(count, 0) AS fact_rows",
+            "is_active",
+            "catch_up_days_before",
+            "last_date",
+            "window_days",
+            "catch_up_days",
+        )
+    )
+
+
+def change_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the edited portfolio file into a built warehouse, and show per day and currency what the edit changed."""
+    warehouse, key = _built_and_tested(spark, folder), ["price_date", "currency_code"]
+    before = Relations.of_warehouse(warehouse)["mart_portfolio_summary"].alias("before")
+    replace_portfolio(warehouse, read_input(spark, folder, "holdings_csv_lines"))
+    after = Relations.of_warehouse(warehouse)["mart_portfolio_summary"].alias("after")
+    measures = (
+        "coalesce({0}.holdings_count, 0) AS holdings_{0}",
+        "{0}.total_value_local AS value_{0}",
+        "{0}.total_unrealized_pnl_local AS pnl_{0}",
+    )
+    columns = [measure.format(side) for measure in measures for side in ("before", "after")]
+    return before.join(after, key, "full").selectExpr(*key, *columns)
+
+
+def publish_sql_names(spark: SparkSession, folder: str, as_of: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Publish a warehouse's SQL names once, and measure each relation through its name before and after a daily run."""
+    warehouse = _built_and_tested(spark, folder)
+    names = publish_names(warehouse)
+
+    def measured(name: str) -> DataFrame:
+        last_key = "max(date_key)" if "date_key" in spark.table(name).columns else "int(NULL)"
+        return spark.sql(f"SELECT '{name}' AS sql_name, count(*) AS rows, {last_key} AS last_date_key FROM {name}")
+
+    def measure_all(side: str) -> DataFrame:
+        return gather(concurrently(spark, [partial(measured, name) for name in names])).alias(side)
+
+    before = measure_all("before")
+    run_daily(warehouse, as_of, _responses(spark, folder, *landing.FEEDS))
+    columns = [f"{side}.{it} AS {it}_{side}" for it in ("rows", "last_date_key") for side in ("before", "after")]
+    return before.join(measure_all("after"), "sql_name").selectExpr("sql_name", *columns)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +116,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse behind quality gates, and say which relations passed, failed or were skipped."""
-    return build_gated(scratch_warehouse(spark, folder), DEFAULT_AS_OF)
+    return build_gated(scratch_warehouse(spark, folder), DEFAULT_AS_OF, full_refresh=True)
 
 
 def fct_coin_price_daily_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,12 +230,9 @@ def compact_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_window_plan(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many days the next fetch asks for, and should ask for, for each tracked coin and currency."""
-    relations = Relations.of_folder(spark, folder, as_of)
-    lists = relations["tracked_lists"]
-    priced = relations["stg_coin_prices_daily"].selectExpr("coin_id AS entry", "price_date AS day")
-    rated = relations["stg_fx_rates"].selectExpr("quote_currency AS entry", "rate_date AS day")
-    coins = fetch_windows(lists, "coins", relations[HISTORY], priced, as_of)
-    return coins.unionByName(fetch_windows(lists, "currencies", relations["fx_rates_raw"], rated, as_of))
+    warehouse = Warehouse(spark, folder)
+    is_warehouse = warehouse.table("landed", "load_ledger").exists
+    return next_fetch(warehouse, as_of) if is_warehouse else fetch_plan(Relations.of_folder(spark, folder, as_of))
 
 
 def _responses(spark: SparkSession, folder: str, *feeds: str) -> dict[str, DataFrame]:
@@ -190,7 +247,7 @@ def _after_landing(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def _built_and_tested(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, folder)
-    build_and_test(warehouse, DEFAULT_AS_OF)
+    build_and_test(warehouse, DEFAULT_AS_OF, full_refresh=True)
     return warehouse
 
 

@@ -3,12 +3,6 @@ WITH stored_fact AS {{fct_coin_price_daily}}, new_history AS {{ingest_price_hist
      new_rates AS {{ingest_fx_rates}}, new_loads AS {{ledger_after_landing}}
 SELECT * FROM (
     WITH coin_market_chart_raw AS (FROM new_history), fx_rates_raw AS (FROM new_rates), load_ledger AS (FROM new_loads),
-    rebuilt_days AS (
-        SELECT * FROM {{fct_coin_price_daily@2024-03-04}}
-        WHERE (price_date < (SELECT max(price_date) - 7 FROM stored_fact)) IS NOT TRUE
-    ), fct_coin_price_daily AS (
-        SELECT * FROM stored_fact ANTI JOIN rebuilt_days USING (coin_id, price_date)
-        UNION ALL SELECT * FROM rebuilt_days
-    )
+    fct_coin_price_daily AS {{updated_price_fact}}
     SELECT * FROM {{mart_portfolio_summary@2024-03-04 given fct_coin_price_daily}}
 )

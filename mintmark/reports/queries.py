@@ -1,12 +1,17 @@
 """The reports, ready to run on an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mintmark.plans.build import build, scratch_warehouse
+from mintmark.models.portfolio import last_valued_days
+from mintmark.models.silver import closed_day_points
+from mintmark.plans.build import build, build_and_test, scratch_warehouse
 from mintmark.plans.incremental import recent_price_fact
 from mintmark.plans.relations import PRICE_FACT, Relations
 from mintmark.reports import market, portfolio
+from mintmark.reports.export import export_results
 from mintmark.reports.serve import serve
+from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 
 
@@ -26,7 +31,7 @@ def performance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio's latest value, cost, profit and daily change in every currency."""
-    return portfolio.executive_summary(Relations.of_folder(spark, folder))
+    return portfolio.executive_summary(_last_two_valued_days(spark, folder))
 
 
 def holdings_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def portfolio_trajectory(spark: SparkSession, folder: str) -> DataFrame:
 
 def fx_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """The portfolio's latest value in each currency, next to the exchange rate behind it."""
-    return portfolio.currency_exposure(Relations.of_folder(spark, folder))
+    return portfolio.currency_exposure(_last_two_valued_days(spark, folder))
 
 
 def performance_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +79,20 @@ def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
 def liquidity_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's 24-hour spread and turnover in the newest snapshot."""
     return market.liquidity(Relations.of_folder(spark, folder))
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse, export ten reports and the whole price fact from it, and count and total each export."""
+    warehouse = scratch_warehouse(spark, folder)
+    build_and_test(warehouse, DEFAULT_AS_OF, full_refresh=True)
+    statement = f"SELECT * FROM gold.{PRICE_FACT}"
+    return export_results(warehouse, scratch_folder(spark, "export"), statement, "daily_return_pct")
+
+
+def _last_two_valued_days(spark: SparkSession, folder: str) -> Relations:
+    """Relations whose portfolio summary is right on its last day, which takes the lots' values on two days only."""
+    relations = Relations.of_folder(spark, folder)
+    points = closed_day_points(relations["br_coin_market_chart"], relations.as_of)
+    days = last_valued_days(relations["portfolio_holdings"], points, 2)
+    relations[PRICE_FACT] = relations["stg_coin_prices_daily"].where(F.col("price_date").isin(days))
+    return relations

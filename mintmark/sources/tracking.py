@@ -20,6 +20,12 @@ def tracked(lists: DataFrame, kind: str) -> DataFrame:
     return entries.select(_NORMALISE[kind]("entry").alias("entry")).where("entry != ''").distinct()
 
 
+def on_lists(rows: DataFrame, lists: DataFrame, kind: str, column: str) -> DataFrame:
+    """The rows whose ``column``, normalised like an entry, is tracked. Null never is."""
+    entries = tracked(lists, kind)
+    return rows.join(entries, _NORMALISE[kind](column) == entries["entry"], "left_semi")
+
+
 def fetch_windows(lists: DataFrame, kind: str, landed: DataFrame, known_days: DataFrame, as_of: date) -> DataFrame:
     """Plan the next fetch of every tracked entry of one kind.
 

@@ -1,16 +1,17 @@
 """Incremental builds, quality gates and the daily job."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from mintmark.plans import daily
+from mintmark.plans import daily, queries
 from mintmark.plans.build import build, build_gated, scratch_warehouse
-from mintmark.plans.incremental import SETTLED
 from mintmark.plans.relations import MODELS, PRICE_FACT, SNAPSHOT_FACT
+from mintmark.quality.queries import check_grains
 from mintmark.storage.warehouse import WarehouseBusyError
 from tests.markets import tidy_market
-from tests.support import day, instant, load, lot, price, rate, rows_of, snapshot, write_inputs
+from tests.support import day, frame, instant, load, lot, price, rate, response, rows_of, snapshot, write_inputs
 
 AS_OF = day("2024-03-01")
 AT_ONCE = daily.RetryPolicy(attempts=2, pause_seconds=0)
@@ -27,13 +28,47 @@ def test_increments_equal_a_full_build_and_leave_settled_days_alone(tidy_but):
     warehouse = tidy_but(
         coin_market_chart_raw=[*history, price("rare", "2023-06-01", 4), price("rare", "2024-02-20", 5)]
     )
-    settled: list[str] = []
+    settled = set()
     for as_of in ("2024-02-12", "2024-02-13", "2024-02-13", "2024-03-01"):
         relations = build(warehouse, day(as_of), [PRICE_FACT])
         assert rows_of(relations[PRICE_FACT]) == rows_of(relations.compute(PRICE_FACT))
-        before, settled = settled, warehouse.table("gold", PRICE_FACT).folders([SETTLED])
-        assert settled[: len(before)] == before
-    assert len(settled) == 3
+        early = relations[PRICE_FACT].where("price_date < '2024-02-04'")
+        settled |= set(rows_of(early.selectExpr("coin_id", "input_file_name()")))
+    # The first increment splits the last month's file; after that, settled days stay where they are.
+    assert sorted(coin for coin, _ in settled) == ["daily", "daily", "rare"]
+
+
+def test_a_query_for_one_day_opens_only_that_months_files(tidy_but, capsys):
+    history = [price("a", on, 1) for on in ("2024-01-28", "2024-02-27", "2024-02-28")]
+    relations = build(tidy_but(coin_market_chart_raw=history), AS_OF)
+    for name, model in MODELS.items():
+        if model.dated_by:
+            relations[name].where(f"{model.dated_by} = DATE '2024-02-28'").explain()
+            assert re.search(r"PartitionFilters: \[[^]]*filed_under#\d+ = 2024-02-01", capsys.readouterr().out)
+
+
+def test_a_price_restated_long_before_the_window_is_still_the_previous_price(tidy_but):
+    restated = price("a", "2023-06-01", 8, _load_id="2", _ingested_at="2024-02-20")
+    warehouse = tidy_but(
+        load_ledger=[load("1"), load("2", at="2024-02-20")],
+        coin_market_chart_raw=[restated, *(price("a", on, 4) for on in ("2023-05-01", "2023-06-01", "2024-02-10"))],
+    )
+    build(warehouse, AS_OF, [PRICE_FACT], loads_until=instant("2024-02-19"))
+    stepped = build(warehouse, AS_OF, [PRICE_FACT])[PRICE_FACT]
+    assert rows_of(stepped, "date_key", "price_usd", "prev_price_usd")[1:] == [(20230601, 4, 4), (20240210, 4, 8)]
+
+
+def test_only_a_full_refresh_stores_a_snapshot_from_the_start_of_1970(spark, tmp_path):
+    folder = write_inputs(tmp_path, load_ledger=[load()], coins_markets_raw=[snapshot("a", "1970-01-01", 1)])
+    assert rows_of(queries.warehouse_full_refresh(spark, folder), "rows_before", "rows_added") == [(0, 1)]
+
+
+def test_a_row_doubled_in_a_stored_fact_breaks_its_grain(spark, tidy_but):
+    warehouse = tidy_but()
+    fact = build(warehouse, AS_OF)[PRICE_FACT]
+    warehouse.table("gold", PRICE_FACT).append(fact.limit(1))
+    broken = check_grains(spark, warehouse.location).where("repeated_keys > 0")
+    assert rows_of(broken, "relation", "row_count", "repeated_keys") == [(PRICE_FACT, 7, 1)]
 
 
 def test_late_loads_reach_back_a_week_for_prices_and_not_at_all_for_snapshots_until_a_full_refresh(tidy_but):
@@ -144,6 +179,21 @@ def test_a_failed_stage_is_retried_and_resumed_without_repeating_finished_ones(w
     assert stages.calls == {"land": 2, "build": 5}
 
 
+def test_a_resumed_run_takes_in_what_has_changed_since_the_failure(spark, warehouse, stages):
+    def run(quantity: int, *response_ids: int) -> None:
+        lines = frame(spark, "holdings_csv_lines", [{"line_no": 1, "line_text": f"1,a,{quantity},,5"}])
+        waiting = frame(spark, "fx_responses", [response(number, "[]") for number in response_ids])
+        daily.run_daily(warehouse, AS_OF, {"fx_responses": waiting}, lines, retry=AT_ONCE)
+
+    stages.failures["build"] = 4
+    for _ in range(2):
+        with pytest.raises(OSError, match="build failed"):
+            run(1, 1)
+    assert stages.calls["land"] == 1
+    run(999, 1, 2)
+    assert (stages.calls["land"], rows_of(warehouse.read_base("portfolio_holdings"), "quantity")) == (2, [(999,)])
+
+
 def test_a_second_run_is_refused_while_one_is_active(warehouse, stages):
     with warehouse.exclusive(), pytest.raises(WarehouseBusyError):
         daily.run_daily(warehouse, AS_OF, {})

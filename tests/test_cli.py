@@ -3,10 +3,12 @@
 import pytest
 
 from mintmark import cli
+from mintmark.plans.relations import MODELS, Relations
+from mintmark.reports.export import EXPORTS
 from mintmark.sources.holdings_file import HEADER
 from mintmark.storage.warehouse import Warehouse
 from tests.markets import tidy_market
-from tests.support import rows_of, write_inputs
+from tests.support import millis, response, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +52,70 @@ def test_relations_are_listed_and_open_to_sql(run):
     listing = run("tables")[1]
     assert "|silver|stg_coin_prices_daily|VIEW|7|" in listing
     assert "|gold|fct_coin_price_daily|TABLE|7|" in listing
-    statement = "SELECT count(*) FROM gold.fct_coin_price_daily JOIN silver_stg_coin_prices_daily USING (coin_id)"
+    statement = "SELECT count(*) FROM gold.fct_coin_price_daily JOIN silver.stg_coin_prices_daily USING (coin_id)"
     assert "|25|" in run("sql", statement)[1]
 
 
+def test_results_are_printed_and_saved_whole(spark, run, tmp_path):
+    assert run("sql", "SELECT * FROM range(961)")[1].count("\n") == 962
+    assert run("--rows=2", "sql", "SELECT id, NULL AS id FROM range(961);")[1] == "|id|id|\n|0|NULL|\n|1|NULL|\n"
+    assert run("report", "portfolio", f"--output={tmp_path}/saved") == (cli.OK, "")
+    assert spark.read.parquet(f"{tmp_path}/saved").count() == 2
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["DROP VIEW gold.dim_coin", "WITH t AS (SELECT 1) INSERT INTO gold.dim_coin FROM t", "SELECT 1; DROP SCHEMA gold"],
+)
+def test_anything_but_a_query_is_refused(run, tmp_path, statement):
+    assert run("export", str(tmp_path), "--sql", statement)[0] == cli.MISUSE
+    assert not list(tmp_path.iterdir())
+
+
+def test_exports_keep_their_order_and_change_nothing(spark, run, home, tmp_path):
+    files, text = set(home.rglob("*")), 'é, "so"'
+    statement = f"SELECT id, '{text}' AS note FROM range(300) ORDER BY id DESC"
+    code, output = run("export", str(tmp_path), "--sql", statement, "--control=id")
+    assert (code, set(home.rglob("*"))) == (cli.OK, files)
+    assert "|portfolio_report|2|150.000000|" in output and "|sql|300|44850.000000|" in output
+    assert {folder.name for folder in tmp_path.iterdir()} == {*EXPORTS, "sql"}
+    exported = [row for file in sorted(tmp_path.glob("sql/part-*")) for row in spark.read.parquet(str(file)).collect()]
+    assert exported == [(number, text) for number in range(299, -1, -1)]
+
+
+def test_fitted_models_and_quarantined_rows_are_found_in_the_warehouse(spark, run, home):
+    for name in ("rejected_price_rows", "coin_risk_segments", "volatility_forecast", "response_error_audit"):
+        assert run("analyse", name)[0] == cli.OK
+    warehouse = Warehouse(spark, str(home / "warehouse"))
+    assert "invalid_price_rows" in warehouse.contents("quarantine")
+    assert [run("score", model)[0] for model in cli.SCORERS if model in warehouse.contents("models")] == [cli.OK] * 2
+
+
+def test_a_new_warehouse_lands_what_it_tracks_and_its_names_follow_every_build(spark, tmp_path, capsys):
+    def command(*arguments: str) -> str:
+        assert cli.main([str(tmp_path / "warehouse"), *arguments], spark) == cli.OK
+        return capsys.readouterr().out.replace(" ", "")
+
+    def fetched(load_id: str, *days: str) -> str:
+        body = f'{{"prices":{[[millis(on), int(load_id)] for on in days]}}}'
+        history = [response(n, body, coin_id=coin, load_id=load_id) for n, coin in enumerate(["a", "untracked"])]
+        return write_inputs(tmp_path / load_id, **tidy_market() | {"chart_responses": history})
+
+    command("track", "--coins", " A", "--currencies", "eur")
+    assert "|coins|a|365|NULL|365|\n|currencies|EUR|365|NULL|365|" in command("plan", "--as-of=2024-03-02")
+    command("run", fetched("10", "2024-03-01"), "--as-of=2024-03-02", "--only-tracked")
+    assert "|coins|a|2|2024-03-01|9|" in command("plan", "--as-of=2024-03-10")
+    assert len(command("publish").split()) == len(MODELS)
+
+    command("run", fetched("20", "2024-03-01", "2024-03-02"), "--as-of=2024-03-03", "--only-tracked")
+    assert rows_of(spark.table("gold.fct_coin_price_daily"), "coin_id", "price_usd") == [("a", 20)] * 2
+    relations, unused = Relations.at(spark, str(tmp_path / "warehouse")), command("unused").split()
+    for name, model in MODELS.items():
+        named = spark.table(f"{model.layer}.{name}")
+        assert (named.dtypes, rows_of(named)) == (relations[name].dtypes, rows_of(relations[name]))
+        assert not [file for file in named.inputFiles() for folder in unused if folder in file]
+
+
 def test_checks_set_the_exit_code(run, home):
     assert run("test") == (cli.OK, "0of80datatestsfailed\n")
     assert run("freshness")[0] == cli.CHECK_FAILED

@@ -7,6 +7,8 @@ import pytest
 from mintmark.analytics import market
 from mintmark.models.dimensions import coin_versions
 from mintmark.plans.relations import MODELS, Relations
+from mintmark.quality import checks, suite
+from mintmark.reports import queries as reports
 from mintmark.reports.portfolio import executive_summary, trajectory
 from mintmark.sources import responses
 
@@ -31,11 +33,11 @@ def plan_of(capsys):
 
 
 def test_models_use_no_cross_join_python_or_global_window_and_force_only_bounded_broadcasts(relations, plan_of):
-    hot_keys_or_middle_buckets = re.compile(r" AS (_slices|below_bucket)#")
+    hot_keys_buckets_or_rates = re.compile(r" AS (_slices|below_bucket|is_filled_rate)#")
     for rows in [*(relations[name] for name in MODELS), executive_summary(relations), trajectory(relations)]:
         plan = plan_of(rows)
         assert not re.search(r"NestedLoop|Cartesian|Python|windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
-        assert all(map(hot_keys_or_middle_buckets.search, re.findall(r"- BroadcastExchange .*\n(.*)", plan)))
+        assert all(map(hot_keys_buckets_or_rates.search, re.findall(r"- BroadcastExchange .*\n(.*)", plan)))
 
 
 def test_cleaning_filters_at_the_scan_and_aggregates_before_the_shuffle(relations, plan_of):
@@ -73,3 +75,15 @@ def test_both_passes_over_the_snapshots_share_one_scan(relations, plan_of):
 def test_each_body_is_checked_once_and_parsed_once(relations, plan_of, feed, shape, to_rows):
     plan = plan_of(to_rows(responses.judge(relations[feed], shape)))
     assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["seal", "list"]
+
+
+def test_all_tests_of_a_relation_share_one_pass_over_it(relations, plan_of):
+    assert len(checks.measurements(relations, suite.DATA_TESTS)) == len(MODELS)
+    (query,) = checks.measurements(relations, [it for it in suite.DATA_TESTS if it.relation == "br_coins_markets"])
+    assert plan_of(query).count("coins_markets_raw.parquet") == 1
+
+
+def test_the_latest_day_reports_value_two_days(relations, sample_folder, plan_of):
+    plan = plan_of(reports.portfolio_executive_summary(relations.spark, sample_folder))
+    priced = re.findall(r"FileScan parquet \[coin_id#\d+,price_ts_ms.*", plan)
+    assert priced and all(re.search(r"In\(price_date, \[[\d-]+,[\d-]+\]", scan) for scan in priced)
