@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """An input folder with about a hundred coins."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

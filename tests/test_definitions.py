@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from importlib import import_module
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,7 @@ QUERIES = {
     for name, query in inspect.getmembers(import_module(f"mintmark.{package}.queries"), inspect.isfunction)
     if name in statement_files()
 }
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").open() if ": " in line)
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def results(request, spark, folders):
     ]
 
     def run(name: str, inputs: str) -> pa.Table:
-        return QUERIES[name](spark, folders[inputs]).toArrow()
+        result = QUERIES[name](spark, folders[inputs])
+        assert [kind for _, kind in result.dtypes] == RESULT_TYPES[name].split()
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in cases}
