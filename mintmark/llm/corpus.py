@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintmark.execution import materialize
 from mintmark.session import configure
 from mintmark.sources.files import input_path
 
@@ -42,7 +43,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         .agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
         .select("row.*")
     )
-    return docs.limit(0).unionByName(docs.join(repeated, "doc_id", "left_anti")).unionByName(chosen)
+    return materialize(chosen.unionByName(docs.join(repeated, "doc_id", "left_anti")), "documents")
 
 
 def _split(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -152,7 +152,7 @@ def _sketches(corpus: DataFrame, method: OrderMinHash) -> DataFrame:
 def _candidates(sketches: DataFrame, count: int, method: OrderMinHash, keep: Keep) -> DataFrame:
     """The texts that share enough components with any others, and the ``buckets`` in which they must be looked for."""
     shared = shared_records(
-        sketches.select("doc_id", "sketch"),
+        sketches.select("doc_id", "sketch").sortWithinPartitions("doc_id"),
         lambda sketch: [np.frombuffer(sketch, np.int64)],
         {"bucket": "long"},
         expected=count * COMPONENTS,

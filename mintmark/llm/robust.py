@@ -131,7 +131,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame, size: int, support: f
     terms = ["1D", *(f"(vector[{at}] - center[{at}])" for at in range(size))]
     sums = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(terms, 2))
     shells = (
-        points.join(estimates.select("group", "center", "whitening"), "group")
+        lookup(points, estimates.select("group", "center", "whitening"), "group", "inner")
         .withColumn("distance", squared_distance(size))
         .groupBy("group", F.expr(f"{SHELL} AS shell"))
         .agg(F.expr(f"array({sums}) AS values"))

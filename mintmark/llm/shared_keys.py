@@ -27,7 +27,8 @@ def shared_records(
 
     Records cross the one shuffle packed as arrays, a fraction of the cost of rows. Keys that repeat within a task's
     bundle are known to be shared, so only one of their records goes to the key's bucket and the rest are spread evenly.
-    A hot key therefore makes no hot bucket.
+    A hot key therefore makes no hot bucket. So that a retried task makes the same bundles, ``rows`` must come from
+    files or be sorted within their partitions.
     """
     types = {field.name: field.dataType.typeName().replace("integer", "int") for field in rows.schema[:-1]}
     key, types = next(iter(fields)), types | dict(fields)

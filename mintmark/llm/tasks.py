@@ -21,10 +21,14 @@ ROWS_AT_ONCE = 1024
 BATCH_BYTES = 2 << 20
 
 
-@cache
 def prepare_session(spark: SparkSession) -> None:
     """Keep the session's Arrow batches small, and make the library importable on executors that lack it."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    _ship_package(spark)
+
+
+@cache
+def _ship_package(spark: SparkSession) -> None:
     package, packed = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
