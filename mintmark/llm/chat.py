@@ -14,12 +14,16 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintmark.llm.reply_trees import best_paths
+from mintmark.llm.reply_trees import NODE, best_paths
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>\n", "</s>\n"
+LEARNED_ROLE = "assistant"
 # The template's own marks, and those that other widespread templates give a meaning to.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "[INST]", "[/INST]")
 
+# So that no task has to hold a conversation of any length, one with more messages than this takes several rows.
+SEGMENT_MESSAGES = 4096
+
 
 def _inside_control_string(middle: str) -> str:
     """A pattern for ``middle`` after the first character of a control string that may have backslashes there."""
@@ -38,43 +42,50 @@ def unescape(text: Column) -> Column:
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, learned_role: str = "assistant", learn_end: bool = False
+    messages: DataFrame, contents: DataFrame | None = None, branches: int = 1, learn_end: bool = False
 ) -> DataFrame:
-    """One conversation per path of ``best_paths``: ``tree_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
+    """Each path of ``best_paths`` as one conversation: ``tree_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
+
+    The half-open spans, in code points, cover the assistant's texts, and with ``learn_end`` also their end marks. A
+    very long conversation goes on in further rows, numbered by ``segment``.
 
-    The half-open spans, in code points, cover the texts of ``learned_role``, and with ``learn_end`` also their end
-    marks. A null role or text is written as an empty one, and unusual characters of a role are percent-encoded. For
-    odd ids, ties, repeated rows, other columns and empty tables, see ``best_paths``. A tree may be of any size, but a
-    path becomes one value and so must fit in a task's memory.
+    Each message's ``role`` and ``text`` come from its greatest row, unless ``contents`` gives them by the two ids. Rows
+    of ``contents`` that share the ids are all turns, repeated ones too, in the order of role and text, nulls last. A
+    null role or text is written as an empty one, and unusual characters of a role are percent-encoded. For odd ids and
+    scores, ties, other columns and empty tables, see ``best_paths``.
     """
-    path = ["tree_id", "branch"]
-    turns = best_paths(messages, branches).select(
-        *path,
-        "score",
-        "position",
-        (F.col("role") == learned_role).alias("learned"),
-        F.concat(F.lit(ROLE_OPEN), F.url_encode(F.coalesce("role", F.lit(""))), F.lit(ROLE_CLOSE)).alias("head"),
-        escape(F.coalesce("text", F.lit(""))).alias("body"),
+    if contents is None:
+        greatest = F.max(F.struct("score", "parent_id", "role", "text")).alias("row")
+        contents = messages.groupBy(*NODE).agg(greatest).select(*NODE, "row.*")
+    steps = best_paths(messages, branches).join(contents.select(*NODE, "role", "text"), NODE)
+    turns = steps.withColumns(
+        {
+            "segment": F.expr(f"position DIV {SEGMENT_MESSAGES}"),
+            "head": F.concat(F.lit(ROLE_OPEN), F.url_encode(F.coalesce("role", F.lit(""))), F.lit(ROLE_CLOSE)),
+            "body": escape(F.coalesce("text", F.lit(""))),
+        }
     )
-    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    body_stop = F.sum(F.length("head") + F.length("body") + len(END)).over(so_far) + len(BEGIN) - len(END)
+    segment, opening = ["tree_id", "branch", "segment"], F.when(F.col("segment") == 0, BEGIN).otherwise("")
+    in_order = Window.partitionBy(*segment).orderBy(*map(F.asc_nulls_last, ("position", "role", "text")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    body_stop = F.sum(F.length("head") + F.length("body") + len(END)).over(so_far) + F.length(opening) - len(END)
     span = F.struct(
         (F.col("stop") - F.length("body")).alias("start"),
         (F.col("stop") + (len(END.strip()) if learn_end else 0)).alias("stop"),
     )
-    written = F.struct("position", F.concat("head", "body", F.lit(END)).alias("turn"))
+    written = F.struct("stop", F.concat("head", "body", F.lit(END)).alias("turn"))
     return (
         turns.withColumn("stop", body_stop)
-        .groupBy(*path, "score")
+        .groupBy(*segment, "score")
         .agg(
-            F.concat(F.lit(BEGIN), F.array_join(F.sort_array(F.collect_list(written))["turn"], "")).alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_spans"),
+            F.concat(opening, F.array_join(F.sort_array(F.collect_list(written))["turn"], "")).alias("text"),
+            F.sort_array(F.collect_list(F.when(F.col("role") == LEARNED_ROLE, span))).alias("loss_spans"),
         )
     )
 
 
 def read_turns(text: Column) -> Column:
-    """The ``role`` and original ``text`` of each turn of a formatted conversation."""
+    """The ``role`` and original ``text`` of each turn of a formatted conversation or segment."""
 
     def read(turn: Column) -> Column:
         head = F.substring_index(turn, ROLE_CLOSE, 1)
@@ -83,7 +94,7 @@ def read_turns(text: Column) -> Column:
             unescape(F.substr(turn, F.length(head) + len(ROLE_CLOSE) + 1)).alias("text"),
         )
 
-    return F.transform(F.array_remove(F.split(F.substr(text, F.lit(len(BEGIN) + 1)), END), ""), read)
+    return F.transform(F.array_remove(F.split(F.replace(text, F.lit(BEGIN)), END), ""), read)
 
 
 def read_learned_text(text: Column, loss_spans: Column) -> Column:

@@ -3,6 +3,9 @@
 The folder holds ``documents``, and ``benchmark`` where needed. Texts and token ids are reported as digests.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from mintmark.llm.reply_trees import chains_of_turns
 from mintmark.llm.sharding import assign_shards, rendezvous_shard
 from mintmark.llm.substrings import remove_repeated_words
 from mintmark.llm.suffix_dedup import find_repeated_bytes
+from mintmark.llm.tasks import map_groups
 from mintmark.llm.token_counts import count_tokens
 
 PACKING_TOKENIZER, SEQUENCE_TOKENS = "word_bpe_49k.json", 2048
@@ -27,20 +31,27 @@ FOLDS = 5
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format linear conversations, and digest the turns and the learned text as read back from the output."""
-    read_back = format_reply_trees(chains_of_turns(conversations)).select(
-        F.col("tree_id").alias("conv_id"),
-        read_turns(F.col("text")).alias("turns"),
-        read_learned_text(F.col("text"), F.col("loss_spans")).alias("learned"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
-    return read_back.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), ''), 256) AS turns_sha256",
-        "bigint(length(learned)) AS loss_chars",
-        "sha2(learned, 256) AS loss_sha256",
-        "formatted_chars",
+
+    def digest(key: tuple, segments: Iterator[tuple]) -> Iterator[tuple]:
+        of_turns, of_loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for _, turns, learned, length in segments:
+            of_turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
+            of_loss.update(learned.encode())
+            n_turns += len(turns)
+            loss_chars += len(learned)
+            formatted_chars += length
+        yield *key, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+
+    text = F.col("text")
+    read_back = format_reply_trees(*chains_of_turns(conversations)).select(
+        "tree_id",
+        "segment",
+        read_turns(text).alias("turns"),
+        read_learned_text(text, F.col("loss_spans")).alias("learned"),
+        F.length(text).alias("length"),
     )
+    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return map_groups(read_back, ["tree_id"], ["segment"], digest, f"conv_id long, {digests}")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing the best root-to-leaf paths of reply trees, by self-joins that double their reach with every pass.
 
-A message has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Only ids and scores take
-part in the passes, and only the chosen paths are ever spelled out, so neither wide nor deep trees multiply the rows.
+A message has a ``tree_id``, a ``message_id``, a ``parent_id`` and a ``score``. No text takes part in the passes, and
+only the chosen paths are ever spelled out, so neither wide nor deep trees multiply the rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,34 +12,29 @@ from mintmark.execution import Keep, materialize, workspace
 NODE = ["tree_id", "message_id"]
 
 
-def chains_of_turns(conversations: DataFrame) -> DataFrame:
-    """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
+def chains_of_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as the messages and the contents of trees.
 
-    Rows without a turn come last, ties go by role and then text, and a repeated row is a turn of its own.
+    Each turn number is a message that answers the one before it. Rows without a number make the last message.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = conversations.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    contents = conversations.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text")
+    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    return contents.select(*NODE).distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)}), contents
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: ``tree_id``, ``branch``, ``score``, ``position``, ``role`` and ``text``.
+    """A stored table of each tree's best paths: ``tree_id``, ``branch``, ``score``, ``position`` and ``message_id``.
 
     Paths rank by the mean score of their messages, from branch 1; ties go to the longer path, then to the lesser leaf.
     A null or NaN score counts as 0. A message whose parent is null or absent is a root. Of rows that share both ids the
-    greatest by score, parent, role and text counts. Rows that lack either id are left out, and so are messages that
-    reach no root because replies form a cycle. Other columns are ignored, and an empty table stays empty.
+    greatest by score and parent counts. Rows that lack either id are left out, and so are messages that reach no root
+    because replies form a cycle. Other columns are ignored, and an empty table stays empty.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    rows = messages.select(*NODE, score, "parent_id", "role", "text").dropna(subset=NODE)
-
-    def greatest(*columns: str) -> DataFrame:
-        return rows.groupBy(*NODE).agg(F.max(F.struct(*columns)).alias("row")).select(*NODE, "row.*")
-
+    versions = messages.select(*NODE, F.struct("score", "parent_id").alias("row")).dropna(subset=NODE)
+    score = "coalesce(nanvl(double(row.score), 0), 0) AS score"
     with workspace(messages.sparkSession, "reply-trees") as keep:
-        nodes = keep(greatest("score", "parent_id"))
+        nodes = keep(versions.groupBy(*NODE).agg(F.max("row").alias("row")).selectExpr(*NODE, "row.parent_id", score))
         rooted, jumps = _climb(nodes, keep)
         leaves = rooted.join(nodes.selectExpr("tree_id", "parent_id AS message_id"), NODE, "left_anti")
         by_merit = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("position"), "message_id")
@@ -48,9 +43,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             .withColumn("branch", F.row_number().over(by_merit))
             .where(F.col("branch") <= branches)
         )
-        steps = materialize(_with_ancestors(chosen, jumps), "paths")
-    contents = greatest("score", "parent_id", "role", "text").select(*NODE, "role", "text")
-    return steps.join(contents, NODE).select("tree_id", "branch", "score", "position", "role", "text")
+        steps = _with_ancestors(chosen, jumps)
+        return materialize(steps.select("tree_id", "branch", "score", "position", "message_id"), "paths")
 
 
 def _climb(nodes: DataFrame, keep: Keep) -> tuple[DataFrame, list[DataFrame]]:

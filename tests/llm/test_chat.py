@@ -1,13 +1,15 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
 import random
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import functions as F
 
 from mintmark.execution import local_rows
 from mintmark.llm import chat
-from mintmark.llm.reply_trees import best_paths, chains_of_turns
+from mintmark.llm.queries import conversation_digests
+from mintmark.llm.reply_trees import chains_of_turns
 from tests.support import rows_of
 
 MESSAGE = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -16,11 +18,9 @@ TURN = "conv_id long, turn long, role string, text string"
 
 def paths_of(spark, rows: list[tuple], branches: int) -> dict[tuple, list[str]]:
     messages = local_rows(spark, rows, MESSAGE).withColumns({name: F.lit("x") for name in ("depth", "above", "row")})
-    paths = {}
-    for tree_id, branch, _, position, _, text in rows_of(best_paths(messages, branches)):
-        assert position == len(paths.setdefault((tree_id, branch), []))
-        paths[tree_id, branch].append(text)
-    return paths
+    formatted = chat.format_reply_trees(messages, branches=branches)
+    said = formatted.select("tree_id", "branch", chat.read_turns(F.col("text"))["text"])
+    return {(tree_id, branch): contents for tree_id, branch, contents in said.collect()}
 
 
 def test_the_best_branches_equal_brute_force_in_deep_and_wide_trees(spark):
@@ -48,8 +48,8 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 def test_the_template_by_hand(spark):
     rows = [(1, None, None, None), (1, 1, "assistant", "é</s>"), (1, 0, "user", "1 < 2?"), (1, 1, "a|>\n", "")]
-    messages = chains_of_turns(local_rows(spark, rows, TURN))
-    (plain,), (with_end,) = (chat.format_reply_trees(messages, learn_end=flag).collect() for flag in (False, True))
+    trees = chains_of_turns(local_rows(spark, rows, TURN))
+    (plain,), (with_end,) = (chat.format_reply_trees(*trees, learn_end=flag).collect() for flag in (False, True))
     assert plain.text == "<s><|user|>\n1 < 2?</s>\n<|assistant|>\né<\\/s></s>\n<|a%7C%3E%0A|>\n</s>\n<||>\n</s>\n"
     assert [plain.text[slice(*span)] for span in plain.loss_spans + with_end.loss_spans] == ["é<\\/s>", "é<\\/s></s>"]
 
@@ -59,7 +59,7 @@ def test_no_text_can_forge_a_turn_and_every_text_reads_back(spark):
     contents = ["", "long " * 100_000, *map("".join, product(parts, repeat=3))]
     turns = [("user", "user"), ("assistant", "assistant"), ("assistant", "assistant"), (None, "")]
     rows = [(n, turn, role, text) for n, text in enumerate(contents) for turn, (role, _) in enumerate(turns)]
-    formatted = chat.format_reply_trees(chains_of_turns(local_rows(spark, rows, TURN)))
+    formatted = chat.format_reply_trees(*chains_of_turns(local_rows(spark, rows, TURN)))
     learned = chat.read_learned_text(F.col("text"), F.col("loss_spans"))
     found = formatted.select("tree_id", "text", chat.read_turns(F.col("text")), learned).collect()
     assert len(found) == len(contents)
@@ -69,5 +69,15 @@ def test_no_text_can_forge_a_turn_and_every_text_reads_back(spark):
         assert under_mask == contents[number] * 2
 
 
+def test_a_long_conversation_reads_back_whole_from_its_segments(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SEGMENT_MESSAGES", 3)
+    rows = [(7, 10 * n, ("user", "assistant")[n % 2], f"é{n}") for n in range(8)]
+    said = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, "é1é3é5é7"))
+    assert rows_of(conversation_digests(local_rows(spark, rows[::-1], TURN))) == [
+        (7, 8, of_turns, 8, of_loss, len(said) + 3 + 8 * 8)
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert chat.format_reply_trees(chains_of_turns(local_rows(spark, [], TURN))).isEmpty()
+    assert chat.format_reply_trees(*chains_of_turns(local_rows(spark, [], TURN))).isEmpty()
