@@ -29,7 +29,7 @@ from mintmark.execution import Keep, materialize, workspace
 from mintmark.llm.alignment import within_edits
 from mintmark.llm.arrays import equal_runs, gram_hashes, mix, odd_constants, positions_within, token_hashes
 from mintmark.llm.corpus import having, one_row_per_id, texts, without
-from mintmark.llm.shared_keys import shared_records
+from mintmark.llm.shared_keys import shared_counts, shared_records
 from mintmark.llm.tasks import map_rows
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import lookup
@@ -39,6 +39,8 @@ COMPONENTS = 64
 PLANES = ("plane0", "plane1", "plane2", "plane3")
 # After the first pass, which has one pivot per bucket, each pass has so many times more.
 PIVOT_GROWTH = 32
+# The shingles of a class up to this size are counted as one set, so that its members do not vouch for each other.
+SMALL_CLASS = 32
 HASHES_AT_ONCE = 1 << 20
 
 
@@ -188,17 +190,21 @@ def _connect(candidates: DataFrame, contents: DataFrame, method: OrderMinHash, k
 
 
 def _with_overlaps(members: DataFrame, contents: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
-    """Set ``overlap`` to the number of a member's shingles that another class has, and drop members with too few."""
+    """Lower ``overlap``, a bound on the shingles that a member shares with other classes; drop those with too few."""
 
-    def shingles(doc_id: int, root: int, text: bytes) -> Iterator[tuple]:
-        yield doc_id, root, method.shingles(token_hashes(words_of(text))).view(np.int64)
+    def shingles(unit: list[bytes]) -> np.ndarray:
+        return np.unique(np.concatenate([method.shingles(token_hashes(words_of(text))) for text in unit]))
 
-    classed = members.select("doc_id", "root").distinct().join(contents, "doc_id")
-    listed = keep(map_rows(classed, shingles, "doc_id long, root long, shingles array<long>"))
-    occurrences = listed.select("doc_id", "root", F.explode("shingles").alias("shingle"))
-    crossing = occurrences.groupBy("shingle").agg(F.expr("min(root) < max(root) AS crosses")).where("crosses")
-    overlaps = lookup(occurrences, crossing, "shingle", "inner").groupBy("doc_id").agg(F.count("*").alias("overlap"))
-    bounded = members.drop("overlap").join(keep(overlaps), "doc_id")
+    docs = members.select("doc_id", "root", "n_words").distinct()
+    units = keep(
+        lookup(docs, docs.groupBy("root").count(), "root")
+        .join(contents, "doc_id")
+        .groupBy(F.expr(f"if(count <= {SMALL_CLASS}, root, doc_id) AS owner"))
+        .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("text").alias("texts"), F.sum("n_words").alias("n"))
+    )
+    overlaps = shared_counts(units.select("owner", "texts"), shingles, units.agg(F.sum("n")).first()[0] or 0)
+    by_member = overlaps.join(units, "owner").selectExpr("explode(ids) AS doc_id", "count AS overlap")
+    bounded = members.drop("overlap").join(keep(by_member), "doc_id")
     return bounded.where(f"overlap + 1e-6 >= {method.similarity} * (n_words - {method.shingle - 1})")
 
 

@@ -16,10 +16,11 @@ RECORDS_AT_ONCE = 1 << 18
 
 _NUMPY_TYPES = {"long": np.int64, "int": np.int32, "byte": np.int8, "boolean": np.bool_}
 
+type Extractor = Callable[..., Sequence[np.ndarray]]
+type Records = dict[str, np.ndarray]
 
-def shared_records(
-    rows: DataFrame, extract: Callable[[bytes], Sequence[np.ndarray]], fields: Mapping[str, str], expected: int
-) -> DataFrame:
+
+def shared_records(rows: DataFrame, extract: Extractor, fields: Mapping[str, str], expected: int) -> DataFrame:
     """Of all the records that ``extract`` makes from the last column of ``rows``, those whose key occurs twice or more.
 
     ``extract`` returns one array for each of ``fields`` (name to type), and the first is the 64-bit key. The other
@@ -30,8 +31,42 @@ def shared_records(
     A hot key therefore makes no hot bucket. So that a retried task makes the same bundles, ``rows`` must come from
     files or be sorted within their partitions.
     """
-    types = {field.name: field.dataType.typeName().replace("integer", "int") for field in rows.schema[:-1]}
-    key, types = next(iter(fields)), types | dict(fields)
+    types = {field.name: field.dataType.typeName().replace("integer", "int") for field in rows.schema[:-1]} | fields
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return _sifted(rows, extract, types, next(iter(fields)), expected, pa.table, schema)
+
+
+def shared_counts(rows: DataFrame, keys_of: Callable[..., np.ndarray], expected: int) -> DataFrame:
+    """The ``count`` of ``shared_records`` of each ``owner`` that has any; ``rows`` has that id and one more column.
+
+    The records stay packed until they are counted, so there is never a row for each.
+    """
+    counters = np.uint64(1 + expected // RECORDS_AT_ONCE)
+
+    def forward(records: Records) -> pa.Table:
+        owners, counts = np.unique(records["owner"], return_counts=True)
+        packed = _pack({"owner": owners, "count": counts}, mix(owners.view(np.uint64)) % counters)
+        return pa.table(packed, ["_target", "owner", "count"])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        parts = pa.table(_unpack(bucket, {"owner": np.int64, "count": np.int64}))
+        return parts.group_by("owner", use_threads=False).aggregate([("count", "sum")])
+
+    types, packed_schema = {"owner": "long", "key": "long"}, "_target long, owner binary, count binary"
+    forwarded = _sifted(rows, lambda value: [keys_of(value)], types, "key", expected, forward, packed_schema)
+    return forwarded.groupBy("_target").applyInArrow(add_up, "owner long, count_sum long").toDF("owner", "count")
+
+
+def _sifted(
+    rows: DataFrame,
+    extract: Extractor,
+    types: dict[str, str],
+    key: str,
+    expected: int,
+    finish: Callable[[Records], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``finish`` makes of each bucket's shared records."""
     packed_types = {name: _NUMPY_TYPES[kind] for name, kind in (types | {"known": "boolean"}).items()}
     buckets = max(math.ceil(expected / RECORDS_AT_ONCE), 4 * task_slots(rows.sparkSession))
 
@@ -47,12 +82,12 @@ def shared_records(
             yield _pack(records, targets)
 
     def sift(bucket: pa.Table) -> pa.Table:
-        records = {name: np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in packed_types.items()}
+        records = _unpack(bucket, packed_types)
         shared = records.pop("known") | _repeats(records[key])[0]
-        return pa.table({name: column[shared] for name, column in records.items()})
+        return finish({name: column[shared] for name, column in records.items()})
 
     packed = map_batches(rows, pack, ", ".join(["_target long", *(f"{name} binary" for name in packed_types)]))
-    return packed.groupBy("_target").applyInArrow(sift, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return packed.groupBy("_target").applyInArrow(sift, schema)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +102,7 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, extra
 
 
-def _pack(records: Mapping[str, np.ndarray], targets: np.ndarray) -> list:
+def _pack(records: Records, targets: np.ndarray) -> list:
     """One row per target, with the bytes of each column's values."""
     order = np.argsort(targets, kind="stable")
     starts, _ = equal_runs(targets[order])
@@ -78,3 +113,7 @@ def _pack(records: Mapping[str, np.ndarray], targets: np.ndarray) -> list:
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
     return [targets[order[starts]].astype(np.int64), *map(cut, records.values())]
+
+
+def _unpack(bucket: pa.Table, types: Mapping[str, type]) -> Records:
+    return {name: np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in types.items()}
