@@ -45,7 +45,7 @@ def anchor_runs(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarra
 
     A window's anchor is the least hash of its pieces of length ``anchor`` (winnowing; Schleimer et al., 2003). It
     depends only on the window's content, so equal windows have equal anchors wherever they stand. A run in which the
-    anchor's piece recurs is cut in two, so a window that occurs twice always has an anchor that two runs share.
+    anchor's piece recurs is cut before its last window, so a repeated window always has an anchor that two runs share.
     """
     pieces = gram_hashes(hashes, anchor)
     least, covered = pieces, anchor
@@ -55,9 +55,10 @@ def anchor_runs(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarra
     starts, counts = equal_runs(least)
     recurs = pieces[: len(least)][:-1] == least[1:]
     if recurs.any() or counts.max(initial=0) > LONGEST_RUN:
-        within = positions_within(counts)
-        is_periodic = np.repeat(np.logical_or.reduceat(np.append(recurs, False), starts), counts)
-        starts = np.flatnonzero((within % LONGEST_RUN == 0) | (within == 1) & is_periodic)
+        is_start = positions_within(counts) % LONGEST_RUN == 0
+        is_periodic = np.logical_or.reduceat(np.append(recurs, False), starts)
+        is_start[(starts + counts - 1)[is_periodic]] = True
+        starts = np.flatnonzero(is_start)
         counts = np.diff(starts, append=len(least))
     return least[starts], starts, counts
 

@@ -47,6 +47,10 @@ def test_equal_windows_have_one_anchor_that_two_runs_share(period, repeats, tail
         seen[content] = own
 
 
+def test_the_first_run_of_a_periodic_text_holds_all_its_different_windows():
+    assert anchor_runs(token_hashes([b"a", b"b", b"c"] * 20), 50, 33)[2].tolist() == [10, 1]
+
+
 @repeatable
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6))))
 def test_merged_spans_cover_the_same_places(spans):
