@@ -110,8 +110,8 @@ def judge_quality(
         judged = judged.withColumn(peers, squared_distance(len(FEATURES))).drop("center", "whitening")
     squared = F.coalesce("by_source", "by_language")
     is_near = F.coalesce(squared <= chi_square_quantile(confidence, len(FEATURES)), F.lit(True))
-    verdict = [(~F.col("base_failed") & is_near).alias("kept"), F.sqrt(squared).alias("distance")]
-    return judged.select("doc_id", *STATISTICS, "base_failed", *verdict)
+    decision = [(~F.col("base_failed") & is_near).alias("kept"), F.sqrt(squared).alias("distance")]
+    return judged.select("doc_id", *STATISTICS, "base_failed", *decision)
 
 
 def _group(*columns: str) -> Column:

@@ -164,8 +164,8 @@ def _with_fates(runs: DataFrame, crowd: int, keep: Keep) -> DataFrame:
     marked, run = keep(runs.join(keep(crowded(runs)), "anchor", "left")), ("anchor", "doc_id", "start", "strings")
     calm, busy = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
     firsts = _first_runs(busy)
-    verdicts = lookup(firsts, crowded(firsts), "anchor").selectExpr(*run, f"if(count IS NULL, {INDEXED}, {SPLIT})")
-    thinned = busy.selectExpr(*run, f"{COPY} AS fate").union(verdicts).groupBy(*run).agg(F.min("fate").alias("fate"))
+    chosen = lookup(firsts, crowded(firsts), "anchor").selectExpr(*run, f"if(count IS NULL, {INDEXED}, {SPLIT})")
+    thinned = busy.selectExpr(*run, f"{COPY} AS fate").union(chosen).groupBy(*run).agg(F.min("fate").alias("fate"))
     return calm.selectExpr(*run, f"{INDEXED} AS fate").union(keep(thinned))
 
 
