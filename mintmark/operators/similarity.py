@@ -51,11 +51,12 @@ def similar_pairs(vectors: DataFrame, least_cosine: float) -> DataFrame:
     as one, and their pairs are always found.
     """
     vectors = materialize(vectors, "vectors")
-    originals = vectors.groupBy("vector").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-    originals = materialize(originals, "vectors")
-    links = _verified(candidate_pairs(originals, least_cosine), originals, least_cosine)
-    links = materialize(links.union(originals.where("copies > 1").selectExpr("id", "id", "1D")), "links")
-    members = lookup(vectors, originals.selectExpr("vector", "id AS original"), "vector")
+    digests = vectors.selectExpr("id", "struct(xxhash64(vector), xxhash64(1, vector)) AS digest")
+    members = lookup(digests, digests.groupBy("digest").agg(F.expr("min(id) AS original")), "digest")
+    copies = materialize(members.where("id != original").drop("digest"), "copies")
+    links = _verified(candidate_pairs(vectors.join(copies, "id", "left_anti"), least_cosine), vectors, least_cosine)
+    links = links.union(copies.selectExpr("original AS a", "original AS b", "1D").distinct())
+    members = vectors.join(copies, "id", "left").selectExpr("id", "coalesce(original, id) AS original")
     ones = links.join(members.selectExpr("original AS a", "id AS one"), "a")
     pairs = spread_join(materialize(ones, "links"), members.selectExpr("original AS b", "id AS other"), "b")
     in_order = ("least(one, other) AS a", "greatest(one, other) AS b")
