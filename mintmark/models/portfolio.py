@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintmark.execution import task_slots
 from mintmark.functions.keys import coin_slug
 from mintmark.functions.money import AMOUNT, QUANTITY, RATE, UNIT_PRICE, narrowed, pct_change, position_value, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
@@ -71,8 +72,8 @@ def value_daily(
 
     This is the largest relation of the warehouse, so everything that can be is done before it grows: coins are
     labelled per price row, and USD values are worked out per lot and day, before the currencies multiply the rows.
-    The sort in between keeps generated code from deferring that work, and clusters the stored rows by date. The rates
-    are broadcast, as they are bounded by the calendar times the currencies.
+    The ``coalesce`` in between moves no row, but keeps generated code from deferring that work and so repeating it for
+    each currency. The rates are broadcast, as they are bounded by the calendar times the currencies.
     """
     labelled = prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct").join(
         coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id", "left"
@@ -81,7 +82,7 @@ def value_daily(
     in_usd = (
         positions(lots(holdings), labelled)
         .withColumns({name: narrowed(f"{name}_usd", AMOUNT) for name in amounts})
-        .sortWithinPartitions("price_date", "coin_id")
+        .coalesce(task_slots(holdings.sparkSession))
     )
     daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
     return in_usd.join(F.broadcast(daily_rates), "price_date").select(
