@@ -160,10 +160,11 @@ class Table:
         self._commit(schema, kept + added)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the current version does not use. They can be deleted once no job reads or writes them."""
+        """The folders and files that the current version does not use. Delete them once no job can be using them."""
         used = set(self.folders())
         partly_used = {folder.rpartition("/")[0] for folder in used}
-        unused = []
+        thinned = [part for part in self._parts if part.dropped and not part.is_borrowed]
+        unused = [self._location(part) + name for part in thinned for name in self._files(part) if name in part.dropped]
         for write in (f"{self.path}/data/{name}" for name in subfolders(self.spark, f"{self.path}/data")):
             inside = [f"{write}/{name}" for name in subfolders(self.spark, write)] if write in partly_used else [write]
             unused += [folder for folder in inside if folder not in used]

@@ -19,7 +19,8 @@ JAN, FEB_1, FEB_2, MAR = map(day, ["2024-01-31", "2024-02-01", "2024-02-02", "20
 
 
 def data_files(folders: list[str]) -> set[Path]:
-    return {file for folder in folders for file in Path(folder).rglob("*.parquet")}
+    paths = [Path(folder.removeprefix("file://")) for folder in folders]
+    return {file for path in paths for file in ([path] if path.is_file() else path.rglob("*.parquet"))}
 
 
 @pytest.fixture
@@ -98,7 +99,7 @@ def test_a_merge_rewrites_only_the_periods_it_touches_even_when_the_grain_change
     assert rows_of(table.read()) == [(None, 1), (JAN, 1), (FEB_1, 2), (FEB_2, 3)]
     assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
     assert (table.folders(["2024-01"]), table.folders(["2024-02-01"])) == (january, first_of_february)
-    used, unused = data_files(table.folders()), data_files(table.unused_folders())
+    used, unused = data_files(table.read().inputFiles()), data_files(table.unused_folders())
     assert unused and unused == data_files([table.path]) - used
 
 
