@@ -1,24 +1,26 @@
 """Connected components of a graph that is given as a table of links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.execution import materialize
+from mintmark.execution import Keep, materialize
 from mintmark.operators.joins import lookup
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, keep: Keep = partial(materialize, label="links")) -> DataFrame:
     """Map each ``node`` to ``root``, the least node it is connected to; least nodes themselves are absent.
 
     ``links`` has two columns of nodes. The graph is rewired by the alternating large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until it is a set of stars. That takes a
     number of passes about logarithmic in the length of the longest chain, and the graph never grows. Neighbours are
-    only ever aggregated, never listed, so a hub may have any number of them.
+    only ever aggregated, never listed, so a hub may have any number of them. ``keep`` stores each pass.
     """
     one, other = links.columns
     graph = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
     while True:
-        graph = materialize(graph.where("node != root").distinct(), "links")
+        graph = keep(graph.where("node != root").distinct())
         if _is_stars(graph):
             return graph
         graph = _small_star(_large_star(graph))
