@@ -178,7 +178,7 @@ def _connect(candidates: DataFrame, contents: DataFrame, method: OrderMinHash, k
     while not contested.isEmpty():
         links = keep(_verified(_pivot_pairs(contested, method), contents, method))
         if not links.isEmpty():
-            roots = component_roots(roots.union(links))
+            roots = component_roots(roots.union(links), keep)
         merged = roots.toDF("root", "new_root")
         members = contested.where("NOT is_pivot").join(merged, "root", "left")
         members = members.withColumn("root", F.coalesce("new_root", "root")).drop("new_root", "is_pivot")
