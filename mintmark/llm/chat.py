@@ -14,7 +14,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintmark.llm.reply_trees import NODE, best_paths
+from mintmark.execution import materialize
+from mintmark.llm.corpus import split_by_key
+from mintmark.llm.reply_trees import NODE, PATH, best_paths
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>\n", "</s>\n"
 LEARNED_ROLE = "assistant"
@@ -47,7 +49,8 @@ def format_reply_trees(
     """Each path of ``best_paths`` as one conversation: ``tree_id``, ``branch``, ``score``, ``text`` and ``loss_spans``.
 
     The half-open spans, in code points, cover the assistant's texts, and with ``learn_end`` also their end marks. A
-    very long conversation goes on in further rows, numbered by ``segment``.
+    very long conversation takes ``n_segments`` rows, numbered by ``segment``. A tree that fits one segment is formatted
+    where its texts meet its paths, so they are shuffled once; larger trees are spread by message and then by segment.
 
     Each message's ``role`` and ``text`` come from its greatest row, unless ``contents`` gives them by the two ids. Rows
     of ``contents`` that share the ids are all turns, repeated ones too, in the order of role and text, nulls last. A
@@ -57,15 +60,36 @@ def format_reply_trees(
     if contents is None:
         greatest = F.max(F.struct("score", "parent_id", "role", "text")).alias("row")
         contents = messages.groupBy(*NODE).agg(greatest).select(*NODE, "row.*")
-    steps = best_paths(messages, branches).join(contents.select(*NODE, "role", "text"), NODE)
+    contents = contents.select(*NODE, "role", "text")
+    large = materialize(contents.groupBy("tree_id").count().where(F.col("count") > SEGMENT_MESSAGES), "large-trees")
+    large_paths, small_paths = split_by_key(best_paths(messages, branches), large, "tree_id")
+    large_contents, small_contents = split_by_key(contents, large, "tree_id")
+    whole = _formatted(_steps_by_tree(small_paths, small_contents), learn_end)
+    return whole.union(_formatted(_steps_by_message(large_paths, large_contents), learn_end))
+
+
+def _steps_by_tree(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """The contents on each path of small trees, which all later steps find partitioned as they need them."""
+    positions = F.map_from_entries(F.collect_list(F.struct("message_id", "position"))).alias("positions")
+    routes = paths.repartition("tree_id").groupBy(*PATH).agg(positions)
+    place = ("try_element_at(positions, message_id) AS position", "0L AS segment", "1L AS n_segments")
+    return contents.join(routes, "tree_id").selectExpr(*PATH, "role", "text", *place).where("position IS NOT NULL")
+
+
+def _steps_by_message(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    place = (f"position DIV {SEGMENT_MESSAGES} AS segment", f"(length - 1) DIV {SEGMENT_MESSAGES} + 1 AS n_segments")
+    return paths.join(contents, NODE).selectExpr("*", *place)
+
+
+def _formatted(steps: DataFrame, learn_end: bool) -> DataFrame:
     turns = steps.withColumns(
         {
-            "segment": F.expr(f"position DIV {SEGMENT_MESSAGES}"),
             "head": F.concat(F.lit(ROLE_OPEN), F.url_encode(F.coalesce("role", F.lit(""))), F.lit(ROLE_CLOSE)),
             "body": escape(F.coalesce("text", F.lit(""))),
         }
     )
-    segment, opening = ["tree_id", "branch", "segment"], F.when(F.col("segment") == 0, BEGIN).otherwise("")
+    segment = ["tree_id", "branch", "segment", "n_segments"]
+    opening = F.when(F.col("segment") == 0, BEGIN).otherwise("")
     in_order = Window.partitionBy(*segment).orderBy(*map(F.asc_nulls_last, ("position", "role", "text")))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     body_stop = F.sum(F.length("head") + F.length("body") + len(END)).over(so_far) + F.length(opening) - len(END)

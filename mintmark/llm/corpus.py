@@ -7,7 +7,7 @@ from mintmark.execution import materialize
 from mintmark.session import configure
 from mintmark.sources.files import input_path
 
-# The bitmap of ``_split`` is broadcast, and takes at most 4 MB whatever the corpus.
+# The bitmap of ``split_by_key`` is broadcast, and takes at most 4 MB whatever the corpus.
 FILTER_BITS = 1 << 25
 
 
@@ -46,11 +46,12 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return materialize(chosen.unionByName(docs.join(repeated, "doc_id", "left_anti")), "documents")
 
 
-def _split(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may have a row in ``findings``, and those that surely have none, by a bitmap of hashed ids."""
+def split_by_key(docs: DataFrame, findings: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``findings``, and those whose key surely is not, by a bitmap of hashed keys."""
+    key_type = findings.schema[key].dataType
 
     def slot(rows: DataFrame) -> tuple[Column, Column]:
-        bit = F.pmod(F.xxhash64(rows["doc_id"].cast("long")), F.lit(FILTER_BITS)) + 1
+        bit = F.pmod(F.xxhash64(rows[key].cast(key_type)), F.lit(FILTER_BITS)) + 1
         return F.bitmap_bucket_number(bit).alias("page"), F.bitmap_bit_position(bit).cast("int").alias("bit")
 
     pages = findings.select(*slot(findings)).distinct().repartition("page").groupBy("page")
@@ -62,18 +63,18 @@ def _split(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def having(docs: DataFrame, findings: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Inner join to a stored table of findings. Most documents without a finding are dropped before the shuffle."""
-    return _split(docs, findings)[0].join(findings, list(keys))
+    return split_by_key(docs, findings)[0].join(findings, list(keys))
 
 
 def annotated(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left join to a stored table of findings by ``doc_id``. Most documents without one bypass the shuffle."""
-    marked, unmarked = _split(docs, findings)
+    marked, unmarked = split_by_key(docs, findings)
     return unmarked.unionByName(marked.join(findings, "doc_id", "left"), allowMissingColumns=True)
 
 
 def without(docs: DataFrame, findings: DataFrame, matching: Column | None = None) -> DataFrame:
     """Anti join to a stored table of findings, by ``doc_id`` or by a condition that implies equal ids."""
-    marked, unmarked = _split(docs, findings)
+    marked, unmarked = split_by_key(docs, findings)
     return unmarked.unionByName(marked.join(findings, "doc_id" if matching is None else matching, "left_anti"))
 
 

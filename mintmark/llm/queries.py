@@ -30,7 +30,11 @@ FOLDS = 5
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format linear conversations, and digest the turns and the learned text as read back from the output."""
+    """Format linear conversations, and digest the turns and the learned text as read back from the output.
+
+    A conversation of one segment is digested where it was formatted. SHA-256 cannot be split, so the segments of a
+    longer one are streamed through it in order.
+    """
 
     def digest(key: tuple, segments: Iterator[tuple]) -> Iterator[tuple]:
         of_turns, of_loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
@@ -46,12 +50,22 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     read_back = format_reply_trees(*chains_of_turns(conversations)).select(
         "tree_id",
         "segment",
+        "n_segments",
         read_turns(text).alias("turns"),
         read_learned_text(text, F.col("loss_spans")).alias("learned"),
         F.length(text).alias("length"),
     )
+    whole = read_back.where("n_segments = 1").selectExpr(
+        "tree_id AS conv_id",
+        "size(turns) AS n_turns",
+        r"sha2(array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), ''), 256) AS turns_sha256",
+        "length(learned) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "length AS formatted_chars",
+    )
     digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_groups(read_back, ["tree_id"], ["segment"], digest, f"conv_id long, {digests}")
+    in_parts = read_back.where("n_segments > 1").drop("n_segments")
+    return whole.unionByName(map_groups(in_parts, ["tree_id"], ["segment"], digest, f"conv_id long, {digests}"))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

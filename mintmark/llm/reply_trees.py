@@ -10,21 +10,31 @@ from pyspark.sql import functions as F
 from mintmark.execution import Keep, materialize, workspace
 
 NODE = ["tree_id", "message_id"]
+PATH = ["tree_id", "branch", "score", "length"]
+
+# Turn numbers that agree but for so many low bits are chained in one task.
+SLICE_BITS = 12
 
 
 def chains_of_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as the messages and the contents of trees.
 
-    Each turn number is a message that answers the one before it. Rows without a number make the last message.
+    Each turn number is a message that answers the one before it. Rows without a number make the last message. Turns
+    are chained in slices of their numbers, and only the ends of the slices meet, so no task sees a long conversation.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     contents = conversations.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text")
-    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
-    return contents.select(*NODE).distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)}), contents
+    slices = contents.groupBy("tree_id", F.shiftright("message_id", SLICE_BITS).alias("slice"))
+    last_before = F.lag(F.max("message_id")).over(Window.partitionBy("tree_id").orderBy(F.max("message_id")))
+    bridges = slices.agg(last_before.alias("bridge")).where("bridge IS NOT NULL")
+    chained = slices.agg(F.sort_array(F.collect_set("message_id")).alias("ids"))
+    reply = "struct(id AS message_id, coalesce(get(ids, place - 1), bridge) AS parent_id)"
+    messages = chained.join(bridges, ["tree_id", "slice"], "left")
+    return messages.selectExpr("tree_id", f"inline(transform(ids, (id, place) -> {reply}))", "0D AS score"), contents
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """A stored table of each tree's best paths: ``tree_id``, ``branch``, ``score``, ``position`` and ``message_id``.
+    """A stored table of each tree's best paths: the ``PATH`` columns, and each ``position`` with its ``message_id``.
 
     Paths rank by the mean score of their messages, from branch 1; ties go to the longer path, then to the lesser leaf.
     A null or NaN score counts as 0. A message whose parent is null or absent is a root. Of rows that share both ids the
@@ -39,12 +49,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         leaves = rooted.join(nodes.selectExpr("tree_id", "parent_id AS message_id"), NODE, "left_anti")
         by_merit = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("position"), "message_id")
         chosen = (
-            leaves.selectExpr(*NODE, "total / depth AS score", "depth - 1 AS position")
+            leaves.selectExpr(*NODE, "total / depth AS score", "depth AS length", "depth - 1 AS position")
             .withColumn("branch", F.row_number().over(by_merit))
             .where(F.col("branch") <= branches)
         )
         steps = _with_ancestors(chosen, jumps)
-        return materialize(steps.select("tree_id", "branch", "score", "position", "message_id"), "paths")
+        return materialize(steps.select(*PATH, "position", "message_id"), "paths")
 
 
 def _climb(nodes: DataFrame, keep: Keep) -> tuple[DataFrame, list[DataFrame]]:
@@ -70,6 +80,6 @@ def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     steps = leaves
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, message_id, position, above, position - {1 << power}) AS (message_id, position)"
-        steps = steps.join(jump, NODE, "left").selectExpr("tree_id", "branch", "score", both)
+        steps = steps.join(jump, NODE, "left").selectExpr(*PATH, both)
         steps = steps.where("message_id IS NOT NULL")
     return steps

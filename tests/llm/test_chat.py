@@ -1,6 +1,7 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
 import random
+import re
 from hashlib import sha256
 from itertools import product
 
@@ -23,7 +24,8 @@ def paths_of(spark, rows: list[tuple], branches: int) -> dict[tuple, list[str]]:
     return {(tree_id, branch): contents for tree_id, branch, contents in said.collect()}
 
 
-def test_the_best_branches_equal_brute_force_in_deep_and_wide_trees(spark):
+def test_the_best_branches_equal_brute_force_in_deep_and_wide_trees(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SEGMENT_MESSAGES", 60)
     draw, rows, expected = random.Random(0), [], {}
     for tree, (size, reach) in enumerate([(1, 1), (40, 1), (60, 3), (200, 200)]):
         parents = [None, *(draw.randrange(max(0, n - reach), n) for n in range(1, size))]
@@ -69,14 +71,39 @@ def test_no_text_can_forge_a_turn_and_every_text_reads_back(spark):
         assert under_mask == contents[number] * 2
 
 
-def test_a_long_conversation_reads_back_whole_from_its_segments(spark, monkeypatch):
+def test_conversations_read_back_whole_from_one_segment_or_several(spark, monkeypatch):
     monkeypatch.setattr(chat, "SEGMENT_MESSAGES", 3)
-    rows = [(7, 10 * n, ("user", "assistant")[n % 2], f"é{n}") for n in range(8)]
-    said = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
-    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, "é1é3é5é7"))
-    assert rows_of(conversation_digests(local_rows(spark, rows[::-1], TURN))) == [
-        (7, 8, of_turns, 8, of_loss, len(said) + 3 + 8 * 8)
-    ]
+    rows, expected = [], []
+    for conv_id, numbers in enumerate([[0], range(3), range(4), range(8), [0, 1, 1, 1, 2]]):
+        turns = [(conv_id, 10 * n, ("user", "assistant")[n % 2], f"é{n}") for n in numbers]
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+        learned = "".join(text for *_, role, text in turns if role == "assistant")
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, learned))
+        expected.append((conv_id, len(turns), of_turns, len(learned), of_loss, len(said) + 3 + 8 * len(turns)))
+        rows += turns
+    digests = conversation_digests(local_rows(spark, rows[::-1], TURN))
+    assert [kind for _, kind in digests.dtypes] == ["bigint", "bigint", "string", "bigint", "string", "bigint"]
+    assert rows_of(digests) == expected
+
+
+def test_turns_are_chained_across_slices_of_their_numbers(spark):
+    numbers = [-5000, -1, 0, 4095, 4096, 4097, 10**12]
+    rows = [(1, turn, "user", "") for turn in (*numbers, *numbers, None)] + [(2, 4096, "user", "")]
+    messages, _ = chains_of_turns(local_rows(spark, rows, TURN))
+    chain = [(1, *link) for link in zip([*numbers, 2**63 - 1], [None, *numbers])]
+    assert rows_of(messages, "tree_id", "message_id", "parent_id") == [*chain, (2, 4096, None)]
+
+
+def test_the_texts_of_small_trees_are_shuffled_only_to_meet_their_paths(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    named = "tree_id string, message_id string, parent_id string, score double"
+    messages = local_rows(session, [("t", "m", "", 0.0)], named)
+    formatted = chat.format_reply_trees(messages, messages.withColumns({"role": F.lit("user"), "text": F.lit("hi")}))
+    formatted.explain()
+    by_segment = re.findall(r"Exchange hashpartitioning\(tree_id#\d+, branch#", capsys.readouterr().out)
+    assert len(by_segment) == 1
+    assert rows_of(formatted, "tree_id", "n_segments", "text") == [("t", 1, "<s><|user|>\nhi</s>\n")]
 
 
 def test_an_empty_table_stays_empty(spark):
