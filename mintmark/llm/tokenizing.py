@@ -6,13 +6,17 @@ A corpus repeats few pre-tokens very often, so each is encoded by the tokenizer'
 
 import json
 import os
+import re
+from base64 import b64decode
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from mintmark.llm.arrays import positions_within
@@ -22,6 +26,11 @@ CACHED_PRETOKENS = 1 << 21
 CACHED_IDS = 1 << 23
 PRETOKENS_AT_ONCE = 1 << 16
 
+# How byte-level BPE splits a text before merging (Radford et al., 2019). Rank files do not state it themselves.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# No match of that pattern reaches or looks across the end of a word into a space.
+_WORD_END = re.compile(r"(?<=\S)(?= )")
+
 
 class HashTable:
     """An open-addressing table from 64-bit hashes to non-negative numbers, which works on whole arrays."""
@@ -55,28 +64,60 @@ class HashTable:
             keys, values = keys[~placed], values[~placed]
 
 
+class Encoder(Protocol):
+    def split(self, text: bytes) -> list[bytes]:
+        """The pre-tokens of a UTF-8 text."""
+
+    def encode(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the pre-tokens, and how many each has."""
+
+
+def _spaced_words(text: bytes) -> list[bytes]:
+    """The words of a text, each with the white space before it."""
+    return list(map(str.encode, _WORD_END.split(text.decode(errors="replace")))) if text else []
+
+
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+
 class WordEncoder:
-    """A ``tokenizers`` file whose tokens drop white space, so that its pre-tokens are the words."""
+    """A ``tokenizers`` file whose pre-tokens are words: bare, or for byte-level BPE with the white space before."""
 
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        settings = json.loads(content)
+        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        keeps_spaces = is_byte_level and not settings["normalizer"] and not any(token["rstrip"] for token in added)
+        self.split = _spaced_words if keeps_spaces else bytes.split
         probe = " One,  two\t3\n\nit's \x0b\x0c\r. "
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
-        phrases = [token for token in json.loads(content)["added_tokens"] if len(token["content"].split()) != 1]
+        phrases = [token for token in added if len(token["content"].split()) != 1]
         if phrases or whole != self.encode(self.split(probe.encode()))[0].tolist():
-            raise ValueError("Only tokenizer files that drop white space can be applied word by word.")
-
-    split = staticmethod(bytes.split)
+            raise ValueError("Only tokenizers that drop white space, or plain byte-level ones, work word by word.")
 
     def encode(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the pre-tokens, and how many each has."""
         words = [pretoken.decode(errors="replace") for pretoken in pretokens]
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
 
+class RankEncoder:
+    """A ``tiktoken`` file of ranks that were learned under ``BYTE_LEVEL_PATTERN``. It has no special tokens."""
+
+    def __init__(self, content: bytes):
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
+        self.encoding = Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    split = staticmethod(_spaced_words)
+
+    def encode(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened([self.encoding.encode_ordinary(pretoken.decode()) for pretoken in pretokens])
+
+
 class PieceEncoder:
     """A SentencePiece model that keeps texts as they are. A pre-token begins at a run of spaces or at a line feed."""
 
@@ -98,11 +139,9 @@ class PieceEncoder:
         return spaced.replace(b" ", b"\xff ").replace(b" \xff", b" ").replace(b"\n", b"\xff\n")[1:].split(b"\xff")
 
     def encode(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the pre-tokens, and how many each has."""
         # The model puts a space before every text. A line feed keeps that space away from the pre-token.
         led = ["\n" + pretoken.decode(errors="replace") for pretoken in pretokens]
-        encoded = [ids[self.lead :] for ids in self.processor.encode(led, num_threads=1)]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+        return _flattened([ids[self.lead :] for ids in self.processor.encode(led, num_threads=1)])
 
 
 @dataclass(frozen=True)
@@ -114,7 +153,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
-        """Read a ``.json`` or ``.model`` file, and refuse one that cannot be applied by pre-tokens.
+        """Read a ``.json``, ``.model`` or ``.tiktoken`` file, and refuse one that cannot be applied by pre-tokens.
 
         A relative path starts at the folder that the environment variable ``TOKENIZER_DIR`` names, if it is set.
         """
@@ -123,14 +162,14 @@ class Vocabulary:
         vocabulary.encoder()
         return vocabulary
 
-    def encoder(self) -> WordEncoder | PieceEncoder:
-        return PieceEncoder(self.content) if self.suffix == ".model" else WordEncoder(self.content)
+    def encoder(self) -> Encoder:
+        return {".model": PieceEncoder, ".tiktoken": RankEncoder}.get(self.suffix, WordEncoder)(self.content)
 
 
 class TokenCache:
     """The ids of the pre-tokens that a worker has met. Entry i has the ids ``pool[borders[i]:borders[i + 1]]``."""
 
-    def __init__(self, encoder: WordEncoder | PieceEncoder, capacity: int = CACHED_PRETOKENS):
+    def __init__(self, encoder: Encoder, capacity: int = CACHED_PRETOKENS):
         self.encoder, self.capacity = encoder, capacity
         self._clear()
 

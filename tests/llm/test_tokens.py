@@ -1,6 +1,8 @@
 """Token counts and packed pieces equal what the tokenizer libraries give for whole texts."""
 
+import json
 import os
+from base64 import b64decode
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from mintmark.execution import local_rows
@@ -16,7 +19,7 @@ from mintmark.llm.arrays import token_hashes
 from mintmark.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from mintmark.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from mintmark.llm.token_counts import count_tokens
-from mintmark.llm.tokenizing import TokenCache, Vocabulary
+from mintmark.llm.tokenizing import BYTE_LEVEL_PATTERN, TokenCache, Vocabulary
 from tests.llm.support import documents, prose
 from tests.llm.test_arrays import repeatable
 from tests.support import rows_of
@@ -25,6 +28,7 @@ from tests.support import rows_of
 FRAGMENTS = [
     *" \n\t\r\x0b\x00\x1c\xa0 ▁́'.1Σİ字🙂", "  ", "the", "It", "'s", "é", "<s>", "</s>", "<|endoftext|>"
 ]
+BYTE_TOKENIZER, RANK_TOKENIZER = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
 ODD_ROWS = [(1, None), (2, ""), (3, " "), (None, "no id"), (4, "twice"), (4, "twice"), (5, "".join(FRAGMENTS) * 2)]
 
 
@@ -33,10 +37,15 @@ def libraries() -> dict:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("Set TOKENIZER_DIR to the folder that holds the tokenizer files")
     folder = Path(os.environ["TOKENIZER_DIR"])
-    words = Tokenizer.from_file(str(folder / PACKING_TOKENIZER))
+    words, spaced = (Tokenizer.from_file(str(folder / name)) for name in (PACKING_TOKENIZER, BYTE_TOKENIZER))
+    lines = map(bytes.split, (folder / RANK_TOKENIZER).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    ranked = Encoding("whole", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return {
         COUNTING_TOKENIZER: SentencePieceProcessor(model_file=str(folder / COUNTING_TOKENIZER)).encode,
         PACKING_TOKENIZER: lambda text: words.encode(text, add_special_tokens=False).ids,
+        BYTE_TOKENIZER: lambda text: spaced.encode(text, add_special_tokens=False).ids,
+        RANK_TOKENIZER: ranked.encode_ordinary,
     }
 
 
@@ -53,12 +62,27 @@ def test_pretokens_give_the_ids_of_the_whole_text_even_if_the_cache_overflows(li
         assert cache.encode(pretokens, token_hashes(pretokens))[0].tolist() == libraries[name](text)
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
+def test_no_kind_of_white_space_moves_a_border(libraries, tiny_caches):
+    blanks = [*filter(str.isspace, map(chr, range(0x3001))), "᠎", "​", "﻿"]
+    text = "".join(f"a{blank} b!{blank}  c {blank} \n{blank}'s {blank}" for blank in blanks)
+    for name, cache in tiny_caches.items():
+        pretokens = cache.encoder.split(text.encode())
+        assert cache.encode(pretokens, token_hashes(pretokens))[0].tolist() == libraries[name](text)
+
+
+@pytest.mark.parametrize("change", [{"use_regex": False}, {"rstrip": True}, {"content": "two words"}])
+def test_a_tokenizer_whose_tokens_may_reach_across_words_is_refused(change):
+    settings = json.loads(Vocabulary.read(BYTE_TOKENIZER).content)
+    for part in (settings["pre_tokenizer"], *settings["added_tokens"]):
+        part.update({name: value for name, value in change.items() if name in part})
     with pytest.raises(ValueError, match="word by word"):
-        Vocabulary.read("byte_bpe_50k.json")
+        Vocabulary(json.dumps(settings).encode(), ".json").encoder()
 
 
-@pytest.mark.parametrize(("tokenizer", "table_size"), [(COUNTING_TOKENIZER, 50), (PACKING_TOKENIZER, 0)])
+@pytest.mark.parametrize(
+    ("tokenizer", "table_size"),
+    [(COUNTING_TOKENIZER, 50), (PACKING_TOKENIZER, 0), (BYTE_TOKENIZER, 50), (RANK_TOKENIZER, 50)],
+)
 def test_counts_are_exact_whichever_tier_answers(spark, libraries, tokenizer, table_size):
     rows = [*ODD_ROWS, (6, prose(1, 200_000)), (7, prose(2, 300, "ru"))]
     expected = [(doc_id, len((text or "").encode()), len(libraries[tokenizer](text or ""))) for doc_id, text in rows]
