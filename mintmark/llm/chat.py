@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mintmark.execution import materialize
 from mintmark.llm.corpus import split_by_key
+from mintmark.llm.numbering import running_counts
 from mintmark.llm.reply_trees import NODE, PATH, best_paths
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, END = "<s>", "<|", "|>\n", "</s>\n"
@@ -23,8 +24,8 @@ LEARNED_ROLE = "assistant"
 # The template's own marks, and those that other widespread templates give a meaning to.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "[INST]", "[/INST]")
 
-# So that no task has to hold a conversation of any length, one with more messages than this takes several rows.
-SEGMENT_MESSAGES = 4096
+# So that no task has to hold a conversation of any length, one with more turns than this takes several rows.
+SEGMENT_TURNS = 4096
 
 
 def _inside_control_string(middle: str) -> str:
@@ -60,9 +61,11 @@ def format_reply_trees(
     if contents is None:
         greatest = F.max(F.struct("score", "parent_id", "role", "text")).alias("row")
         contents = messages.groupBy(*NODE).agg(greatest).select(*NODE, "row.*")
-    contents = contents.select(*NODE, "role", "text")
-    large = materialize(contents.groupBy("tree_id").count().where(F.col("count") > SEGMENT_MESSAGES), "large-trees")
-    large_paths, small_paths = split_by_key(best_paths(messages, branches), large, "tree_id")
+    paths, contents = best_paths(messages, branches), contents.select(*NODE, "role", "text")
+    large = materialize(contents.groupBy("tree_id").count().where(F.col("count") > SEGMENT_TURNS), "large-trees")
+    if large.isEmpty():
+        return _formatted(_steps_by_tree(paths, contents), learn_end)
+    large_paths, small_paths = split_by_key(paths, large, "tree_id")
     large_contents, small_contents = split_by_key(contents, large, "tree_id")
     whole = _formatted(_steps_by_tree(small_paths, small_contents), learn_end)
     return whole.union(_formatted(_steps_by_message(large_paths, large_contents), learn_end))
@@ -77,8 +80,29 @@ def _steps_by_tree(paths: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _steps_by_message(paths: DataFrame, contents: DataFrame) -> DataFrame:
-    place = (f"position DIV {SEGMENT_MESSAGES} AS segment", f"(length - 1) DIV {SEGMENT_MESSAGES} + 1 AS n_segments")
-    return paths.join(contents, NODE).selectExpr("*", *place)
+    """The contents on each path of large trees, cut into segments by counting the turns before them."""
+    sizes, branch = materialize(contents.groupBy(*NODE).count(), "message-sizes"), ["tree_id", "branch"]
+    counted = paths.join(sizes, NODE)
+    totals = counted.groupBy(*branch).agg(F.expr(f"(sum(count) - 1) DIV {SEGMENT_TURNS} + 1 AS n_segments"))
+    places = running_counts(counted.join(materialize(totals, "path-sizes"), branch), branch, ["position"], "before")
+    single = places.where("count = 1").withColumn("segment", F.expr(f"before DIV {SEGMENT_TURNS}"))
+    crowded = contents.join(materialize(sizes.where("count > 1"), "crowded-messages"), NODE, "left_semi")
+    return single.join(contents, NODE).unionByName(_crowded_steps(places.where("count > 1"), crowded))
+
+
+def _crowded_steps(places: DataFrame, contents: DataFrame) -> DataFrame:
+    """The same for messages of several turns, which may fill many segments. Copies travel as one row until the end."""
+    distinct = contents.groupBy(*contents.columns).count()
+    ranked = running_counts(distinct, NODE, list(map(F.asc_nulls_last, ("role", "text"))), "rank")
+    first, last, size = "(before + rank)", "(before + rank + copies - 1)", SEGMENT_TURNS
+    in_segment = f"sequence(greatest({first}, segment * {size}), least({last}, (segment + 1) * {size} - 1))"
+    return (
+        places.join(ranked.withColumnRenamed("count", "copies"), NODE)
+        .withColumn("segment", F.expr(f"explode(sequence({first} DIV {size}, {last} DIV {size}))"))
+        .repartition("tree_id", "branch", "segment")
+        .withColumn("turn", F.explode(F.expr(in_segment)))
+        .select(*places.columns, "segment", "role", "text")
+    )
 
 
 def _formatted(steps: DataFrame, learn_end: bool) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintmark.execution import task_slots
+from mintmark.execution import materialize, task_slots
 
 
 def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
@@ -24,3 +24,20 @@ def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: st
     in_slice = Window.partitionBy("group", "slice").orderBy("place", *(F.col("row")[part] for part in identity))
     number = F.col("before") + F.row_number().over(in_slice) - 1
     return sliced.join(shifts, ["group", "slice"]).select("row.*", number.alias(name))
+
+
+def running_counts(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add as ``name`` the sum of the column ``count`` over the earlier rows of each non-null ``group``.
+
+    ``order`` must tell the rows of a group apart. They are stored in ranges of it, which are summed apart and then
+    shifted, so no task sees a whole group.
+    """
+    dealt = rows.repartitionByRange(task_slots(rows.sparkSession), *group, *order)
+    ranged, part = materialize(dealt.withColumn("range", F.spark_partition_id()), "ranges"), [*group, "range"]
+
+    def earlier(keys: Sequence[str], *by: Column | str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(*by)) - F.col("count")
+
+    sizes = ranged.groupBy(*part).agg(F.sum("count").alias("count"))
+    shifts = sizes.select(*part, earlier(group, "range").alias("shift"))
+    return ranged.join(shifts, part).select(*rows.columns, (F.col("shift") + earlier(part, *order)).alias(name))

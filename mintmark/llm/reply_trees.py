@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mintmark.execution import Keep, materialize, workspace
 
 NODE = ["tree_id", "message_id"]
-PATH = ["tree_id", "branch", "score", "length"]
+PATH = ["tree_id", "branch", "score"]
 
 # Turn numbers that agree but for so many low bits are chained in one task.
 SLICE_BITS = 12
@@ -34,7 +34,7 @@ def chains_of_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """A stored table of each tree's best paths: the ``PATH`` columns, and each ``position`` with its ``message_id``.
+    """A stored table of each tree's best paths: ``tree_id``, ``branch``, ``score``, ``position`` and ``message_id``.
 
     Paths rank by the mean score of their messages, from branch 1; ties go to the longer path, then to the lesser leaf.
     A null or NaN score counts as 0. A message whose parent is null or absent is a root. Of rows that share both ids the
@@ -49,7 +49,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         leaves = rooted.join(nodes.selectExpr("tree_id", "parent_id AS message_id"), NODE, "left_anti")
         by_merit = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("position"), "message_id")
         chosen = (
-            leaves.selectExpr(*NODE, "total / depth AS score", "depth AS length", "depth - 1 AS position")
+            leaves.selectExpr(*NODE, "total / depth AS score", "depth - 1 AS position")
             .withColumn("branch", F.row_number().over(by_merit))
             .where(F.col("branch") <= branches)
         )

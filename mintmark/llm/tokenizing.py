@@ -153,7 +153,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
-        """Read a ``.json``, ``.model`` or ``.tiktoken`` file, and refuse one that cannot be applied by pre-tokens.
+        """Read a ``.json``, ``.model`` or ``.tiktoken`` file; refuse one that cannot be applied by pre-tokens.
 
         A relative path starts at the folder that the environment variable ``TOKENIZER_DIR`` names, if it is set.
         """

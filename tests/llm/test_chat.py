@@ -25,7 +25,7 @@ def paths_of(spark, rows: list[tuple], branches: int) -> dict[tuple, list[str]]:
 
 
 def test_the_best_branches_equal_brute_force_in_deep_and_wide_trees(spark, monkeypatch):
-    monkeypatch.setattr(chat, "SEGMENT_MESSAGES", 60)
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", 60)
     draw, rows, expected = random.Random(0), [], {}
     for tree, (size, reach) in enumerate([(1, 1), (40, 1), (60, 3), (200, 200)]):
         parents = [None, *(draw.randrange(max(0, n - reach), n) for n in range(1, size))]
@@ -72,7 +72,7 @@ def test_no_text_can_forge_a_turn_and_every_text_reads_back(spark):
 
 
 def test_conversations_read_back_whole_from_one_segment_or_several(spark, monkeypatch):
-    monkeypatch.setattr(chat, "SEGMENT_MESSAGES", 3)
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", 3)
     rows, expected = [], []
     for conv_id, numbers in enumerate([[0], range(3), range(4), range(8), [0, 1, 1, 1, 2]]):
         turns = [(conv_id, 10 * n, ("user", "assistant")[n % 2], f"é{n}") for n in numbers]
@@ -86,6 +86,16 @@ def test_conversations_read_back_whole_from_one_segment_or_several(spark, monkey
     assert rows_of(digests) == expected
 
 
+def test_turns_that_share_a_number_fill_segments_in_order(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", 4)
+    unnumbered = [("assistant", "again")] * 10 + [("user", f"{n:02}") for n in range(12)] + [("user", None), (None, "")]
+    rows = [(1, 0, "user", "first"), *((1, None, *turn) for turn in unnumbered)]
+    formatted = chat.format_reply_trees(*chains_of_turns(local_rows(spark, rows[::-1], TURN)))
+    found = formatted.select("segment", "n_segments", chat.read_turns(F.col("text"))).collect()
+    turns = [(role or "", text or "") for *_, role, text in rows]
+    assert sorted(found) == [(segment, 7, turns[4 * segment : 4 * segment + 4]) for segment in range(7)]
+
+
 def test_turns_are_chained_across_slices_of_their_numbers(spark):
     numbers = [-5000, -1, 0, 4095, 4096, 4097, 10**12]
     rows = [(1, turn, "user", "") for turn in (*numbers, *numbers, None)] + [(2, 4096, "user", "")]
@@ -101,8 +111,8 @@ def test_the_texts_of_small_trees_are_shuffled_only_to_meet_their_paths(spark, c
     messages = local_rows(session, [("t", "m", "", 0.0)], named)
     formatted = chat.format_reply_trees(messages, messages.withColumns({"role": F.lit("user"), "text": F.lit("hi")}))
     formatted.explain()
-    by_segment = re.findall(r"Exchange hashpartitioning\(tree_id#\d+, branch#", capsys.readouterr().out)
-    assert len(by_segment) == 1
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == len(re.findall(r"Exchange hashpartitioning\(tree_id#\d+, \d+\)", plan)) == 2
     assert rows_of(formatted, "tree_id", "n_segments", "text") == [("t", 1, "<s><|user|>\nhi</s>\n")]
 
 
