@@ -1,6 +1,7 @@
 """Banded alignment of two word sequences, with the band held in the bits of an integer (Myers, 1999; Hyyrö, 2003)."""
 
 from collections.abc import Sequence
+from itertools import compress, count
 from operator import ne
 
 
@@ -12,6 +13,7 @@ def within_edits(one: Sequence[bytes], other: Sequence[bytes], limit: int) -> bo
     surplus = abs(len(one) - len(other))
     if surplus > limit:
         return False
+    one, other = _differing_parts(one, other)
     band, cost = 0, surplus + sum(map(ne, one, other))
     while cost > limit > band:
         band = min(limit, max(8 * band, surplus + 64))
@@ -19,6 +21,14 @@ def within_edits(one: Sequence[bytes], other: Sequence[bytes], limit: int) -> bo
     return cost <= limit
 
 
+def _differing_parts(one: Sequence[bytes], other: Sequence[bytes]) -> tuple[Sequence[bytes], Sequence[bytes]]:
+    """Both sequences without their common start and end, which leaves their edit distance as it is."""
+    for _ in range(2):
+        common = next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+        one, other = one[common:][::-1], other[common:][::-1]
+    return one, other
+
+
 def banded_distance(rows: Sequence[bytes], columns: Sequence[bytes], band: int) -> int:
     """The cost of an alignment, which is the edit distance whenever that is at most ``band``."""
     # Bit i of the two masks says whether the cost rises or falls from row top + i to the next, in the current column.

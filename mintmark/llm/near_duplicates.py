@@ -12,25 +12,26 @@ No bucket is capped and none is expanded into all its pairs:
 - In each pass a bucket's members are aligned only with a few pivots, and only if they are not in one class yet. The
   pivots then leave, and the bucket is done once the rest are one class. One pass settles any number of near copies.
 - Texts that are mostly one common passage agree in many components without being alike. So after the first pass, each
-  text's shingles that any other class has are counted, which bounds its similarity to all of them at once.
+  text's words that any other class has are counted. Each other word costs an edit, which bounds its edit similarity to
+  all of them at once. Candidates that this leaves are compared pair by pair, which is quadratic among such texts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from mintmark.execution import Keep, materialize, workspace
+from mintmark.execution import Keep, materialize, task_slots, workspace
 from mintmark.llm.alignment import within_edits
 from mintmark.llm.arrays import equal_runs, gram_hashes, mix, odd_constants, positions_within, token_hashes
 from mintmark.llm.corpus import having, one_row_per_id, texts, without
 from mintmark.llm.shared_keys import shared_counts, shared_records
-from mintmark.llm.tasks import map_rows
+from mintmark.llm.tasks import map_groups, map_rows
 from mintmark.operators.components import component_roots
 from mintmark.operators.joins import lookup
 
@@ -39,9 +40,13 @@ COMPONENTS = 64
 PLANES = ("plane0", "plane1", "plane2", "plane3")
 # After the first pass, which has one pivot per bucket, each pass has so many times more.
 PIVOT_GROWTH = 32
-# The shingles of a class up to this size are counted as one set, so that its members do not vouch for each other.
+# The words of a class up to this size are counted as one set, so that its members do not vouch for each other.
 SMALL_CLASS = 32
 HASHES_AT_ONCE = 1 << 20
+# A task holds pivots of about so many words at a time.
+PIVOT_WORDS = 1 << 19
+# Words are looked up in a table of this size. Two that share a slot can only make texts seem more alike.
+WORD_SLOTS = 1 << 17
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -49,6 +54,20 @@ def words_of(text: bytes) -> list[bytes]:
     return (text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()).split()
 
 
+def labelled_grams(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive words together with how often they have occurred before."""
+    grams = gram_hashes(hashes, length)
+    counts = equal_runs(np.sort(grams))[1]
+    if len(counts) < len(grams):
+        grams[np.argsort(grams, kind="stable")] += mix(positions_within(counts).astype(np.uint64))
+    return grams
+
+
+def labelled_words(text: bytes) -> np.ndarray:
+    """An alignment of two texts matches at most as many words as they have of these in common."""
+    return labelled_grams(token_hashes(words_of(text)), 1)
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """Sketches of ``shingle`` words, ``picks`` to a component, for texts of at least the given ``similarity``.
@@ -79,11 +98,7 @@ class OrderMinHash:
 
     def shingles(self, hashes: np.ndarray) -> np.ndarray:
         """The labelled shingles of a non-empty sequence of word hashes. One that is too short is a single shingle."""
-        shingles = gram_hashes(hashes, min(self.shingle, len(hashes)))
-        counts = equal_runs(np.sort(shingles))[1]
-        if len(counts) < len(shingles):
-            shingles[np.argsort(shingles, kind="stable")] += mix(positions_within(counts).astype(np.uint64))
-        return shingles
+        return labelled_grams(hashes, min(self.shingle, len(hashes)))
 
     def sketch(self, hashes: np.ndarray) -> np.ndarray:
         shingles = self.shingles(hashes)
@@ -176,7 +191,7 @@ def _connect(candidates: DataFrame, contents: DataFrame, method: OrderMinHash, k
     roots, quota = candidates.selectExpr("doc_id AS node", "doc_id AS root").limit(0), 0
     contested = keep(_with_pivots(members.withColumn("overlap", F.col("n_words")), quota))
     while not contested.isEmpty():
-        links = keep(_verified(_pivot_pairs(contested, method), contents, method))
+        links = keep(_verified(keep(_pivot_pairs(contested, method)), contents, method))
         if not links.isEmpty():
             roots = component_roots(roots.union(links), keep)
         merged = roots.toDF("root", "new_root")
@@ -190,10 +205,10 @@ def _connect(candidates: DataFrame, contents: DataFrame, method: OrderMinHash, k
 
 
 def _with_overlaps(members: DataFrame, contents: DataFrame, method: OrderMinHash, keep: Keep) -> DataFrame:
-    """Lower ``overlap``, a bound on the shingles that a member shares with other classes; drop those with too few."""
+    """Lower ``overlap``, a bound on the words that a member shares with other classes; drop those with too few."""
 
-    def shingles(unit: list[bytes]) -> np.ndarray:
-        return np.unique(np.concatenate([method.shingles(token_hashes(words_of(text))) for text in unit]))
+    def words(unit: list[bytes]) -> np.ndarray:
+        return np.unique(np.concatenate(list(map(labelled_words, unit))))
 
     docs = members.select("doc_id", "root", "n_words").distinct()
     units = keep(
@@ -202,10 +217,10 @@ def _with_overlaps(members: DataFrame, contents: DataFrame, method: OrderMinHash
         .groupBy(F.expr(f"if(count <= {SMALL_CLASS}, root, doc_id) AS owner"))
         .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("text").alias("texts"), F.sum("n_words").alias("n"))
     )
-    overlaps = shared_counts(units.select("owner", "texts"), shingles, units.agg(F.sum("n")).first()[0] or 0)
+    overlaps = shared_counts(units.select("owner", "texts"), words, units.agg(F.sum("n")).first()[0] or 0)
     by_member = overlaps.join(units, "owner").selectExpr("explode(ids) AS doc_id", "count AS overlap")
     bounded = members.drop("overlap").join(keep(by_member), "doc_id")
-    return bounded.where(f"overlap + 1e-6 >= {method.similarity} * (n_words - {method.shingle - 1})")
+    return bounded.where(f"overlap + 1e-6 >= {method.similarity} * n_words")
 
 
 def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
@@ -230,23 +245,56 @@ def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
     """Pivots with the members of other classes whose lengths, overlaps and sketches allow a link."""
     differing = " | ".join(f"(member.{name} ^ chosen.{name})" for name in PLANES)
     shorter, longer = (f"{pick}(member.n_words, chosen.n_words)" for pick in ("least", "greatest"))
-    shingles = f"(member.n_words + chosen.n_words - {2 * (method.shingle - 1)})"
     is_candidate = F.expr(
         f"""member.bucket = chosen.bucket AND member.root != chosen.root
         AND (NOT member.is_pivot OR member.doc_id > chosen.doc_id)
         AND {shorter} + 1e-6 >= {method.similarity} * {longer}
-        AND least(member.overlap, chosen.overlap) * {1 + method.similarity} + 1e-6 >= {method.similarity} * {shingles}
+        AND least(member.overlap, chosen.overlap) + 1e-6 >= {method.similarity} * {longer}
         AND {COMPONENTS} - bit_count({differing}) >= {method.least_agreements}"""
     )
     pairs = members.alias("member").join(members.where("is_pivot").alias("chosen"), is_candidate)
     columns = ("member.doc_id", "member.root", "chosen.doc_id AS pivot_id", "chosen.root AS pivot_root")
-    return pairs.selectExpr(*columns).distinct()
+    return pairs.selectExpr(*columns, "chosen.n_words AS pivot_words").distinct()
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, method: OrderMinHash) -> DataFrame:
-    def verify(root: int, pivot_root: int, text: bytes, pivot_text: bytes) -> Iterator[tuple]:
-        if method.is_similar(text, pivot_text):
-            yield root, pivot_root
+    """Links that connect the classes of all similar ``pairs``, which must be a stored table.
 
-    both = pairs.join(contents.toDF("pivot_id", "pivot_text"), "pivot_id").join(contents, "doc_id")
-    return map_rows(both.select("root", "pivot_root", "text", "pivot_text"), verify, "node long, root long")
+    The pairs are dealt to a grid of tiles, so a text travels once to each tile that needs it, not once for each pair.
+    """
+    tasks = task_slots(pairs.sparkSession)
+    side = math.ceil(2 * math.sqrt(tasks))
+    words = pairs.select("pivot_id", "pivot_words").distinct().agg(F.sum("pivot_words")).first()[0] or 0
+    blocks = max(side, math.ceil(words / PIVOT_WORDS))
+    tile = F.expr(f"pmod(xxhash64(pivot_id), {blocks}) * {side} + pmod(xxhash64(doc_id), {side}) AS tile")
+    pivots = pairs.select(tile, "pivot_id", "pivot_root").distinct().toDF("tile", "doc_id", "root")
+    members = pairs.groupBy(tile, "doc_id", "root").agg(F.collect_list("pivot_id").alias("pivot_ids"))
+    needed = members.unionByName(pivots, allowMissingColumns=True).join(contents, "doc_id")
+    rows = needed.selectExpr("tile", "pivot_ids IS NOT NULL AS is_member", "doc_id", "root", "text", "pivot_ids")
+    links = partial(_tile_links, method=method)
+    return map_groups(rows, ["tile"], ["is_member", "doc_id"], links, "node long, root long", tasks=tasks)
+
+
+def _tile_links(_: tuple, rows: Iterator[tuple], method: OrderMinHash) -> Iterator[tuple]:
+    """Align members with their pivots, which come first, unless they share too few words or are connected already."""
+    pivots, parents = {}, {}
+
+    def class_of(root: int) -> int:
+        while root in parents:
+            parents[root] = parents.get(parents[root], parents[root])
+            root = parents[root]
+        return root
+
+    for is_member, doc_id, root, text, pivot_ids in rows:
+        slots = (labelled_words(text) % np.uint64(WORD_SLOTS)).astype(np.int32)
+        if not is_member:
+            pivots[doc_id] = root, text, slots
+            continue
+        has_word = np.zeros(WORD_SLOTS, bool)
+        has_word[slots] = True
+        for pivot_root, pivot_text, pivot_slots in map(pivots.get, pivot_ids):
+            if (own := class_of(root)) != (other := class_of(pivot_root)):
+                shared, longer = np.count_nonzero(has_word.take(pivot_slots)), max(len(slots), len(pivot_slots))
+                if shared + 1e-6 >= method.similarity * longer and method.is_similar(text, pivot_text):
+                    parents[own] = other
+                    yield root, pivot_root

@@ -63,6 +63,17 @@ def test_a_large_group_of_near_copies_costs_a_few_alignments_each(spark, monkeyp
     assert sum(aligned) < 5000
 
 
+def test_a_copy_that_is_linked_as_a_lone_pair_is_also_linked_in_a_large_group(spark):
+    # Made up for the test: copies of one text, each with 3% of its words changed.
+    base, draw = prose("base", 400), np.random.default_rng(0)
+    contents = [base, *(edited(base, *draw.choice(400, 12, replace=False), mark=n) for n in range(300))]
+    least = OrderMinHash().least_agreements / near_duplicates.COMPONENTS
+    linked_alone = [n for n, text in enumerate(contents) if agreement(base, text) >= least]
+    classes = dict(rows_of(near_duplicate_classes(documents(spark, enumerate(contents)))))
+    assert len(linked_alone) > 290
+    assert [n for n in linked_alone if classes[n] != 0] == []
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 30), prose(2, 40_000)
     rows = [(None, text), (9, text), (9, text), (8, text), (8, "!"), (1, None), (2, ""), (3, " \n")]
