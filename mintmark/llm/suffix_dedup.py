@@ -127,7 +127,7 @@ def _repeated_spans(corpus: DataFrame, length: int, crowd: int) -> DataFrame:
         copies = runs.where(F.col("fate") == COPY).select("doc_id", "start", "strings")
         if SPLIT in suffixes:
             crowded = keep(_passages(wanted, SPLIT, length).drop("shard"))
-            copies = copies.union(_later_copies(keep(_shared_runs(crowded, length, length, suffixes[SPLIT]))))
+            copies = copies.union(_later_strings(keep(_shared_runs(crowded, length, length, suffixes[SPLIT]))))
         pieces = repeats.union(copies.selectExpr("doc_id", "start", f"start + strings + {length - 1}"))
         return materialize(maximal_spans(pieces), "byte-spans")
 
@@ -151,8 +151,12 @@ def _first_runs(runs: DataFrame) -> DataFrame:
     return runs.groupBy("anchor", "digest").agg(first).select("anchor", "first.*")
 
 
-def _later_copies(runs: DataFrame) -> DataFrame:
-    return runs.select("doc_id", "start", "strings").join(_first_runs(runs), ["doc_id", "start"], "left_anti")
+def _later_strings(runs: DataFrame) -> DataFrame:
+    """All but the first occurrence of each string. The anchors must be whole strings, so a run repeats one string."""
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    firsts = runs.groupBy("anchor").agg(first).select("first.*", F.lit(1).alias("spared"))
+    marked = runs.select("doc_id", "start", "strings").join(firsts, ["doc_id", "start"], "left").fillna({"spared": 0})
+    return marked.selectExpr("doc_id", "start + spared AS start", "strings - spared AS strings").where("strings > 0")
 
 
 def _with_fates(runs: DataFrame, crowd: int, keep: Keep) -> DataFrame:

@@ -62,6 +62,13 @@ def test_repeated_bytes(spark, crowd):
     assert by_id(find_repeated_bytes(documents(spark, rows), crowd=crowd)) == bytes_by_brute_force(rows)
 
 
+def test_stretches_of_equal_bytes_repeat_themselves_under_a_crowded_anchor(spark):
+    lengths = {"-": (120, 100, 101, 150, 120, 400), "=": (400, 99, 102, 227), "_": (100, 130, 101, 226)}
+    rulers = [mark * length for mark, own in lengths.items() for length in own]
+    rows = [(n, f"{prose(n, 20)} {ruler} {prose(f'after {n}', 20)}") for n, ruler in enumerate(rulers)]
+    assert by_id(find_repeated_bytes(documents(spark, rows), crowd=2)) == bytes_by_brute_force(rows)
+
+
 @pytest.mark.parametrize(
     ("operator", "brute_force"),
     [(substrings.remove_repeated_words, words_by_brute_force), (find_repeated_bytes, bytes_by_brute_force)],
