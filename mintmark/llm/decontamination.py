@@ -23,6 +23,7 @@ from mintmark.execution import materialize, workspace
 from mintmark.llm.arrays import odd_constants, token_hashes
 from mintmark.llm.corpus import text_bytes, without
 from mintmark.llm.tasks import bundles, map_batches, map_rows, tuples
+from mintmark.operators.joins import lookup
 
 # Training seeds are shuffled only if they pass a Bloom filter of the benchmark's seeds, of at most 2^26 bits. A larger
 # benchmark lets more of them through, and changes no result. Each probe takes its bits from another part of the seed.
@@ -91,11 +92,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """A stored table of the contaminated documents: ``doc_id``, ``text_hash``, ``item_ids`` and ``windows``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window has its ``start`` and ``stop`` in tokens and the number of
-    ``substitutions``. A passage that several items share is credited to the least of them; one whose item has no id
-    counts, but names no item. Null and empty texts match nothing, on either side.
+    ``substitutions``. A passage that several items share is credited to all of them; one whose item has no id counts,
+    but names no item. Null and empty texts match nothing, on either side.
     """
     with workspace(docs.sparkSession, "seeds") as keep:
-        tests = keep(_benchmark_seeds(benchmark, rule))
+        listed = keep(_benchmark_seeds(benchmark, rule))
+        tests = keep(listed.drop("item_id").distinct())
+        items = listed.groupBy("expected").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         counts = dict(tests.groupBy(F.size("expected")).count().collect())
         hits = _training_seeds(docs, list(map(rule.family, counts)), _seed_filter(tests, sum(counts.values())))
         changed = "size(filter(zip_with(tokens, expected, (own, other) -> own != other), differs -> differs))"
@@ -105,8 +108,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
             .selectExpr("*", "start + size(tokens) AS stop", f"{changed} AS substitutions")
             .where("substitutions <= allowed")
         )
-        overlaps = verified.groupBy("doc_id", "text_hash").agg(
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        overlaps = lookup(verified, items, "expected", "inner").groupBy("doc_id", "text_hash").agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
             F.array_sort(F.collect_set(F.struct("start", "stop", "substitutions"))).alias("windows"),
         )
         return materialize(overlaps, "overlaps")
@@ -138,7 +141,7 @@ def _same_document(doc_id: Column, text_hash: Column, overlaps: DataFrame) -> Co
 
 
 def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each ``seed`` of each distinct window, with the ``expected`` tokens and how many changes are ``allowed``."""
+    """Each ``seed`` of each item's windows, with the ``expected`` tokens and how many changes are ``allowed``."""
 
     def seeds(item_id: int | None, text: bytes) -> Iterator[tuple]:
         hashes = token_hashes(tokens_of(text))
@@ -150,8 +153,7 @@ def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
                     yield seed, window, family.substitutions, item_id
 
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes())
-    listed = map_rows(items, seeds, "seed long, expected array<int>, allowed int, item_id long")
-    return listed.groupBy("seed", "expected", "allowed").agg(F.min("item_id").alias("item_id"))
+    return map_rows(items, seeds, "seed long, expected array<int>, allowed int, item_id long")
 
 
 def _seed_filter(tests: DataFrame, count: int) -> np.ndarray:

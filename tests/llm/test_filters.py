@@ -115,10 +115,21 @@ def test_overlaps_equal_brute_force(spark, benchmark):
     flagged = {row.doc_id: row for row in flag_contamination(docs, benchmark).collect()}
     assert {n: set(map(tuple, row.windows)) for n, row in flagged.items()} == dict(enumerate(map(overlaps, contents)))
     assert {n: row.item_ids for n, row in flagged.items() if row.contaminated} == (
-        dict.fromkeys(range(2, 7), [1]) | {7: [2], 8: [2], 11: [], 14: [2]}
+        dict.fromkeys(range(2, 7), [1, 7]) | {7: [2], 8: [2], 11: [], 14: [2]}
     )
 
 
+def test_a_shared_passage_names_every_item_that_has_it(spark):
+    passage, other = prose("passage", 13), prose("other", 13)
+    items = [(n, f"{prose(n, 9)} {passage} {prose(-n, 9)}") for n in (3, 1, 2)]
+    items += [(None, passage), (4, other), (4, other), (5, f"{other} {passage}")]
+    docs = documents(spark, enumerate([passage, edited(passage, 2, 9), other, f"{passage} {other}", "clean"]))
+    flagged = flag_contamination(docs, local_rows(spark, items, "item_id long, text string")).collect()
+    assert {row.doc_id: (row.item_ids, len(row.windows)) for row in flagged} == {
+        0: ([1, 2, 3, 5], 1), 1: ([1, 2, 3, 5], 1), 2: ([4, 5], 1), 3: ([1, 2, 3, 4, 5], 4), 4: ([], 0)
+    }
+
+
 def test_every_row_is_decontaminated_by_its_own_text(spark, benchmark):
     leak = ITEMS[0][1]
     docs = documents(spark, [(None, leak), (None, "clean"), (1, leak), (1, leak), (1, "clean"), (2, None), (3, "")])
