@@ -1,15 +1,17 @@
 """Gold portfolio marts: every lot valued on every day it was held, and the totals of each day."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.execution import task_slots
 from mintmark.functions.keys import coin_slug
 from mintmark.functions.money import AMOUNT, QUANTITY, RATE, UNIT_PRICE, narrowed, pct_change, position_value, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
-from mintmark.operators.joins import lookup, spread_join
+from mintmark.operators.joins import fan_out, lookup, spread_join
+from mintmark.storage.table import PARTITION
+from mintmark.storage.writes import Filing
 
 
 def lots(holdings: DataFrame) -> DataFrame:
@@ -68,21 +70,31 @@ def coin_positions(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 def value_daily(
     holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame, currencies: DataFrame
 ) -> DataFrame:
-    """Every lot on every day it was held, in every currency that has a rate on that day.
+    """Every lot on every day it was held, in every currency that has a rate on that day."""
+    return filed_value_daily(holdings, prices, rates, coins, currencies).drop(PARTITION)
 
-    This is the largest relation of the warehouse, so everything that can be is done before it grows: coins are
-    labelled per price row, and USD values are worked out per lot and day, before the currencies multiply the rows.
-    The ``coalesce`` in between moves no row, but keeps generated code from deferring that work and so repeating it for
-    each currency. The rates are broadcast, as they are bounded by the calendar times the currencies.
+
+def filed_value_daily(
+    holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame, currencies: DataFrame
+) -> DataFrame:
+    """``value_daily`` labelled with its months, and in their order within each task.
+
+    This is the largest relation of the warehouse, so everything that can be is done before it grows. The month leads
+    the key of the merge join, so the rows reach a partitioned write in the order it needs and are never sorted. Coins
+    are labelled per lot, and USD values are worked out per lot and day, before the currencies multiply the rows. The
+    count in between keeps the order, and keeps generated code from deferring that work and so repeating it for each
+    currency. The rates are broadcast, as they are bounded by the calendar times the currencies.
     """
-    labelled = prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct").join(
-        coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id", "left"
-    )
-    amounts = ("price", "position_value", "cost_basis")
+    by_month, amounts = Filing(F.col("price_date")), ("price", "position_value", "cost_basis")
+    calendar = by_month.label(rates.selectExpr("rate_date AS price_date"))
+    months = calendar.groupBy(PARTITION).agg(F.expr("max(price_date) AS last_day"))
+    labelled = lookup(lots(holdings), coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id")
+    held = fan_out(labelled, months).where("acquired_date <= last_day").drop("last_day")
+    daily = by_month.label(prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct"))
     in_usd = (
-        positions(lots(holdings), labelled)
+        _valued(spread_join(held, daily, PARTITION, "coin_id"))
         .withColumns({name: narrowed(f"{name}_usd", AMOUNT) for name in amounts})
-        .coalesce(task_slots(holdings.sparkSession))
+        .observe(f"positions-{uuid.uuid4().hex}", F.expr("count(*) AS lot_days"))
     )
     daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
     return in_usd.join(F.broadcast(daily_rates), "price_date").select(
@@ -107,6 +119,7 @@ def value_daily(
         *(to_local(name, "rate").alias(f"{name}_local") for name in amounts),
         "unrealized_pnl_usd",
         "unrealized_pnl_pct",
+        PARTITION,
     )
 
 

@@ -47,19 +47,19 @@ def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), how)
 
 
-def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:
+def spread_join(crowded: DataFrame, series: DataFrame, *key: str) -> DataFrame:
     """Inner equi-join in which one key may hold most ``crowded`` rows and each of them meets a whole ``series``.
 
     Adaptive skew handling goes by the size of a join's input and so misses a join whose output is the problem. Here
     the rows of a hot key are dealt into slices in proportion to its share of all rows, the key's series is copied to
     each slice, and the slices are spread over all tasks. Slices follow from a row's values and, for identical rows,
-    from their count, so a retried task deals them the same way.
+    from their count, so a retried task deals them the same way. Each task gives its rows in the order of the key.
     """
     tasks, columns = task_slots(crowded.sparkSession), crowded.columns
     hot_keys = _hot_keys(crowded, key, tasks * SLICES_PER_TASK)
 
     def with_slices(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot_keys), key, "left").fillna({"_slices": 1})
+        return rows.join(F.broadcast(hot_keys), list(key), "left").fillna({"_slices": 1})
 
     dealt = (
         with_slices(crowded.groupBy(*columns).agg(F.expr("count(*) AS _copies")))
@@ -69,22 +69,25 @@ def spread_join(crowded: DataFrame, series: DataFrame, key: str) -> DataFrame:
             f"pmod(hash({', '.join(columns)}) + _turn, _slices) AS _slice",
             "(_copies - _turn) DIV _slices + 1 AS _share",
         )
-        .repartition(tasks, key, "_slice")
+        .repartition(tasks, *key, "_slice")
         .selectExpr(*columns, "_slice", "explode(sequence(1, _share)) AS _copy")
     )
     copied = (
         with_slices(series)
         .selectExpr(*series.columns, "explode(sequence(0, _slices - 1)) AS _slice")
-        .repartition(tasks, key, "_slice")
+        .repartition(tasks, *key, "_slice")
     )
-    return dealt.join(copied.hint("merge"), [key, "_slice"]).drop("_slice", "_copy")
+    joined = dealt.join(copied.hint("merge").alias("_series"), [*key, "_slice"])
+    # The key is taken from the series, so that what the planner knows about it there, such as having no nulls, holds.
+    keyed = joined.select(*(F.col(f"_series.{name}").alias(name) if name in key else name for name in joined.columns))
+    return keyed.drop("_slice", "_copy")
 
 
-def _hot_keys(rows: DataFrame, key: str, slices: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: tuple[str, ...], slices: int) -> DataFrame:
     """The keys that fill more than one of ``slices`` equal slices of the rows. So there are fewer than ``slices``."""
-    counts = rows.groupBy(key).count().withColumn("total", rows.selectExpr("count(*)").scalar())
+    counts = rows.groupBy(*key).count().withColumn("total", rows.selectExpr("count(*)").scalar())
     filled = f"ceil(count / greatest(total / {slices}, {LEAST_SLICE_ROWS})) AS _slices"
-    return counts.selectExpr(key, filled).where("_slices > 1")
+    return counts.selectExpr(*key, filled).where("_slices > 1")
 
 
 def fan_out(rows: DataFrame, variants: DataFrame) -> DataFrame:

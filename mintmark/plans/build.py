@@ -18,7 +18,6 @@ from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
 from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.storage.warehouse import BASE_TABLES, Warehouse
-from mintmark.storage.writes import Disposition, write
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +147,7 @@ def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh
     if name in UPDATES:
         UPDATES[name](table, relations, full_refresh)
     elif model.compute:
-        write(table, relations.compute(name), Disposition.REPLACE, filing=model.filing)
+        table.replace(relations.compute_filed(name))
     elif table.borrows_files:
         table.replace(table.read())
     relations[name] = table.read(dated_by=model.dated_by)

@@ -22,7 +22,7 @@ class Model:
 
     A model without ``compute`` is stored as it was loaded. ``rolls_up`` names relations that the model summarises
     without reading them; if their tests fail, it is just as doubtful as if it did. The large tables are filed by the
-    month of their column ``dated_by``.
+    month of their column ``dated_by``; ``compute_filed`` is a form of ``compute`` that labels the rows for that itself.
     """
 
     layer: str
@@ -32,6 +32,7 @@ class Model:
     takes_as_of: bool = False
     rolls_up: tuple[str, ...] = ()
     dated_by: str | None = None
+    compute_filed: Callable[..., DataFrame] | None = None
 
     @property
     def filing(self) -> Filing | None:
@@ -73,6 +74,7 @@ MODELS = {
         portfolio.value_daily,
         ("portfolio_holdings", PRICE_FACT, RATE_FACT, "dim_coin", "dim_currency"),
         dated_by="price_date",
+        compute_filed=portfolio.filed_value_daily,
     ),
     "mart_portfolio_summary": Model(
         "gold",
@@ -146,6 +148,15 @@ class Relations:
 
     def compute(self, name: str) -> DataFrame:
         """A model as a query over its inputs, whether or not it is stored."""
+        return MODELS[name].compute(*self._arguments(name))
+
+    def compute_filed(self, name: str) -> DataFrame:
+        """The rows of ``compute``, ready to be written as the model's table."""
         model = MODELS[name]
-        arguments = [self[source] for source in model.reads]
-        return model.compute(*arguments, self.as_of) if model.takes_as_of else model.compute(*arguments)
+        if model.compute_filed:
+            return model.compute_filed(*self._arguments(name))
+        return model.filing.label(self.compute(name)) if model.filing else self.compute(name)
+
+    def _arguments(self, name: str) -> list[DataFrame | date]:
+        inputs = [self[source] for source in MODELS[name].reads]
+        return [*inputs, self.as_of] if MODELS[name].takes_as_of else inputs

@@ -1,6 +1,9 @@
 """Helpers to build small inputs and to hold query results against their SQL definitions."""
 
+import io
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -99,6 +102,25 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of a query carries."""
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(rows, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in carried]
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in an in-process DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
