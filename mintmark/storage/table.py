@@ -19,6 +19,9 @@ from mintmark.storage.journal import Journal
 # Rows that carry a column of this name are filed under its value, and the column itself is not stored.
 PARTITION = "filed_under"
 
+# Wide decimals are mostly leading zeros, which even the fastest level of Zstandard packs far better than Snappy does.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -207,11 +210,11 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[_Part]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        location = f"{self.path}/{folder}"
+        location, writer = f"{self.path}/{folder}", rows.write.options(**COMPRESSION)
         if PARTITION not in rows.columns:
-            rows.write.parquet(location)
+            writer.parquet(location)
             return [_Part(folder)]
-        rows.write.partitionBy(PARTITION).parquet(location)
+        writer.partitionBy(PARTITION).parquet(location)
         return [_Part(f"{folder}/{name}", name.partition("=")[2]) for name in subfolders(self.spark, location)]
 
     def _commit(self, schema: str, parts: Sequence[_Part], notes: dict | None = None) -> None:

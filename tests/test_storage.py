@@ -4,6 +4,7 @@ import time
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -81,6 +82,14 @@ def test_dispositions_on_a_copy_never_change_the_original(warehouse, dated, tmp_
     assert {path: path.read_bytes() for path in original.iterdir()} == files
 
 
+def test_tables_are_stored_with_zstandard(warehouse, dated):
+    table = warehouse.table("landed", "t")
+    for filing in (None, warehouse.filing(F.col("day"))):
+        write(table, dated((JAN, 1)), Disposition.APPEND, filing=filing)
+    codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(table.folders())]
+    assert codecs == ["ZSTD", "ZSTD"]
+
+
 def test_a_merge_needs_a_key(warehouse, dated):
     with pytest.raises(ValueError, match="needs a key"):
         write(warehouse.table("landed", "t"), dated((JAN, 1)), Disposition.MERGE)
