@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintmark.functions.keys import date_key, surrogate_key
+from mintmark.models.silver import latest_snapshots
 from mintmark.operators.basics import greatest_value
 from mintmark.operators.series import value_runs
+from mintmark.operators.versions import keep_greatest
 from mintmark.settings import BASE_CURRENCY
 
 COIN_ATTRIBUTES = ("symbol", "name", "max_supply")
@@ -37,19 +39,21 @@ CURRENCY_NAMES = {
 }
 
 
-def coins(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
+def coins(snapshots: DataFrame, prices: DataFrame, markets: DataFrame | None = None) -> DataFrame:
     """One row per coin seen in a snapshot: its latest attributes and the spans of its snapshots and prices.
 
-    A coin is active while it appears in the newest snapshot of the whole market.
+    A coin is active while it appears in the newest snapshot of the whole market. Given ``markets``, the trusted rows
+    behind ``snapshots``, the attributes are chosen among those, so only the keys of the earlier snapshots are shuffled.
     """
+    latest = keep_greatest(snapshots, ["coin_id"], ["snapshot_ts"]) if markets is None else latest_snapshots(markets)
     seen = snapshots.groupBy("coin_id").agg(
-        *(F.max_by(name, "snapshot_ts").alias(name) for name in COIN_ATTRIBUTES),
         F.expr("min(snapshot_date) AS first_seen_date"),
         F.expr("max(snapshot_date) AS last_seen_date"),
         F.expr("max(snapshot_ts) AS last_seen"),
         F.expr("count(*) AS snapshot_count"),
     )
-    return seen.join(price_spans(prices), "coin_id", "left").select(
+    described = seen.join(latest.select("coin_id", *COIN_ATTRIBUTES), "coin_id")
+    return described.join(price_spans(prices), "coin_id", "left").select(
         surrogate_key("coin_id").alias("coin_key"),
         "coin_id",
         *COIN_ATTRIBUTES,

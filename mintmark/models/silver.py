@@ -147,6 +147,12 @@ def snapshots(markets: DataFrame) -> DataFrame:
     return keep_greatest(snapshot_versions(markets), SNAPSHOT_KEY, SNAPSHOT_PREFERENCE).drop("_load_id")
 
 
+def latest_snapshots(markets: DataFrame) -> DataFrame:
+    """Each coin's last row of ``snapshots``. A task sends only one row per coin into the shuffle."""
+    preference = ("snapshot_ts", *SNAPSHOT_PREFERENCE)
+    return keep_greatest(snapshot_versions(markets), ["coin_id"], preference).drop("_load_id")
+
+
 def rate_versions(landed_rates: DataFrame) -> DataFrame:
     """Every delivered version of a valid rate, each accompanied by a version of its base currency's identity rate.
 

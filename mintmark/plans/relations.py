@@ -62,7 +62,7 @@ MODELS = {
     "stg_fx_rates": Model("silver", "VIEW", silver.rates, ("br_fx_rates",)),
     "stg_fx_rates_filled": Model("silver", "TABLE", silver.filled_rates, (_DAILY_PRICES, "stg_fx_rates")),
     "portfolio_holdings": Model("gold", "TABLE", None),
-    "dim_coin": Model("gold", "TABLE", dimensions.coins, ("stg_coin_snapshots", _DAILY_PRICES)),
+    "dim_coin": Model("gold", "TABLE", dimensions.coins, ("stg_coin_snapshots", _DAILY_PRICES, "br_coins_markets")),
     "dim_currency": Model("gold", "TABLE", dimensions.currencies, ("stg_fx_rates",)),
     "dim_date": Model("gold", "TABLE", dimensions.calendar, (_DAILY_PRICES,)),
     PRICE_FACT: Model("gold", "TABLE", facts.price_fact, (_DAILY_PRICES,), dated_by="price_date"),
