@@ -96,8 +96,9 @@ def mart_portfolio_value_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Every lot valued on every day it was held, in every currency.
 
     Rates and currencies are stored first: once Spark can see how small they are, it joins them without a shuffle.
+    So are the coins, or the snapshots would be cleaned again for each look at how the lots crowd on them.
     """
-    return _published(spark, folder, "mart_portfolio_value_daily", RATE_FACT, "dim_currency")
+    return _published(spark, folder, "mart_portfolio_value_daily", RATE_FACT, "dim_currency", "dim_coin")
 
 
 def mart_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The lot valuations, which outnumber all other rows, go to their files without being sorted."""
 
+from mintmark.models import queries
 from mintmark.plans.build import build_from_folder
 from mintmark.plans.relations import MODELS
-from mintmark.storage.table import PARTITION
+from mintmark.storage.table import PARTITION, Table
 from tests.markets import tidy_market
 from tests.support import day, lot, plan_text, price, rate, rows_of, write_inputs
 
@@ -31,3 +32,16 @@ def test_valuations_are_made_in_the_order_that_their_write_needs(spark, tmp_path
     # Spark would rewrite a label that can be null, and then sort by the rewritten one.
     assert not filed.schema[PARTITION].nullable
     assert "Sort [" not in plan_text(filed.sortWithinPartitions(PARTITION)).partition("SortMergeJoin")[0]
+
+
+def test_valuing_a_folder_does_not_clean_the_snapshots_again(spark, tmp_path, monkeypatch):
+    files_read, replace = {}, Table.replace
+
+    def recording(table, rows):
+        files_read[table.path.rpartition("/")[2]] = " ".join(rows.inputFiles())
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    valued = queries.mart_portfolio_value_daily(spark, write_inputs(tmp_path, **tidy_market()))
+    assert rows_of(valued, "symbol", "position_value_local") == [("A", 20), ("A", 30), ("A", 40), ("A", 60)]
+    assert "coins_markets_raw" not in files_read[MART]
