@@ -18,7 +18,8 @@ def latest_performance(prices: DataFrame) -> DataFrame:
     """Per coin, its latest row of the price fact with trailing returns and volatility.
 
     Horizons count the coin's rows, so a gap in its history stretches them. Only the latest values are wanted, so the
-    rows are numbered backwards and aggregated; no rolling statistic is worked out for the earlier days.
+    rows are numbered backwards and aggregated; no rolling statistic is worked out for the earlier days. Market cap and
+    volume are needed of the latest row alone, so they are picked before any shuffle and stay out of the window's.
     """
     numbered = prices.selectExpr("*", f"row_number() OVER ({BY_COIN_AND_DATE} DESC) - 1 AS rows_back")
 
@@ -26,11 +27,12 @@ def latest_performance(prices: DataFrame) -> DataFrame:
         return f"max({column}) FILTER (WHERE rows_back = {rows_back})"
 
     volatility = f"stddev_samp(daily_return_pct) FILTER (WHERE rows_back < {VOLATILITY_ROWS})"
-    return numbered.groupBy("coin_id").agg(
+    latest = prices.groupBy(F.expr("coin_id AS coin")).agg(
+        *(F.max_by(name, "price_date").alias(name) for name in ("market_cap_usd", "total_volume_usd"))
+    )
+    trailing = numbered.groupBy("coin_id").agg(
         F.expr("max(price_date) AS as_of_date"),
         F.expr(f"{pick('price_usd', 0)} AS latest_price_usd"),
-        F.expr(f"{pick('market_cap_usd', 0)} AS market_cap_usd"),
-        F.expr(f"{pick('total_volume_usd', 0)} AS total_volume_usd"),
         F.expr(f"{pick('daily_return_pct', 0)} AS return_1d_pct"),
         *(
             pct_change(pick("price_usd", 0), pick("price_usd", rows)).alias(f"return_{rows}d_pct")
@@ -39,6 +41,7 @@ def latest_performance(prices: DataFrame) -> DataFrame:
         F.expr(f"try_cast({volatility} AS {PERCENT}) AS volatility_30d_pct"),
         F.expr("count(*) AS days_of_history"),
     )
+    return trailing.join(latest, F.expr("coin_id <=> coin")).drop("coin")
 
 
 def coin_performance(
