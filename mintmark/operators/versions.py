@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# By default, JSON would cut instants to milliseconds.
+_EXACT_JSON = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]")
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``order``, then by the other columns in turn, nulls lowest.
@@ -27,11 +30,14 @@ def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str], group
     """Count per ``group`` the rows of two versions of a table and the keys added, removed and changed.
 
     ``key`` must be unique and never null in both versions, and must determine ``group``. Null equals null.
+    The other columns are compared by 128 bits of their SHA-256, so the shuffle is as narrow for any table.
     """
     matched_on = [group, *key]
-    values = f"struct({', '.join(name for name in before.columns if name not in matched_on)})"
-    old = before.selectExpr(*matched_on, f"{values} AS old")
-    new = after.selectExpr(*matched_on, f"{values} AS new")
+    types = before.unionByName(after.select(*before.columns)).drop(*matched_on).dtypes
+    values = F.to_json(F.struct(*(F.col(name).cast(kind) for name, kind in types)), _EXACT_JSON)
+    digest = F.unhex(F.substring(F.sha2(values, 256), 1, 32))
+    old = before.select(*matched_on, digest.alias("old"))
+    new = after.select(*matched_on, digest.alias("new"))
     return (
         old.join(new, matched_on, "full")
         .groupBy(group)

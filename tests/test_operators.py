@@ -19,7 +19,7 @@ from mintmark.operators.median import daily_median
 from mintmark.operators.series import fading_mean, value_runs
 from mintmark.operators.similarity import Sizes, similar_pairs, spanning_links
 from mintmark.operators.versions import count_changes, keep_greatest
-from tests.support import day, instant, rows_of
+from tests.support import day, instant, plan_text, rows_of
 
 TINY_TILES = Sizes(cell=10, tile_residents=25, tile_visitors=100)
 
@@ -47,6 +47,23 @@ def test_changes_are_counted_with_null_equal_to_null(spark):
     assert rows_of(count_changes(before, after, ["key"], "part")) == [(1, 3, 3, 1, 1, 1), (2, 1, 0, 0, 1, 0)]
 
 
+def test_changes_are_counted_to_the_last_digit_without_shuffling_the_values(spark):
+    def version(change: int):
+        return spark.range(5).selectExpr(
+            "id DIV 5 AS part",
+            "id AS key",
+            f"timestamp_micros(if(id = 0, {change}, 0)) AS instant",
+            f"CAST(if(id = 1, '1.00000000000000000{change}', '1') AS decimal(38,18)) AS amount",
+            f"if(id = 2 AND {change} = 0, 7, NULL) AS one",
+            f"if(id = 2 AND {change} = 1, 7, NULL) AS other",
+            f"CAST(1 AS decimal(9,{change})) AS retyped",
+        )
+
+    changes = count_changes(version(0), version(1), ["key"], "part")
+    assert plan_text(changes).count("sha2(") == 2
+    assert rows_of(changes) == [(0, 5, 5, 0, 0, 3)]
+
+
 def test_carry_forward_gives_the_latest_event_on_or_before_each_day(spark):
     draw = random.Random(1)
     calendar = [day("2024-01-01") + timedelta(days=n) for n in range(40)]
