@@ -242,7 +242,16 @@ def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pivots with the members of other classes whose lengths, overlaps and sketches allow a link."""
+    """Pivots with the members of other classes whose lengths, overlaps and sketches allow a link.
+
+    Similar texts meet in dozens of buckets. Only the first in which one of them is a pivot makes their pair.
+    """
+    earlier = "OVER (PARTITION BY doc_id ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    members = members.selectExpr(
+        "*",
+        f"collect_list(bucket) {earlier} AS member_in",
+        f"collect_list(if(is_pivot, bucket, NULL)) {earlier} AS pivot_in",
+    )
     differing = " | ".join(f"(member.{name} ^ chosen.{name})" for name in PLANES)
     shorter, longer = (f"{pick}(member.n_words, chosen.n_words)" for pick in ("least", "greatest"))
     is_candidate = F.expr(
@@ -250,11 +259,13 @@ def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
         AND (NOT member.is_pivot OR member.doc_id > chosen.doc_id)
         AND {shorter} + 1e-6 >= {method.similarity} * {longer}
         AND least(member.overlap, chosen.overlap) + 1e-6 >= {method.similarity} * {longer}
-        AND {COMPONENTS} - bit_count({differing}) >= {method.least_agreements}"""
+        AND {COMPONENTS} - bit_count({differing}) >= {method.least_agreements}
+        AND NOT arrays_overlap(member.member_in, chosen.pivot_in)
+        AND NOT arrays_overlap(member.pivot_in, chosen.member_in)"""
     )
     pairs = members.alias("member").join(members.where("is_pivot").alias("chosen"), is_candidate)
     columns = ("member.doc_id", "member.root", "chosen.doc_id AS pivot_id", "chosen.root AS pivot_root")
-    return pairs.selectExpr(*columns, "chosen.n_words AS pivot_words").distinct()
+    return pairs.selectExpr(*columns, "chosen.n_words AS pivot_words").repartition("doc_id", "pivot_id")
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, method: OrderMinHash) -> DataFrame:

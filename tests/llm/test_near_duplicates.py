@@ -9,7 +9,7 @@ from mintmark.llm.arrays import token_hashes
 from mintmark.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes, words_of
 from tests.llm.support import documents, edited, prose
 from tests.llm.test_arrays import edit_distance
-from tests.support import rows_of
+from tests.support import plan_text, rows_of
 
 
 def agreement(one: str, other: str) -> float:
@@ -74,6 +74,19 @@ def test_a_copy_that_is_linked_as_a_lone_pair_is_also_linked_in_a_large_group(sp
     assert [n for n in linked_alone if classes[n] != 0] == []
 
 
+def test_texts_that_meet_in_many_buckets_are_paired_once(spark):
+    draw = np.random.default_rng(0)
+    places = {(bucket, n): bool(draw.random() < 0.2) for bucket in range(8) for n in range(20) if draw.random() < 0.7}
+    rows = [(*place, is_pivot) for place, is_pivot in places.items()]
+    members = spark.createDataFrame(rows, "bucket int, doc_id int, is_pivot boolean")
+    alike = ["doc_id AS root", "9 AS n_words", "9 AS overlap", *(f"0L AS {name}" for name in near_duplicates.PLANES)]
+    pairs = near_duplicates._pivot_pairs(members.selectExpr("*", *alike), OrderMinHash())
+    meetings = [(a[1], b[1]) for a, b in combinations(places, 2) if a[0] == b[0] and (places[a] or places[b])]
+    assert len(set(meetings)) < len(meetings)
+    assert "Aggregate" not in plan_text(pairs)
+    assert sorted(tuple(sorted(pair)) for pair in rows_of(pairs, "doc_id", "pivot_id")) == sorted(set(meetings))
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 30), prose(2, 40_000)
     rows = [(None, text), (9, text), (9, text), (8, text), (8, "!"), (1, None), (2, ""), (3, " \n")]
