@@ -9,9 +9,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mintmark.execution import local_rows
+from mintmark.execution import cached, local_rows
 from mintmark.operators.basics import union_all
 from mintmark.operators.joins import match_keys
+from mintmark.operators.places import PLACE, marked_files, marks_of, unmarked
 from mintmark.sources.schemas import ddl
 from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import Journal
@@ -145,21 +146,15 @@ class Table:
         if self.exists and not added:
             return
         keys, touched = self._scan(added, schema).select(*key), [part.partition for part in added]
-        kept, stale = self._parts_outside(touched), []
+        kept = self._parts_outside(touched)
         if searched := [part for part in self._parts if part.overlaps(touched)]:
-            replaced = match_keys(self._scan(searched, schema, "_metadata.file_path AS _file"), keys, "left_semi")
-            hits = {unquote(_bare(row[0])) for row in replaced.select("_file").distinct().collect()}
-            for part in searched:
-                root = _bare(qualified(self.spark, self._location(part)))
-                if not (hit := {file.removeprefix(root) for file in hits if f"{file}/".startswith(f"{root}/")}):
-                    kept.append(part)
-                    continue
-                others = self._files(part).keys() - hit
-                stale.append(replace(part, dropped=sorted(others)))
-                if others.difference(part.dropped):
-                    kept.append(replace(part, dropped=sorted(hit.union(part.dropped))))
-        if stale:
-            kept += self._write(label(match_keys(self._scan(stale, schema), keys, "left_anti")))
+            stored = self._scan(searched, schema, *PLACE)
+            replaced = marks_of(match_keys(stored, keys, "left_semi"))
+            with cached(replaced):
+                intact, stale = self._split(searched, marked_files(stored, replaced))
+                kept += intact
+                if stale:
+                    kept += self._write(label(unmarked(self._scan(stale, schema, *PLACE), replaced)))
         self._commit(schema, kept + added)
 
     def unused_folders(self) -> list[str]:
@@ -180,6 +175,20 @@ class Table:
     def _parts_outside(self, partitions: Collection[str] | None) -> list[_Part]:
         return [part for part in self._parts if not part.overlaps(partitions)]
 
+    def _split(self, parts: Sequence[_Part], urls: Iterable[str]) -> tuple[list[_Part], list[_Part]]:
+        """``parts`` without the given files, and with only those."""
+        hits, intact, stale = {unquote(_bare(url)) for url in urls}, [], []
+        for part in parts:
+            root = _bare(qualified(self.spark, self._location(part)))
+            if not (hit := {file.removeprefix(root) for file in hits if f"{file}/".startswith(f"{root}/")}):
+                intact.append(part)
+                continue
+            others = self._files(part).keys() - hit
+            stale.append(replace(part, dropped=sorted(others)))
+            if others.difference(part.dropped):
+                intact.append(replace(part, dropped=sorted(hit.union(part.dropped))))
+        return intact, stale
+
     def _location(self, part: _Part) -> str:
         return part.folder if part.is_borrowed else f"{self.path}/{part.folder}"
 

@@ -18,6 +18,9 @@ UNDATED = "undated"
 # A day with at least this share of a batch is filed on its own, which adds a bounded number of folders to a write.
 BUSY_DAY_SHARE = 1 / 32
 
+# The keys of a batch with up to so many rows are broadcast.
+SMALL_BATCH_ROWS = 250_000
+
 
 class Disposition(StrEnum):
     """What happens to a table's rows when a batch lands."""
@@ -43,11 +46,11 @@ class Filing:
         labelled = rows.withColumn(PARTITION, F.coalesce(period, F.lit(UNDATED)))
         return labelled.hint("rebalance", PARTITION) if self.grain == "day" else labelled
 
-    def fitted(self, batch: DataFrame) -> tuple["Filing", list[str]]:
-        """This filing with the batch's busy days apart, as the next batches will revisit them; and all its days."""
+    def fitted(self, batch: DataFrame) -> tuple["Filing", dict[str, int]]:
+        """This filing with the batch's busy days apart, as the next batches revisit them; and its rows per day."""
         sizes = dict(batch.groupBy(F.coalesce(self.day.cast("string"), F.lit(UNDATED))).count().collect())
         least = BUSY_DAY_SHARE * sum(sizes.values())
-        return replace(self, busy_days=tuple(day for day, size in sizes.items() if size >= least)), list(sizes)
+        return replace(self, busy_days=tuple(day for day, size in sizes.items() if size >= least)), sizes
 
 
 def write(
@@ -77,18 +80,28 @@ def merge_greatest(
 ) -> None:
     """Store per key the greatest row by ``order`` among the stored rows and the batch.
 
-    Batches can therefore arrive in any order and any number of times. Only the batch's keys are compared, and only
-    rows that beat the stored ones are written. The key must determine a row's period.
+    Batches can therefore arrive in any order and any number of times. No stored row is shuffled twice for the
+    comparison, and only rows that beat the stored ones are written. The key must determine a row's period.
     """
     filing, days = filing.fitted(batch) if filing else (None, None)
     rivals = batch.withColumn("_is_stored", F.lit(False))
     if table.folders(days):
-        stored = match_keys(table.read(days), batch.select(*key).distinct(), "left_semi")
+        size = sum(days.values()) if filing else batch.count()
+        stored = possible_matches(table.read(days), batch.select(*key), size)
         rivals = rivals.unionByName(stored.withColumn("_is_stored", F.lit(True)))
     winners = keep_greatest(rivals, key, order).where("NOT _is_stored").drop("_is_stored")
     if filing or not table.exists or not winners.isEmpty():
         merge(table, winners, key, filing)
 
 
+def possible_matches(stored: DataFrame, keys: DataFrame, batch_rows: int) -> DataFrame:
+    """At least the ``stored`` rows that have one of a batch's ``keys``, for a caller that groups the two together.
+
+    A small batch picks its rows without a shuffle. For a large one, the join would shuffle all stored rows only for
+    the grouping to shuffle the matches again, so they all go straight to the grouping.
+    """
+    return match_keys(stored, F.broadcast(keys.distinct()), "left_semi") if batch_rows <= SMALL_BATCH_ROWS else stored
+
+
 def _labelled(rows: DataFrame, filing: Filing | None) -> DataFrame:
     return filing.label(rows) if filing else rows

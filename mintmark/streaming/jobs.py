@@ -17,12 +17,11 @@ from mintmark.execution import materialize
 from mintmark.functions.dates import hour_of_millis
 from mintmark.functions.money import QUANTITY, UNIT_PRICE, narrowed
 from mintmark.models import bronze, facts, portfolio, silver
-from mintmark.operators.joins import match_keys
 from mintmark.operators.versions import keep_greatest
 from mintmark.plans.incremental import LEAD_IN_DAYS, last_priced_days
 from mintmark.storage.table import Table
 from mintmark.storage.warehouse import Warehouse
-from mintmark.storage.writes import merge, merge_greatest
+from mintmark.storage.writes import merge, merge_greatest, possible_matches
 from mintmark.streaming.runner import LAYER
 
 _POINT_KEY = ("coin_id", "price_ts_ms")
@@ -90,15 +89,19 @@ def update_hourly_bars(warehouse: Warehouse, batch: DataFrame, _number: int, *,
     points = warehouse.table(LAYER, "price_points")
     merge_greatest(points, versions, _POINT_KEY, ("ingested_at", "price_usd"), filing)
     filing, days = filing.fitted(versions)
-    touched = match_keys(points.read(days), versions.select(*_BAR_KEY).distinct(), "left_semi")
-    bars = touched.groupBy(*_BAR_KEY).agg(
+    keys = versions.select(*_BAR_KEY)
+    stored = possible_matches(points.read(days), keys, sum(days.values()))
+    # The batch's keys join the points as rows without an instant or a price, which only mark their bars as touched.
+    marked = stored.unionByName(keys, allowMissingColumns=True).repartition(*_BAR_KEY)
+    bars = marked.groupBy(*_BAR_KEY).agg(
         F.expr("min_by(price_usd, price_ts_ms) AS open_usd"),
         F.expr("max(price_usd) AS high_usd"),
         F.expr("min(price_usd) AS low_usd"),
         F.expr("max_by(price_usd, price_ts_ms) AS close_usd"),
-        F.expr("count(*) AS points"),
+        F.expr("count(price_usd) AS points"),
+        F.expr("bool_or(price_usd IS NULL) AS is_touched"),
     )
-    merge(warehouse.table(LAYER, "hourly_price_bars"), bars, _BAR_KEY, filing)
+    merge(warehouse.table(LAYER, "hourly_price_bars"), bars.where("is_touched").drop("is_touched"), _BAR_KEY, filing)
 
 
 def daily_purchases(holdings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mintmark.execution import concurrently, temporary_folder
 from mintmark.sources.files import read_input
 from mintmark.storage.folders import move_into, subfolders
+from mintmark.storage.table import COMPRESSION
 from mintmark.streaming.runner import read_inbox
 
 DEFAULT_STEPS = 3
@@ -32,7 +33,8 @@ def replay(
 
 def _cut(rows: DataFrame, folder: str, steps: int) -> list[str]:
     """Write ``rows`` as folders of about equal size, without a shuffle. The jobs do not mind which rows come first."""
-    rows.selectExpr("*", f"pmod(xxhash64(*), {steps}) AS delivery").write.partitionBy("delivery").parquet(folder)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {steps}) AS delivery")
+    dealt.write.options(**COMPRESSION).partitionBy("delivery").parquet(folder)
     if not subfolders(rows.sparkSession, folder):
         # An empty table still makes one empty delivery, so that the job runs and creates its tables.
         rows.write.parquet(f"{folder}/delivery=0")
