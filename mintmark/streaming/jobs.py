@@ -46,18 +46,26 @@ def upsert_price_fact(warehouse: Warehouse, batch: DataFrame, _number: int, *, l
 
     A coin's returns are worked out again from its earliest day in the batch on, starting from its last stored price
     before that day. Only rows that come out different are merged: new and restated days, and the rows after them.
+
+    The batch is first reduced to one price per day. A coin then has at most two rows a day, so one shuffle by coin
+    serves to find its start, to choose between the new and the stored prices, and to work out the returns.
     """
     table = warehouse.table(LAYER, "fct_coin_price_daily")
     points = silver.closed_day_points(bronze.trusted(batch, loads), as_of)
     filing, days = warehouse.filing(F.col("price_date")).fitted(points)
-    candidates = points.selectExpr("*", "price_date AS slot", "false AS is_stored", "NULL AS stored_previous")
+    prices = keep_greatest(points, silver.DAILY_PRICE_KEY, silver.DAILY_PRICE_PREFERENCE)
+    rivals = prices.selectExpr("*", "false AS is_stored", "NULL AS stored_previous")
     if table.exists and days:
         starts = points.groupBy("coin_id").agg(F.expr("min(price_date) AS start"))
-        stored = _stored_around(table, starts).join(starts, "coin_id")
-        slot = "if(price_date < start, NULL, price_date) AS slot"
-        candidates = candidates.unionByName(
-            stored.selectExpr(*points.columns, slot, "true AS is_stored", "prev_price_usd AS stored_previous")
+        stored = possible_matches(_stored_around(table, starts), points.select("coin_id"), sum(days.values()))
+        rivals = rivals.unionByName(
+            stored.selectExpr(*points.columns, "true AS is_stored", "prev_price_usd AS stored_previous")
         )
+    candidates = (
+        rivals.selectExpr("*", "min(if(is_stored, NULL, price_date)) OVER (PARTITION BY coin_id) AS start")
+        .where("start IS NOT NULL")
+        .selectExpr(*rivals.columns, "if(price_date < start, NULL, price_date) AS slot")
+    )
     winners = keep_greatest(candidates, ("coin_id", "slot"), ("price_date", *silver.DAILY_PRICE_PREFERENCE))
     changed = facts.with_returns(winners).where(
         "slot IS NOT NULL AND NOT (is_stored AND stored_previous <=> prev_price_usd)"
@@ -71,7 +79,8 @@ def _stored_around(fact: Table, starts: DataFrame) -> DataFrame:
     horizon = starts.agg(F.min("start")).first()[0] - timedelta(days=LEAD_IN_DAYS)
     periods = [name for name in fact.partitions if name >= horizon.isoformat()[: len(name)]]
     recent = fact.read(periods).where(F.col("price_date") >= horizon)
-    led_in = recent.join(starts, "coin_id").where("price_date < start")
+    firsts = recent.groupBy("coin_id").agg(F.expr("min(price_date) AS first_day"))
+    led_in = firsts.join(starts, "coin_id").where("first_day < start")
     older = fact.read().where(F.col("price_date") < horizon)
     return fact.read([*periods, *map(str, last_priced_days(older, starts.join(led_in, "coin_id", "left_anti")))])
 

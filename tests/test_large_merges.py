@@ -2,13 +2,13 @@
 
 import pytest
 
-from mintmark.models import bronze
+from mintmark.models import bronze, facts, silver
 from mintmark.operators import places
 from mintmark.storage import writes
 from mintmark.storage.warehouse import Warehouse
 from mintmark.streaming import jobs
 from mintmark.streaming.runner import LAYER
-from tests.support import frame, instant, load, millis, price, rows_of, shuffles, without_broadcasts
+from tests.support import day, frame, instant, load, millis, price, rows_of, shuffles, without_broadcasts
 
 HISTORY = "coin_market_chart_raw"
 LATER = {"_ingested_at": "2024-02-20T02:00"}
@@ -50,3 +50,22 @@ def test_a_large_batch_recomputes_only_the_bars_it_touches(large):
         ("a", instant("2024-02-01T10:00"), 3, 3, 1, 2, 3, True),
         ("a", instant("2024-02-01T11:00"), 7, 7, 7, 7, 1, False),
     ]
+
+
+def test_a_large_batch_shuffles_the_stored_prices_once(large, monkeypatch):
+    moved, so_far, as_of = [], [], day("2024-03-01")
+
+    def watched(table, rows, *arguments):
+        moved.append(shuffles(rows))
+        writes.merge(table, rows, *arguments)
+
+    monkeypatch.setattr(jobs, "merge", watched)
+    loads = bronze.completed_loads(frame(large.spark, "load_ledger", [load()])).hint("broadcast")
+    first = [price(coin, on, 4) for coin in "ab" for on in ("2023-10-30", "2023-10-31", "2024-02-10")]
+    for number, rows in enumerate([first, [price("a", "2023-12-24", 8)], [price("a", "2023-12-24", 5, **LATER)]]):
+        so_far += rows
+        jobs.upsert_price_fact(large, frame(large.spark, HISTORY, rows), number, loads=loads, as_of=as_of)
+        expected = facts.price_fact(silver.daily_prices(frame(large.spark, HISTORY, so_far), as_of))
+        assert rows_of(large.table(LAYER, "fct_coin_price_daily").read(), *expected.columns) == rows_of(expected)
+    # One shuffle reduces the batch, and only the other one carries stored rows.
+    assert [len(batch) for batch in moved] == [2, 2, 2]
