@@ -1,5 +1,6 @@
 """Helpers for running Spark jobs: cutting lineage, caching, overlapping actions and handling tiny results."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -107,3 +108,9 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
 def task_slots(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose work is far larger than its input, which Spark cannot foresee."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def whole_waves(spark: SparkSession) -> int:
+    """``task_slots`` rounded up to a multiple of the cores, so that none idles while the last equal tasks run."""
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(task_slots(spark) / cores) * cores

@@ -13,6 +13,8 @@ from mintmark.operators.joins import fan_out, lookup, spread_join
 from mintmark.storage.table import PARTITION
 from mintmark.storage.writes import Filing
 
+_CONVERTED = ("price", "position_value", "cost_basis")
+
 
 def lots(holdings: DataFrame) -> DataFrame:
     """The holdings that name a coin and a purchase date, under the coin's normalised id. Repeated rows stay."""
@@ -71,7 +73,7 @@ def value_daily(
     holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame, currencies: DataFrame
 ) -> DataFrame:
     """Every lot on every day it was held, in every currency that has a rate on that day."""
-    return filed_value_daily(holdings, prices, rates, coins, currencies).drop(PARTITION)
+    return _in_every_currency(_monthly_positions(holdings, prices, rates, coins), rates, currencies).drop(PARTITION)
 
 
 def filed_value_daily(
@@ -79,23 +81,36 @@ def filed_value_daily(
 ) -> DataFrame:
     """``value_daily`` labelled with its months, and in their order within each task.
 
-    This is the largest relation of the warehouse, so everything that can be is done before it grows. The month leads
-    the key of the merge join, so the rows reach a partitioned write in the order it needs and are never sorted. Coins
-    are labelled per lot, and USD values are worked out per lot and day, before the currencies multiply the rows. The
-    count in between keeps the order, and keeps generated code from deferring that work and so repeating it for each
-    currency. The rates are broadcast, as they are bounded by the calendar times the currencies.
+    Generated code decodes a column where it is first used, which after the join is once per currency, and wide decimals
+    are costly to decode. The filter keeps every row, as each has a coin, but uses all columns before the join.
     """
-    by_month, amounts = Filing(F.col("price_date")), ("price", "position_value", "cost_basis")
+    decoded = _monthly_positions(holdings, prices, rates, coins).dropna(how="all")
+    return _in_every_currency(decoded, rates, currencies)
+
+
+def _monthly_positions(holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame) -> DataFrame:
+    """The ``positions`` in the months that have rates, with their coin's labels and the factors of their local amounts.
+
+    The valuations are the largest relation of the warehouse, so everything that can be is done before they grow. The
+    month leads the key of the merge join, so the rows reach a partitioned write in the order it needs and are never
+    sorted. Coins are labelled per lot, and USD values are worked out per lot and day. The count at the end keeps the
+    order, and keeps generated code from deferring that work and so repeating it for each currency.
+    """
+    by_month = Filing(F.col("price_date"))
     calendar = by_month.label(rates.selectExpr("rate_date AS price_date"))
     months = calendar.groupBy(PARTITION).agg(F.expr("max(price_date) AS last_day"))
     labelled = lookup(lots(holdings), coins.selectExpr("coin_id", "symbol", "name AS coin_name"), "coin_id")
     held = fan_out(labelled, months).where("acquired_date <= last_day").drop("last_day")
     daily = by_month.label(prices.select("coin_key", "coin_id", "price_date", "price_usd", "daily_return_pct"))
-    in_usd = (
+    return (
         _valued(spread_join(held, daily, PARTITION, "coin_id"))
-        .withColumns({name: narrowed(f"{name}_usd", AMOUNT) for name in amounts})
+        .withColumns({name: narrowed(f"{name}_usd", AMOUNT) for name in _CONVERTED})
         .observe(f"positions-{uuid.uuid4().hex}", F.expr("count(*) AS lot_days"))
     )
+
+
+def _in_every_currency(in_usd: DataFrame, rates: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The rates are broadcast, as they are bounded by the calendar times the currencies."""
     daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
     return in_usd.join(F.broadcast(daily_rates), "price_date").select(
         "holding_id",
@@ -116,7 +131,7 @@ def filed_value_daily(
         "rate_to_usd",
         "is_filled_rate",
         "daily_return_pct",
-        *(to_local(name, "rate").alias(f"{name}_local") for name in amounts),
+        *(to_local(name, "rate").alias(f"{name}_local") for name in _CONVERTED),
         "unrealized_pnl_usd",
         "unrealized_pnl_pct",
         PARTITION,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintmark.execution import task_slots
+from mintmark.execution import whole_waves
 
 # Many small slices per task even out by chance, but a slice must have enough rows to be worth a copy of its series.
 SLICES_PER_TASK = 64
@@ -55,7 +55,7 @@ def spread_join(crowded: DataFrame, series: DataFrame, *key: str) -> DataFrame:
     each slice, and the slices are spread over all tasks. Slices follow from a row's values and, for identical rows,
     from their count, so a retried task deals them the same way. Each task gives its rows in the order of the key.
     """
-    tasks, columns = task_slots(crowded.sparkSession), crowded.columns
+    tasks, columns = whole_waves(crowded.sparkSession), crowded.columns
     hot_keys = _hot_keys(crowded, key, tasks * SLICES_PER_TASK)
 
     def with_slices(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,11 @@
 """The lot valuations, which outnumber all other rows, go to their files without being sorted."""
 
+import re
+
+import pytest
+
 from mintmark.models import queries
+from mintmark.operators.joins import spread_join
 from mintmark.plans.build import build_from_folder
 from mintmark.plans.relations import MODELS
 from mintmark.storage.table import PARTITION, Table
@@ -45,3 +50,25 @@ def test_valuing_a_folder_does_not_clean_the_snapshots_again(spark, tmp_path, mo
     valued = queries.mart_portfolio_value_daily(spark, write_inputs(tmp_path, **tidy_market()))
     assert rows_of(valued, "symbol", "position_value_local") == [("A", 20), ("A", 30), ("A", 40), ("A", 60)]
     assert "coins_markets_raw" not in files_read[MART]
+
+
+def test_the_amounts_of_a_position_are_decoded_once_for_all_currencies(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    relations = build_from_folder(session, write_inputs(tmp_path, **tidy_market()), *MODELS[MART].reads)
+    stages = plan_text(relations.compute_filed(MART), "codegen").split("== Subtree")
+    (converting,) = [stage for stage in stages if " AS price_local#" in stage]
+    per_position, per_currency = re.split(r"while \(bhj_matches_\d+\.hasNext", converting)
+    decoding = re.compile(r"inputadapter_row_\d+\.getDecimal")
+    assert decoding.search(per_position)
+    assert not decoding.search(per_currency)
+
+
+@pytest.mark.parametrize(("spare_partitions", "waves"), [(-1, 1), (0, 1), (1, 2)])
+def test_a_spread_join_leaves_no_core_idle_in_its_last_wave(spark, spare_partitions, waves):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", cores + spare_partitions)
+    crowded = session.range(500).selectExpr("id % 2 AS key", "id AS value")
+    joined = spread_join(crowded, session.range(6).selectExpr("id % 2 AS key", "id AS step"), "key")
+    assert joined.rdd.getNumPartitions() == waves * cores
+    assert rows_of(joined) == sorted((n % 2, n, step) for n in range(500) for step in range(n % 2, 6, 2))
