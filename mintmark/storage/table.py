@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from mintmark.execution import cached, local_rows
 from mintmark.operators.basics import union_all
@@ -219,7 +219,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[_Part]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        location, writer = f"{self.path}/{folder}", rows.write.options(**COMPRESSION)
+        location, writer = f"{self.path}/{folder}", rows.write.options(**COMPRESSION, **_useful_statistics(rows))
         if PARTITION not in rows.columns:
             writer.parquet(location)
             return [_Part(folder)]
@@ -237,5 +237,15 @@ def _bare(location: str) -> str:
     return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
 
 
+def _useful_statistics(rows: DataFrame) -> dict[str, str]:
+    """Writer options that leave out the statistics that cost time for every value and hardly ever let a scan skip any.
+
+    Parquet compares wide decimals byte by byte for their least and greatest, and no table is ordered by an amount.
+    """
+    wide = [it.name for it in rows.schema if isinstance(it.dataType, DecimalType) and it.dataType.precision > 18]
+    options = ["parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in wide)]
+    return dict.fromkeys(options, "false")
+
+
 def _stored_schema(rows: DataFrame) -> str:
     return ddl({name: kind for name, kind in rows.dtypes if name != PARTITION})

@@ -196,3 +196,16 @@ def test_the_lock_of_a_dead_run_is_taken_over(warehouse):
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_wide_decimals_are_stored_without_statistics_and_still_filter_rightly(spark, warehouse):
+    table = warehouse.table("gold", "amounts")
+    amounts = ("CAST(if(id < 25000, NULL, id) AS decimal(38,18)) AS wide", "CAST(id AS decimal(18,6)) AS narrow")
+    table.replace(spark.range(0, 60_000, 1, 1).selectExpr("id", *amounts))
+    (file,) = data_files(table.folders())
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(number).is_stats_set for number in range(3)] == [True, False, True]
+
+    expected = {"wide IS NULL": 25_000, "wide IS NOT NULL": 35_000, "wide = 41000": 1, "wide > 59990 OR id = 3": 10}
+    for stored in (table.read(), spark.sql(table.as_sql())):
+        assert {condition: stored.where(condition).count() for condition in expected} == expected
