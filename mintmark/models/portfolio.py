@@ -1,8 +1,12 @@
 """Gold portfolio marts: every lot valued on every day it was held, and the totals of each day."""
 
 import uuid
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +14,15 @@ from mintmark.functions.keys import coin_slug
 from mintmark.functions.money import AMOUNT, QUANTITY, RATE, UNIT_PRICE, narrowed, pct_change, position_value, to_local
 from mintmark.models.facts import BY_COIN_AND_DATE, reporting_rates
 from mintmark.operators.joins import fan_out, lookup, spread_join
+from mintmark.storage.expansion import Expansion
 from mintmark.storage.table import PARTITION
 from mintmark.storage.writes import Filing
 
 _CONVERTED = ("price", "position_value", "cost_basis")
 
+# A task holds at most so many valuations at a time, about 50 MB, however many currencies there are.
+VALUATIONS_AT_ONCE = 250_000
+
 
 def lots(holdings: DataFrame) -> DataFrame:
     """The holdings that name a coin and a purchase date, under the coin's normalised id. Repeated rows stay."""
@@ -88,6 +96,40 @@ def filed_value_daily(
     return _in_every_currency(decoded, rates, currencies)
 
 
+def expanding_value_daily(
+    holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame, currencies: DataFrame
+) -> Expansion:
+    """``filed_value_daily`` as USD positions, which the writing tasks convert into every currency with Arrow."""
+    known = _daily_rates(rates, currencies).where("price_date IS NOT NULL").toArrow().sort_by("price_date")
+    most_currencies = max(known["price_date"].value_counts().field("counts").to_pylist(), default=1)
+    step, shared = max(VALUATIONS_AT_ONCE // most_currencies, 1), rates.sparkSession.sparkContext.broadcast(known)
+
+    def taken(rows: pa.Table | pa.RecordBatch, numbers: np.ndarray) -> dict[str, pa.Array]:
+        """Texts are repeated as dictionary codes, which Parquet stores without looking at the text again."""
+        coded = (it.dictionary_encode() if it.type in (pa.string(), pa.large_string()) else it for it in rows.columns)
+        return {name: column.take(numbers) for name, column in zip(rows.column_names, coded)}
+
+    def in_every_currency(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        daily_rates = shared.value.filter(pc.is_in(shared.value["price_date"], batch["price_date"]))
+        rate_days = daily_rates["price_date"].cast(pa.int32()).to_numpy()
+        for start in range(0, batch.num_rows, step):
+            in_usd = batch.slice(start, step)
+            days = in_usd["price_date"].cast(pa.int32()).to_numpy()
+            ends = rate_days.searchsorted(days, "right")
+            counts = ends - rate_days.searchsorted(days, "left")
+            if not counts.any():
+                continue
+            columns = taken(in_usd, np.arange(len(days)).repeat(counts))
+            columns |= taken(daily_rates, np.arange(counts.sum()) + (ends - counts.cumsum()).repeat(counts))
+            # Arrow wants room for a 39th digit, which no product of 24 and 14 digits has. A view changes no value.
+            rate = columns["rate"].combine_chunks()
+            rate = rate.view(pa.decimal128(rate.type.precision - 1, rate.type.scale))
+            yield pa.table(columns | {f"{name}_local": pc.multiply(columns[name], rate) for name in _CONVERTED})
+
+    valuations = filed_value_daily(holdings, prices, rates, coins, currencies)
+    return Expansion(valuations, _monthly_positions(holdings, prices, rates, coins), in_every_currency)
+
+
 def _monthly_positions(holdings: DataFrame, prices: DataFrame, rates: DataFrame, coins: DataFrame) -> DataFrame:
     """The ``positions`` in the months that have rates, with their coin's labels and the factors of their local amounts.
 
@@ -109,10 +151,13 @@ def _monthly_positions(holdings: DataFrame, prices: DataFrame, rates: DataFrame,
     )
 
 
+def _daily_rates(rates: DataFrame, currencies: DataFrame) -> DataFrame:
+    return reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
+
+
 def _in_every_currency(in_usd: DataFrame, rates: DataFrame, currencies: DataFrame) -> DataFrame:
     """The rates are broadcast, as they are bounded by the calendar times the currencies."""
-    daily_rates = reporting_rates(rates, currencies).withColumn("rate", narrowed("rate_to_usd", RATE))
-    return in_usd.join(F.broadcast(daily_rates), "price_date").select(
+    return in_usd.join(F.broadcast(_daily_rates(rates, currencies)), "price_date").select(
         "holding_id",
         "coin_key",
         "currency_key",

@@ -147,7 +147,7 @@ def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh
     if name in UPDATES:
         UPDATES[name](table, relations, full_refresh)
     elif model.compute:
-        table.replace(relations.compute_filed(name))
+        table.replace(relations.compute_for_writing(name))
     elif table.borrows_files:
         table.replace(table.read())
     relations[name] = table.read(dated_by=model.dated_by)

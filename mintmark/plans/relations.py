@@ -12,6 +12,7 @@ from mintmark.models import bronze, dimensions, facts, market, portfolio, silver
 from mintmark.settings import DEFAULT_AS_OF
 from mintmark.sources.files import read_input
 from mintmark.sources.schemas import COLUMNS
+from mintmark.storage.expansion import Expansion
 from mintmark.storage.warehouse import BASE_TABLES, Warehouse
 from mintmark.storage.writes import Filing
 
@@ -22,7 +23,8 @@ class Model:
 
     A model without ``compute`` is stored as it was loaded. ``rolls_up`` names relations that the model summarises
     without reading them; if their tests fail, it is just as doubtful as if it did. The large tables are filed by the
-    month of their column ``dated_by``; ``compute_filed`` is a form of ``compute`` that labels the rows for that itself.
+    month of their column ``dated_by``; ``compute_filed`` is a form of ``compute`` that labels the rows for that itself,
+    and ``compute_expansion`` gives those rows along with a cheaper way to write them.
     """
 
     layer: str
@@ -33,6 +35,7 @@ class Model:
     rolls_up: tuple[str, ...] = ()
     dated_by: str | None = None
     compute_filed: Callable[..., DataFrame] | None = None
+    compute_expansion: Callable[..., Expansion] | None = None
 
     @property
     def filing(self) -> Filing | None:
@@ -75,6 +78,7 @@ MODELS = {
         ("portfolio_holdings", PRICE_FACT, RATE_FACT, "dim_coin", "dim_currency"),
         dated_by="price_date",
         compute_filed=portfolio.filed_value_daily,
+        compute_expansion=portfolio.expanding_value_daily,
     ),
     "mart_portfolio_summary": Model(
         "gold",
@@ -157,6 +161,11 @@ class Relations:
             return model.compute_filed(*self._arguments(name))
         return model.filing.label(self.compute(name)) if model.filing else self.compute(name)
 
+    def compute_for_writing(self, name: str) -> DataFrame | Expansion:
+        """The rows of ``compute_filed``, in the form that is cheapest to write."""
+        expansion = MODELS[name].compute_expansion
+        return expansion(*self._arguments(name)) if expansion else self.compute_filed(name)
+
     def _arguments(self, name: str) -> list[DataFrame | date]:
         inputs = [self[source] for source in MODELS[name].reads]
         return [*inputs, self.as_of] if MODELS[name].takes_as_of else inputs

@@ -14,6 +14,7 @@ from mintmark.operators.basics import union_all
 from mintmark.operators.joins import match_keys
 from mintmark.operators.places import PLACE, marked_files, marks_of, unmarked
 from mintmark.sources.schemas import ddl
+from mintmark.storage.expansion import Expansion
 from mintmark.storage.folders import qualified, subfolders
 from mintmark.storage.journal import Journal
 
@@ -124,7 +125,7 @@ class Table:
         if not self.exists:
             self._commit(schema, [_Part(qualified(self.spark, copy_of), is_borrowed=True)] if copy_of else [])
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+    def replace(self, rows: DataFrame | Expansion, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.rewrite(None, rows, notes)
 
@@ -132,7 +133,9 @@ class Table:
         """Add ``rows`` without touching stored files."""
         self.rewrite((), rows, notes)
 
-    def rewrite(self, partitions: Collection[str] | None, rows: DataFrame, notes: dict | None = None) -> None:
+    def rewrite(
+        self, partitions: Collection[str] | None, rows: DataFrame | Expansion, notes: dict | None = None
+    ) -> None:
         """Put ``rows`` in the place of what ``read(partitions)`` returns, without touching the other parts."""
         self._commit(_stored_schema(rows), self._parts_outside(partitions) + self._write(rows), notes)
 
@@ -217,13 +220,17 @@ class Table:
             return local_rows(self.spark, [], schema)
         return union_all(scan.selectExpr(*columns, *more) for scan in scans)
 
-    def _write(self, rows: DataFrame) -> list[_Part]:
+    def _write(self, rows: DataFrame | Expansion) -> list[_Part]:
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         location, writer = f"{self.path}/{folder}", rows.write.options(**COMPRESSION, **_useful_statistics(rows))
         if PARTITION not in rows.columns:
             writer.parquet(location)
             return [_Part(folder)]
-        writer.partitionBy(PARTITION).parquet(location)
+        # Other file systems are reached through Hadoop's settings and credentials, which only Spark's writer has.
+        if isinstance(rows, Expansion) and (url := qualified(self.spark, location)).startswith("file:"):
+            rows.write_files(_bare(url), PARTITION, _wide_decimals(rows))
+        else:
+            writer.partitionBy(PARTITION).parquet(location)
         return [_Part(f"{folder}/{name}", name.partition("=")[2]) for name in subfolders(self.spark, location)]
 
     def _commit(self, schema: str, parts: Sequence[_Part], notes: dict | None = None) -> None:
@@ -237,12 +244,16 @@ def _bare(location: str) -> str:
     return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location)
 
 
+def _wide_decimals(rows: DataFrame) -> list[str]:
+    return [it.name for it in rows.schema if isinstance(it.dataType, DecimalType) and it.dataType.precision > 18]
+
+
 def _useful_statistics(rows: DataFrame) -> dict[str, str]:
     """Writer options that leave out the statistics that cost time for every value and hardly ever let a scan skip any.
 
     Parquet compares wide decimals byte by byte for their least and greatest, and no table is ordered by an amount.
     """
-    wide = [it.name for it in rows.schema if isinstance(it.dataType, DecimalType) and it.dataType.precision > 18]
+    wide = _wide_decimals(rows)
     options = ["parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in wide)]
     return dict.fromkeys(options, "false")
 
