@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mintmark.execution import local_rows
 from mintmark.plans.catalog import row_counts
 from mintmark.plans.incremental import UPDATES
-from mintmark.plans.relations import MODELS, Relations, upstream
+from mintmark.plans.relations import MODELS, PRICE_FACT, SNAPSHOT_FACT, Relations, upstream
 from mintmark.quality.suite import DATA_TESTS, Outcome, evaluate, record_results
 from mintmark.session import scratch_folder
 from mintmark.settings import DEFAULT_AS_OF
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 _GATES_SCHEMA = "relation string, status string, failed_tests int, row_count bigint"
 
+# Right after a full refresh, each of these facts has exactly one row for each row of its view.
+_FACT_OF_VIEW = {"stg_coin_prices_daily": PRICE_FACT, "stg_coin_snapshots": SNAPSHOT_FACT}
+
 
 def build(
     warehouse: Warehouse,
@@ -122,23 +125,32 @@ def _gate_order() -> list[tuple[str, ...]]:
 
 
 def _publish_all(warehouse: Warehouse, relations: Relations, select: Collection[str], full_refresh: bool) -> None:
-    """Publish each selected relation as soon as its selected inputs are there, so independent writes overlap."""
+    """Publish each selected relation as soon as its selected inputs are there, so independent writes overlap.
+
+    A view cleans its landed rows anew for every reader. So where its fact is built whole, other tables read that.
+    """
+    stand_ins = {view: fact for view, fact in _FACT_OF_VIEW.items() if full_refresh and fact in select}
+    sources = Relations(warehouse.spark, lambda name: relations[stand_ins.get(name, name)], relations.as_of)
+
+    def awaited(name: str) -> frozenset[str]:
+        read = {stand_ins.get(source, source) for source in MODELS[name].reads}
+        return upstream(name).union(read).intersection(select) - {name}
 
     def publish_after(name: str, inputs: list[Future]) -> None:
         for pending in inputs:
             pending.result()
-        _publish(warehouse, relations, name, full_refresh)
+        _publish(warehouse, relations, sources, name, full_refresh)
 
     started: dict[str, Future] = {}
     with ThreadPoolExecutor(len(MODELS)) as pool:
-        for name in filter(select.__contains__, MODELS):
-            inputs = [started[source] for source in upstream(name) if source in started]
+        for name in TopologicalSorter({name: awaited(name) for name in select}).static_order():
+            inputs = [started[source] for source in awaited(name)]
             started[name] = pool.submit(inheritable_thread_target(warehouse.spark)(publish_after), name, inputs)
     for finished in started.values():
         finished.result()
 
 
-def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh: bool) -> None:
+def _publish(warehouse: Warehouse, relations: Relations, sources: Relations, name: str, full_refresh: bool) -> None:
     model = MODELS[name]
     if model.kind == "VIEW":
         warehouse.publish_view(model.layer, name, relations[name])
@@ -147,7 +159,7 @@ def _publish(warehouse: Warehouse, relations: Relations, name: str, full_refresh
     if name in UPDATES:
         UPDATES[name](table, relations, full_refresh)
     elif model.compute:
-        table.replace(relations.compute_for_writing(name))
+        table.replace(sources.compute_for_writing(name))
     elif table.borrows_files:
         table.replace(table.read())
     relations[name] = table.read(dated_by=model.dated_by)
